@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunemill.jobs.ingest import batch_name, job_of_batch, stage_landed_files
 from tunemill.jobs.kpi_job import run_kpi_job
@@ -116,3 +117,14 @@ def run_daily_etl(
 
     unregister_table(spark, table)
     return RunResult(Status.SUCCEEDED, retired_batches=tuple(purge_reconciled(staging, archive, own_batches)))
+
+
+def stored_row_counts(workspace: Workspace, locations: Locations) -> DataFrame:
+    """One row that says how many rows staging, the archive and the serving table hold."""
+    spark = workspace.spark
+    counts = {
+        "staged_rows": StagingArea(workspace, locations.staging).row_counts().agg(F.sum("rows")),
+        "archived_rows": Archive(spark, locations.archive).row_counts().agg(F.sum("rows")),
+        "served_rows": ServingTable(spark, locations.serving).read().agg(F.count("*")),
+    }
+    return spark.range(1).select(*(F.coalesce(count.scalar(), F.lit(0)).alias(name) for name, count in counts.items()))

@@ -1 +1,6 @@
 """Models learned from listening history."""
+
+from datetime import date
+
+# By default, models learn from the plays before this day and are compared with those from it on.
+HOLDOUT_START = date(2025, 3, 17)

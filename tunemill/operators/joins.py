@@ -79,6 +79,7 @@ def join_dimension(
     condition: Column | None = None,
     weight: str | None = None,
     hot: HotKeys | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_on` for facts whose keys may be skewed. ``how`` is left, inner, semi or anti.
 
@@ -88,9 +89,11 @@ def join_dimension(
 
     ``weight`` names an additive count column: facts that are equal apart from it are merged before
     they are shuffled. ``hot`` says where to look for hot keys if ``facts`` is costly to compute.
+    Spark takes a join to be as large as the product of its inputs, so for a dimension that is itself
+    a join, ``sized_like`` can name a table with as many rows of about the same width.
     """
     options = {"null_safe": null_safe, "condition": condition}
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension if sized_like is None else sized_like):
         return join_on(facts, F.broadcast(dimension), keys, how, **options)
 
     salts = _salts_per_key(facts, keys, hot or HotKeys(facts, keys))

@@ -24,7 +24,7 @@ class BatchLog:
         self.columns = columns
         self._partition_by = list(partition_by)
 
-    def write(self, rows: DataFrame, batch_id: int, **aggregates: Column) -> dict:
+    def write(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
         """Store ``rows`` as the content of one batch, and return whole-batch ``aggregates`` taken while writing."""
         rows = rows.select(*self.columns)
         if self._partition_by:

@@ -75,7 +75,7 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def materialize_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    def materialize_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
         """:meth:`materialize`, also returning whole-table ``aggregates`` taken while writing."""
         observed, measured = measuring(rows, aggregates)
         return self.materialize(observed), measured()
