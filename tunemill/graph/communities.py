@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.sequences import track_transitions
-from tunemill.sources.tables import read_listening_tables
+from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 PASSES_PER_LEVEL = 4
@@ -50,7 +50,7 @@ def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Genres play no part in the grouping. A community is named after its first track.
     """
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     ends = ("track_id", "next_track_id")
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ends, ends[::-1])))
     edges = track_transitions(plays).select(F.inline(both_ways), F.col("transitions").alias("weight"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.operators.joins import join_dimension
-from tunemill.sources.tables import read_listening_tables
+from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 
@@ -40,7 +40,7 @@ def same_song_links(songs: DataFrame) -> DataFrame:
 
 def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogue track with the ``song_key`` of its group, and the plays of both."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     workspace = Workspace(spark, "song-identity")
     roots = connected_components(same_song_links(songs), workspace).withColumnRenamed("node", "track_id")
     tracks = workspace.materialize(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.times import DAY, slot_number, slot_start
 from tunemill.operators.kpis import LISTEN_DAY, genre_kpis, tally_tables
 from tunemill.sources.keyed_table import KeyedTable
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 FIRST_LOAD_END = datetime(2025, 3, 17, tzinfo=timezone.utc)
@@ -66,7 +66,7 @@ class DailyKpiTable:
 
 def late_play_backfill(spark: SparkSession, data_dir: str, first_load_end: datetime = FIRST_LOAD_END) -> DataFrame:
     """Store the KPIs of the plays that landed before ``first_load_end``, fold in the rest, and read the table back."""
-    _, listeners, songs = read_listening_tables(spark, data_dir)
+    listeners, songs = read_tables(spark, data_dir, "listeners", "songs")
     plays = read_table(spark, data_dir, "plays")
     table = DailyKpiTable(spark, Workspace(spark, "backfill").path("kpis"), listeners, songs)
     table.load(plays.where(F.col("landed_at") < first_load_end))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.times import midnight
 from tunemill.models import HOLDOUT_START
 from tunemill.plans.charts import DAYS_PER_WEEK, daily_genre_plays
-from tunemill.sources.tables import read_listening_tables
+from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 HISTORY_WEEKS = 4
@@ -29,7 +29,7 @@ def genre_play_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
     A forecast is the genre's exponentially smoothed weekly level times its share for that weekday. Small
     genres borrow their weekday pattern from all genres together.
     """
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     history_days = HISTORY_WEEKS * DAYS_PER_WEEK
     first, end = midnight(cutoff - timedelta(history_days)), midnight(cutoff + timedelta(HORIZON_DAYS))
     daily = daily_genre_plays(plays.where((F.col("listen_time") >= first) & (F.col("listen_time") < end)), songs)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tunemill.operators.enrich import listener_genre_plays
 from tunemill.operators.joins import shuffle_partitions
-from tunemill.sources.tables import read_listening_tables
+from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 REGULAR_PLAYS = 3
@@ -24,7 +24,7 @@ def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     FP-growth finds them without enumerating any listener's subsets.
     """
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     regular = listener_genre_plays(plays, songs).where(F.col("plays") >= REGULAR_PLAYS)
     baskets, found = Workspace(spark, "genre-sets").materialize_measured(
         regular.groupBy("user_id").agg(F.collect_list("track_genre").alias("items")), baskets=F.count("*")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tunemill.models.embedding import with_segment
 from tunemill.operators.enrich import listener_genre_plays
-from tunemill.sources.tables import read_listening_tables
+from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 
 def listener_taste_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
     """Each listener's k-means ``segment`` by genre shares, and their ``distance`` from that segment's mean."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     workspace = Workspace(spark, "segments")
     counts, found = workspace.materialize_measured(listener_genre_plays(plays, songs), genres=F.collect_set("track_genre"))
     genres = F.lit(sorted(found["genres"])).cast("array<string>")

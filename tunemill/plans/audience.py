@@ -11,7 +11,7 @@ from tunemill.operators.enrich import plays_by_genre
 from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.overlap import cooccurrence
 from tunemill.operators.versions import profile_history, with_profile_as_of
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 ACTIVE_SPANS_DAYS = (1, 7, 28)
@@ -45,7 +45,7 @@ def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each weekly sign-up cohort that listens in its first and each later week."""
-    plays, listeners, _ = read_listening_tables(spark, data_dir)
+    plays, listeners = read_tables(spark, data_dir, "plays", "listeners")
     members = (
         listeners.dropna(subset=["user_id", "created_at"])
         .groupBy("user_id")
@@ -65,7 +65,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listener_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per listener: volume, variety, active days, longest daily streak and favourite genre."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     joined = _tastes(plays, songs).join(_streaks(plays), "user_id", "left")
     return joined.fillna(0, ["listening_ms", "active_days", "longest_streak"]).select(
         "user_id", "play_count", "distinct_tracks", "listening_ms", "active_days", "longest_streak", "top_genre"
@@ -74,7 +74,7 @@ def listener_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listeners each pair of genres shares, and the Jaccard index of their audiences."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     by_genre = plays_by_genre(plays.where(F.col("user_id").isNotNull()), songs, "user_id")
     baskets = by_genre.select("user_id", "track_genre").distinct().groupBy("user_id").agg(
         F.collect_list("track_genre").alias("genres")

@@ -10,7 +10,7 @@ from tunemill.operators.enrich import counted_plays, plays_by_genre
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.ranking import first_per_group, top_with_ties
 from tunemill.operators.sequences import track_transitions
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 DAYS_PER_WEEK = 7
@@ -22,7 +22,7 @@ def weekly_top_artists(spark: SparkSession, data_dir: str, places: int = 10) ->
     Artists are ranked from per-track counts. The costly distinct count of listeners is then taken only
     over the winners' plays.
     """
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     weekly = _weekly_plays(plays)
     credits = _artist_credits(songs)
     totals = (
@@ -73,7 +73,7 @@ def weekly_track_chart(spark: SparkSession, data_dir: str, places: int = 40) ->
 
 def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's daily share of listening against its share over the seven days before."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     age = F.col("age")
 
     def plays_where(holds: Column) -> Column:

@@ -18,7 +18,7 @@ from tunemill.operators import enrich, kpis
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.kpis import SIGNUP_DAY
 from tunemill.operators.ranking import first_rows, top_with_ties
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_listening_tables, read_table, read_tables
 
 
 def preview_plays(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
@@ -50,7 +50,7 @@ def enrich_keep_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songs_users_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every song with the listener whose ``user_id`` equals its ``id``."""
-    _, listeners, songs = read_listening_tables(spark, data_dir)
+    listeners, songs = read_tables(spark, data_dir, "listeners", "songs")
     return enrich.songs_with_listeners(songs, listeners)
 
 
@@ -118,7 +118,7 @@ def _song_driven_rows() -> Column:
 
 
 def _distinct_tracks_per_day(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     active_days = plays.select(F.col("user_id").alias("id"), utc_day("listen_time").alias("date")).distinct()
     joined = join_dimension(songs.select("id", "track_id", *attributes), active_days, ["id"])
     return joined.groupBy("date", *attributes).agg(F.count_distinct("track_id").alias("listen_count"))

@@ -13,7 +13,7 @@ from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.profiling import WEIGHT, profile
 from tunemill.operators.sequences import with_running_total
 from tunemill.sources.staging import RUN_BATCH_PREFIX
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import LISTENING_TABLES, read_listening_tables, read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 LAG_PERCENTILES = {"median_lag_s": 50, "p95_lag_s": 95, "max_lag_s": 100}
@@ -22,7 +22,7 @@ LAG_SECONDS_PER_CHUNK = 3600
 
 def profile_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of every integer and string column of the plays, listeners and songs."""
-    return profile({name: [table] for name, table in read_listening_tables(spark, data_dir)._asdict().items()})
+    return profile({name: read_tables(spark, data_dir, name) for name in LISTENING_TABLES})
 
 
 def profile_joined(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_violations(served: DataFrame) -> DataFrame:
     """One row for each served item and each ``rule`` that it breaks."""
     average = F.col("avg_listening_time_per_user")
-    listeners = at_least_one("unique_listeners").cast("decimal(19,0)")
+    listeners = F.when(F.col("unique_listeners") <= 0, 1).otherwise(F.col("unique_listeners")).cast("decimal(19,0)")
     measures = F.array("listen_count", "unique_listeners", "total_listening_time", average)
     rules = {
         "bad_date": ~is_plain_day(F.col("date")),

@@ -9,7 +9,7 @@ from tunemill.functions.times import month_start, utc_day, week_start
 from tunemill.operators.enrich import counted_plays, plays_by_genre, song_weights
 from tunemill.operators.joins import join_dimension
 from tunemill.sources.keyed_table import KeyedTable
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 # 2^13 HyperLogLog registers: at most 8 KB per summary and a standard error of 1.2%.
@@ -51,14 +51,14 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 def approx_unique_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated unique listeners per listening day and genre."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     sketches = daily_listener_sketches(plays, songs)
     return sketches.withColumn("approx_listeners", F.hll_sketch_estimate("listeners")).drop("listeners")
 
 
 def listener_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily listener sketches, then answer reach per genre from them without reading plays again."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     path = Workspace(spark, "listener-sketches").path("sketches")
     stored = KeyedTable(spark, path, LISTENER_SKETCH, ["listen_date", "track_genre"], month=month_start("listen_date"))
     stored.upsert(daily_listener_sketches(plays.where(F.col("user_id").isNotNull()), songs))
@@ -67,7 +67,7 @@ def listener_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of listening time per listener in each genre."""
-    plays, _, songs = read_listening_tables(spark, data_dir)
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
     durations = song_weights(songs.dropna(subset=["track_genre", "duration_ms"]), "track_genre")
     facts = counted_plays(plays.where(F.col("user_id").isNotNull()), "user_id", "track_id")
     totals = (

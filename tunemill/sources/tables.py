@@ -2,19 +2,11 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemill import schemas
 
-
-class ListeningTables(NamedTuple):
-    """The plays and their two dimensions, without the columns that describe delivery."""
-
-    plays: DataFrame
-    listeners: DataFrame
-    songs: DataFrame
+LISTENING_TABLES = ("plays", "listeners", "songs")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,8 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(schemas.TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_listening_tables(spark: SparkSession, data_dir: str) -> ListeningTables:
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, without the columns that describe their delivery."""
+    return [read_table(spark, data_dir, name).drop(*schemas.DELIVERY) for name in names]
+
+
+def read_listening_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Read ``plays``, ``listeners`` and ``songs``."""
-    return ListeningTables(
-        *(read_table(spark, data_dir, name).drop(*schemas.DELIVERY) for name in ListeningTables._fields)
-    )
+    return read_tables(spark, data_dir, *LISTENING_TABLES)

@@ -14,7 +14,7 @@ from tunemill.operators.kpis import SIGNUP_DAY, genre_kpis, merge_tallies, tally
 from tunemill.sources.batch_log import BatchLog, RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items
-from tunemill.sources.tables import ListeningTables, read_listening_tables, read_table
+from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.base import StreamJob, read_arrivals
 from tunemill.streaming.replay import replay
@@ -71,7 +71,7 @@ class LateDimensionRepair(StreamJob):
         self._measures = KeyedTable(spark, f"{output}/measures", {**_GROUP, **_MEASURES}, list(_GROUP), part=F.lit("all"))
 
     def source(self) -> DataFrame:
-        feeds = (read_arrivals(self.spark, self.inbox, name).withColumn("feed", F.lit(name)) for name in ListeningTables._fields)
+        feeds = (read_arrivals(self.spark, self.inbox, name).withColumn("feed", F.lit(name)) for name in LISTENING_TABLES)
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
         return together.withColumnRenamed("created_at", "created_date").select(*_ARRIVAL_KEY, "duration_ms")
 
@@ -97,7 +97,7 @@ class LateDimensionRepair(StreamJob):
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the plays through :class:`KpiRefresh` into the serving snapshot, and read that back."""
-    _, listeners, songs = read_listening_tables(spark, data_dir)
+    listeners, songs = read_tables(spark, data_dir, "listeners", "songs")
     serving = restored_serving_table(Workspace(spark, "kpi-refresh"), data_dir)
     job = partial(KpiRefresh, listeners=listeners, songs=songs, serving=serving)
     return replay(job, {"plays": read_table(spark, data_dir, "plays")})
@@ -105,7 +105,7 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay plays, listeners and songs together through :class:`LateDimensionRepair`."""
-    return replay(LateDimensionRepair, {name: read_table(spark, data_dir, name) for name in ListeningTables._fields})
+    return replay(LateDimensionRepair, {name: read_table(spark, data_dir, name) for name in LISTENING_TABLES})
 
 
 def _net_entries(entries: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tunemill.sources.batch_log import BatchLog
 from tunemill.sources.csv_files import CSV_LOOKUP, inspect_csv
 from tunemill.sources.filesystem import StoragePath, literal_glob
 from tunemill.sources.landing import LandingArea, read_declared
-from tunemill.sources.tables import read_listening_tables, read_table
+from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.base import StreamJob
 from tunemill.streaming.replay import replay
@@ -112,7 +112,7 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the plays through :class:`PlayEnrichment`. The table equals the batch enrichment."""
-    _, listeners, songs = read_listening_tables(spark, data_dir)
+    listeners, songs = read_tables(spark, data_dir, "listeners", "songs")
     job = partial(PlayEnrichment, listeners=listeners, songs=songs)
     return replay(job, {"plays": read_table(spark, data_dir, "plays")})
 
