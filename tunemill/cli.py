@@ -142,6 +142,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     """The command line: one subcommand for each function above."""
     parser = ArgumentParser(prog="tunemill", description=__doc__)
+    parser.add_argument("--master", help="such as 'local[*]'; by default the one given to spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what they return.")
 
@@ -189,7 +190,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
-    return options.run(build_session(f"tunemill {options.command}"), options) or 0
+    return options.run(build_session(f"tunemill {options.command}", options.master), options) or 0
 
 
 def _print_retired(locations: Sequence[str]) -> None:

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import complete_rows
 from tunemill.operators.joins import join_dimension
 from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
@@ -44,8 +45,7 @@ def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "song-identity")
     roots = connected_components(same_song_links(songs), workspace).withColumnRenamed("node", "track_id")
     tracks = workspace.materialize(
-        songs.select("track_id")
-        .dropna()
+        complete_rows(songs, "track_id")
         .distinct()
         .join(roots, "track_id", "left")
         .join(plays.groupBy("track_id").count(), "track_id", "left")

@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.functions.times import DAY, slot_number, slot_start
 from tunemill.operators.kpis import LISTEN_DAY, genre_kpis, tally_tables
 from tunemill.sources.keyed_table import KeyedTable
@@ -43,7 +44,7 @@ class DailyKpiTable:
 
     def load(self, plays: DataFrame) -> None:
         """Store the KPIs of the first plays."""
-        self._store(plays.where(F.col("listen_time").isNotNull()), refreshed=False)
+        self._store(plays.where(present("listen_time")), refreshed=False)
 
     def backfill(self, all_plays: DataFrame, arrivals: DataFrame) -> None:
         """Recompute, from ``all_plays``, the days on which ``arrivals`` were played.
@@ -60,7 +61,7 @@ class DailyKpiTable:
 
     def _store(self, plays: DataFrame, refreshed: bool) -> None:
         kpis = genre_kpis(tally_tables(plays, *self._dimensions, LISTEN_DAY), LISTEN_DAY)
-        rows = kpis.where(F.col("track_genre").isNotNull()).withColumn("refreshed", F.lit(refreshed))
+        rows = kpis.where(present("track_genre")).withColumn("refreshed", F.lit(refreshed))
         self._table.overwrite_partitions(rows)
 
 

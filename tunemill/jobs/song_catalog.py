@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.sources.batch_log import BatchLog
 from tunemill.sources.keyed_table import KeyedTable, hash_bucket
 from tunemill.sources.tables import read_table
@@ -32,7 +33,7 @@ class SongCatalog:
     def merge(self, deliveries: DataFrame, load_no: int) -> None:
         """Merge one load. Numbers must rise from load to load; repeating the latest changes nothing."""
         self._rejects.write(deliveries.where(F.col("track_id").isNull()), load_no)
-        keyed = deliveries.where(F.col("track_id").isNotNull())
+        keyed = deliveries.where(present("track_id"))
         latest = _latest_per_track(keyed.withColumns({"deliveries": F.lit(1), "load_no": F.lit(load_no)}))
         with self._songs.changing(latest) as (stored, fresh):
             unseen = fresh.join(stored.where(F.col("load_no") >= load_no), "track_id", "anti")

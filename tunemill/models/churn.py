@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.times import utc_day
 from tunemill.models import HOLDOUT_START
 from tunemill.models.embedding import in_fixed_order
@@ -54,20 +55,17 @@ def _fitted_probability(examples: DataFrame) -> Column:
 
 def _snapshots(plays: DataFrame, cutoff: date) -> DataFrame:
     """Each listener's features and outcome as of ``days_back`` days before the cutoff: now and one horizon ago."""
-    daily = plays.dropna(subset=["user_id", "listen_time"]).groupBy("user_id", utc_day("listen_time").alias("day")).count()
+    timed = plays.where(present("user_id", "listen_time"))
+    daily = timed.groupBy("user_id", utc_day("listen_time").alias("day")).count()
     age = F.datediff(F.lit(cutoff), "day") - F.col("days_back")
-
-    def plays_where(holds: Column) -> Column:
-        return F.sum(F.when(holds, F.col("count")).otherwise(0))
-
     return (
         daily.withColumn("days_back", F.explode(F.lit([0, HORIZON_DAYS])))
         .groupBy("user_id", "days_back")
         .agg(
             F.min(F.when(age > 0, age)).alias("days_idle"),
-            plays_where(age.between(1, 7)).alias("plays_7d"),
-            plays_where(age.between(1, 28)).alias("plays_28d"),
-            plays_where(age > 0).alias("plays_ever"),
+            sum_if(age.between(1, 7), "count").alias("plays_7d"),
+            sum_if(age.between(1, 28), "count").alias("plays_28d"),
+            sum_if(age > 0, "count").alias("plays_ever"),
             F.count_if(age.between(1, 28)).alias("active_days_28d"),
             F.count_if(age > 0).alias("active_days"),
             F.max(age).alias("days_known"),

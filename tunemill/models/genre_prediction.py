@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.concurrency import run_together
+from tunemill.functions.conditions import present
 from tunemill.operators.enrich import track_genres
 from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.sequences import track_transitions
@@ -24,7 +25,7 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     Two kinds of evidence vote with equal weight: the genres that the track's listeners otherwise play, and
     the genres played just before and after it. A track with neither gets the most common genre, with no confidence.
     """
-    distinct_pairs = plays.where(F.col("track_id").isNotNull()).select("user_id", "track_id").distinct()
+    distinct_pairs = plays.where(present("track_id")).select("user_id", "track_id").distinct()
     pairs, transitions = run_together(
         workspace.spark, *(partial(workspace.materialize, rows) for rows in (distinct_pairs, track_transitions(plays)))
     )
@@ -33,7 +34,7 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     unlabelled = tracks.where(F.col("track_genre").isNull()).select("track_id", "listener_count")
     # Everyone plays a hit, so it says little about taste.
     voice = 1 / F.sqrt(F.col("listener_count") + 1)
-    labelled = tracks.where(F.col("track_genre").isNotNull()).select("track_id", "track_genre", voice.alias("vote"))
+    labelled = tracks.where(present("track_genre")).select("track_id", "track_genre", voice.alias("vote"))
 
     votes = _listener_votes(pairs, labelled, unlabelled).unionByName(_neighbour_votes(transitions, labelled, unlabelled))
     winners = _shares(votes, "track_id").groupBy("track_id").agg(F.max(F.struct("vote", "track_genre")).alias("winner"))
@@ -64,7 +65,7 @@ def _shares(votes: DataFrame, key: str) -> DataFrame:
 
 def _listener_votes(pairs: DataFrame, labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     hot = HotKeys(pairs, ["track_id"], ["user_id"])
-    known = pairs.where(F.col("user_id").isNotNull())
+    known = pairs.where(present("user_id"))
     tastes = _shares(join_dimension(known, labelled, ["track_id"], "inner", hot=hot), "user_id")
     audience = join_dimension(known, unlabelled, ["track_id"], "semi", hot=hot)
     return _shares(join_dimension(audience, tastes, ["user_id"], "inner", hot=hot), "track_id")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import complete_rows, present
 from tunemill.operators.joins import HotKeys, join_dimension
 
 # What the play's keys are called when the dimensions' keys are kept as well.
@@ -87,7 +88,7 @@ def counted_plays(plays: DataFrame, *columns: Column | str) -> DataFrame:
 
 def track_genres(songs: DataFrame) -> DataFrame:
     """The distinct pairs of ``track_id`` and ``track_genre`` in which neither is null."""
-    return songs.select("track_id", "track_genre").dropna().distinct()
+    return complete_rows(songs, "track_id", "track_genre").distinct()
 
 
 def plays_by_genre(plays: DataFrame, songs: DataFrame, *columns: Column | str) -> DataFrame:
@@ -98,7 +99,7 @@ def plays_by_genre(plays: DataFrame, songs: DataFrame, *columns: Column | str) -
 
 def listener_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The number of ``plays`` of each known ``user_id`` in each ``track_genre``."""
-    by_genre = plays_by_genre(plays.where(F.col("user_id").isNotNull()), songs, "user_id")
+    by_genre = plays_by_genre(plays.where(present("user_id")), songs, "user_id")
     return by_genre.groupBy("user_id", "track_genre").agg(F.sum("plays").alias("plays"))
 
 

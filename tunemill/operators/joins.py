@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 # Keys beyond the heaviest few hundred each hold under 0.4% of the rows. They join unsalted.
 MAX_HOT_KEYS = 256
 
+# Hot keys are cut into slices this much smaller than a partition, so that a few landing together do no harm.
+SLICES_PER_PARTITION = 32
+
 # A stream cannot be inspected in advance, so all of its keys are spread this many ways.
 STREAM_SALTS = 16
 
@@ -26,16 +30,24 @@ class HotKeys:
         self._rows = rows
         self._key_sets = [tuple(keys) for keys in key_sets]
 
-    def hashes(self, keys: Sequence[str]) -> list[int]:
-        """The ``xxhash64`` of each hot value of ``keys``; at most ``MAX_HOT_KEYS``."""
-        return self._found[self._key_sets.index(tuple(keys))]
+    def salts(self, keys: Sequence[str]) -> Column:
+        """Into how many slices the rows with a row's ``keys`` are cut: one, unless they are hot."""
+        slices = self._slices[self._key_sets.index(tuple(keys))]
+        if not slices:
+            return F.lit(1)
+        hashed = F.xxhash64(*keys)
+        by_hash = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
+        return F.when(hashed.isin(*slices), by_hash[hashed]).otherwise(1)
 
     @cached_property
-    def _found(self) -> list[list[int]]:
+    def _slices(self) -> list[dict[int, int]]:
         sketches = [F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS)) for keys in self._key_sets]
         total, *heaviest = self._rows.agg(F.count("*"), *sketches).first()
-        half_a_partition = total / shuffle_partitions(self._rows) / 2
-        return [[item for item, count in items if count > half_a_partition] for items in heaviest]
+        partition = total / shuffle_partitions(self._rows)
+        return [
+            {key: ceil(count / partition * SLICES_PER_PARTITION) for key, count in items if count > partition / 4}
+            for items in heaviest
+        ]
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -84,7 +96,7 @@ def join_dimension(
     """:func:`join_on` for facts whose keys may be skewed. ``how`` is left, inner, semi or anti.
 
     A dimension within the session's broadcast threshold is broadcast, and the facts do not move.
-    Otherwise the facts of each hot key are spread over all shuffle partitions and only those keys'
+    Otherwise the facts of each hot key are salted in proportion to their number, and only those keys'
     dimension rows are replicated. The salt is a hash of the fact, so a retried task repeats it.
 
     ``weight`` names an additive count column: facts that are equal apart from it are merged before
@@ -96,6 +108,8 @@ def join_dimension(
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return join_on(facts, F.broadcast(dimension), keys, how, **options)
 
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise TypeError(f"Both sides must give {keys} the same types, or equal keys would be salted differently")
     salts = _salts_per_key(facts, keys, hot or HotKeys(facts, keys))
     if weight:
         facts = facts.groupBy(facts.drop(weight).columns).agg(F.sum(weight).alias(weight))
@@ -107,4 +121,4 @@ def join_dimension(
 def _salts_per_key(facts: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
     if facts.isStreaming:
         return F.lit(min(STREAM_SALTS, shuffle_partitions(facts)))
-    return F.when(F.xxhash64(*keys).isin(hot.hashes(keys)), shuffle_partitions(facts)).otherwise(1)
+    return hot.salts(keys)

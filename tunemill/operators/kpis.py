@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import utc_day, utc_hour
 from tunemill.operators.enrich import counted_plays, listener_weights, song_weights
@@ -84,7 +85,7 @@ def tally_listeners(
     plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, *, matched_only: bool = False
 ) -> DataFrame:
     """The listener rows of :func:`tally_tables`."""
-    known = plays.where(F.col("user_id").isNotNull())
+    known = plays.where(present("user_id"))
     with_genres = join_dimension(
         counted_plays(known, "user_id", "track_id", *period.taken_from(schemas.PLAY)),
         songs.select("track_id", "track_genre").distinct(),
@@ -118,11 +119,11 @@ def tally_rows(rows: DataFrame, period: Period, copies: Column | None = None) ->
         rows.withColumn(period.name, period.column())
         .groupingSets([[*group, "track_name"], [*group, "user_id"]], *group, "track_name", "user_id")
         .agg(
-            F.when(is_song, F.sum(F.when(F.col("track_id").isNotNull(), copies).otherwise(0))).alias("listens"),
+            F.when(is_song, sum_if(present("track_id"), copies)).alias("listens"),
             F.when(is_song, F.sum(F.col("duration_ms") * copies)).alias("listening_ms"),
         )
     )
-    return tallies.where(F.col("listens").isNotNull() | F.col("user_id").isNotNull())
+    return tallies.where(present("listens") | present("user_id"))
 
 
 def merge_tallies(tallies: DataFrame, period: Period) -> DataFrame:
@@ -154,7 +155,7 @@ def genre_kpis(
     return ranked.select(
         *groups.drop("songs").columns,
         seconds_per_listener(guard_zero),
-        F.when(dated & F.col("track_genre").isNotNull(), join_names(F.col("songs"), separator)).alias(song_list),
+        F.when(dated & present("track_genre"), join_names(F.col("songs"), separator)).alias(song_list),
         F.when(dated, join_names(genres, separator)).alias("top_5_genres"),
     )
 

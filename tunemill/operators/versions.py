@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.sequences import with_neighbours
 from tunemill.sources.workspace import Workspace
@@ -17,7 +18,7 @@ DELIVERIES_PER_SLICE = 16
 def profile_deliveries(listeners: DataFrame) -> DataFrame:
     """One ``profile`` per known listener and ``landed_at``; of several that land together the greatest counts."""
     return (
-        listeners.where(F.col("user_id").isNotNull())
+        listeners.where(present("user_id"))
         .groupBy("user_id", "landed_at")
         .agg(F.max(F.struct(*schemas.PROFILE)).alias("profile"))
     )

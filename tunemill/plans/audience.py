@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.functions.times import utc_day, utc_week, week_start
 from tunemill.operators.enrich import plays_by_genre
 from tunemill.operators.joins import HotKeys, join_dimension
@@ -47,7 +48,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each weekly sign-up cohort that listens in its first and each later week."""
     plays, listeners = read_tables(spark, data_dir, "plays", "listeners")
     members = (
-        listeners.dropna(subset=["user_id", "created_at"])
+        listeners.where(present("user_id", "created_at"))
         .groupBy("user_id")
         .agg(week_start(F.min("created_at")).alias("cohort_week"))
     )
@@ -75,7 +76,7 @@ def listener_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many listeners each pair of genres shares, and the Jaccard index of their audiences."""
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
-    by_genre = plays_by_genre(plays.where(F.col("user_id").isNotNull()), songs, "user_id")
+    by_genre = plays_by_genre(plays.where(present("user_id")), songs, "user_id")
     baskets = by_genre.select("user_id", "track_genre").distinct().groupBy("user_id").agg(
         F.collect_list("track_genre").alias("genres")
     )
@@ -104,7 +105,8 @@ def plays_with_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _active_days(plays: DataFrame) -> DataFrame:
     """One row per listener and day, so a window over a listener is bounded by the calendar."""
-    return plays.dropna(subset=["user_id", "listen_time"]).select("user_id", utc_day("listen_time").alias("day")).distinct()
+    timed = plays.where(present("user_id", "listen_time"))
+    return timed.select("user_id", utc_day("listen_time").alias("day")).distinct()
 
 
 def _streaks(plays: DataFrame) -> DataFrame:
@@ -116,7 +118,7 @@ def _streaks(plays: DataFrame) -> DataFrame:
 
 
 def _tastes(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    pairs = plays.where(F.col("user_id").isNotNull()).groupBy("user_id", "track_id").agg(F.count("*").alias("plays"))
+    pairs = plays.where(present("user_id")).groupBy("user_id", "track_id").agg(F.count("*").alias("plays"))
     tracks = songs.groupBy("track_id").agg(
         F.max("duration_ms").alias("duration_ms"), F.sort_array(F.collect_set("track_genre")).alias("genres")
     )
@@ -127,13 +129,13 @@ def _tastes(plays: DataFrame, songs: DataFrame) -> DataFrame:
     once = F.coalesce("place", F.lit(0)) == 0
     totals = {
         "play_count": F.col("plays"),
-        "distinct_tracks": F.col("track_id").isNotNull().cast("bigint"),
+        "distinct_tracks": present("track_id").cast("bigint"),
         "listening_ms": F.col("plays") * F.col("duration_ms"),
     }
     per_genre = by_genre.groupBy("user_id", "genre").agg(
         F.sum("plays").alias("plays"), *(F.sum(F.when(once, value)).alias(name) for name, value in totals.items())
     )
-    favourite = F.min(F.when(F.col("genre").isNotNull(), F.struct(-F.col("plays"), "genre")))
+    favourite = F.min(F.when(present("genre"), F.struct(-F.col("plays"), "genre")))
     return per_genre.groupBy("user_id").agg(
         *(F.sum(name).alias(name) for name in totals), favourite["genre"].alias("top_genre")
     )

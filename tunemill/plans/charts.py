@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.times import utc_day, utc_week
 from tunemill.operators.enrich import counted_plays, plays_by_genre
 from tunemill.operators.joins import join_dimension
@@ -75,19 +76,15 @@ def genre_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's daily share of listening against its share over the seven days before."""
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
     age = F.col("age")
-
-    def plays_where(holds: Column) -> Column:
-        return F.sum(F.when(holds, F.col("plays")).otherwise(0))
-
     # Each day's count is also handed to the seven days that look back on it.
     spread = (
         daily_genre_plays(plays, songs)
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK))))
         .groupBy(F.date_add("listen_date", age).alias("listen_date"), "track_genre")
         .agg(
-            plays_where(age == 0).alias("listen_count"),
-            plays_where(age > 0).alias("prior_count"),
-            plays_where(age == DAYS_PER_WEEK).alias("week_ago"),
+            sum_if(age == 0, "plays").alias("listen_count"),
+            sum_if(age > 0, "plays").alias("prior_count"),
+            sum_if(age == DAYS_PER_WEEK, "plays").alias("week_ago"),
         )
     )
     day = Window.partitionBy("listen_date")
@@ -132,13 +129,13 @@ def next_track_transitions(spark: SparkSession, data_dir: str, successors: int =
 
 def daily_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """``plays`` per ``listen_date`` and ``track_genre``, each counted once under every genre of its track."""
-    timed = plays.where(F.col("listen_time").isNotNull())
+    timed = plays.where(present("listen_time"))
     by_genre = plays_by_genre(timed, songs, utc_day("listen_time").alias("listen_date"))
     return by_genre.groupBy("listen_date", "track_genre").agg(F.sum("plays").alias("plays"))
 
 
 def _weekly_plays(plays: DataFrame) -> DataFrame:
-    usable = plays.where(F.col("track_id").isNotNull() & F.col("listen_time").isNotNull())
+    usable = plays.where(present("track_id", "listen_time"))
     return counted_plays(usable, utc_week("listen_time").alias("week_start"), "track_id", "user_id")
 
 

@@ -2,7 +2,7 @@
 
 _WITH_CREWS = """
 WITH document AS (SELECT *, CASE WHEN json_valid(body) THEN body ELSE '{}' END::json AS doc FROM crew_payloads),
-judged AS (
+rated AS (
     SELECT *, (http_status NOT BETWEEN 400 AND 599 AND json_type(doc, '$.number') IN ('BIGINT', 'UBIGINT')
                AND json_type(doc, '$.people') = 'ARRAY'
                AND len(list_filter(json_type(doc, '$.people[*]'), lambda kind: kind <> 'OBJECT')) = 0)
@@ -16,7 +16,7 @@ crew AS (
                      {'name': 'Crew ' || n, 'craft': CASE WHEN n <= 9 THEN 'Station A' ELSE 'Station B' END})
                 ELSE list_transform(json_extract(doc, '$.people[*]'), lambda person:
                      {'name': person ->> '$.name', 'craft': person ->> '$.craft'}) END AS people
-    FROM judged)"""
+    FROM rated)"""
 
 CREW_HEADCOUNTS = f"""{_WITH_CREWS}
 SELECT payload_id, fetched_at, number AS number_of_people, len(people)::int AS people_listed, used_fallback FROM crew"""

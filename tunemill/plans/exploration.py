@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one
 from tunemill.functions.parsing import parse_day, parse_timestamp
 from tunemill.functions.times import utc_day
@@ -83,11 +84,11 @@ def avg_millis_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Milliseconds per playing user for each genre and sign-up day of the song-driven join."""
     measures = (
         _weighted_songs(spark, data_dir)
-        .dropna(subset=["track_genre", "created_at"])
+        .where(present("track_genre", "created_at"))
         .groupBy("track_genre", F.col("created_at").alias("date"))
         .agg(
             F.sum(F.col("duration_ms") * _song_driven_rows()).alias("total_listening_time"),
-            F.count_distinct(F.when(F.col("plays").isNotNull(), F.col("id"))).alias("unique_listeners"),
+            F.count_distinct(F.when(present("plays"), F.col("id"))).alias("unique_listeners"),
         )
     )
     return measures.withColumn("avg_listening_time_per_user", F.try_divide("total_listening_time", "unique_listeners"))

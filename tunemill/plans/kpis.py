@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import month_start, utc_day, week_start
 from tunemill.operators import kpis
@@ -74,7 +75,7 @@ def genre_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plays, listeners, songs = read_listening_tables(spark, data_dir)
     day = utc_day("listen_time")
-    timed = plays.where(F.col("listen_time").isNotNull())
+    timed = plays.where(present("listen_time"))
     facts = counted_plays(timed, "user_id", "track_id", week_start(day).alias("week"), month_start(day).alias("month"))
     per_listener = _listener_totals(
         facts, listener_weights(listeners), song_weights(songs, "track_genre"), "week", "month", "track_genre"
@@ -116,7 +117,7 @@ def audience_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
         "track_genre",
         "explicit",
     )
-    rated_rows = F.when(F.col("explicit").isNotNull(), F.col("joined_rows"))
+    rated_rows = F.when(present("explicit"), F.col("joined_rows"))
     explicit_rows = F.col("explicit").cast("int") * F.col("joined_rows")
     cube = per_listener.cube("user_country", "age_band", "track_genre").agg(
         F.sum("listens").alias("listen_count"),
@@ -143,7 +144,7 @@ def _listener_totals(facts: DataFrame, profiles: DataFrame, entries: DataFrame,
     joined_rows = F.col("plays") * at_least_one("entries")
     measures = {
         "joined_rows": joined_rows,
-        "listens": F.when(F.col("track_id").isNotNull(), joined_rows).otherwise(0),
+        "listens": F.when(present("track_id"), joined_rows).otherwise(0),
         "listening_ms": F.col("plays") * F.col("duration_ms"),
     }
     totals = with_songs.groupBy("user_id", *grain).agg(*(F.sum(value).alias(name) for name, value in measures.items()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.measures import at_least_one
 from tunemill.functions.parsing import is_plain_day
 from tunemill.functions.times import SECOND, slot_number, utc_day
@@ -85,7 +86,7 @@ def join_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return rows.groupBy("listen_date").agg(
         F.sum("plays").alias("play_count"),
-        *(F.sum(F.when(holds, F.col("plays")).otherwise(0)).alias(name) for name, holds in counted.items()),
+        *(sum_if(holds, "plays").alias(name) for name, holds in counted.items()),
         F.sum(F.col("plays") * fan_out).alias("enriched_rows"),
     )
 
@@ -105,16 +106,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     per_file = arrivals.groupBy("landed_date", "source_file", "listen_date").agg(
         F.count("*").alias("plays"), F.count("lag").alias("lags"), F.count_if("from_future").alias("future")
     )
-    late = F.when(F.col("listen_date") < F.col("landed_date"), F.col("plays")).otherwise(0)
     days = per_file.groupBy("landed_date").agg(
         F.count_distinct("source_file").alias("file_count"),
         F.sum("plays").alias("play_count"),
         F.count_distinct("listen_date").alias("days_touched"),
-        F.sum(late).alias("late_plays"),
+        sum_if(F.col("listen_date") < F.col("landed_date"), "plays").alias("late_plays"),
         F.sum("future").alias("future_plays"),
         F.sum("lags").alias("lags"),
     )
-    histogram = arrivals.where(F.col("lag").isNotNull()).groupBy("landed_date", "lag").count()
+    histogram = arrivals.where(present("lag")).groupBy("landed_date", "lag").count()
     chunk = F.floor(F.col("lag") / LAG_SECONDS_PER_CHUNK)
     cumulative = with_running_total(histogram, ["landed_date"], ["lag"], chunk, F.col("count"))
     # Every day takes part in the inner join, including one whose plays all lack a time.

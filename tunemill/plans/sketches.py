@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.functions.times import month_start, utc_day, week_start
 from tunemill.operators.enrich import counted_plays, plays_by_genre, song_weights
 from tunemill.operators.joins import join_dimension
@@ -28,7 +29,7 @@ HEAVY_TRACK_COUNTERS = 10_000
 
 def daily_listener_sketches(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """The exact ``listen_count`` and a mergeable sketch of the ``listeners`` per listening day and genre."""
-    timed = plays.where(F.col("listen_time").isNotNull())
+    timed = plays.where(present("listen_time"))
     by_genre = plays_by_genre(timed, songs, "user_id", utc_day("listen_time").alias("listen_date"))
     return by_genre.groupBy("listen_date", "track_genre").agg(
         F.sum("plays").alias("listen_count"), F.hll_sketch_agg("user_id", SKETCH_LOG_REGISTERS).alias("listeners")
@@ -61,15 +62,15 @@ def listener_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
     path = Workspace(spark, "listener-sketches").path("sketches")
     stored = KeyedTable(spark, path, LISTENER_SKETCH, ["listen_date", "track_genre"], month=month_start("listen_date"))
-    stored.upsert(daily_listener_sketches(plays.where(F.col("user_id").isNotNull()), songs))
+    stored.upsert(daily_listener_sketches(plays.where(present("user_id")), songs))
     return reach_by_period(stored.read())
 
 
 def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper quantiles of listening time per listener in each genre."""
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
-    durations = song_weights(songs.dropna(subset=["track_genre", "duration_ms"]), "track_genre")
-    facts = counted_plays(plays.where(F.col("user_id").isNotNull()), "user_id", "track_id")
+    durations = song_weights(songs.where(present("track_genre", "duration_ms")), "track_genre")
+    facts = counted_plays(plays.where(present("user_id")), "user_id", "track_id")
     totals = (
         join_dimension(facts, durations, ["track_id"], "inner", weight="plays")
         .groupBy("track_genre", "user_id")
@@ -84,7 +85,7 @@ def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks with a large share of all plays, in one pass and in memory independent of the catalogue."""
-    plays = read_table(spark, data_dir, "plays").where(F.col("track_id").isNotNull())
+    plays = read_table(spark, data_dir, "plays").where(present("track_id"))
     most_that_can_qualify = int(2 / HEAVY_TRACK_SHARE)
     heaviest = F.call_function("approx_top_k", F.col("track_id"), F.lit(most_that_can_qualify), F.lit(HEAVY_TRACK_COUNTERS))
     return (

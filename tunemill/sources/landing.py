@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.functions.parsing import parse_columns
 from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, inspect_csv
 from tunemill.sources.filesystem import StoragePath
@@ -124,7 +125,7 @@ def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     top = spark.range(1, numPartitions=1).select(F.lit(folder).alias("file_path"), F.lit(None).cast("bigint").alias("size_bytes"))
     children = top.mapInArrow(listing(recursive=False), schema)
     spread = children.repartition(len(schemas.FEEDS), "file_path")
-    return spread.mapInArrow(listing(recursive=True), schema).where(F.col("size_bytes").isNotNull())
+    return spread.mapInArrow(listing(recursive=True), schema).where(present("size_bytes"))
 
 
 def _write_files(files: DataFrame, root: str, copy_from: str | None = None) -> None:

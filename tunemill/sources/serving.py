@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.functions.conditions import present
 from tunemill.functions.measures import exact_seconds_per_listener
 from tunemill.sources.batch_log import BatchLog
 from tunemill.sources.keyed_table import KeyedTable
@@ -30,7 +31,7 @@ def serving_items(kpis: DataFrame, day: str = "created_date") -> DataFrame:
 
 def has_serving_key() -> Column:
     """Whether an item has both parts of its key, and can therefore be served."""
-    return F.col("date").isNotNull() & F.col("track_genre").isNotNull()
+    return present("date", "track_genre")
 
 
 class ServingTable:

@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one
 from tunemill.jobs.kpi_job import restored_serving_table
 from tunemill.operators.joins import join_dimension
@@ -145,7 +146,7 @@ def _corrections(earlier: DataFrame, latest: DataFrame) -> DataFrame:
         rows.select(
             *_LEDGER_KEY,
             (weight * at_least_one("rows")).alias("rows"),
-            F.when(F.col("track_id").isNotNull(), weight * at_least_one("rows")).otherwise(0).alias("listens"),
+            F.when(present("track_id"), weight * at_least_one("rows")).otherwise(0).alias("listens"),
             (weight * F.coalesce("timed_rows", F.lit(0))).alias("timed_rows"),
             (weight * F.coalesce("duration_ms", F.lit(0))).alias("listening_ms"),
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.functions.times import DAY, at_most_apart, slot_number
 from tunemill.operators.sequences import SESSION_GAP
 from tunemill.sources.batch_log import BatchLog
@@ -42,8 +43,8 @@ class ListenerState(StreamJob):
         self._records = KeyedTable(spark, f"{output}/listener_state", LISTENER_STATE, ["user_id"], bucket=bucket)
 
     def source(self) -> DataFrame:
-        last_play = F.max(F.when(F.col("listen_time").isNotNull(), F.struct("listen_time", "track_id")))
-        plays = super().source().where(F.col("user_id").isNotNull())
+        last_play = F.max(F.when(present("listen_time"), F.struct("listen_time", "track_id")))
+        plays = super().source().where(present("user_id"))
         return plays.groupBy("user_id").agg(
             F.count("*").alias("play_count"),
             F.min("listen_time").alias("first_listen"),
@@ -74,7 +75,7 @@ class ListeningSessions(StreamJob):
         self._changes = BatchLog(spark, f"{output}/session_changes", changes, partition_by=["first_week", "last_week"])
 
     def source(self) -> DataFrame:
-        return super().source().select("user_id", "track_id", "listen_time").dropna(subset=["user_id", "listen_time"])
+        return super().source().select("user_id", "track_id", "listen_time").where(present("user_id", "listen_time"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         weeks = self._record_activity(batch, batch_id)
@@ -92,7 +93,7 @@ class ListeningSessions(StreamJob):
             covered = {week for first, last in found["spans"] for week in range(first, last + 1)}
             activity = self._activity.read_before(batch_id + 1).where(F.col("week").isin(covered))
             added = _with_distinct_tracks(members.where("opens_session").select("user_id", "merged.*"), activity)
-            retracted = members.where(F.col("distinct_tracks").isNotNull()).select(*SESSION)
+            retracted = members.where(present("distinct_tracks")).select(*SESSION)
             changes = added.withColumn("change", F.lit(1)).unionByName(retracted.withColumn("change", F.lit(-1)))
             weeks_of = {"first_week": _week("session_start"), "last_week": _week("session_end")}
             self._changes.write(changes.withColumns(weeks_of), batch_id)

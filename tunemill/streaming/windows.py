@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import complete_rows
 from tunemill.functions.measures import at_least_one
 from tunemill.functions.times import DAY, month_start, slot_number, slot_start, utc_day
 from tunemill.operators.enrich import song_weights
@@ -44,7 +45,7 @@ class HourlyGenreCounts(StreamJob):
         self._counts = _window_table(spark, f"{output}/hourly_genre_counts", columns, "track_genre")
 
     def source(self) -> DataFrame:
-        plays = super().source().select("track_id", "listen_time").dropna()
+        plays = complete_rows(super().source(), "track_id", "listen_time")
         return (
             join_dimension(plays, song_weights(self._songs, "track_genre"), ["track_id"])
             .groupBy(F.window("listen_time", "1 hour"), "track_genre")
@@ -80,7 +81,8 @@ class TrendingTracks(StreamJob):
         self._lists = _window_table(spark, f"{output}/trending_tracks", columns, "position")
 
     def source(self) -> DataFrame:
-        return super().source().select("track_id", slot_number("listen_time", TRENDING_SLIDE).alias("slide")).dropna()
+        plays = complete_rows(super().source(), "track_id", "listen_time")
+        return plays.select("track_id", slot_number("listen_time", TRENDING_SLIDE).alias("slide"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         slide, first_slide = F.col("slide"), F.col("first_slide")
