@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.times import utc_day
 from tunemill.models import HOLDOUT_START
-from tunemill.models.embedding import in_fixed_order
+from tunemill.models.training import in_fixed_order
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 

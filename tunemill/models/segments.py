@@ -7,7 +7,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.models.embedding import with_segment
+from tunemill.models.training import with_segment
 from tunemill.operators.enrich import listener_genre_plays
 from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace

@@ -23,7 +23,7 @@ from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import utc_day, utc_hour
 from tunemill.operators.enrich import counted_plays, listener_weights, song_weights
-from tunemill.operators.joins import join_dimension, join_on
+from tunemill.operators.joins import HotKeys, join_dimension, join_on
 from tunemill.operators.ranking import join_names, ranked_names
 
 TOP_SONGS = 3
@@ -53,7 +53,12 @@ LISTEN_HOUR = Period("listen_hour", "listen_time", utc_hour)
 
 
 def tally_songs(
-    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, *, matched_only: bool = False
+    plays: DataFrame,
+    listeners: DataFrame,
+    songs: DataFrame,
+    period: Period,
+    matched_only: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The song rows of :func:`tally_tables`.
 
@@ -66,6 +71,7 @@ def tally_songs(
         ["user_id"],
         null_safe=not matched_only,
         weight="plays",
+        hot=hot,
     )
     per_track = with_profiles.groupBy(period.name, "track_id").agg(
         F.sum(F.col("plays") * at_least_one("profiles")).alias("plays")
@@ -81,8 +87,8 @@ def tally_songs(
     )
 
 
-def tally_listeners(
-    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, *, matched_only: bool = False
+def _tally_listeners(
+    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, matched_only: bool, hot: HotKeys
 ) -> DataFrame:
     """The listener rows of :func:`tally_tables`."""
     known = plays.where(present("user_id"))
@@ -92,6 +98,7 @@ def tally_listeners(
         ["track_id"],
         null_safe=not matched_only,
         weight="plays",
+        hot=hot,
     )
     audience = with_genres.drop("track_id", "plays").distinct()
     profiles = listeners.select("user_id", *period.taken_from(schemas.PROFILE)).distinct()
@@ -105,8 +112,9 @@ def tally_tables(
 
     With ``matched_only``, null keys never match and only known songs and known listeners are counted.
     """
-    song_rows = tally_songs(plays, listeners, songs, period, matched_only=matched_only)
-    listener_rows = tally_listeners(plays, listeners, songs, period, matched_only=matched_only)
+    hot = HotKeys(plays, ["user_id"], ["track_id"])
+    song_rows = tally_songs(plays, listeners, songs, period, matched_only, hot)
+    listener_rows = _tally_listeners(plays, listeners, songs, period, matched_only, hot)
     return song_rows.unionByName(listener_rows, allowMissingColumns=True)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
+from tunemill.concurrency import run_together
 from tunemill.functions.conditions import present
 from tunemill.functions.measures import exact_seconds_per_listener
 from tunemill.sources.batch_log import BatchLog
@@ -52,8 +53,12 @@ class ServingTable:
     def publish(self, items: DataFrame, batch_id: int) -> None:
         """Upsert ``items``, and set those without a key aside under ``batch_id``. Repeating it changes nothing."""
         with self._items.changing(items) as (stored, fresh):
-            self._items.overwrite_partitions(self._items.replaced(stored, fresh.where(has_serving_key())))
-            self._rejects.write(fresh.where(~has_serving_key()), batch_id)
+            merged = self._items.replaced(stored, fresh.where(has_serving_key()))
+            run_together(
+                self._items.spark,
+                lambda: self._items.overwrite_partitions(merged),
+                lambda: self._rejects.write(fresh.where(~has_serving_key()), batch_id),
+            )
 
     def read(self) -> DataFrame:
         """All served items."""
