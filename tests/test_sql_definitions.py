@@ -75,6 +75,7 @@ DEFINITIONS = {
     kpis.daily_genre_kpis: kpis_sql.DAILY_GENRE_KPIS,
     kpis.daily_genre_kpis_by_listen_day: kpis_sql.DAILY_GENRE_KPIS_BY_LISTEN_DAY,
     kpis.hourly_genre_kpis: kpis_sql.HOURLY_GENRE_KPIS,
+    kpis.daily_genre_kpis_deduplicated: kpis_sql.DEDUPLICATED_KPIS,
     kpis.daily_genre_measures: kpis_sql.DAILY_GENRE_MEASURES,
     kpis.enrich_plays: kpis_sql.ENRICHED_PLAYS,
     kpis.song_play_counts: kpis_sql.SONG_PLAY_COUNTS,
@@ -97,6 +98,7 @@ DEFINITIONS = {
     quality.profile_joined: quality_sql.JOIN_PROFILES,
     quality.join_coverage_report: quality_sql.JOIN_COVERAGE,
     quality.late_arrival_report: quality_sql.LATE_ARRIVALS,
+    quality.resent_play_files: quality_sql.RESENT_PLAY_FILES,
     quality.kpi_store_audit: quality_sql.KPI_VIOLATIONS,
     quality.archive_batch_changes: quality_sql.ARCHIVE_BATCH_CHANGES,
     audience.rolling_active_listeners: audience_sql.ROLLING_ACTIVE_LISTENERS,

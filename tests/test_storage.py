@@ -52,9 +52,10 @@ def test_running_totals_read_a_bounded_number_of_folders(spark, tmp_path):
 
     totals = RunningTotals(spark, str(tmp_path), {"day": "date", "n": "bigint"}, merge, fold_every=3)
     for batch_id in (0, 1, 2, 2, 3, 4, 5, 6, 6):
-        touched = totals.add(spark.sql("SELECT date(NULL) AS day, 1L AS n"), batch_id, "day")
+        totals.add(spark.sql("SELECT date(NULL) AS day, 1L AS n"), batch_id)
         current = totals.totals(batch_id)
-        assert rows_of(current.where(touched)) == [(None, batch_id + 1)]
+        assert rows_of(current) == [(None, batch_id + 1)]
+        assert sum(n for _, n in rows_of(totals.parts_before(batch_id))) == batch_id
         assert len({file.rpartition("/")[0] for file in current.inputFiles()}) <= 4
 
 

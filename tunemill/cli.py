@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tunemill
 from tunemill.jobs.daily_etl import Locations, Status, run_daily_etl
+from tunemill.jobs.ingest import IngestOptions
 from tunemill.jobs.kpi_job import run_kpi_job
 from tunemill.jobs.landing_checks import clean_plays, quarantine_invalid_files
 from tunemill.jobs.retention import archive_batches, purge_reconciled
@@ -69,7 +70,8 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def daily_etl(spark: SparkSession, options: Namespace) -> int:
     """Turn the landed CSV files into served KPIs and an archived batch."""
     locations = Locations(options.landing, options.staging, options.archive, options.serving)
-    result = run_daily_etl(spark, locations, options.run_time, job=options.job, resume=options.resume)
+    ingest = IngestOptions(tuple(options.null_token), options.stage_as_parquet)
+    result = run_daily_etl(spark, locations, options.run_time, options=ingest, job=options.job, resume=options.resume)
     print(result.status.value, *result.missing_columns)
     _print_retired(result.retired_batches)
     return BAD_DATA if result.status is Status.VALIDATION_FAILED else 0
@@ -97,7 +99,8 @@ def check_landing(spark: SparkSession, options: Namespace) -> int:
 
 def clean(spark: SparkSession, options: Namespace) -> None:
     """Write each clean landed play once to a new table, and the bad records to a new quarantine."""
-    plays = clean_plays(LandingArea(spark, options.landing), options.output, options.quarantine, Workspace(spark, "clean"))
+    landing = LandingArea(spark, options.landing)
+    plays = clean_plays(landing, options.output, options.quarantine, Workspace(spark, "clean"))
     plays.groupBy("status").sum("copies").show()
 
 
@@ -158,6 +161,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--run-time", **run_time)
     options.add_argument("--job", help="this job's name, if others share its folders")
     options.add_argument("--resume", action="store_true", help="reuse the batch that an earlier attempt staged")
+    options.add_argument("--null-token", action="append", default=[], help="text to read as null; may be repeated")
+    options.add_argument("--stage-as-parquet", action="store_true", help="stage the batch as Parquet instead of CSV")
 
     options = command(kpi_job, "--source-table", "--serving")
     options.add_argument("--run-time", **run_time)

@@ -27,6 +27,7 @@ def exact_seconds_per_listener() -> Column:
 
     It is derived from the two integers, because rounding the double would misplace exact halves.
     """
-    millis = F.col("total_listening_time").cast("decimal(19,0)") / at_least_one("unique_listeners").cast("decimal(19,0)")
+    whole = "decimal(19,0)"
+    millis = F.col("total_listening_time").cast(whole) / at_least_one("unique_listeners").cast(whole)
     seconds = F.round(millis, 3) * F.lit(Decimal("0.001"))
     return seconds.try_cast("decimal(20,6)").alias("avg_listening_time_per_user")

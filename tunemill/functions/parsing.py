@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunemill.schemas import Columns
+from tunemill.schemas import Columns, quoted
+
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -72,5 +74,15 @@ def parse_columns(rows: DataFrame, declared: Columns) -> DataFrame:
     return rows.withColumns(parsed)
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """Every column as text in the landing format: the inverse of :func:`parse_columns`."""
+    in_utc = f"map('timeZone', 'UTC', 'timestampFormat', '{TIMESTAMP_FORMAT}')"
+    texts = (
+        f"nullif(to_csv(struct({quoted(name)}), {in_utc}), '')" if kind == "timestamp" else f"string({quoted(name)})"
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(*texts).toDF(*rows.columns)
+
+
 def _has_time_shape(text: Column) -> Column:
     return matches(text, f"{_DAY}(?:[ T]{_CLOCK})?")

@@ -55,7 +55,9 @@ def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ends, ends[::-1])))
     edges = track_transitions(plays).select(F.inline(both_ways), F.col("transitions").alias("weight"))
     members = louvain(edges, Workspace(spark, "communities")).withColumnRenamed("node", "track_id")
-    communities = members.groupBy("label").agg(F.min("track_id").alias("community"), F.count("*").alias("community_size"))
+    communities = members.groupBy("label").agg(
+        F.min("track_id").alias("community"), F.count("*").alias("community_size")
+    )
     genres = songs.groupBy("track_id").agg(F.min("track_genre").alias("track_genre"))
     return (
         join_dimension(members, communities, ["label"])

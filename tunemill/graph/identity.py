@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def same_song_links(songs: DataFrame) -> DataFrame:
     Each track is linked only to the first track of such a set, which connects them all without their pairs.
     """
     identity = ["track_name", "artists"]
-    folded = (F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase).alias(name) for name in identity)
+    folded = (F.translate(F.trim(name), ascii_uppercase, ascii_lowercase).alias(name) for name in identity)
     named = songs.select("track_id", *folded).where("track_id IS NOT NULL AND track_name != '' AND artists != ''")
     shared = named.groupBy(*identity).agg(F.min("track_id").alias("first"), F.max("track_id").alias("last"))
     return join_dimension(named, shared.where("first != last"), identity, "inner").select("track_id", "first")
@@ -48,11 +48,13 @@ def song_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         complete_rows(songs, "track_id")
         .distinct()
         .join(roots, "track_id", "left")
-        .join(plays.groupBy("track_id").count(), "track_id", "left")
-        .select("track_id", F.coalesce("root", "track_id").alias("song_key"), F.coalesce("count", F.lit(0)).alias("track_plays"))
+        .join(plays.groupBy("track_id").agg(F.count("*").alias("track_plays")), "track_id", "left")
+        .select("track_id", F.coalesce("root", "track_id").alias("song_key"), "track_plays")
+        .fillna(0)
     )
     groups = tracks.groupBy("song_key").agg(F.count("*").alias("group_size"), F.sum("track_plays").alias("group_plays"))
-    return join_dimension(tracks, groups, ["song_key"]).select("track_id", "song_key", "group_size", "track_plays", "group_plays")
+    grouped = join_dimension(tracks, groups, ["song_key"])
+    return grouped.select("track_id", "song_key", "group_size", "track_plays", "group_plays")
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def pagerank(transitions: DataFrame, workspace: Workspace, iterations: int = 20,
         flows = join_dimension(edges, scores.drop("in_transitions"), ["track_id"], "inner", hot=hot)
         inflows = flows.select(F.col("next_track_id").alias("track_id"), passed_on)
         score = (1 - damping + damping * stranded) * even_share + damping * received
-        updated = tracks.unionByName(inflows, allowMissingColumns=True).groupBy("track_id").agg(*degrees, score.alias("score"))
+        per_track = tracks.unionByName(inflows, allowMissingColumns=True).groupBy("track_id")
+        updated = per_track.agg(*degrees, score.alias("score"))
         scores, found = workspace.materialize_measured(updated, stranded=stranded_score)
         stranded = found["stranded"]
     return scores

@@ -15,7 +15,8 @@ scores_{done + 1} AS MATERIALIZED (
 
 TRACK_PAGERANK = f"""WITH {UTC_TABLES}, {TRANSITIONS},
 node AS (
-    SELECT track_id, sum(arriving)::bigint AS in_transitions, sum(leaving)::bigint AS out_transitions, count(*) OVER () AS n
+    SELECT track_id, sum(arriving)::bigint AS in_transitions, sum(leaving)::bigint AS out_transitions,
+           count(*) OVER () AS n
     FROM (SELECT track_id, 0 AS arriving, transitions AS leaving FROM transition
           UNION ALL SELECT next_track_id, transitions, 0 FROM transition) GROUP BY 1),
 scores_0 AS (SELECT *, 1 / n AS score FROM node), {_ITERATIONS}

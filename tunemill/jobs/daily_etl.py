@@ -15,15 +15,14 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.jobs.ingest import batch_name, job_of_batch, stage_landed_files
+from tunemill.jobs.ingest import IngestOptions, batch_name, job_of_batch, stage_landed_files
 from tunemill.jobs.kpi_job import run_kpi_job
 from tunemill.jobs.retention import archive_batches, purge_reconciled
 from tunemill.sources.archive import Archive
-from tunemill.sources.catalog import check_columns, register_table, table_name_for, unregister_table
-from tunemill.sources.filesystem import StoragePath
+from tunemill.sources.catalog import check_columns, unregister_table
 from tunemill.sources.landing import LandingArea
 from tunemill.sources.serving import ServingTable
-from tunemill.sources.staging import STAGED_CSV, StagingArea
+from tunemill.sources.staging import StagingArea
 from tunemill.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -74,6 +73,7 @@ def run_daily_etl(
     locations: Locations,
     run_time: datetime,
     *,
+    options: IngestOptions = IngestOptions(),
     job: str | None = None,
     resume: bool = False,
     workspace: Workspace | None = None,
@@ -94,13 +94,11 @@ def run_daily_etl(
 
     if resume and staging.is_complete(batch):
         log.info("Reusing %s", batch)
-    elif not stage_landed_files(LandingArea(spark, locations.landing), staging, batch, workspace):
+    elif not stage_landed_files(LandingArea(spark, locations.landing), staging, batch, workspace, options):
         return RunResult(Status.NO_FILES)
     after_step(Step.STAGED)
 
-    folder = StoragePath(spark, staging.folder_of(batch)).qualified()
-    table = table_name_for(batch, folder)
-    register_table(spark, table, folder, "csv", **STAGED_CSV)
+    table = staging.register(batch)
     check = check_columns(spark.table(table).columns)
     if not check.passed:
         log.warning("%s: %s", table, check.message)

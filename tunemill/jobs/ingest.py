@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
@@ -28,6 +29,19 @@ log = logging.getLogger(__name__)
 SNAPSHOT_RUN_TIME = datetime(2025, 4, 13, tzinfo=timezone.utc)
 
 
+@dataclass(frozen=True)
+class IngestOptions:
+    """Departures from the landing and staging formats.
+
+    ``null_tokens`` are read as null besides the empty field, for feeds that write ``NA`` or ``null``. There
+    are none by default, as a song may be called "None". ``stage_as_parquet`` spares the later steps from
+    parsing the batch again, and is the better choice wherever nobody needs the staged CSV.
+    """
+
+    null_tokens: tuple[str, ...] = ()
+    stage_as_parquet: bool = False
+
+
 def batch_id(run_time: datetime) -> str:
     """The run time as ``yyyyMMddHHmmss`` in UTC. A time without a zone is taken to be UTC."""
     return (run_time.astimezone(timezone.utc) if run_time.tzinfo else run_time).strftime("%Y%m%d%H%M%S")
@@ -46,27 +60,29 @@ def job_of_batch(name: str) -> str | None:
     return named[1] if named else None
 
 
-def join_feeds(feeds: Mapping[str, CsvFiles], workspace: Workspace) -> DataFrame:
+def join_feeds(feeds: Mapping[str, CsvFiles], workspace: Workspace, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The enriched plays, with every column that occurs in some header and no other."""
 
     def stored(feed: str) -> DataFrame:
-        return workspace.materialize(read_with_extras(feeds[feed], schemas.FEEDS[feed]))
+        return workspace.materialize(read_with_extras(feeds[feed], schemas.FEEDS[feed], null_tokens))
 
     # Parsing the dimensions first reveals their true size, which decides how they are joined.
     listeners, songs = run_together(workspace.spark, partial(stored, "users"), partial(stored, "songs"))
-    joined = enrich(read_with_extras(feeds["streams"], schemas.PLAY), listeners, songs)
+    joined = enrich(read_with_extras(feeds["streams"], schemas.PLAY, null_tokens), listeners, songs)
     delivered = {name for files in feeds.values() for name in files.column_names}
     # A batch needs at least one column, and "id" is not among the required ones.
     return joined.drop(*(schemas.ENRICHED_PLAY.keys() - (delivered or {"id"})))
 
 
-def stage_landed_files(landing: LandingArea, staging: StagingArea, name: str, workspace: Workspace) -> bool:
+def stage_landed_files(
+    landing: LandingArea, staging: StagingArea, name: str, workspace: Workspace, options: IngestOptions
+) -> bool:
     """Stage everything that has landed as the batch ``name``. If a feed has no CSV file, do nothing and say so."""
     feeds = landing.inspect(workspace)
     if silent := [feed for feed, files in feeds.items() if not files.exist()]:
         log.info("No CSV file has landed for: %s", ", ".join(silent))
         return False
-    staging.stage(join_feeds(feeds, workspace), name)
+    staging.stage(join_feeds(feeds, workspace, options.null_tokens), name, options.stage_as_parquet)
     log.info("Staged %s", name)
     return True
 
@@ -96,7 +112,8 @@ def ingest_and_stage(spark: SparkSession, data_dir: str, run_time: datetime = SN
     """Stage the landing snapshot as one batch and read it back; empty if a feed has no file."""
     workspace = Workspace(spark, "ingest")
     staging = StagingArea(workspace, workspace.path("staging"))
-    stage_landed_files(restored_landing_area(workspace, data_dir), staging, batch_name(run_time), workspace)
+    landing = restored_landing_area(workspace, data_dir)
+    stage_landed_files(landing, staging, batch_name(run_time), workspace, IngestOptions())
     staged = staging.read()
     absent = {name: F.lit(None).cast("string") for name in schemas.ENRICHED_PLAY if name not in staged.columns}
     typed = parse_columns(staged.withColumns(absent), schemas.ENRICHED_PLAY)

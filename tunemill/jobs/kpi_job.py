@@ -29,7 +29,9 @@ def run_kpi_job(
     serving.publish(serving_items(genre_kpis(tally_rows(rows, day), day), day.name), int(batch_id(run_time)))
 
 
-def publish_with_change_log(serving: ServingTable, items: DataFrame, run_time: datetime, workspace: Workspace) -> DataFrame:
+def publish_with_change_log(
+    serving: ServingTable, items: DataFrame, run_time: datetime, workspace: Workspace
+) -> DataFrame:
     """Publish ``items`` and tell for every key whether it was inserted, replaced, kept or rejected."""
 
     def counts(rows: DataFrame, side: str) -> DataFrame:

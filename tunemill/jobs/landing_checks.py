@@ -19,9 +19,7 @@ log = logging.getLogger(__name__)
 
 # The header names that each feed's files must have, in the order they are reported.
 REQUIRED_HEADERS = {
-    "streams": ["user_id", "track_id", "listen_time"],
-    "users": ["user_id", "created_at", "user_name", "user_age", "user_country"],
-    "songs": ["track_id", "track_genre", "duration_ms", "track_name", "artists", "popularity", "album_name", "explicit"],
+    feed: [name for name in schemas.REQUIRED_COLUMNS if name in columns] for feed, columns in schemas.FEEDS.items()
 }
 
 # A bit for each type that a value can fit, from the most specific to the least.

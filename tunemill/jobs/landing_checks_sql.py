@@ -11,7 +11,8 @@ SELECT file_path, nullif(regexp_extract(file_path, '^ingestion_folder/(streams|u
 FROM landing_files WHERE starts_with(file_path, 'ingestion_folder/') AND NOT ends_with(file_path, '/')"""
 
 INFERRED_COLUMN_TYPES = rf"""WITH {LANDED_RECORDS},
-named AS (SELECT file_path, generate_subscripts(header, 1)::int AS position, unnest(header) AS column_name FROM landed_file),
+named AS (
+    SELECT file_path, generate_subscripts(header, 1)::int AS position, unnest(header) AS column_name FROM landed_file),
 cell AS (SELECT file_path, generate_subscripts(fields, 1) AS position, unnest(fields) AS value FROM landed_record)
 SELECT file_path, named.position, column_name,
        CASE WHEN count(value) = 0 THEN 'empty'
@@ -40,8 +41,10 @@ expected AS (
         END AS required
     FROM landed_file)
 SELECT file_path, feed,
-       coalesce(array_to_string(list_filter(required, lambda n: NOT list_contains(header, n)), ', '), '') AS missing_columns,
-       coalesce(array_to_string(list_filter(header, lambda n: NOT list_contains(required, n)), ', '), '') AS extra_columns,
+       coalesce(array_to_string(list_filter(required, lambda n: NOT list_contains(header, n)), ', '), '')
+           AS missing_columns,
+       coalesce(array_to_string(list_filter(header, lambda n: NOT list_contains(required, n)), ', '), '')
+           AS extra_columns,
        missing_columns = '' AS is_valid
 FROM expected"""
 

@@ -9,8 +9,9 @@ from tunemill.plans.kpis_sql import six_kpis
 
 
 def _items_of_run(seen: str = "true") -> str:
-    is_valid = f"SELECT list_has_all(flatten(list(header)), {list(schemas.REQUIRED_COLUMNS)}) FROM landed_file WHERE {seen}"
-    return served(f"{with_joined_feeds(seen)} FROM ({six_kpis('batch', 'created_at', 'created_date')}) WHERE ({is_valid})")
+    has_all = f"list_has_all(flatten(list(header)), {list(schemas.REQUIRED_COLUMNS)})"
+    kpis = six_kpis("batch", "created_at", "created_date")
+    return served(f"{with_joined_feeds(seen)} FROM ({kpis}) WHERE (SELECT {has_all} FROM landed_file WHERE {seen})")
 
 
 SERVED_AFTER_RUN = upserted(_items_of_run())

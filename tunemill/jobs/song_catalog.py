@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.functions.conditions import present
+from tunemill.operators.versions import latest_deliveries
 from tunemill.sources.batch_log import BatchLog
 from tunemill.sources.keyed_table import KeyedTable, hash_bucket
 from tunemill.sources.tables import read_table
@@ -18,9 +18,6 @@ FIRST_LOAD_END = datetime(2025, 2, 1, tzinfo=timezone.utc)
 
 DELIVERED_SONG = {"track_id": "string", **schemas.SONG, "landed_at": "timestamp"}
 
-# The latest delivery wins. Ties go to the greatest value in the other columns, in this order.
-_PRECEDENCE = ["landed_at", *(name for name in schemas.SONG if name != "track_id")]
-
 
 class SongCatalog:
     """Current songs in ``<path>/songs``, and deliveries without a track id in ``<path>/rejects``."""
@@ -33,8 +30,7 @@ class SongCatalog:
     def merge(self, deliveries: DataFrame, load_no: int) -> None:
         """Merge one load. Numbers must rise from load to load; repeating the latest changes nothing."""
         self._rejects.write(deliveries.where(F.col("track_id").isNull()), load_no)
-        keyed = deliveries.where(present("track_id"))
-        latest = _latest_per_track(keyed.withColumns({"deliveries": F.lit(1), "load_no": F.lit(load_no)}))
+        latest = _latest_per_track(deliveries.withColumns({"deliveries": F.lit(1), "load_no": F.lit(load_no)}))
         with self._songs.changing(latest) as (stored, fresh):
             unseen = fresh.join(stored.where(F.col("load_no") >= load_no), "track_id", "anti")
             self._songs.overwrite_partitions(_latest_per_track(stored.unionByName(unseen)))
@@ -58,9 +54,5 @@ def merge_song_catalog(spark: SparkSession, data_dir: str, first_load_end: datet
 
 
 def _latest_per_track(rows: DataFrame) -> DataFrame:
-    winners = rows.groupBy("track_id").agg(
-        F.max(F.struct(*_PRECEDENCE)).alias("winner"),
-        F.sum("deliveries").alias("deliveries"),
-        F.max("load_no").alias("load_no"),
-    )
-    return winners.select("track_id", "winner.*", "deliveries", "load_no")
+    totals = F.sum("deliveries").alias("deliveries"), F.max("load_no").alias("load_no")
+    return latest_deliveries(rows, "track_id", schemas.SONG, *totals)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import sum_if
 from tunemill.functions.times import midnight
 from tunemill.models import HOLDOUT_START
 from tunemill.plans.charts import DAYS_PER_WEEK, daily_genre_plays
@@ -14,6 +15,7 @@ from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
 HISTORY_WEEKS = 4
+HISTORY_DAYS = HISTORY_WEEKS * DAYS_PER_WEEK
 HORIZON_DAYS = 14
 
 # Each week of history counts this much less towards a genre's level than the week after it.
@@ -30,29 +32,16 @@ def genre_play_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
     genres borrow their weekday pattern from all genres together.
     """
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
-    history_days = HISTORY_WEEKS * DAYS_PER_WEEK
-    first, end = midnight(cutoff - timedelta(history_days)), midnight(cutoff + timedelta(HORIZON_DAYS))
+    first, end = midnight(cutoff - timedelta(HISTORY_DAYS)), midnight(cutoff + timedelta(HORIZON_DAYS))
     daily = daily_genre_plays(plays.where((F.col("listen_time") >= first) & (F.col("listen_time") < end)), songs)
-
-    offset = F.datediff("listen_date", F.lit(cutoff))
-    weekdays = range(DAYS_PER_WEEK)
-    recency = F.pow(WEEKLY_DECAY, F.floor((-1 - offset) / DAYS_PER_WEEK)) / sum(WEEKLY_DECAY**age for age in range(HISTORY_WEEKS))
-
-    def plays_where(holds: Column, weight: Column | int = 1) -> Column:
-        return F.sum(F.when(holds, F.col("plays") * weight).otherwise(0))
-
+    by_weekday = F.col("by_weekday")
     genres, found = Workspace(spark, "forecast").materialize_measured(
-        daily.groupBy("track_genre").agg(
-            plays_where(offset < 0).alias("history"),
-            plays_where(offset < 0, recency).alias("weekly_level"),
-            F.array(*(plays_where((offset < 0) & (F.pmod(offset, DAYS_PER_WEEK) == day)) for day in weekdays)).alias("by_weekday"),
-            F.array(*(plays_where(offset == day) for day in range(HORIZON_DAYS))).alias("actuals"),
-        ),
-        by_weekday=F.array(*(F.coalesce(F.sum(F.col("by_weekday")[day]), F.lit(0)) for day in weekdays)),
+        _genre_summaries(daily, cutoff),
+        pattern=F.array(*(F.coalesce(F.sum(by_weekday[day]), F.lit(0)) for day in range(DAYS_PER_WEEK))),
     )
-    prior = [PATTERN_PRIOR_PLAYS * count / max(sum(found["by_weekday"]), 1) for count in found["by_weekday"]]
+    prior = [PATTERN_PRIOR_PLAYS * count / max(sum(found["pattern"]), 1) for count in found["pattern"]]
     weekday = F.col("ahead") % DAYS_PER_WEEK
-    share = (F.col("by_weekday")[weekday] + F.lit(prior)[weekday]) / (F.col("history") + PATTERN_PRIOR_PLAYS)
+    share = (by_weekday[weekday] + F.lit(prior)[weekday]) / (F.col("history") + PATTERN_PRIOR_PLAYS)
     return (
         genres.where(F.col("history") > 0)
         .select("*", F.posexplode("actuals").alias("ahead", "actual_count"))
@@ -60,7 +49,21 @@ def genre_play_forecast(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
             "track_genre",
             F.date_add(F.lit(cutoff), F.col("ahead")).alias("forecast_date"),
             "actual_count",
-            (F.col("history") / history_days).alias("baseline_count"),
+            (F.col("history") / HISTORY_DAYS).alias("baseline_count"),
             (F.col("weekly_level") * share).alias("forecast_count"),
         )
     )
+
+
+def _genre_summaries(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Each genre's plays before the cutoff (in all, smoothed per week, and by weekday) and on each day after."""
+    offset = F.datediff("listen_date", F.lit(cutoff))
+    is_past, weekday = offset < 0, F.pmod(offset, DAYS_PER_WEEK)
+    weeks_back = F.floor((-1 - offset) / DAYS_PER_WEEK)
+    recency = F.pow(WEEKLY_DECAY, weeks_back) / sum(WEEKLY_DECAY**age for age in range(HISTORY_WEEKS))
+    return daily.groupBy("track_genre").agg(
+        sum_if(is_past, "plays").alias("history"),
+        sum_if(is_past, F.col("plays") * recency).alias("weekly_level"),
+        F.array(*(sum_if(is_past & (weekday == day), "plays") for day in range(DAYS_PER_WEEK))).alias("by_weekday"),
+        F.array(*(sum_if(offset == day, "plays") for day in range(HORIZON_DAYS))).alias("actuals"),
+    )

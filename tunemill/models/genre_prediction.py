@@ -36,9 +36,9 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     voice = 1 / F.sqrt(F.col("listener_count") + 1)
     labelled = tracks.where(present("track_genre")).select("track_id", "track_genre", voice.alias("vote"))
 
-    votes = _listener_votes(pairs, labelled, unlabelled).unionByName(_neighbour_votes(transitions, labelled, unlabelled))
+    votes = _listener_votes(pairs, labelled, unlabelled).union(_neighbour_votes(transitions, labelled, unlabelled))
     winners = _shares(votes, "track_id").groupBy("track_id").agg(F.max(F.struct("vote", "track_genre")).alias("winner"))
-    commonest = labels.groupBy("track_genre").count().orderBy(F.desc("count"), "track_genre").limit(1).select("track_genre")
+    commonest = labels.groupBy("track_genre").count().orderBy(F.desc("count"), "track_genre").limit(1).drop("count")
     return unlabelled.join(winners, "track_id", "left").select(
         *unlabelled.columns,
         F.coalesce("winner.track_genre", commonest.scalar()).alias("predicted_genre"),
@@ -46,11 +46,13 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     )
 
 
-def missing_genre_prediction(spark: SparkSession, data_dir: str, known_before: datetime = LABELS_KNOWN_BEFORE) -> DataFrame:
+def missing_genre_prediction(
+    spark: SparkSession, data_dir: str, known_before: datetime = LABELS_KNOWN_BEFORE
+) -> DataFrame:
     """Predictions from the catalogue as it stood at ``known_before``, beside the genre that was delivered later."""
-    songs = read_table(spark, data_dir, "songs")
+    plays, songs = read_table(spark, data_dir, "plays"), read_table(spark, data_dir, "songs")
     known = F.col("landed_at") < known_before
-    predicted = predict_genres(read_table(spark, data_dir, "plays"), track_genres(songs.where(known)), Workspace(spark, "genres"))
+    predicted = predict_genres(plays, track_genres(songs.where(known)), Workspace(spark, "genres"))
     later = songs.where(~known).groupBy("track_id").agg(F.min("track_genre").alias("later_genre"))
     return predicted.join(later, "track_id", "left").select(
         "track_id", "listener_count", "later_genre", "predicted_genre", "confidence"

@@ -17,13 +17,10 @@ def listener_taste_segments(spark: SparkSession, data_dir: str, segments: int =
     """Each listener's k-means ``segment`` by genre shares, and their ``distance`` from that segment's mean."""
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
     workspace = Workspace(spark, "segments")
-    counts, found = workspace.materialize_measured(listener_genre_plays(plays, songs), genres=F.collect_set("track_genre"))
-    genres = F.lit(sorted(found["genres"])).cast("array<string>")
-    mixes = counts.groupBy("user_id").agg(
-        F.sum("plays").alias("genre_plays"), F.map_from_entries(F.collect_list(F.struct("track_genre", "plays"))).alias("mix")
+    counts, found = workspace.materialize_measured(
+        listener_genre_plays(plays, songs), genres=F.collect_set("track_genre")
     )
-    shares = F.transform(genres, lambda genre: F.coalesce(F.try_element_at("mix", genre), F.lit(0)) / F.col("genre_plays"))
-    listeners = workspace.materialize(mixes.select("user_id", "genre_plays", shares.alias("vector")))
+    listeners = workspace.materialize(_genre_shares(counts, sorted(found["genres"])))
 
     assigned = with_segment(listeners, "user_id", segments if found["genres"] else 0, max_iterations=100)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
@@ -31,3 +28,16 @@ def listener_taste_segments(spark: SparkSession, data_dir: str, segments: int =
     squares = F.zip_with("vector", "centre", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(centres, "segment").select("user_id", "genre_plays", "segment", distance.alias("distance"))
+
+
+def _genre_shares(counts: DataFrame, genres: list[str]) -> DataFrame:
+    """Each listener's ``genre_plays``, and the ``vector`` of their shares in the order of ``genres``."""
+    mixes = counts.groupBy("user_id").agg(
+        F.sum("plays").alias("genre_plays"),
+        F.map_from_entries(F.collect_list(F.struct("track_genre", "plays"))).alias("mix"),
+    )
+    shares = F.transform(
+        F.lit(genres).cast("array<string>"),
+        lambda genre: F.coalesce(F.try_element_at("mix", genre), F.lit(0)) / F.col("genre_plays"),
+    )
+    return mixes.select("user_id", "genre_plays", shares.alias("vector"))

@@ -7,17 +7,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunemill.operators.joins import join_on
+
 
 def top_with_ties(rows: DataFrame, groups: Sequence[str], measure: str, k: int) -> DataFrame:
     """The rows of each group whose ``rank`` by descending ``measure`` is at most ``k``.
 
     Ties share a rank and leave gaps, so counts of 5, 4, 4, 4 all make a top three. Spark applies the
-    cut inside every input partition before it shuffles, so a large group never meets in one task.
+    cut inside every input partition before it shuffles, so only a group's leaders meet in one task.
     """
     by_measure = Window.partitionBy(*groups).orderBy(F.desc(measure))
     return rows.withColumn("rank", F.rank().over(by_measure)).where(F.col("rank") <= k)
 
 
+def ranks_of_values(rows: DataFrame, group: str, measure: str) -> DataFrame:
+    """The ``rank`` that each distinct value of ``measure`` has in its ``group``, without sorting the rows."""
+    ahead = F.sum("count").over(Window.partitionBy(group).orderBy(F.desc(measure))) - F.col("count")
+    return rows.groupBy(group, measure).count().select(group, measure, (ahead + 1).try_cast("int").alias("rank"))
+
+
+def daily_top_with_many_ties(rows: DataFrame, day: str, measure: str, k: int) -> DataFrame:
+    """:func:`top_with_ties` per ``day``, for a measure on which most of a day's rows may tie.
+
+    Such rows would all be leaders and meet in one task. Here the winning values are broadcast back to the
+    rows instead; there are at most ``k`` per calendar day.
+    """
+    winning = ranks_of_values(rows, day, measure).where(F.col("rank") <= k)
+    return join_on(rows, F.broadcast(winning), [day, measure], "inner", null_safe=True)
+
+
 def first_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``position``, also cut before the shuffle."""
     in_order = Window.partitionBy(*groups).orderBy(*order)

@@ -1,4 +1,4 @@
-"""Listener profiles over time: their history, and the profile that applied at a given moment."""
+"""Dimensions over time: their latest rows, their history, and the row that applied at a given moment."""
 
 from __future__ import annotations
 
@@ -15,6 +15,16 @@ from tunemill.sources.workspace import Workspace
 DELIVERIES_PER_SLICE = 16
 
 
+def latest_deliveries(rows: DataFrame, key: str, columns: schemas.Columns, *aggregates: Column) -> DataFrame:
+    """The row of each non-null ``key`` that landed last, with ``aggregates`` over all of its rows.
+
+    Ties go to the greatest value in ``columns``, in their order. The winner is taken whole, nulls included.
+    """
+    precedence = F.struct("landed_at", *(name for name in columns if name != key))
+    winners = rows.where(present(key)).groupBy(key).agg(F.max(precedence).alias("winner"), *aggregates)
+    return winners.select(key, "winner.*", *winners.drop(key, "winner").columns)
+
+
 def profile_deliveries(listeners: DataFrame) -> DataFrame:
     """One ``profile`` per known listener and ``landed_at``; of several that land together the greatest counts."""
     return (

@@ -31,7 +31,9 @@ def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(longest)).alias("gap"),
         F.lag("day").over(by_day).isNull().alias("is_first"),
     )
-    counts = visits.groupBy("day", "gap").agg(F.count("*").alias("listeners"), F.count_if("is_first").alias("newcomers"))
+    counts = visits.groupBy("day", "gap").agg(
+        F.count("*").alias("listeners"), F.count_if("is_first").alias("newcomers")
+    )
     age = F.col("age")
     daily = (
         counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
@@ -41,7 +43,8 @@ def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(age == 0, F.col("newcomers"))).alias("new_listeners"),
         )
     )
-    return daily.where(F.col("active_1d") > 0).withColumn("stickiness", F.col("active_1d") / F.col(f"active_{longest}d"))
+    stickiness = F.col("active_1d") / F.col(f"active_{longest}d")
+    return daily.where(F.col("active_1d") > 0).withColumn("stickiness", stickiness)
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("active_listeners"))
     )
     retention = (F.col("active_listeners") / F.col("cohort_size")).alias("retention")
-    return active.join(sizes, "cohort_week").select("cohort_week", "week_no", "cohort_size", "active_listeners", retention)
+    cohorts = active.join(sizes, "cohort_week")
+    return cohorts.select("cohort_week", "week_no", "cohort_size", "active_listeners", retention)
 
 
 def listener_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ delivery AS (
 
 ROLLING_ACTIVE_LISTENERS = f"""WITH {UTC_TABLES},
 visit AS (
-    SELECT DISTINCT user_id, listen_time::date AS played, min(listen_time::date) OVER (PARTITION BY user_id) AS first_day
+    SELECT DISTINCT user_id, listen_time::date AS played,
+                    min(listen_time::date) OVER (PARTITION BY user_id) AS first_day
     FROM play WHERE user_id IS NOT NULL AND listen_time IS NOT NULL)
 SELECT listen_date, count(DISTINCT user_id) FILTER (played = listen_date) AS active_1d,
        count(DISTINCT user_id) FILTER (played > listen_date - 7) AS active_7d, count(DISTINCT user_id) AS active_28d,
@@ -45,7 +46,8 @@ streak AS (
 favourite AS (
     SELECT user_id, track_genre AS top_genre FROM genre_play GROUP BY 1, 2
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, track_genre) = 1)
-SELECT volume.*, (SELECT coalesce(max(days), 0)::int FROM streak WHERE streak.user_id = volume.user_id) AS longest_streak,
+SELECT volume.*,
+       (SELECT coalesce(max(days), 0)::int FROM streak WHERE streak.user_id = volume.user_id) AS longest_streak,
        top_genre
 FROM volume LEFT JOIN favourite USING (user_id)"""
 
@@ -58,7 +60,8 @@ SELECT a.track_genre AS genre_a, b.track_genre AS genre_b, a.size AS listeners_a
 FROM audience a JOIN audience b ON a.user_id = b.user_id AND a.track_genre < b.track_genre GROUP BY 1, 2, 3, 4"""
 
 LISTENER_PROFILE_HISTORY = f"""{_WITH_DELIVERIES},
-described AS (SELECT *, to_json(struct_pack(user_name, user_age, user_country, created_at))::varchar AS profile FROM delivery),
+described AS (
+    SELECT *, to_json(struct_pack(user_name, user_age, user_country, created_at))::varchar AS profile FROM delivery),
 changed AS (
     FROM described QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY user_id ORDER BY landed_at))
 SELECT user_id, row_number() OVER in_order::int AS version, user_name, user_age, user_country, created_at,

@@ -9,7 +9,7 @@ from tunemill.functions.conditions import present, sum_if
 from tunemill.functions.times import utc_day, utc_week
 from tunemill.operators.enrich import counted_plays, plays_by_genre
 from tunemill.operators.joins import join_dimension
-from tunemill.operators.ranking import first_per_group, top_with_ties
+from tunemill.operators.ranking import first_per_group, ranks_of_values, top_with_ties
 from tunemill.operators.sequences import track_transitions
 from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
@@ -48,25 +48,20 @@ def weekly_track_chart(spark: SparkSession, data_dir: str, places: int = 40) ->
     Last week's rank may lie anywhere in the catalogue. Rather than sorting a whole week in one task, it
     is looked up among the week's distinct play counts, of which n plays allow only about sqrt(2n).
     """
-    counts = _weekly_track_counts(_weekly_plays(read_table(spark, data_dir, "plays")))
-    counts = Workspace(spark, "track-chart").materialize(counts)
+    workspace = Workspace(spark, "track-chart")
+    counts = workspace.materialize(_weekly_track_counts(_weekly_plays(read_table(spark, data_dir, "plays"))))
     so_far = Window.partitionBy("track_id").orderBy("week_start")
-    chart = top_with_ties(counts, ["week_start"], "listen_count", places).withColumns(
-        {"weeks_on_chart": F.row_number().over(so_far), "best_rank": F.min("rank").over(so_far)}
-    )
+    record = {"weeks_on_chart": F.row_number().over(so_far), "best_rank": F.min("rank").over(so_far)}
+    chart = workspace.materialize(top_with_ties(counts, ["week_start"], "listen_count", places).withColumns(record))
 
     last_week = counts.select(
         F.date_add("week_start", DAYS_PER_WEEK).alias("week_start"),
         "track_id",
         F.col("listen_count").alias("previous_count"),
     )
-    tracks_above = F.sum("count").over(Window.partitionBy("week_start").orderBy(F.desc("previous_count"))) - F.col("count")
-    ranks = (
-        last_week.groupBy("week_start", "previous_count")
-        .count()
-        .select("week_start", "previous_count", (tracks_above + 1).cast("int").alias("previous_rank"))
-    )
-    charted_before = last_week.join(chart, ["week_start", "track_id"], "semi").join(ranks, ["week_start", "previous_count"])
+    ranks = ranks_of_values(last_week, "week_start", "previous_count").withColumnRenamed("rank", "previous_rank")
+    charted = join_dimension(last_week, chart, ["week_start", "track_id"], "semi")
+    charted_before = charted.join(ranks, ["week_start", "previous_count"])
     return chart.join(charted_before, ["week_start", "track_id"], "left").select(
         "week_start", "track_id", "listen_count", "rank", "previous_rank", "weeks_on_chart", "best_rank"
     )

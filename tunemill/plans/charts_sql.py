@@ -44,8 +44,10 @@ compared AS (
                AS week_ago
     FROM daily now LEFT JOIN daily past ON past.listen_date BETWEEN now.listen_date - 7 AND now.listen_date - 1
     GROUP BY 1, 2, 3)
-SELECT listen_date, track_genre, listen_count, listen_count / sum(listen_count) OVER (PARTITION BY listen_date) AS share,
-       prior_share, share / nullif(prior_share, 0) AS lift, (listen_count - coalesce(week_ago, 0))::bigint AS week_change
+SELECT listen_date, track_genre, listen_count,
+       listen_count / sum(listen_count) OVER (PARTITION BY listen_date) AS share,
+       prior_share, share / nullif(prior_share, 0) AS lift,
+       (listen_count - coalesce(week_ago, 0))::bigint AS week_change
 FROM compared"""
 
 NEXT_TRACK_TRANSITIONS = f"""WITH {UTC_TABLES}, {TRANSITIONS}

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.functions.conditions import present
 from tunemill.sources.tables import read_table
 
 PAYLOAD_TYPE = "struct<number: bigint, people: array<struct<name: string, craft: string>>>"
@@ -16,7 +17,7 @@ DEFAULT_CREW = [(f"Crew {number}", "Station A" if number <= 9 else "Station B")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add each payload's ``number`` and ``people``. If either is unusable, both default and ``used_fallback`` is set."""
+    """Add each payload's ``number`` and ``people``. If either is unusable, both default: ``used_fallback``."""
     # Spark ignores text after a JSON document. Parsing the body as the first of two array elements
     # makes such text an error.
     wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
@@ -29,11 +30,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         & number.isNotNull()
         & F.forall(people, lambda person: person.isNotNull())
     )
-    default = F.array(*(F.struct(F.lit(name).alias("name"), F.lit(craft).alias("craft")) for name, craft in DEFAULT_CREW))
+    stand_ins = (F.struct(F.lit(name).alias("name"), F.lit(craft).alias("craft")) for name, craft in DEFAULT_CREW)
     return payloads.withColumn("documents", F.from_json(wrapped, f"array<{PAYLOAD_TYPE}>", STRICT_JSON)).select(
         *payloads.columns,
         F.when(good, number).otherwise(len(DEFAULT_CREW)).alias("number"),
-        F.when(good, people).otherwise(default).alias("people"),
+        F.when(good, people).otherwise(F.array(*stand_ins)).alias("people"),
         (~good.eqNullSafe(True)).alias("used_fallback"),
     )
 
@@ -51,10 +52,15 @@ def crew_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crew_greetings(spark: SparkSession, data_dir: str, greeting: str = "Hello! :)") -> DataFrame:
     """One greeting for each person of each payload; null for someone without a name or craft."""
-    people = parse_payloads(read_table(spark, data_dir, "crew_payloads")).select(
-        "payload_id", "used_fallback", F.posexplode("people").alias("place", "person")
+    # For a plain explode Spark would first filter out empty lists, and parse each body again to do so.
+    people = (
+        parse_payloads(read_table(spark, data_dir, "crew_payloads"))
+        .select("payload_id", "used_fallback", F.posexplode_outer("people").alias("place", "person"))
+        .where(present("place"))
+    )
+    message = F.concat(
+        "person.name", F.lit(" is currently in space flying on the "), "person.craft", F.lit(f"! {greeting}")
     )
-    message = F.concat("person.name", F.lit(" is currently in space flying on the "), "person.craft", F.lit(f"! {greeting}"))
     return people.select(
         "payload_id", (F.col("place") + 1).alias("position"), "person.*", message.alias("message"), "used_fallback"
     )

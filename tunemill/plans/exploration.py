@@ -18,7 +18,7 @@ from tunemill.functions.times import utc_day
 from tunemill.operators import enrich, kpis
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.kpis import SIGNUP_DAY
-from tunemill.operators.ranking import first_rows, top_with_ties
+from tunemill.operators.ranking import daily_top_with_many_ties, first_rows, top_with_ties
 from tunemill.sources.tables import read_listening_tables, read_table, read_tables
 
 
@@ -97,7 +97,7 @@ def avg_millis_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_songs_by_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listening day, the song names that stand for the most distinct tracks in the song-driven join."""
     counts = _distinct_tracks_per_day(spark, data_dir, "track_name", "track_genre")
-    return top_with_ties(counts, ["date"], "listen_count", kpis.TOP_SONGS)
+    return daily_top_with_many_ties(counts, "date", "listen_count", kpis.TOP_SONGS)
 
 
 def top_genres_by_distinct_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,5 +58,6 @@ QUALIFY rank <= 3"""
 
 TOP_GENRES_BY_DISTINCT_TRACKS = f"""{WITH_BOTH_JOINS}
 SELECT *, rank() OVER (PARTITION BY date ORDER BY listen_count DESC)::int AS rank
-FROM (SELECT listen_time::date AS date, track_genre, count(DISTINCT track_id) AS listen_count FROM song_driven GROUP BY ALL)
+FROM (SELECT listen_time::date AS date, track_genre, count(DISTINCT track_id) AS listen_count
+      FROM song_driven GROUP BY ALL)
 QUALIFY rank <= 5"""

@@ -1,6 +1,6 @@
 """The genre KPI tables and the rankings behind them.
 
-All of them follow the production join: null keys match each other, repeated dimension keys multiply
+They follow the production join: null keys match each other, repeated dimension keys multiply
 plays, and plays of unknown listeners or tracks count under a null day or genre.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import schemas
 from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import month_start, utc_day, week_start
@@ -17,7 +18,8 @@ from tunemill.operators.enrich import counted_plays, enrich, listener_weights, s
 from tunemill.operators.joins import join_dimension, join_on
 from tunemill.operators.kpis import LISTEN_DAY, LISTEN_HOUR, SIGNUP_DAY, Period
 from tunemill.operators.ranking import top_with_ties
-from tunemill.sources.tables import read_listening_tables
+from tunemill.operators.versions import latest_deliveries
+from tunemill.sources.tables import LISTENING_TABLES, read_listening_tables, read_table
 
 AGE_BAND_YEARS = 10
 PLAUSIBLE_AGES = (1, 119)
@@ -43,6 +45,17 @@ def hourly_genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kpis_per(LISTEN_HOUR, spark, data_dir)
 
 
+def daily_genre_kpis_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The production KPIs without their inflation: each play once, joined to only the latest profile and song."""
+    plays, listeners, songs = (read_table(spark, data_dir, name) for name in LISTENING_TABLES)
+    rows = enrich(
+        plays.select(*schemas.PLAY).distinct(),
+        latest_deliveries(listeners, "user_id", schemas.LISTENER).select(*schemas.LISTENER),
+        latest_deliveries(songs, "track_id", schemas.SONG).select(*schemas.SONG),
+    )
+    return kpis.genre_kpis(kpis.tally_rows(rows, SIGNUP_DAY), SIGNUP_DAY)
+
+
 def daily_genre_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four numeric KPIs per sign-up day and genre, for readers who need no rankings."""
     tallies = kpis.tally_tables(*read_listening_tables(spark, data_dir), SIGNUP_DAY)

@@ -1,5 +1,6 @@
 """What :mod:`tunemill.plans.kpis` returns, as plain DuckDB SQL."""
 
+from tunemill import schemas
 from tunemill.sources.tables_sql import UTC_TABLES
 
 PROFILE_COLUMNS = "l.user_name, l.user_age, l.user_country, l.created_at"
@@ -26,7 +27,8 @@ def six_kpis(
     WITH dated AS (SELECT {period} AS span, * FROM {rows}),
     base AS (SELECT span, track_genre, {COUNTS}, {average} FROM dated GROUP BY span, track_genre),
     song_list AS (
-        SELECT span, track_genre, coalesce(string_agg(track_name, '{separator}' ORDER BY place, track_name), '') AS names
+        SELECT span, track_genre,
+               coalesce(string_agg(track_name, '{separator}' ORDER BY place, track_name), '') AS names
         FROM (SELECT span, track_genre, track_name,
                      rank() OVER (PARTITION BY span, track_genre ORDER BY count(track_id) DESC) AS place
               FROM dated GROUP BY span, track_genre, track_name)
@@ -40,6 +42,11 @@ def six_kpis(
                 LEFT JOIN genre_list g ON b.span = g.span"""
 
 
+def _latest(table: str, key: str, columns: schemas.Columns) -> str:
+    order = ", ".join(f"{name} DESC NULLS LAST" for name in ("landed_at", *columns))
+    return f"FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+
+
 ENRICHED_PLAYS = f"{_WITH} FROM enriched"
 
 DAILY_GENRE_KPIS = f"{_WITH} FROM ({six_kpis('enriched', 'created_at', 'created_date')})"
@@ -49,11 +56,18 @@ DAILY_GENRE_KPIS_BY_LISTEN_DAY = f"{_WITH} FROM ({six_kpis('enriched', 'listen_t
 _LISTEN_HOUR = "date_trunc('hour', listen_time)"
 HOURLY_GENRE_KPIS = f"{_WITH} FROM ({six_kpis('enriched', _LISTEN_HOUR, 'listen_hour')})"
 
+DEDUPLICATED_KPIS = f"""
+WITH play AS (SELECT DISTINCT user_id, track_id, listen_time FROM plays),
+listener AS ({_latest("listeners", "user_id", schemas.LISTENER)}),
+song AS ({_latest("songs", "track_id", schemas.SONG)}), {PRODUCTION_JOIN}
+FROM ({six_kpis("enriched", "created_at", "created_date")})"""
+
 DAILY_GENRE_MEASURES = f"""{_WITH}
 SELECT created_at AS created_date, track_genre, {COUNTS}, {GUARDED_AVERAGE} FROM enriched GROUP BY 1, 2"""
 
 SONG_PLAY_COUNTS = f"""{_WITH}
-SELECT created_at AS created_date, track_genre, track_name, count(track_id) AS listen_count FROM enriched GROUP BY ALL"""
+SELECT created_at AS created_date, track_genre, track_name, count(track_id) AS listen_count
+FROM enriched GROUP BY ALL"""
 
 TOP_SONGS_PER_GENRE = f"""
 SELECT *, rank() OVER (PARTITION BY created_date, track_genre ORDER BY listen_count DESC)::int AS rank

@@ -41,6 +41,7 @@ def profile_joined(spark: SparkSession, data_dir: str) -> DataFrame:
 
     plays_count, per_profile, per_entry = F.col("plays"), at_least_one("profiles"), at_least_one("entries")
     users = pairs.groupBy("user_id").agg(F.sum("plays").alias("plays"), F.sum(plays_count * per_entry).alias("rows"))
+    users = workspace.materialize(users)
     tracks = pairs.groupBy("track_id").agg(F.sum(plays_count * per_profile).alias("rows"))
     numbered = songs.groupBy(F.col("id").alias("user_id")).agg(F.count("*").alias("songs"))
     numbered_listeners = join_dimension(listeners, numbered, ["user_id"], "inner")
@@ -96,29 +97,21 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The percentiles are exact. They are read off a histogram of lags, so no day's plays are sorted.
     """
-    arrivals = read_table(spark, data_dir, "plays").select(
-        "source_file",
-        utc_day("landed_at").alias("landed_date"),
-        utc_day("listen_time").alias("listen_date"),
-        (F.col("listen_time") > F.col("landed_at")).alias("from_future"),
-        (slot_number("landed_at", SECOND) - slot_number("listen_time", SECOND)).alias("lag"),
-    )
-    per_file = arrivals.groupBy("landed_date", "source_file", "listen_date").agg(
-        F.count("*").alias("plays"), F.count("lag").alias("lags"), F.count_if("from_future").alias("future")
-    )
+    counts = Workspace(spark, "lateness").materialize(_arrival_counts(read_table(spark, data_dir, "plays")))
+    per_file = counts.where(present("source_file"))
     days = per_file.groupBy("landed_date").agg(
         F.count_distinct("source_file").alias("file_count"),
         F.sum("plays").alias("play_count"),
         F.count_distinct("listen_date").alias("days_touched"),
         sum_if(F.col("listen_date") < F.col("landed_date"), "plays").alias("late_plays"),
-        F.sum("future").alias("future_plays"),
-        F.sum("lags").alias("lags"),
+        F.sum("future_plays").alias("future_plays"),
+        sum_if(present("listen_date"), "plays").alias("lags"),
     )
-    histogram = arrivals.where(present("lag")).groupBy("landed_date", "lag").count()
+    histogram = counts.where(present("lag")).select("landed_date", "lag", "plays")
     chunk = F.floor(F.col("lag") / LAG_SECONDS_PER_CHUNK)
-    cumulative = with_running_total(histogram, ["landed_date"], ["lag"], chunk, F.col("count"))
+    cumulative = with_running_total(histogram, ["landed_date"], ["lag"], chunk, F.col("plays"))
     # Every day takes part in the inner join, including one whose plays all lack a time.
-    steps = cumulative.unionByName(days.select("landed_date"), allowMissingColumns=True)
+    steps = cumulative.unionByName(per_file.select("landed_date"), allowMissingColumns=True)
     percentiles = (
         F.min(F.when(F.col("running_total") * 100 >= F.col("lags") * percent, F.col("lag"))).alias(name)
         for name, percent in LAG_PERCENTILES.items()
@@ -127,6 +120,27 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.join(F.broadcast(days), "landed_date").groupBy(days.drop("lags").columns).agg(*percentiles)
 
 
+def resent_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The play files that repeat an earlier file under another name, and so count its plays again.
+
+    Files are compared by a 128-bit fingerprint that is a sum over their rows, so row order does not matter
+    and only one row per file is shuffled.
+    """
+    play = F.to_json(F.struct("user_id", "track_id", F.unix_micros("listen_time")))
+    halves = (F.sum(F.xxhash64(F.lit(half), play).cast("decimal(28,0)")) for half in range(2))
+    plays = read_table(spark, data_dir, "plays")
+    files = plays.groupBy("source_file").agg(
+        F.min("landed_at").alias("landed_at"), F.count("*").alias("play_count"), F.struct(*halves).alias("fingerprint")
+    )
+    files, content = Workspace(spark, "resent-files").materialize(files), ["play_count", "fingerprint"]
+    originals = files.groupBy(content).agg(F.min(F.struct("landed_at", "source_file")).alias("original"))
+    return (
+        files.join(originals, content)
+        .select("source_file", "landed_at", "play_count", F.col("original.source_file").alias("original_file"))
+        .where(F.col("source_file") != F.col("original_file"))
+    )
+
+
 def kpi_violations(served: DataFrame) -> DataFrame:
     """One row for each served item and each ``rule`` that it breaks."""
     average = F.col("avg_listening_time_per_user")
@@ -157,12 +171,9 @@ def archive_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Batches are compared as multisets of whole rows. One shuffle, keyed by the row, serves all comparisons.
     """
     rows = read_table(spark, data_dir, "archived_plays").where(F.col("batch_file").startswith(RUN_BATCH_PREFIX))
-    by_name = Window.orderBy("batch_file")
-    runs = Workspace(spark, "batch-changes").materialize(
-        rows.select("batch_file")
-        .distinct()
-        .select("*", F.lag("batch_file").over(by_name).alias("previous_batch"))
-    )
+    # This window sees one name per run, not the batches' rows.
+    previous = F.lag("batch_file").over(Window.orderBy("batch_file")).alias("previous_batch")
+    runs = Workspace(spark, "batch-changes").materialize(rows.select("batch_file").distinct().select("*", previous))
     roles = runs.select("batch_file", F.col("batch_file").alias("run"), F.lit(True).alias("is_own")).union(
         runs.select("previous_batch", "batch_file", F.lit(False))
     )
@@ -179,3 +190,18 @@ def archive_batch_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("before") - kept).alias("removed_rows"),
     )
     return runs.join(changes, "batch_file")
+
+
+def _arrival_counts(plays: DataFrame) -> DataFrame:
+    """Each landing day's ``plays``, counted in one scan both per file and listening day, and per ``lag``."""
+    arrivals = plays.select(
+        "source_file",
+        utc_day("landed_at").alias("landed_date"),
+        utc_day("listen_time").alias("listen_date"),
+        (F.col("listen_time") > F.col("landed_at")).alias("from_future"),
+        (slot_number("landed_at", SECOND) - slot_number("listen_time", SECOND)).alias("lag"),
+    )
+    per_file = ["landed_date", "source_file", "listen_date"]
+    return arrivals.groupingSets([per_file, ["landed_date", "lag"]], *per_file, "lag").agg(
+        F.count("*").alias("plays"), F.count_if("from_future").alias("future_plays")
+    )

@@ -36,7 +36,8 @@ SELECT listen_time::date AS listen_date, count(*) AS play_count,
 FROM matched GROUP BY 1"""
 
 LATE_ARRIVALS = f"""WITH {UTC_TABLES},
-lagged AS (SELECT *, epoch(date_trunc('second', landed_at) - date_trunc('second', listen_time))::bigint AS lag FROM play)
+lagged AS (
+    SELECT *, epoch(date_trunc('second', landed_at) - date_trunc('second', listen_time))::bigint AS lag FROM play)
 SELECT landed_at::date AS landed_date, count(DISTINCT source_file) AS file_count, count(*) AS play_count,
        count(DISTINCT listen_time::date) AS days_touched,
        count(*) FILTER (listen_time::date < landed_at::date) AS late_plays,
@@ -46,6 +47,15 @@ SELECT landed_at::date AS landed_date, count(DISTINCT source_file) AS file_count
        max(lag) AS max_lag_s
 FROM lagged GROUP BY 1"""
 
+RESENT_PLAY_FILES = f"""WITH {UTC_TABLES},
+delivered AS (
+    SELECT source_file, min(landed_at) AS landed_at, count(*) AS play_count,
+           list_sort(list(to_json(struct_pack(user_id, track_id, listen_time))::varchar)) AS content
+    FROM play GROUP BY 1)
+SELECT source_file, landed_at, play_count,
+       first_value(source_file) OVER (PARTITION BY content ORDER BY landed_at, source_file) AS original_file
+FROM delivered QUALIFY original_file <> source_file"""
+
 KPI_VIOLATIONS = f"""
 FROM (SELECT date, track_genre, unnest(rules) AS rule FROM (SELECT date, track_genre, [
     CASE WHEN length(date) <> 10 OR {parsed("date", "date")} IS NULL THEN 'bad_date' END,

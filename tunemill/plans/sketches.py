@@ -86,8 +86,8 @@ def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks with a large share of all plays, in one pass and in memory independent of the catalogue."""
     plays = read_table(spark, data_dir, "plays").where(present("track_id"))
-    most_that_can_qualify = int(2 / HEAVY_TRACK_SHARE)
-    heaviest = F.call_function("approx_top_k", F.col("track_id"), F.lit(most_that_can_qualify), F.lit(HEAVY_TRACK_COUNTERS))
+    most_that_can_qualify = F.lit(int(2 / HEAVY_TRACK_SHARE))
+    heaviest = F.call_function("approx_top_k", F.col("track_id"), most_that_can_qualify, F.lit(HEAVY_TRACK_COUNTERS))
     return (
         plays.agg(heaviest.alias("heaviest"), F.count("*").alias("total_plays"))
         .select(F.inline("heaviest").alias("track_id", "approx_plays"), "total_plays")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.sources.filesystem import StoragePath, literal_glob
+from tunemill.functions.parsing import as_text
+from tunemill.sources.filesystem import read_parquet_if_present
 
 
 class Archive:
@@ -20,15 +21,14 @@ class Archive:
 
     def store(self, rows: DataFrame) -> None:
         """Write each batch of ``rows`` in place of an archived one with that name; other batches stay."""
-        as_text = rows.selectExpr(*(f"string({name}) AS {name}" for name in map(schemas.quoted, rows.columns)))
-        writer = as_text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = as_text(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("batch_file").parquet(self.path)
 
     def read(self, columns: Iterable[str] = tuple(schemas.ENRICHED_PLAY)) -> DataFrame:
         """``batch_file`` and ``columns`` of all batches; null where a batch lacks a column."""
-        schema = schemas.ddl(dict.fromkeys(["batch_file", *columns], "string"))
-        paths = [literal_glob(self.path)] if StoragePath(self.spark, self.path).exists() else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        schema = dict.fromkeys(["batch_file", *columns], "string")
+        # Spark reads an empty partition value back as null.
+        return read_parquet_if_present(self.spark, schema, self.path).fillna("", ["batch_file"])
 
     def row_counts(self, names: Iterable[str] | None = None) -> DataFrame:
         """The number of ``rows`` of the batches ``names``, by default of all. Only file footers are read."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.sources.filesystem import StoragePath, literal_glob
+from tunemill.sources.filesystem import read_parquet_if_present
 from tunemill.sources.workspace import measuring
 
 
@@ -35,22 +35,18 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._scan(self.path).drop("batch_id")
+        return self._scan().select(*self.columns)
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches, without what a failed attempt at ``batch_id`` may have left."""
-        return self._scan(self.path).where(F.col("batch_id") < batch_id).drop("batch_id")
+        return self._scan().where(F.col("batch_id") < batch_id).select(*self.columns)
 
     def read_batches(self, *batch_ids: int) -> DataFrame:
         """The rows of some batches. No other folder is listed."""
-        return self._scan(*(f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids)).drop("batch_id")
+        return self._scan([f"batch_id={batch_id}" for batch_id in batch_ids]).select(*self.columns)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        present = [literal_glob(folder) for folder in folders if StoragePath(self.spark, folder).exists()]
-        reader = self.spark.read.schema(schemas.ddl({**self.columns, "batch_id": "bigint"}))
-        if present:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*present).select(*self.columns, "batch_id")
+    def _scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
+        return read_parquet_if_present(self.spark, {**self.columns, "batch_id": "bigint"}, self.path, partitions)
 
 
 class RunningTotals:
@@ -73,17 +69,26 @@ class RunningTotals:
         self._merge = merge
         self._fold_every = fold_every
 
-    def add(self, rows: DataFrame, batch_id: int, day: str) -> Column:
-        """Record one batch's contribution. Returns a condition that holds for the values of ``day`` in it."""
-        touched = self._contributions.write(
-            rows, batch_id, days=F.collect_set(F.unix_date(day)), undated=F.count_if(F.col(day).isNull())
-        )
+    def add(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
+        """Record one batch's contribution, and return ``aggregates`` of it."""
+        measured = self._contributions.write(rows, batch_id, **aggregates)
         if (batch_id + 1) % self._fold_every == 0:
             self._folded.write(self.totals(batch_id), batch_id)
-        return F.when(F.col(day).isNull(), touched["undated"] > 0).otherwise(F.unix_date(day).isin(touched["days"]))
+        return measured
+
+    def contribution(self, batch_id: int) -> DataFrame:
+        """What one batch added."""
+        return self._contributions.read_batches(batch_id)
+
+    def parts_before(self, batch_id: int) -> DataFrame:
+        """Unmerged rows that add up to the totals of all earlier batches."""
+        return self._parts(batch_id, end=batch_id)
 
     def totals(self, through: int) -> DataFrame:
         """The merged totals after batch ``through``."""
-        first = through - through % self._fold_every
-        recent = self._contributions.read_batches(*range(first, through + 1))
-        return self._merge(recent.union(self._folded.read_batches(first - 1)) if first else recent)
+        return self._merge(self._parts(through, end=through + 1))
+
+    def _parts(self, batch_id: int, end: int) -> DataFrame:
+        first = batch_id - batch_id % self._fold_every
+        recent = self._contributions.read_batches(*range(first, end))
+        return recent.union(self._folded.read_batches(first - 1)) if first else recent

@@ -25,7 +25,9 @@ class ColumnCheck:
     @property
     def message(self) -> str:
         """The outcome in words, for logs and alerts."""
-        return "No required column is missing." if self.passed else f"Required columns missing: {', '.join(self.missing)}"
+        if self.passed:
+            return "No required column is missing."
+        return f"Required columns missing: {', '.join(self.missing)}"
 
 
 def check_columns(present: Iterable[str], required: Sequence[str] = schemas.REQUIRED_COLUMNS) -> ColumnCheck:

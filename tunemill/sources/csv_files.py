@@ -66,11 +66,11 @@ class CsvFiles:
             rows = self._of_files(rows, folded=False).unionByName(stitched.select("file_uri", "row.*"))
         return rows.select("file_uri", F.array(*columns).alias("fields"))
 
-    def by_name(self, names: Mapping[str, str]) -> DataFrame:
+    def by_name(self, names: Mapping[str, str], null_tokens: Sequence[str] = ()) -> DataFrame:
         """``file_uri`` and a text column for each header name in ``names``, which maps it to the column's name.
 
-        A column is null in files that lack it. Only the files that depart from the usual layout are
-        looked up, so the records are not shuffled unless there are very many of those.
+        A column is null in files that lack it, and where it holds one of ``null_tokens``. Only the files that
+        depart from the usual layout are looked up, so the records are not shuffled unless those are very many.
         """
         usual = self.layouts[0] if self.layouts else []
         places = [F.lit(usual.index(name) if name in usual else -1) for name in names]
@@ -80,8 +80,10 @@ class CsvFiles:
             unusual = self.headers.where(F.col("header") != F.lit(usual)).select("file_uri", found.alias("places"))
             rows = join_dimension(rows, unusual, ["file_uri"])
             places = [F.coalesce(F.col("places")[index], place) for index, place in enumerate(places)]
-        fields = (F.get("fields", place).alias(name) for place, name in zip(places, names.values()))
-        return rows.select("file_uri", *fields)
+        fields = [F.get("fields", place) for place in places]
+        if null_tokens:
+            fields = [F.when(~field.isin(*null_tokens), field) for field in fields]
+        return rows.select("file_uri", *fields).toDF("file_uri", *names.values())
 
     def folded_records(self) -> DataFrame:
         """The unparsed records of the folded files; see :func:`csv_records.stitch_records`."""

@@ -105,6 +105,8 @@ def _block_starts(traced: DataFrame) -> DataFrame:
         F.count_if(~F.col("open_if_open")).alias("records_if_open"),
     )
     in_file = Window.partitionBy("file_uri").orderBy("block")
-    started = _with_quote_state(blocks, in_file).withColumn("starts_open", F.lag("open_if_closed", 1, False).over(in_file))
+    starts_open = F.lag("open_if_closed", 1, False).over(in_file)
+    started = _with_quote_state(blocks, in_file).withColumn("starts_open", starts_open)
     records = F.when(F.col("starts_open"), F.col("records_if_open")).otherwise(F.col("records_if_closed"))
-    return started.select("file_uri", "block", "starts_open", (F.sum(records).over(in_file) - records).alias("records_before"))
+    records_before = F.sum(records).over(in_file) - records
+    return started.select("file_uri", "block", "starts_open", records_before.alias("records_before"))

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tunemill import schemas
 
 
 class StoragePath:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(str(path))
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -26,6 +30,10 @@ class StoragePath:
         """Whether a folder is there."""
         return self._store.isDirectory(self._path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether something directly inside the folder matches a glob ``pattern``."""
+        return len(self._store.listStatus(self._path, self._hadoop.GlobFilter(pattern))) > 0
+
     def visible_children(self) -> list[str]:
         """The names directly inside the folder, except those Spark hides; none if the folder is absent."""
         statuses = self._store.listStatus(self._path) if self.exists() else []
@@ -44,3 +52,13 @@ class StoragePath:
 def literal_glob(path: str) -> str:
     """Escape ``path`` for Spark's readers, which treat every path as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_parquet_if_present(
+    spark: SparkSession, columns: schemas.Columns, table: str, partitions: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a table's folder, or only its subfolders ``partitions``. What was never written has no rows."""
+    folders = [table] if partitions is None else [f"{table}/{partition}" for partition in partitions]
+    written = [literal_glob(folder) for folder in folders if StoragePath(spark, folder).exists()]
+    options = {"basePath": table} if written else {}
+    return spark.read.schema(schemas.ddl(columns)).options(**options).parquet(*written)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.operators.joins import join_on
-from tunemill.sources.filesystem import StoragePath, literal_glob
+from tunemill.sources.filesystem import read_parquet_if_present
 from tunemill.sources.workspace import Workspace
 
 
@@ -40,9 +40,7 @@ class KeyedTable:
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or those of some ``partitions``. A table that was never written is empty."""
-        schema = schemas.ddl({**self.columns, self._partition_name: "string"})
-        paths = [literal_glob(self.path)] if StoragePath(self.spark, self.path).exists() else []
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        rows = read_parquet_if_present(self.spark, {**self.columns, self._partition_name: "string"}, self.path)
         if partitions is not None:
             rows = rows.where(F.col(self._partition_name).isin(list(partitions)))
         return rows.drop(self._partition_name)

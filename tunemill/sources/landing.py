@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,7 +54,10 @@ class LandingArea:
         folder = F.regexp_extract(path, f"^{INGESTION_FOLDER}/([^/]*)/", 1)
         in_feed = folder.isin(*schemas.FEEDS)
         return _list_files(self.spark, self.root, INGESTION_FOLDER).select(
-            path, F.when(in_feed, folder).alias("feed"), "size_bytes", (in_feed & path.endswith(CSV_SUFFIX)).alias("is_input")
+            path,
+            F.when(in_feed, folder).alias("feed"),
+            "size_bytes",
+            (in_feed & path.endswith(CSV_SUFFIX)).alias("is_input"),
         )
 
     def restore(self, snapshot: DataFrame) -> None:
@@ -78,7 +82,7 @@ def read_declared(files: CsvFiles, declared: schemas.Columns) -> DataFrame:
     return parse_columns(files.by_name({name: name for name in declared}), declared)
 
 
-def read_with_extras(files: CsvFiles, declared: schemas.Columns) -> DataFrame:
+def read_with_extras(files: CsvFiles, declared: schemas.Columns, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The ``declared`` columns with their types, followed by every other column of any file as text.
 
     Spark cannot store names that differ only in case, so ``User_ID`` beside ``user_id`` becomes ``User_ID_extra``.
@@ -90,7 +94,7 @@ def read_with_extras(files: CsvFiles, declared: schemas.Columns) -> DataFrame:
         while alias.lower() in taken:
             alias += "_extra"
         names.setdefault(name, alias)
-    return parse_columns(files.by_name(names).drop("file_uri"), declared)
+    return parse_columns(files.by_name(names, null_tokens).drop("file_uri"), declared)
 
 
 def _arrow_uri(path: str) -> str:
@@ -101,7 +105,8 @@ def _arrow_uri(path: str) -> str:
 def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """``file_path`` and ``size_bytes`` of everything below ``folder``, listed by tasks.
 
-    Spark's file sources leave out empty and hidden files, which a manifest has to show.
+    Spark's file sources leave out empty and hidden files, which a manifest has to show. Folders travel
+    as rows without a size.
     """
     uri = _arrow_uri(root)
 
@@ -122,7 +127,9 @@ def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
         return expand_folders
 
     schema = "file_path string, size_bytes bigint"
-    top = spark.range(1, numPartitions=1).select(F.lit(folder).alias("file_path"), F.lit(None).cast("bigint").alias("size_bytes"))
+    top = spark.range(1, numPartitions=1).select(
+        F.lit(folder).alias("file_path"), F.lit(None).cast("bigint").alias("size_bytes")
+    )
     children = top.mapInArrow(listing(recursive=False), schema)
     spread = children.repartition(len(schemas.FEEDS), "file_path")
     return spread.mapInArrow(listing(recursive=True), schema).where(present("size_bytes"))

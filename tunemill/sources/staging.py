@@ -1,4 +1,4 @@
-"""The staging folder, which holds joined batches as CSV until they are archived."""
+"""The staging folder, which holds joined batches until they are archived."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tunemill.functions.parsing import TIMESTAMP_FORMAT, as_text
+from tunemill.sources.catalog import register_table, table_name_for
 from tunemill.sources.csv_records import DIALECT
 from tunemill.sources.filesystem import StoragePath, literal_glob
 from tunemill.sources.workspace import Workspace
@@ -24,17 +26,18 @@ STAGED_CSV = {**DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n",
 RECORDS_PER_FILE = 500_000
 
 _FOLDER_PREFIX = "batch_file="
+_FOLDER_OF_EMPTY_NAME = f"{_FOLDER_PREFIX}__HIVE_DEFAULT_PARTITION__"
 
 
 def staged_csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer for the staging format."""
     return rows.write.format("csv").options(
-        **STAGED_CSV, timestampFormat="yyyy-MM-dd HH:mm:ss", maxRecordsPerFile=RECORDS_PER_FILE
+        **STAGED_CSV, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE
     )
 
 
 class StagingArea:
-    """Named batches: folders ``batch_file=<name>`` written by Spark, or single CSV files put there by hand."""
+    """Named batches: folders ``batch_file=<name>`` written by Spark, or single files put there by hand."""
 
     def __init__(self, workspace: Workspace, path: str):
         self.spark = workspace.spark
@@ -44,7 +47,7 @@ class StagingArea:
     def batches(self) -> dict[str, str]:
         """The location of every batch that is staged, by name."""
         return {
-            unquote(entry.removeprefix(_FOLDER_PREFIX)): f"{self.path}/{entry}"
+            _batch_name(entry): f"{self.path}/{entry}"
             for entry in StoragePath(self.spark, self.path).visible_children()
             if not self._retirement_marker(f"{self.path}/{entry}").exists()
         }
@@ -57,15 +60,23 @@ class StagingArea:
         """Whether :meth:`stage` finished writing ``name``, and it has not been purged since."""
         return name in self.batches() and StoragePath(self.spark, f"{self.folder_of(name)}/_SUCCESS").exists()
 
-    def stage(self, rows: DataFrame, name: str) -> None:
+    def stage(self, rows: DataFrame, name: str, as_parquet: bool = False) -> None:
         """Write ``rows`` as one batch, in place of an earlier attempt with the same name."""
-        staged_csv_writer(rows).mode("overwrite").save(self.folder_of(name))
+        writer = rows.write.format("parquet") if as_parquet else staged_csv_writer(rows)
+        writer.mode("overwrite").save(self.folder_of(name))
         self._workspace.record_written(self.folder_of(name))
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new staging folder with one batch for each ``batch_file`` of ``rows``."""
         staged_csv_writer(rows).partitionBy("batch_file").save(self.path)
 
+    def register(self, name: str) -> str:
+        """Publish a run's batch as a catalog table with its files' columns, and return the table's name."""
+        folder = StoragePath(self.spark, self.folder_of(name)).qualified()
+        table, (source, options) = table_name_for(name, folder), self._format_of(folder)
+        register_table(self.spark, table, folder, source, **options)
+        return table
+
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """``batch_file`` and every column of the batches ``names``, by default of all, as text."""
         return self._union(names, schema=None)
@@ -104,15 +115,27 @@ class StagingArea:
         )
         return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches, nothing)
 
+    def _format_of(self, location: str) -> tuple[str, dict[str, str]]:
+        batch = StoragePath(self.spark, location)
+        if batch.holds("*.parquet"):
+            return "parquet", {}
+        if batch.is_folder():
+            return "csv", STAGED_CSV
+        # A file put there by hand may have either line end, which Spark detects if it is told none.
+        return "csv", {option: value for option, value in STAGED_CSV.items() if option != "lineSep"}
+
     def _scan(self, location: str, schema: str | None) -> DataFrame:
-        options = dict(STAGED_CSV)
-        if not StoragePath(self.spark, location).is_folder():
-            # A file put there by hand may have either line end, which Spark detects if it is told none.
-            del options["lineSep"]
+        source, options = self._format_of(location)
         try:
-            return self.spark.read.options(**options).csv(literal_glob(location), schema=schema)
+            return as_text(self.spark.read.load(literal_glob(location), source, schema, **options))
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # A run stopped before it had committed any file of this batch.
             return self.spark.range(0).select()
+
+
+def _batch_name(entry: str) -> str:
+    if not entry.startswith(_FOLDER_PREFIX):
+        return entry
+    return "" if entry == _FOLDER_OF_EMPTY_NAME else unquote(entry.removeprefix(_FOLDER_PREFIX))

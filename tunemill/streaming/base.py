@@ -14,12 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tunemill import schemas
 from tunemill.sources.filesystem import StoragePath, literal_glob
 
+# By default Spark ignores a file that is a week older than the newest it has seen, as a copied late delivery can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>`` as a stream with that table's declared schema."""
     folder = f"{inbox}/{table}"
     StoragePath(spark, folder).make_folder()
-    return spark.readStream.schema(schemas.ddl(schemas.TABLES[table])).parquet(literal_glob(folder))
+    reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[table])).options(**FILES_OF_ANY_AGE)
+    return reader.parquet(literal_glob(folder))
 
 
 class StreamJob(ABC):

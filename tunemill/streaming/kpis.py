@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import schemas
+from tunemill.concurrency import run_together
 from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one
 from tunemill.jobs.kpi_job import restored_serving_table
-from tunemill.operators.joins import join_dimension
+from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.kpis import SIGNUP_DAY, genre_kpis, merge_tallies, tally_tables
-from tunemill.sources.batch_log import BatchLog, RunningTotals
+from tunemill.sources.batch_log import RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items
 from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
@@ -22,12 +25,16 @@ from tunemill.streaming.replay import replay
 
 _GROUP = {"created_date": "date", "track_genre": "string"}
 _TALLY = {**_GROUP, "track_name": "string", "user_id": "bigint", "listens": "bigint", "listening_ms": "bigint"}
+_MEASURES = {**_GROUP, "listen_count": "bigint", "unique_listeners": "bigint", "total_listening_time": "bigint"}
 
-_ARRIVAL_KEY = {"feed": "string", "user_id": "bigint", "track_id": "string", **_GROUP}
-_ARRIVAL_SUMS = dict.fromkeys(["rows", "timed_rows", "duration_ms"], "bigint")
-_LEDGER_KEY = {**_GROUP, "user_id": "bigint"}
-_LEDGER_SUMS = dict.fromkeys(["rows", "listens", "timed_rows", "listening_ms"], "bigint")
-_MEASURES = dict.fromkeys(["listen_count", "unique_listeners", "total_listening_time"], "bigint")
+# What the repair job remembers of each feed, and of each listener's part in each group: keys, and sums per key.
+_REMEMBERED = {
+    "plays": ({"user_id": "bigint", "track_id": "string"}, ["plays"]),
+    "listeners": ({"user_id": "bigint", "created_date": "date"}, ["profiles"]),
+    "songs": ({"track_id": "string", "track_genre": "string"}, ["entries", "timed_entries", "duration_ms"]),
+    "ledger": ({**_GROUP, "user_id": "bigint"}, ["joined_rows", "listens", "timed_rows", "listening_ms"]),
+}
+_DIMENSION_KEYS = {"listeners": "user_id", "songs": "track_id"}
 
 
 class KpiRefresh(StreamJob):
@@ -38,7 +45,13 @@ class KpiRefresh(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, inbox: str, output: str, listeners: DataFrame, songs: DataFrame, serving: ServingTable
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output: str,
+        listeners: DataFrame,
+        songs: DataFrame,
+        serving: ServingTable,
     ):
         super().__init__(spark, inbox, output)
         self._dimensions = (listeners, songs)
@@ -49,7 +62,7 @@ class KpiRefresh(StreamJob):
         return super().source().select("user_id", "track_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched_days = self._tallies.add(tally_tables(batch, *self._dimensions, SIGNUP_DAY), batch_id, "created_date")
+        touched_days = _add_and_find_days(self._tallies, tally_tables(batch, *self._dimensions, SIGNUP_DAY), batch_id)
         tallies = self._tallies.totals(batch_id).where(touched_days)
         self._serving.publish(serving_items(genre_kpis(tallies, SIGNUP_DAY)), batch_id)
 
@@ -61,30 +74,32 @@ class LateDimensionRepair(StreamJob):
     """Keeps the KPI measures right while listeners and songs arrive too, often after their plays.
 
     A ledger holds what each listener contributes to each group. When a profile or a song lands, only the
-    earlier plays with its key are revisited: their old contribution is booked out and the new one in.
+    earlier plays with its key are joined again: their old contribution is booked out and the new one in.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self._arrivals = BatchLog(spark, f"{output}/arrivals", {**_ARRIVAL_KEY, **_ARRIVAL_SUMS}, partition_by=["feed"])
-        self._ledger = RunningTotals(spark, f"{output}/ledger", {**_LEDGER_KEY, **_LEDGER_SUMS}, _net_entries)
-        # A day and genre table is small, and a single partition lets any of its groups disappear.
-        self._measures = KeyedTable(spark, f"{output}/measures", {**_GROUP, **_MEASURES}, list(_GROUP), part=F.lit("all"))
+        self._memory = {
+            name: RunningTotals(spark, f"{output}/{name}", _columns_of(name), partial(_summed, name))
+            for name in _REMEMBERED
+        }
+        # The table is small, and in a single partition any of its groups can disappear.
+        self._measures = KeyedTable(spark, f"{output}/measures", _MEASURES, list(_GROUP), part=F.lit("all"))
 
     def source(self) -> DataFrame:
-        feeds = (read_arrivals(self.spark, self.inbox, name).withColumn("feed", F.lit(name)) for name in LISTENING_TABLES)
-        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
-        return together.withColumnRenamed("created_at", "created_date").select(*_ARRIVAL_KEY, "duration_ms")
+        arriving = partial(read_arrivals, self.spark, self.inbox)
+        feeds = (arriving(name).withColumn("feed", F.lit(name)) for name in LISTENING_TABLES)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+        return rows.select("feed", "user_id", "track_id", SIGNUP_DAY.column(), "track_genre", "duration_ms")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(*_ARRIVAL_KEY).agg(
-            F.count("*").alias("rows"), F.count("duration_ms").alias("timed_rows"), F.sum("duration_ms").alias("duration_ms")
-        )
-        self._arrivals.write(counted, batch_id)
-        corrections = _corrections(self._arrivals.read_before(batch_id), self._arrivals.read_batches(batch_id))
-        touched_days = self._ledger.add(corrections, batch_id, "created_date")
+        self._remember_arrivals(batch, batch_id)
+        earlier = {feed: self._memory[feed].parts_before(batch_id) for feed in LISTENING_TABLES}
+        latest = {feed: self._memory[feed].contribution(batch_id) for feed in LISTENING_TABLES}
+        ledger = self._memory["ledger"]
+        touched_days = _add_and_find_days(ledger, _corrections(earlier, latest), batch_id)
 
-        groups = self._ledger.totals(batch_id).where(touched_days).groupBy(*_GROUP)
+        groups = ledger.totals(batch_id).where(touched_days).groupBy(*_GROUP)
         fresh = groups.agg(
             F.sum("listens").alias("listen_count"),
             F.count("user_id").alias("unique_listeners"),
@@ -95,6 +110,15 @@ class LateDimensionRepair(StreamJob):
     def read(self) -> DataFrame:
         return self._measures.read()
 
+    def _remember_arrivals(self, batch: DataFrame, batch_id: int) -> None:
+        units = dict.fromkeys(["plays", "profiles", "entries"], F.lit(1))
+        counted = batch.withColumns({**units, "timed_entries": present("duration_ms").cast("int")})
+
+        def remember(feed: str) -> None:
+            self._memory[feed].add(_summed(feed, counted.where(F.col("feed") == feed)), batch_id)
+
+        run_together(self.spark, *(partial(remember, feed) for feed in LISTENING_TABLES))
+
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the plays through :class:`KpiRefresh` into the serving snapshot, and read that back."""
@@ -109,45 +133,54 @@ def stream_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFram
     return replay(LateDimensionRepair, {name: read_table(spark, data_dir, name) for name in LISTENING_TABLES})
 
 
-def _net_entries(entries: DataFrame) -> DataFrame:
-    """Add up ledger entries, dropping those that cancel out."""
-    sums = entries.groupBy(*_LEDGER_KEY).agg(*(F.sum(name).alias(name) for name in _LEDGER_SUMS))
-    return sums.where(" OR ".join(f"{name} != 0" for name in _LEDGER_SUMS))
+def _add_and_find_days(totals: RunningTotals, rows: DataFrame, batch_id: int) -> Column:
+    """Add ``rows`` to ``totals``, and return a condition that holds for their days, the null day included."""
+    day = F.unix_date("created_date")
+    found = totals.add(rows, batch_id, days=F.collect_set(day), undated=F.count_if(day.isNull()))
+    return F.when(day.isNull(), found["undated"] > 0).otherwise(day.isin(found["days"]))
+
+
+def _columns_of(name: str) -> schemas.Columns:
+    keys, sums = _REMEMBERED[name]
+    return {**keys, **dict.fromkeys(sums, "bigint")}
 
 
-def _corrections(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+def _summed(name: str, rows: DataFrame, *further_keys: str) -> DataFrame:
+    """``rows`` added up as the table ``name``, without those that cancel out."""
+    keys, sums = _REMEMBERED[name]
+    totals = rows.groupBy(*keys, *further_keys).agg(*(F.sum(amount).alias(amount) for amount in sums))
+    return totals.where(" OR ".join(f"{amount} != 0" for amount in sums))
+
+
+def _corrections(earlier: Mapping[str, DataFrame], latest: Mapping[str, DataFrame]) -> DataFrame:
     """The ledger entries by which the ``latest`` arrivals change the join of the ``earlier`` ones.
 
     Each play is joined under a ``sign``: -1 to the dimensions as they were, and +1 to them as they are.
     """
 
-    def feed(arrivals: DataFrame, name: str) -> DataFrame:
-        return arrivals.where(F.col("feed") == name)
-
     def signed(old: DataFrame, new: DataFrame) -> DataFrame:
         return old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
 
-    revisited = feed(earlier, "plays")
-    for name, key in (("listeners", "user_id"), ("songs", "track_id")):
-        landed_keys = feed(latest, name).select(key, F.lit(True).alias(f"new_{key}")).distinct()
-        revisited = join_dimension(revisited, landed_keys, [key], null_safe=True)
-    revisited = revisited.where("new_user_id OR new_track_id").select(earlier.columns)
-
-    known = signed(earlier, latest)
-    profiles = feed(known, "listeners").groupBy("user_id", "sign", "created_date").agg(F.sum("rows").alias("profiles"))
-    songs = feed(known, "songs").groupBy("track_id", "sign", "track_genre")
-    songs = songs.agg(*(F.sum(name).alias(name) for name in _ARRIVAL_SUMS))
-    rows = signed(revisited, feed(latest, "plays")).select("user_id", "track_id", "sign", F.col("rows").alias("plays"))
-    rows = join_dimension(rows, profiles, ["user_id", "sign"], null_safe=True)
-    rows = join_dimension(rows, songs, ["track_id", "sign"], null_safe=True)
+    rows = signed(_plays_with_new_keys(earlier["plays"], latest), latest["plays"])
+    hot = HotKeys(rows, *([key, "sign"] for key in _DIMENSION_KEYS.values()))
+    for feed, key in _DIMENSION_KEYS.items():
+        dimension = _summed(feed, signed(earlier[feed], latest[feed]), "sign")
+        rows = join_dimension(rows, dimension, [key, "sign"], null_safe=True, hot=hot)
 
     weight = F.col("sign") * F.col("plays") * at_least_one("profiles")
-    return _net_entries(
-        rows.select(
-            *_LEDGER_KEY,
-            (weight * at_least_one("rows")).alias("rows"),
-            F.when(present("track_id"), weight * at_least_one("rows")).otherwise(0).alias("listens"),
-            (weight * F.coalesce("timed_rows", F.lit(0))).alias("timed_rows"),
-            (weight * F.coalesce("duration_ms", F.lit(0))).alias("listening_ms"),
-        )
-    )
+    entries = {
+        "joined_rows": weight * at_least_one("entries"),
+        "listens": F.when(present("track_id"), weight * at_least_one("entries")).otherwise(0),
+        "timed_rows": weight * F.col("timed_entries"),
+        "listening_ms": weight * F.col("duration_ms"),
+    }
+    return _summed("ledger", rows.withColumns(entries))
+
+
+def _plays_with_new_keys(plays: DataFrame, latest: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``plays`` for whose listener or track something has just landed."""
+    flagged, hot = plays, HotKeys(plays, *([key] for key in _DIMENSION_KEYS.values()))
+    for feed, key in _DIMENSION_KEYS.items():
+        landed = latest[feed].select(key, F.lit(True).alias(f"new_{key}")).distinct()
+        flagged = join_dimension(flagged, landed, [key], null_safe=True, hot=hot)
+    return flagged.where("new_user_id OR new_track_id").select(plays.columns)

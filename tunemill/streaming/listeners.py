@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
@@ -110,7 +110,8 @@ class ListeningSessions(StreamJob):
             F.count("*").alias("play_count"),
         )
         around = F.array_union(*(F.collect_set(F.floor((slot + step) / _SLOTS_PER_WEEK)) for step in (-1, 1)))
-        return self._activity.write(activity.withColumn("week", _week("session_start")), batch_id, weeks=around)["weeks"]
+        found = self._activity.write(activity.withColumn("week", _week("session_start")), batch_id, weeks=around)
+        return found["weeks"]
 
 
 def stream_listener_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +133,12 @@ def _standing(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*SESSION).agg(F.sum("change").alias("net")).where(F.col("net") > 0).drop("net")
 
 
-def _merged_span(window: Window | None = None) -> list[Column]:
-    totals = {"session_start": F.min("session_start"), "session_end": F.max("session_end"), "play_count": F.sum("play_count")}
+def _merged_span(window: WindowSpec | None = None) -> list[Column]:
+    totals = {
+        "session_start": F.min("session_start"),
+        "session_end": F.max("session_end"),
+        "play_count": F.sum("play_count"),
+    }
     return [(total if window is None else total.over(window)).alias(name) for name, total in totals.items()]
 
 
@@ -142,13 +147,12 @@ def _members_of_changed_sessions(sessions: DataFrame, new_slots: DataFrame) -> D
     in_order = Window.partitionBy("user_id").orderBy("session_start", "distinct_tracks")
     latest_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy("user_id", "session_no")
+    is_new_slot = F.col("distinct_tracks").isNull()
     return (
         sessions.unionByName(new_slots, allowMissingColumns=True)
         .withColumn("opens_session", ~at_most_apart(latest_end, "session_start", SESSION_GAP).eqNullSafe(True))
         .withColumn("session_no", F.count_if("opens_session").over(in_order))
-        .withColumns(
-            {"merged": F.struct(*_merged_span(session)), "changed": F.bool_or(F.col("distinct_tracks").isNull()).over(session)}
-        )
+        .withColumns({"merged": F.struct(*_merged_span(session)), "changed": F.bool_or(is_new_slot).over(session)})
         .where("changed")
     )
 

@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.functions.times import utc_week
+from tunemill.functions.times import DAY, slot_number
 from tunemill.operators.enrich import enrich
 from tunemill.operators.joins import join_on
 from tunemill.sources.batch_log import BatchLog
-from tunemill.sources.csv_files import CSV_LOOKUP, inspect_csv
+from tunemill.sources.csv_files import CSV_LOOKUP, CSV_SUFFIX, inspect_csv
 from tunemill.sources.filesystem import StoragePath, literal_glob
-from tunemill.sources.landing import LandingArea, read_declared
+from tunemill.sources.landing import INGESTION_FOLDER, LandingArea, read_declared
 from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
-from tunemill.streaming.base import StreamJob
+from tunemill.streaming.base import FILES_OF_ANY_AGE, StreamJob
 from tunemill.streaming.replay import replay
 
+# The paths of a batch are collected, so their number is bounded. Further files wait for the next batch.
 MAX_FILES_PER_BATCH = 10_000
 
-# Spark ignores a file that is much older than the newest it has seen, as a copied late delivery can be.
-NEVER_TOO_OLD = "36500d"
-
 
 class PlayIngest(StreamJob):
     """Appends the records of each play CSV file that lands in the landing area ``inbox``, exactly once.
@@ -44,7 +43,7 @@ class PlayIngest(StreamJob):
         files = self.spark.readStream.format("binaryFile").schema(
             "path string, modificationTime timestamp, length bigint, content binary"
         )
-        options = {**CSV_LOOKUP, "maxFilesPerTrigger": MAX_FILES_PER_BATCH, "maxFileAge": NEVER_TOO_OLD}
+        options = {**CSV_LOOKUP, **FILES_OF_ANY_AGE, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
         return files.load(literal_glob(folder), **options).select("path")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -79,26 +78,28 @@ class DistinctPlays(StreamJob):
     """Appends each play once, however far apart its copies arrive.
 
     The output table is its own memory, since all plays ever seen would not fit a state store. It is
-    partitioned by listening week, and a batch is compared only with the weeks that it touches.
+    partitioned into spans of listening time, and a batch is compared only with the spans that it touches.
+    Shorter spans suit busier services; the length must not change once the table exists.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, span: timedelta = 7 * DAY):
         super().__init__(spark, inbox, output)
-        columns = {**schemas.PLAY, "first_landed_at": "timestamp", "week": "date"}
-        self._seen = BatchLog(spark, f"{output}/distinct_plays", columns, partition_by=["week"])
+        self._span = span
+        columns = {**schemas.PLAY, "first_landed_at": "timestamp", "span": "bigint"}
+        self._seen = BatchLog(spark, f"{output}/distinct_plays", columns, partition_by=["span"])
 
     def source(self) -> DataFrame:
-        return super().source().select(*schemas.PLAY, "landed_at", utc_week("listen_time").alias("week"))
+        return super().source().select(*schemas.PLAY, "landed_at", slot_number("listen_time", self._span).alias("span"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = batch.agg(F.collect_set("week")).first()[0]
-        seen = self._seen.read_before(batch_id).where(F.col("week").isin(weeks) | F.col("week").isNull())
-        arrived = batch.groupBy(*schemas.PLAY, "week").agg(F.min("landed_at").alias("first_landed_at"))
-        unseen = join_on(arrived, seen.select(*schemas.PLAY, "week"), [*schemas.PLAY, "week"], "anti", null_safe=True)
-        self._seen.write(unseen, batch_id)
+        identity, span = [*schemas.PLAY, "span"], F.col("span")
+        touched = batch.agg(F.collect_set(span)).first()[0]
+        seen = self._seen.read_before(batch_id).where(span.isin(touched) | span.isNull())
+        arrived = batch.groupBy(identity).agg(F.min("landed_at").alias("first_landed_at"))
+        self._seen.write(join_on(arrived, seen.select(identity), identity, "anti", null_safe=True), batch_id)
 
     def read(self) -> DataFrame:
-        return self._seen.read().drop("week")
+        return self._seen.read().drop("span")
 
 
 def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,9 @@ def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     def land(_: str, files: DataFrame, inbox: str) -> None:
         LandingArea(spark, inbox).restore(files)
 
-    return replay(PlayIngest, {"landing_files": read_table(spark, data_dir, "landing_files")}, deliver=land)
+    files = read_table(spark, data_dir, "landing_files")
+    holds_plays = F.col("file_path").like(f"{INGESTION_FOLDER}/streams/%{CSV_SUFFIX}")
+    return replay(PlayIngest, {"plays": files.where(holds_plays), "others": files.where(~holds_plays)}, deliver=land)
 
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ WHERE user_id IS NOT NULL GROUP BY 1"""
 
 LISTENING_SESSIONS = f"""WITH {UTC_TABLES},
 marked AS (
-    SELECT *, listen_time > lag(listen_time) OVER (PARTITION BY user_id ORDER BY listen_time) + INTERVAL 30 MINUTE AS opens
+    SELECT *, listen_time > lag(listen_time) OVER (PARTITION BY user_id ORDER BY listen_time)
+                            + INTERVAL 30 MINUTE AS opens
     FROM play WHERE user_id IS NOT NULL AND listen_time IS NOT NULL)
 SELECT user_id, min(listen_time) AS session_start, max(listen_time) AS session_end, count(*) AS play_count,
        count(DISTINCT track_id) AS distinct_tracks

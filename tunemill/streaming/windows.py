@@ -49,7 +49,10 @@ class HourlyGenreCounts(StreamJob):
         return (
             join_dimension(plays, song_weights(self._songs, "track_genre"), ["track_id"])
             .groupBy(F.window("listen_time", "1 hour"), "track_genre")
-            .agg(F.sum(at_least_one("entries")).alias("listen_count"), F.sum("duration_ms").alias("total_listening_time"))
+            .agg(
+                F.sum(at_least_one("entries")).alias("listen_count"),
+                F.sum("duration_ms").alias("total_listening_time"),
+            )
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         )
 
