@@ -1,4 +1,7 @@
-"""Small tables full of nulls, repeats, ties and hot keys. Every value, corrupted text included, is made up for the tests."""
+"""Small tables full of nulls, repeats, ties and hot keys.
+
+Every value, the corrupted text included, is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,8 @@ from decimal import Decimal
 from tests.support import records, utc
 from tunemill import schemas
 
-NAMES = [None, "", "None", "Echo", " echo ", "ECHO", "a, b", 'The "Waltz"', "two\nlines", "cr\r\nlf", "Ｋiln", "🎵", "back\\"]
+NAMES = [None, "", "None", "Echo", " echo ", "ECHO"]
+NAMES += ["a, b", 'The "Waltz"', "two\nlines", "cr\r\nlf", "Ｋiln", "🎵", "back\\"]
 
 VALUES = {
     "user_id": [None, 1, 1, 1, 1, 2, 3, 4, 5, 0, -6, 2**40],
@@ -32,18 +36,21 @@ VALUES = {
 
 # Times cluster around the edges of sessions, days, weeks, months, the epoch and the models' cutoff.
 MOMENTS = [utc(day) for day in ("1970-01-01", "2025-01-06", "2025-02-01", "2025-03-09", "2025-03-10", "2025-03-17")]
-OFFSETS = [timedelta(minutes=minutes, microseconds=nudge) for minutes in range(-90, 91, 30) for nudge in (0, 0, 0, 1, -1)]
+OFFSETS = [timedelta(minutes=30 * step, microseconds=nudge) for step in range(-3, 4) for nudge in (0, 0, 0, 1, -1)]
 
-TIME_TEXTS = [None, "2025-01-06", "2025-01-06 23:59:59", "2025-03-09T02:30:00", "2025-03-16", "2025-03-16", "2025-02-30"]
-TIME_TEXTS += ["2025-1-6", " 2025-01-06", "2025-01-06 24:00:00", "2025-01-06 10:00:00Z", "0000-01-01", "2025-01-06\n"]
+TIME_TEXTS = [None, "2025-01-06", "2025-01-06 23:59:59", "2025-03-09T02:30:00", "2025-03-16", "2025-03-16"]
+TIME_TEXTS += ["2025-02-30", "2025-1-6", " 2025-01-06", "2025-01-06 24:00:00", "2025-01-06 10:00:00Z"]
+TIME_TEXTS += ["0000-01-01", "2025-01-06\n"]
 NUMBER_TEXTS = ["1.0", "1.5", "1.00", " 1", "+1", "007", "n/a", "99999999999", "9" * 20]
 
 PAYLOADS = [
-    (200, '{"number": 2, "people": [{"name": " Zo\\u00eb ", "craft": "A", "days": 3}, {"name": "Bo"}, {"craft": null}]}'),
+    (200, '{"number": 2, "people": [{"name": " Zo\\u00eb ", "craft": "A", "days": 3}]}'),
+    (200, '{"number": 2, "people": [{"name": "Bo"}, {"craft": null}]}'),
     (399, '{"people": [], "number": 0, "meta": {}}\n'),
     (600, '{"number": -5000000000, "people": [{"name": "Bo", "craft": "A"}, {"name": "Bo", "craft": "A"}]}'),
     *((status, '{"number": 0, "people": []}') for status in (None, 400, 599)),
-    *((200, body) for body in (None, "", "null", "<html>", '[{"number": 0, "people": []}]', '{"number": 0, "people": [')),
+    *((200, body) for body in (None, "", "null", "<html>")),
+    *((200, body) for body in ('[{"number": 0, "people": []}]', '{"number": 0, "people": [')),
     *((200, '{"number": 0, "people": []}' + tail) for tail in (" x", "]", ", null", ", {}")),
     *((200, f'{{"number": {number}, "people": []}}') for number in ('"1"', "1.0", "true", "null")),
     *((200, f'{{"number": 1, "people": {people}}}') for people in ("null", "{}", "[null]", "[1]", '[{}, "x"]', "[[]]")),
@@ -51,6 +58,8 @@ PAYLOADS = [
     (200, "{'number': 0, 'people': []}"),
 ]
 
+ODD_BATCHES = {"By hand: 50%/a": 4, "": 2}
+
 STORED_ITEMS = [
     ("2025-01-06", "pop", 5, 2, 3000, Decimal("1.5"), "Echo", "pop"),
     ("2025-01-06", "retired", 1, 2, 3000, Decimal("1.500999"), "", "rock"),
@@ -80,14 +89,21 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     def batched(**sizes):
         return [{**each, "batch_file": name} for name, size in sizes.items() for each in joined[:size]]
 
-    joined = [{**row(schemas.ENRICHED_PLAY), "listen_time": pick(TIME_TEXTS), "created_at": pick(TIME_TEXTS)} for _ in range(60)]
+    joined = [
+        {**row(schemas.ENRICHED_PLAY), "listen_time": pick(TIME_TEXTS), "created_at": pick(TIME_TEXTS)}
+        for _ in range(60)
+    ]
     joined = [{}, *joined[:5], *joined]
-    plays = [{**each, "listen_time": pick([None, *(moment() for _ in range(9))])} for each in delivered(schemas.PLAY, 400)]
+    plays = [
+        {**each, "listen_time": pick([None, *(moment() for _ in range(9))])} for each in delivered(schemas.PLAY, 400)
+    ]
+    plays += [*({**each, "landed_at": moment()} for each in plays[:40]), {"landed_at": utc("2025-04-01")}]
+    resent = {"first": plays[:9], "again": plays[8::-1], "doubled": plays[:8] + plays[:1]}
     return {
-        "plays": [*plays, *({**each, "landed_at": moment()} for each in plays[:40]), {"landed_at": utc("2025-04-01")}],
+        "plays": plays + [{**each, "source_file": name} for name, rows in resent.items() for each in rows],
         "listeners": delivered(schemas.LISTENER, 70, user_id=[4, 5]),
         "songs": delivered(schemas.SONG, 30, track_id=["t5", "Hit"]),
-        "staged_plays": batched(processed_data_2=20, processed_data_3=40, processed_data_4=66, **{"By hand: 50%/a": 4}),
+        "staged_plays": batched(processed_data_2=20, processed_data_3=40, processed_data_4=66, **ODD_BATCHES),
         "archived_plays": batched(processed_data_1=30, processed_data_2=20, processed_data_3=45, Processed_data_0=2),
         "kpi_store": records(" ".join(schemas.SERVED_KPI), *STORED_ITEMS),
         "crew_payloads": records("payload_id http_status body", *((no, *each) for no, each in enumerate(PAYLOADS))),
@@ -111,15 +127,17 @@ def _landing_files(pick) -> list[dict]:
         return buffer.getvalue()
 
     play, listener, song = (list(columns) for columns in schemas.FEEDS.values())
+    other_line_ends = "1,t1,2025-01-06\nUser_ID,track_id,listen_time\n,,\n"
+    awkward_names = ["", "a.b `c`", 'say "hi",\nthere', "batch_file"]
     files = {
         "streams/a.csv": text(play, 40),
         "users/a.csv": text([*listener, "origin"], 15),
         "songs/early.csv": text(song[:2] + song[3:], 8),
         "songs/a.csv": "﻿" + text(["Origin", *song[::-1]], 15, "\r\n", csv.QUOTE_ALL),
         "streams/day=1/deep/b (1)+[x]%20é.csv": "\n\r\n" + text(["device", *play[::-1]], 20).rstrip("\n"),
-        "streams/cased.csv": text(["User_ID", *play[1:]], 5, "\r\n") + "1,t1,2025-01-06\nUser_ID,track_id,listen_time\n,,\n",
+        "streams/cased.csv": text(["User_ID", *play[1:]], 5, "\r\n") + other_line_ends,
         "streams/narrow.csv": text(play[:2], 9),
-        "streams/names.csv": text(["", "a.b `c`", 'say "hi",\nthere', "batch_file", *play, "track_id", "track_genre"], 5),
+        "streams/names.csv": text([*awkward_names, *play, "track_id", "track_genre"], 5),
         "streams/header.csv": ",".join(play),
         "streams/empty.csv": "",
         "streams/blank.csv": "\n\n",

@@ -90,7 +90,7 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows in any order; doubles may differ in their last digits."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert list(actual.schema) == list(expected.schema)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"

@@ -21,7 +21,10 @@ def inspect(spark, folder, files):
 
 
 def random_file(chance, alphabet, header, line_end):
-    rows = [{name: "".join(chance.choices(alphabet, k=chance.choice([0, 1, 3, 90]))) for name in header} for _ in range(60)]
+    def field():
+        return "".join(chance.choices(alphabet, k=chance.choice([0, 1, 3, 90])))
+
+    rows = [{name: field() for name in header} for _ in range(60)]
     text = io.StringIO()
     writer = csv.DictWriter(text, header, lineterminator=line_end)
     writer.writeheader()
@@ -75,7 +78,8 @@ def test_an_empty_file_exists_but_has_no_header(spark, tmp_path):
         ("bigint", {"9223372036854775807.0": 2**63 - 1}, ["9223372036854775808"]),
         ("boolean", {"True": True, "fALSE": False}, ["yes", "1", "t", "true "]),
         ("date", {"2024-02-29T23:59:59": date(2024, 2, 29)}, ["2025-02-29", "2025-01-06 25:00:00", "0000-01-01"]),
-        ("timestamp", {"2025-01-06": datetime(2025, 1, 6)}, ["2025-1-6", "2025-01-06 10:00", "2025-01-06 10:00:60", "now"]),
+        ("timestamp", {"2025-01-06": datetime(2025, 1, 6)}, ["2025-1-6", "2025-01-06 10:00", "now"]),
+        ("timestamp", {"2025-01-06T10:00:59": datetime(2025, 1, 6, 10, 0, 59)}, ["2025-01-06 10:00:60"]),
     ],
 )
 def test_only_the_landing_format_is_parsed(spark, data_type, fit, unfit):

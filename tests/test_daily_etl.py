@@ -7,13 +7,14 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, sample_data, sql_row, utc, write_files
+from tests.support import rows_of, sample_data, settings, sql_row, utc, write_files
 from tunemill import cli, schemas
 from tunemill.jobs.daily_etl import Locations, RunResult, Status, Step, run_daily_etl, stored_row_counts
-from tunemill.jobs.ingest import catalog_and_validate, required_column_report
+from tunemill.jobs.ingest import IngestOptions, catalog_and_validate, join_feeds, required_column_report
 from tunemill.jobs.rehearsals import RunStopped, stop_after
 from tunemill.sources.archive import Archive
 from tunemill.sources.catalog import check_columns, register_table
+from tunemill.sources.landing import LandingArea
 from tunemill.sources.serving import ServingTable
 from tunemill.sources.staging import StagingArea
 from tunemill.sources.workspace import Workspace
@@ -22,8 +23,10 @@ RUN_TIME = utc("2025-04-13 01:02:03")
 BATCH = "processed_data_20250413010203"
 
 FILES = {
-    "streams/a.csv": "user_id,track_id,listen_time,device\n1,t1,2025-01-06,web\n1.0,t1,2025-01-06,\nguest,t1,2025-01-06,\n",
-    "users/a.csv": "user_id,user_name,user_age,user_country,created_at,origin\n1,Ann,30,NA,2025-01-01 10:00:00,import\n",
+    "streams/a.csv": "user_id,track_id,listen_time,device\n"
+    "1,t1,2025-01-06,web\n1.0,t1,2025-01-06,\nguest,t1,2025-01-06,\n",
+    "users/a.csv": "user_id,user_name,user_age,user_country,created_at,origin\n"
+    "1,Ann,30,NA,2025-01-01 10:00:00,import\n",
     "songs/a.csv": "track_id,artists,album_name,track_name,popularity,duration_ms,explicit,track_genre,origin\n"
     't1,Bo,None," ""A"",\r\nB ",5,1500,False,pop,upload\n',
 }
@@ -49,19 +52,30 @@ def staged_names(spark, locations):
     return sorted(StagingArea(Workspace(spark, "test"), locations.staging).batches())
 
 
-def test_a_run_serves_rejects_archives_and_purges(spark, locations):
+@pytest.mark.parametrize("as_parquet", [False, True])
+def test_a_run_serves_rejects_archives_and_purges(spark, locations, as_parquet):
     land(locations, FILES)
-    assert run_daily_etl(spark, locations, RUN_TIME) == RunResult(Status.SUCCEEDED)
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"}):
+        result = run_daily_etl(spark, locations, RUN_TIME, options=IngestOptions(stage_as_parquet=as_parquet))
+    assert result == RunResult(Status.SUCCEEDED)
 
     serving = ServingTable(spark, locations.serving)
     assert rows_of(serving.read()) == SERVED
     assert rows_of(serving.rejects()) == [(None, "pop", 1, 0, 1500, Decimal("1.5"), None, None)]
-    archived = Archive(spark, locations.archive).read(["device", "origin_x", "origin_y"])
-    assert ("web", "import", "upload", BATCH) in rows_of(archived) and archived.count() == 3
+    archived = Archive(spark, locations.archive).read(["listen_time", "device", "origin_x", "origin_y"])
+    assert ("2025-01-06 00:00:00", "web", "import", "upload", BATCH) in rows_of(archived) and archived.count() == 3
     assert list(Path(locations.staging).iterdir()) == []
     assert len(list(Path(locations.landing).rglob("*.csv"))) == len(FILES)
 
 
+@pytest.mark.parametrize(("tokens", "expected"), [((), ("NA", "None")), (("NA", "null"), (None, "None"))])
+def test_only_the_chosen_tokens_are_read_as_null(spark, locations, tokens, expected):
+    land(locations, FILES)
+    with Workspace(spark, "test") as workspace:
+        joined = join_feeds(LandingArea(spark, locations.landing).inspect(workspace), workspace, tokens)
+        assert rows_of(joined.where("device = 'web'").select("user_country", "album_name")) == [expected]
+
+
 @pytest.mark.parametrize("files", [{}, {"streams/a.csv": "user_id\n1", "users/a.csv": "", "songs/a.CSV": "id\n1"}])
 def test_nothing_is_written_unless_every_feed_has_a_file(spark, locations, tmp_path, files):
     land(locations, files)
@@ -83,8 +97,8 @@ def test_a_batch_that_fails_validation_stays_staged_until_a_rerun_replaces_it(sp
 
 def test_a_run_stopped_after_every_step_ends_like_an_unbroken_one(spark, locations):
     land(locations, FILES)
-    leftovers = {"processed_data_1.csv": LEFTOVER, "by_hand.csv": LEFTOVER, "processed_data_2/_temporary/0/x.csv": LEFTOVER}
-    write_files(Path(locations.staging), leftovers)
+    leftovers = ["processed_data_1.csv", "by_hand.csv", "processed_data_2/_temporary/0/x.csv"]
+    write_files(Path(locations.staging), dict.fromkeys(leftovers, LEFTOVER))
     for step in Step:
         with pytest.raises(RunStopped):
             run_daily_etl(spark, locations, RUN_TIME, resume=True, after_step=stop_after(step))
@@ -112,11 +126,12 @@ def test_a_job_leaves_the_batch_of_an_overlapping_job_alone(spark, locations):
 
 def test_discovered_table_has_all_rows_and_columns(spark):
     data = sample_data("sf0.01")
-    empty = ", ".join(f"count(*) FILTER (coalesce({name}::varchar, '') = '') AS {name}" for name in schemas.REQUIRED_COLUMNS)
+    required = schemas.REQUIRED_COLUMNS
+    empty = ", ".join(f"count(*) FILTER (coalesce({name}::varchar, '') = '') AS {name}" for name in required)
     facts = sql_row(f"SELECT count(*) AS total, {empty} FROM staged_plays", data)
     report = catalog_and_validate(spark, data).orderBy("position")
     assert [tuple(row) for row in report.drop("data_type").collect()] == [
-        (name, position, True, facts["total"], facts[name], True) for position, name in enumerate(schemas.REQUIRED_COLUMNS, 1)
+        (name, position, True, facts["total"], facts[name], True) for position, name in enumerate(required, start=1)
     ]
     assert report.tail(1)[0].data_type == "boolean"
 

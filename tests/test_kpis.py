@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import in_order, records, rows_of, write_tables
+from tunemill.functions.measures import exact_seconds_per_listener
 from tunemill.operators.enrich import enrich
 from tunemill.operators.kpis import SIGNUP_DAY, genre_kpis, tally_rows
 from tunemill.plans.exploration import daily_genre_kpis_matched
 from tunemill.plans.kpis import daily_genre_kpis
-from tunemill.sources.serving import serving_items
 from tunemill.sources.tables import read_listening_tables
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -92,11 +92,10 @@ def test_genre_list(spark, genres, plays, expected):
     assert lists_of(spark, {(genre, "song"): count for genre, count in zip(genres, plays)}).top_5_genres == expected
 
 
-def test_served_average_rounds_exact_halves_away_from_zero(spark):
-    averages = {(1, 2000): "0.000001", (-1, 2000): "-0.000001", (2001, 2000): "0.001001", (1, 2001): "0", (7, 0): "0.007"}
-    schema = "total_listening_time long, unique_listeners long"
-    kpis = spark.createDataFrame(list(averages), schema).selectExpr(
-        "*", "current_date() AS created_date", "'g' AS track_genre", "1 AS listen_count", "'' AS top_3", "'' AS top_5_genres"
-    )
-    served = serving_items(kpis).select("total_listening_time", "unique_listeners", "avg_listening_time_per_user")
-    assert rows_of(served) == in_order((*inputs, Decimal(average)) for inputs, average in averages.items())
+@pytest.mark.parametrize(
+    ("total", "listeners", "expected"),
+    [(1, 2000, "0.000001"), (-1, 2000, "-0.000001"), (2001, 2000, "0.001001"), (1, 2001, "0"), (7, 0, "0.007")],
+)
+def test_served_average_takes_exact_halves_away_from_zero(spark, total, listeners, expected):
+    kpis = spark.sql(f"SELECT {total}L AS total_listening_time, {listeners}L AS unique_listeners")
+    assert rows_of(kpis.select(exact_seconds_per_listener())) == [(Decimal(expected),)]

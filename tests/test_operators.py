@@ -15,6 +15,7 @@ from tunemill.operators import neighbours, overlap
 from tunemill.operators.enrich import enrich
 from tunemill.operators.joins import join_dimension, join_on
 from tunemill.operators.profiling import WEIGHT, profile
+from tunemill.operators.ranking import daily_top_with_many_ties, top_with_ties
 from tunemill.sources.workspace import Workspace
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -54,6 +55,13 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark, skewed):
         assert "Broadcast" not in physical_plan(join_dimension(*skewed, ["key"]))
 
 
+def test_a_day_of_nothing_but_ties_is_ranked_without_meeting_in_one_task(spark):
+    rows = spark.range(0, 800, numPartitions=4).selectExpr("id", "date(NULL) AS day", "if(id = 0, 2, 1) AS plays")
+    spread = daily_top_with_many_ties(rows, "day", "plays", 3)
+    assert_same_rows(spread, top_with_ties(rows, ["day"], "plays", 3))
+    assert [size for _, size in spread.groupBy(F.spark_partition_id()).count().collect()] == [200] * 4
+
+
 def test_undeclared_columns_that_clash_get_suffixes(spark):
     plays = spark.sql("SELECT 1L user_id, 't' track_id, 'web' device, 'stray' track_genre")
     listeners = spark.sql("SELECT 1L user_id, 'import' origin")
@@ -80,7 +88,8 @@ def test_cooccurrence_with_a_vocabulary_larger_than_a_block(spark, monkeypatch):
     chance = random.Random(3)
     baskets = [chance.sample("abcdefghijkZé🎵", chance.randrange(9)) for _ in range(200)]
     pairs = Counter(pair for basket in baskets for pair in combinations_with_replacement(sorted(basket), 2))
-    found = overlap.cooccurrence(spark.createDataFrame([(basket,) for basket in baskets], "items array<string>"), "items")
+    rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>")
+    found = overlap.cooccurrence(rows, "items")
     assert rows_of(found) == in_order((*pair, count) for pair, count in pairs.items())
 
 
@@ -92,7 +101,8 @@ def test_nearest_neighbours_are_exact(spark, workspace, monkeypatch, rows_per_ce
     points[:100] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     similarity = points @ points.T - 9 * np.eye(len(points))
-    vectors = spark.createDataFrame([(str(no), point.tolist()) for no, point in enumerate(points)], "id string, vector array<double>")
+    rows = [(str(no), point.tolist()) for no, point in enumerate(points)]
+    vectors = spark.createDataFrame(rows, "id string, vector array<double>")
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         found = rows_of(neighbours.nearest_neighbours(vectors, 5, workspace))
@@ -108,7 +118,7 @@ def test_components_follow_long_chains_and_big_stars(spark, workspace):
     chain, ring, star = nodes[:200], nodes[200:220], nodes[220:]
     links = [*pairwise(chain), *pairwise([*ring, ring[0]]), *((star[0], leaf) for leaf in star)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), workspace)
-    assert rows_of(found) == in_order((node, min(part)) for part in (chain, ring, star) for node in part if node != min(part))
+    assert rows_of(found) == in_order((node, min(part)) for part in (chain, ring, star) for node in sorted(part)[1:])
 
 
 def test_louvain_separates_loosely_joined_cliques(spark, workspace):

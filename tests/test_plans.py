@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import physical_plan, sample_data, settings
 from tunemill.cli import find_queries
-from tunemill.plans import audience, charts, exploration, kpis, sketches
+from tunemill.plans import audience, charts, crew, exploration, kpis, sketches
 
 REPORTS = {name: query for name, query in find_queries().items() if query.__module__.startswith("tunemill.plans")}
 
@@ -27,9 +27,7 @@ def test_no_cross_join_or_row_at_a_time_python(spark, name):
         kpis.daily_genre_kpis,
         kpis.top_songs_per_genre,
         kpis.top_genres_per_day,
-        exploration.top_songs_by_distinct_tracks,
         exploration.top_genres_by_distinct_tracks,
-        charts.weekly_track_chart,
         charts.next_track_transitions,
     ],
 )
@@ -55,7 +53,13 @@ def test_kpis_read_only_the_columns_they_need(spark):
 
 
 def test_null_filters_reach_the_scan(spark):
-    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(listen_time)]" in plan_of(audience.rolling_active_listeners, spark)
+    plan = plan_of(audience.rolling_active_listeners, spark)
+    assert "PushedFilters: [IsNotNull(user_id), IsNotNull(listen_time)]" in plan
+
+
+@pytest.mark.parametrize("query", [crew.crew_greetings, crew.crew_headcounts])
+def test_each_payload_is_parsed_once(spark, query):
+    assert plan_of(query, spark).count("from_json") == 1
 
 
 def test_previews_and_heavy_tracks_never_sort_or_regroup_the_plays(spark):

@@ -27,7 +27,8 @@ def files_in(folder):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), {"key": "int", "value": "string"}, ["key"], tens=F.floor(F.col("key") / 10))
+    columns = {"key": "int", "value": "string"}
+    stored = KeyedTable(spark, str(tmp_path), columns, ["key"], tens=F.floor(F.col("key") / 10))
     stored.upsert(spark.sql("FROM VALUES (1, 'old'), (2, 'old'), (11, 'old') AS t(key, value)"))
     return stored
 
@@ -41,8 +42,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_path):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     before = rows_of(table.read())
+    doomed = spark.range(20).selectExpr("id AS key", "if(id = 19, raise_error('lost'), 'new') AS value")
     with pytest.raises(PySparkException, match="lost"):
-        table.overwrite_partitions(spark.range(20).selectExpr("id AS key", "if(id = 19, raise_error('lost'), 'new') AS value"))
+        table.overwrite_partitions(doomed)
     assert rows_of(table.read()) == before
 
 
