@@ -133,7 +133,7 @@ def _landing_files(pick) -> list[dict]:
         "streams/a.csv": text(play, 40),
         "users/a.csv": text([*listener, "origin"], 15),
         "songs/early.csv": text(song[:2] + song[3:], 8),
-        "songs/a.csv": "﻿" + text(["Origin", *song[::-1]], 15, "\r\n", csv.QUOTE_ALL),
+        "songs/a.csv": "\ufeff" + text(["Origin", *song[::-1]], 15, "\r\n", csv.QUOTE_ALL),
         "streams/day=1/deep/b (1)+[x]%20é.csv": "\n\r\n" + text(["device", *play[::-1]], 20).rstrip("\n"),
         "streams/cased.csv": text(["User_ID", *play[1:]], 5, "\r\n") + other_line_ends,
         "streams/narrow.csv": text(play[:2], 9),

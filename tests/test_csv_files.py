@@ -32,9 +32,14 @@ def random_file(chance, alphabet, header, line_end):
     return text.getvalue(), [tuple(row.get(name) or None for name in NAMES) for row in rows]
 
 
-@pytest.mark.parametrize("max_filtered_files", [1000, 0])
-def test_round_trip_when_tasks_start_in_the_middle_of_quoted_fields(spark, tmp_path, monkeypatch, max_filtered_files):
-    monkeypatch.setattr(csv_files, "MAX_FILTERED_FILES", max_filtered_files)
+@pytest.fixture(params=[None, "MAX_WHOLE_FILE_BYTES", "MAX_FILTERED_FILES"], ids=["small", "large", "many"])
+def any_size(request, monkeypatch):
+    """Read files with line breaks in their fields as they are, as if they were large, and as if they were many."""
+    if request.param:
+        monkeypatch.setattr(csv_files, request.param, 0)
+
+
+def test_files_read_back_exactly_when_tasks_start_inside_quoted_fields(spark, tmp_path, any_size):
     chance = random.Random(4)
     plain, folded = list('x ,"\\#é\t'), [*'x ,"\\#é\n\n\r', "\r\n"]
     made = [
@@ -48,8 +53,8 @@ def test_round_trip_when_tasks_start_in_the_middle_of_quoted_fields(spark, tmp_p
         assert rows_of(files.by_name(NAMES).drop("file_uri")) == in_order(row for _, rows in made for row in rows)
 
 
-def test_stray_quotes_and_mixed_line_ends_do_not_swallow_records(spark, tmp_path):
-    text = '﻿\na,b,c\r\n1,12" Mix,x\n2,"two\n\nlines",7" Single\r\n\r\n3\n4,"",z,surplus\na,b,c'
+def test_stray_quotes_and_mixed_line_ends_do_not_swallow_records(spark, tmp_path, any_size):
+    text = '\ufeff\na,b,c\r\n1,12" Mix,x\n2,"two\n\nlines",7" Single\r\n\r\n3\n4,"",z,surplus\na,b,c'
     assert rows_of(inspect(spark, tmp_path, {"f.csv": text}).by_name(NAMES).drop("file_uri")) == [
         ("1", '12" Mix', "x"),
         ("2", "two\n\nlines", '7" Single'),

@@ -49,6 +49,14 @@ def test_salting_spreads_hot_keys_evenly(spark, skewed):
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_salting_spreads_identical_facts(spark, skewed):
+    copies = spark.range(0, 6400, numPartitions=64).selectExpr("0L AS key")
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_dimension(copies, skewed[1], ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(join_dimension(*skewed, ["key"]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

@@ -13,8 +13,8 @@ from tunemill.sources.workspace import Workspace
 PASSES_PER_LEVEL = 4
 MAX_LEVELS = 20
 
-# The search ends when all moves together promise less modularity than this.
-MIN_GAIN = 0.01
+# A pass is not worth taking if it promises less than this share of the modularity that all passes have promised.
+MIN_RELATIVE_GAIN = 0.01
 
 
 def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -28,12 +28,14 @@ def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
     total_weight = found["weight"] or 1
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = nodes = workspace.materialize(degrees.withColumn("label", F.col("node")))
+    promised = 0.0
     for level in range(MAX_LEVELS):
         hot = HotKeys(edges, ["node"], ["neighbour"])
         for turn in range(PASSES_PER_LEVEL):
             moves = _best_moves(edges, nodes, total_weight, level * PASSES_PER_LEVEL + turn, hot)
             moved, found = workspace.materialize_measured(moves, gain=F.coalesce(F.sum("gain"), F.lit(0)))
-            if found["gain"] < MIN_GAIN:
+            promised += found["gain"]
+            if found["gain"] <= MIN_RELATIVE_GAIN * promised:
                 if turn == 0:
                     return members
                 break

@@ -46,9 +46,9 @@ def enrich_keeping_keys(plays: DataFrame, listeners: DataFrame, songs: DataFrame
     return rows
 
 
-def songs_with_listeners(songs: DataFrame, listeners: DataFrame) -> DataFrame:
+def songs_with_listeners(songs: DataFrame, listeners: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every song with the listener whose ``user_id`` equals the song's entry number ``id``."""
-    return join_dimension(songs, listeners.withColumn("id", F.col("user_id")), ["id"])
+    return join_dimension(songs, listeners.withColumn("id", F.col("user_id")), ["id"], hot=hot)
 
 
 def songs_with_listeners_and_plays(songs: DataFrame, listeners: DataFrame, plays: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def songs_with_listeners_and_plays(songs: DataFrame, listeners: DataFrame, plays
     played = join_dimension(keyed_plays, songs, ["id"], "inner", hot=hot)
     unplayed = join_dimension(songs, keyed_plays.select("id").distinct(), ["id"], "anti")
     rows = unplayed.unionByName(played, allowMissingColumns=True)
-    joined = join_dimension(rows, listeners.withColumn("id", F.col("user_id")), ["id"], hot=hot)
+    joined = songs_with_listeners(rows, listeners, hot)
     return joined.select(*songs.columns, *listeners.columns, *keyed_plays.drop("id").columns)
 
 

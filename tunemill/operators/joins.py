@@ -97,7 +97,8 @@ def join_dimension(
 
     A dimension within the session's broadcast threshold is broadcast, and the facts do not move.
     Otherwise the facts of each hot key are salted in proportion to their number, and only those keys'
-    dimension rows are replicated. The salt is a hash of the fact, so a retried task repeats it.
+    dimension rows are replicated. The salt hashes the fact and its input partition, so even identical
+    facts spread out, and a retried task gives each the same salt whatever order it sees them in.
 
     ``weight`` names an additive count column: facts that are equal apart from it are merged before
     they are shuffled. ``hot`` says where to look for hot keys if ``facts`` is costly to compute.
@@ -113,7 +114,7 @@ def join_dimension(
     salts = _salts_per_key(facts, keys, hot or HotKeys(facts, keys))
     if weight:
         facts = facts.groupBy(facts.drop(weight).columns).agg(F.sum(weight).alias(weight))
-    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
+    salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), salts).cast("int"))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_facts, replicated, [*keys, "_salt"], how, **options).drop("_salt")
 

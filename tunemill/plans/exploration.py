@@ -16,7 +16,7 @@ from tunemill.functions.measures import at_least_one
 from tunemill.functions.parsing import parse_day, parse_timestamp
 from tunemill.functions.times import utc_day
 from tunemill.operators import enrich, kpis
-from tunemill.operators.joins import join_dimension
+from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.kpis import SIGNUP_DAY
 from tunemill.operators.ranking import daily_top_with_many_ties, first_rows, top_with_ties
 from tunemill.sources.tables import read_listening_tables, read_table, read_tables
@@ -110,8 +110,10 @@ def _weighted_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song-driven join with each song's ``profiles`` and ``plays`` counted instead of repeated."""
     plays, listeners, songs = read_listening_tables(spark, data_dir)
     play_counts = plays.groupBy(F.col("user_id").alias("id")).agg(F.count("*").alias("plays"))
-    with_profiles = enrich.songs_with_listeners(songs, enrich.listener_weights(listeners, "created_at"))
-    return join_dimension(with_profiles, play_counts, ["id"])
+    needed = songs.select("id", "track_id", "track_name", "duration_ms", "track_genre")
+    hot = HotKeys(songs, ["id"])
+    with_plays = join_dimension(needed, play_counts, ["id"], hot=hot)
+    return enrich.songs_with_listeners(with_plays, enrich.listener_weights(listeners, "created_at"), hot)
 
 
 def _song_driven_rows() -> Column:

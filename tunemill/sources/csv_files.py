@@ -26,6 +26,9 @@ CSV_LOOKUP = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_SUFFIX}"}
 # Up to this many files are singled out by a path filter, which leaves the others unread; more, by a join.
 MAX_FILTERED_FILES = 1000
 
+# Files with line breaks inside fields are read whole if none is larger than this, and in blocks otherwise.
+MAX_WHOLE_FILE_BYTES = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class CsvFiles:
@@ -41,6 +44,7 @@ class CsvFiles:
     headers: DataFrame
     layouts: Sequence[list[str]]
     folded_files: int
+    largest_folded_bytes: int
 
     @property
     def column_names(self) -> list[str]:
@@ -87,6 +91,9 @@ class CsvFiles:
 
     def folded_records(self) -> DataFrame:
         """The unparsed records of the folded files; see :func:`csv_records.stitch_records`."""
+        if self.folded_files <= MAX_FILTERED_FILES and self.largest_folded_bytes <= MAX_WHOLE_FILE_BYTES:
+            whole_files = _text_scan(self.spark, self.paths, wholetext=True)
+            return csv_records.split_records(self._of_files(whole_files, folded=True))
         lines = csv_records.numbered_lines(self._of_files(_text_scan(self.spark, self.paths), folded=True, join=False))
         return csv_records.stitch_records(self._of_files(lines, folded=True))
 
@@ -122,7 +129,11 @@ def inspect_csv(workspace: Workspace, groups: Mapping[str, Sequence[str]]) -> di
 
 
 def _describe(headers: DataFrame, groups: Mapping[str, Sequence[str]]) -> dict[str, CsvFiles]:
-    counts = headers.groupBy("group", "header").agg(F.count("*").alias("files"), F.count_if("folded").alias("folded"))
+    counts = headers.groupBy("group", "header").agg(
+        F.count("*").alias("files"),
+        F.count_if("folded").alias("folded"),
+        F.max(F.when(F.col("folded"), F.col("bytes")).otherwise(0)).alias("folded_bytes"),
+    )
     layouts = sorted(counts.collect(), key=lambda layout: (-layout.files, layout.header))
     return {
         name: CsvFiles(
@@ -131,6 +142,7 @@ def _describe(headers: DataFrame, groups: Mapping[str, Sequence[str]]) -> dict[s
             headers.where(F.col("group") == name).select("file_uri", "header", "folded"),
             [layout.header for layout in layouts if layout.group == name],
             sum(layout.folded for layout in layouts if layout.group == name),
+            max((layout.folded_bytes for layout in layouts if layout.group == name), default=0),
         )
         for name, paths in groups.items()
     }
@@ -142,18 +154,22 @@ def _first_lines(text: DataFrame) -> DataFrame:
     breaks_field = csv_records.ends_inside_quotes(line) | csv_records.without_line_end(line).contains("\r")
     # collect_set makes Spark aggregate in a hash table; min_by on text alone would sort every line.
     files = csv_records.numbered_lines(text).groupBy("file_uri").agg(
-        F.min_by(line, place_in_file).alias("first_line"), F.array_max(F.collect_set(breaks_field)).alias("folded")
+        F.min_by(line, place_in_file).alias("first_line"),
+        F.array_max(F.collect_set(breaks_field)).alias("folded"),
+        F.sum(F.octet_length(line) + 1).alias("bytes"),
     )
     return files.where(first.isNotNull()).select(
         "file_uri",
         csv_records.header_names(first).alias("header"),
         "folded",
+        "bytes",
         csv_records.ends_inside_quotes(first).alias("header_is_cut"),
     )
 
 
-def _text_scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return _with_file_uri(spark.read.options(lineSep="\n", **CSV_LOOKUP).text([literal_glob(path) for path in paths]))
+def _text_scan(spark: SparkSession, paths: Sequence[str], wholetext: bool = False) -> DataFrame:
+    reader = spark.read.options(lineSep="\n", **CSV_LOOKUP)
+    return _with_file_uri(reader.text([literal_glob(path) for path in paths], wholetext))
 
 
 def _with_file_uri(scan: DataFrame) -> DataFrame:

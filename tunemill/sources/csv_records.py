@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 # Quotes are doubled inside a field, and white space is data.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+BYTE_ORDER_MARK = "\ufeff"
+
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
+_FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\n]*+'
+_RECORD_IN_FILE = rf"((?:{_FIELD_IN_FILE},)*+{_FIELD_IN_FILE})\n?"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
@@ -55,6 +59,17 @@ def header_names(record: Column) -> Column:
     )
 
 
+def split_records(files: DataFrame) -> DataFrame:
+    """The same records as :func:`stitch_records` without a shuffle, from a scan that reads each file as one value."""
+    found = F.regexp_extract_all(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD_IN_FILE))
+    place, record = F.col("place"), F.col("record")
+    return (
+        files.select("file_uri", F.posexplode_outer(F.filter(found, has_content)).alias("place", "record"))
+        .where(place.isNotNull())
+        .select("file_uri", without_line_end(record).alias("record"), (place == 0).alias("is_header"))
+    )
+
+
 def stitch_records(lines: DataFrame) -> DataFrame:
     """Regroup :func:`numbered_lines` into non-blank records: ``file_uri``, ``record`` and ``is_header``."""
     line = F.col("line")
