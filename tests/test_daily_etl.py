@@ -7,7 +7,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import rows_of, sample_data, settings, sql_row, utc, write_files
+from tests.odd_tables import odd_tables
+from tests.support import rows_of, sample_data, settings, sql_row, utc, write_files, write_tables
 from tunemill import cli, schemas
 from tunemill.jobs.daily_etl import Locations, RunResult, Status, Step, run_daily_etl, stored_row_counts
 from tunemill.jobs.ingest import IngestOptions, catalog_and_validate, join_feeds, required_column_report
@@ -124,8 +125,9 @@ def test_a_job_leaves_the_batch_of_an_overlapping_job_alone(spark, locations):
     assert counts(spark, locations) == (0, 6, 1)
 
 
-def test_discovered_table_has_all_rows_and_columns(spark):
-    data = sample_data("sf0.01")
+@pytest.mark.parametrize("odd", [False, True])
+def test_discovered_table_has_all_rows_and_columns(spark, tmp_path, odd):
+    data = write_tables(tmp_path, **odd_tables()) if odd else sample_data("sf0.01")
     required = schemas.REQUIRED_COLUMNS
     empty = ", ".join(f"count(*) FILTER (coalesce({name}::varchar, '') = '') AS {name}" for name in required)
     facts = sql_row(f"SELECT count(*) AS total, {empty} FROM staged_plays", data)

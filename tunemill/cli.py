@@ -146,6 +146,7 @@ def build_parser() -> ArgumentParser:
     """The command line: one subcommand for each function above."""
     parser = ArgumentParser(prog="tunemill", description=__doc__)
     parser.add_argument("--master", help="such as 'local[*]'; by default the one given to spark-submit")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting as key=value")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries and what they return.")
 
@@ -195,7 +196,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tunemill").setLevel(logging.INFO)
-    return options.run(build_session(f"tunemill {options.command}", options.master), options) or 0
+    spark = build_session(f"tunemill {options.command}", options.master, dict(options.conf))
+    return options.run(spark, options) or 0
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _print_retired(locations: Sequence[str]) -> None:

@@ -31,6 +31,9 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages",
 }
 
+# Landed files are scanned by position on purpose and aligned afterwards. This logger would warn about each of them.
+CSV_HEADER_LOGGER = "org.apache.spark.sql.catalyst.csv.CSVHeaderChecker"
+
 
 def build_session(
     app_name: str = "tunemill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,4 +42,6 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(CSV_HEADER_LOGGER, "ERROR")
+    return spark

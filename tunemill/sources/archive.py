@@ -25,8 +25,8 @@ class Archive:
         writer.partitionBy("batch_file").parquet(self.path)
 
     def read(self, columns: Iterable[str] = tuple(schemas.ENRICHED_PLAY)) -> DataFrame:
-        """``batch_file`` and ``columns`` of all batches; null where a batch lacks a column."""
-        schema = dict.fromkeys(["batch_file", *columns], "string")
+        """``columns`` and ``batch_file`` of all batches; null where a batch lacks a column."""
+        schema = dict.fromkeys([*columns, "batch_file"], "string")
         # Spark reads an empty partition value back as null.
         return read_parquet_if_present(self.spark, schema, self.path).fillna("", ["batch_file"])
 

@@ -44,7 +44,7 @@ def ends_inside_quotes(line: Column) -> Column:
 
 def without_line_end(record: Column) -> Column:
     """Drop the carriage return of a CRLF line end."""
-    return F.rtrim(record, F.lit("\r"))
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
 
 
 def header_names(record: Column) -> Column:
@@ -61,7 +61,7 @@ def header_names(record: Column) -> Column:
 
 def split_records(files: DataFrame) -> DataFrame:
     """The same records as :func:`stitch_records` without a shuffle, from a scan that reads each file as one value."""
-    found = F.regexp_extract_all(F.ltrim("value", F.lit(BYTE_ORDER_MARK)), F.lit(_RECORD_IN_FILE))
+    found = F.regexp_extract_all(F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", ""), F.lit(_RECORD_IN_FILE))
     place, record = F.col("place"), F.col("record")
     return (
         files.select("file_uri", F.posexplode_outer(F.filter(found, has_content)).alias("place", "record"))

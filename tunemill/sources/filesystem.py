@@ -60,5 +60,13 @@ def read_parquet_if_present(
     """Read a table's folder, or only its subfolders ``partitions``. What was never written has no rows."""
     folders = [table] if partitions is None else [f"{table}/{partition}" for partition in partitions]
     written = [literal_glob(folder) for folder in folders if StoragePath(spark, folder).exists()]
-    options = {"basePath": table} if written else {}
-    return spark.read.schema(schemas.ddl(columns)).options(**options).parquet(*written)
+    if not written:
+        return no_rows(spark, columns)
+    rows = spark.read.schema(schemas.ddl(columns)).option("basePath", table).parquet(*written)
+    return rows.select(*map(schemas.quoted, columns))
+
+
+def no_rows(spark: SparkSession, columns: schemas.Columns) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {schemas.quoted(name)}" for name, data_type in columns.items())
+    return spark.sql(f"SELECT {nulls} LIMIT 0")

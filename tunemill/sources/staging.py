@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.parsing import TIMESTAMP_FORMAT, as_text
 from tunemill.sources.catalog import register_table, table_name_for
 from tunemill.sources.csv_records import DIALECT
-from tunemill.sources.filesystem import StoragePath, literal_glob
+from tunemill.sources.filesystem import StoragePath, literal_glob, no_rows
 from tunemill.sources.workspace import Workspace
 
 # Batches whose names start with this were staged by a run; any other was put there by hand.
@@ -108,7 +108,7 @@ class StagingArea:
 
     def _union(self, names: Iterable[str] | None, schema: str | None) -> DataFrame:
         staged = self.batches()
-        nothing = self.spark.range(0).select(F.lit("").alias("batch_file"))
+        nothing = no_rows(self.spark, {"batch_file": "string"})
         batches = (
             self._scan(staged[name], schema).withColumn("batch_file", F.lit(name))
             for name in (staged if names is None else names)
@@ -132,7 +132,7 @@ class StagingArea:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             # A run stopped before it had committed any file of this batch.
-            return self.spark.range(0).select()
+            return no_rows(self.spark, {"batch_file": "string"})
 
 
 def _batch_name(entry: str) -> str:

@@ -1,4 +1,4 @@
-"""Scratch space on shared storage, and the only place where the library removes anything."""
+"""Scratch space on shared storage, and the one gate through which the library deletes files."""
 
 from __future__ import annotations
 

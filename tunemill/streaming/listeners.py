@@ -23,6 +23,7 @@ LISTENER_STATE = {
     "last_track_id": "string",
 }
 
+# A stretch of one listener's plays. Sessions and the slots that they are merged from share this shape.
 _SPAN = {"user_id": "bigint", "session_start": "timestamp", "session_end": "timestamp", "play_count": "bigint"}
 SESSION = {**_SPAN, "distinct_tracks": "bigint"}
 
