@@ -109,8 +109,19 @@ def test_a_run_stopped_after_every_step_ends_like_an_unbroken_one(spark, locatio
     archived = dict(rows_of(Archive(spark, locations.archive).row_counts()))
     assert archived == {BATCH: 3, "processed_data_1.csv": 1, "by_hand.csv": 1}
     assert staged_names(spark, locations) == ["by_hand.csv"]
-    # The last attempt made none of these batches, so it hid them and deleted nothing.
-    assert len(result.retired_batches) == 3 and all(Path(location).exists() for location in result.retired_batches)
+    assert [entry.name for entry in Path(locations.staging, "processed_data_2").iterdir()] == ["_temporary"]
+    # The last attempt staged neither purged batch, so it hid them and deleted nothing.
+    assert len(result.retired_batches) == 2 and all(Path(location).exists() for location in result.retired_batches)
+
+
+def test_a_retired_name_can_be_staged_again(spark, locations):
+    archive = ["archive", "--staging", locations.staging, "--archive", locations.archive]
+    write_files(Path(locations.staging), {"processed_data_1.csv": LEFTOVER, "empty.csv": ""})
+    cli.main(archive)
+    assert staged_names(spark, locations) == ["empty.csv"]
+    write_files(Path(locations.staging), {"processed_data_1.csv": LEFTOVER + "8\r\n"})
+    cli.main(archive)
+    assert counts(spark, locations) == (0, 2, 0)
 
 
 def test_a_job_leaves_the_batch_of_an_overlapping_job_alone(spark, locations):

@@ -14,7 +14,7 @@ PASSES_PER_LEVEL = 4
 MAX_LEVELS = 20
 
 # A pass is not worth taking if it promises less than this share of the modularity that all passes have promised.
-MIN_RELATIVE_GAIN = 0.01
+MIN_RELATIVE_GAIN = 0.025
 
 
 def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
@@ -40,9 +40,9 @@ def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
                     return members
                 break
             nodes = moved.drop("gain")
-        members = workspace.materialize(_relabel(members, nodes, "label"))
         between = _relabel(_relabel(edges, nodes, "node", hot), nodes, "neighbour", hot).where("node != neighbour")
-        edges = workspace.materialize(between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        merged = between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+        members, edges = workspace.materialize_all(_relabel(members, nodes, "label"), merged)
         nodes = nodes.groupBy(F.col("label").alias("node"), "label").agg(F.sum("degree").alias("degree"))
     return members
 

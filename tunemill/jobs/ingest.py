@@ -7,13 +7,11 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.concurrency import run_together
 from tunemill.functions.parsing import parse_columns
 from tunemill.operators.enrich import enrich
 from tunemill.sources.catalog import check_columns, register_table, table_name_for
@@ -62,13 +60,9 @@ def job_of_batch(name: str) -> str | None:
 
 def join_feeds(feeds: Mapping[str, CsvFiles], workspace: Workspace, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The enriched plays, with every column that occurs in some header and no other."""
-
-    def stored(feed: str) -> DataFrame:
-        return workspace.materialize(read_with_extras(feeds[feed], schemas.FEEDS[feed], null_tokens))
-
+    rows = {feed: read_with_extras(feeds[feed], columns, null_tokens) for feed, columns in schemas.FEEDS.items()}
     # Parsing the dimensions first reveals their true size, which decides how they are joined.
-    listeners, songs = run_together(workspace.spark, partial(stored, "users"), partial(stored, "songs"))
-    joined = enrich(read_with_extras(feeds["streams"], schemas.PLAY, null_tokens), listeners, songs)
+    joined = enrich(rows["streams"], *workspace.materialize_all(rows["users"], rows["songs"]))
     delivered = {name for files in feeds.values() for name in files.column_names}
     # A batch needs at least one column, and "id" is not among the required ones.
     return joined.drop(*(schemas.ENRICHED_PLAY.keys() - (delivered or {"id"})))

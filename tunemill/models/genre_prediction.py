@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemill.concurrency import run_together
 from tunemill.functions.conditions import present
 from tunemill.operators.enrich import track_genres
 from tunemill.operators.joins import HotKeys, join_dimension
@@ -26,9 +24,7 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     the genres played just before and after it. A track with neither gets the most common genre, with no confidence.
     """
     distinct_pairs = plays.where(present("track_id")).select("user_id", "track_id").distinct()
-    pairs, transitions = run_together(
-        workspace.spark, *(partial(workspace.materialize, rows) for rows in (distinct_pairs, track_transitions(plays)))
-    )
+    pairs, transitions = workspace.materialize_all(distinct_pairs, track_transitions(plays))
     audiences = pairs.groupBy("track_id").agg(F.count("user_id").alias("listener_count"))
     tracks = workspace.materialize(audiences.join(labels, "track_id", "left"))
     unlabelled = tracks.where(F.col("track_genre").isNull()).select("track_id", "listener_count")

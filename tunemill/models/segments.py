@@ -24,6 +24,7 @@ def listener_taste_segments(spark: SparkSession, data_dir: str, segments: int =
 
     assigned = with_segment(listeners, "user_id", segments if found["genres"] else 0, max_iterations=100)
     mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("vector"))))
+    # One row per segment.
     centres = F.broadcast(assigned.groupBy("segment").agg(mean.alias("centre")))
     squares = F.zip_with("vector", "centre", lambda own, centre: (own - centre) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

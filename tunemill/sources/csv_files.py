@@ -129,6 +129,7 @@ def inspect_csv(workspace: Workspace, groups: Mapping[str, Sequence[str]]) -> di
 
 
 def _describe(headers: DataFrame, groups: Mapping[str, Sequence[str]]) -> dict[str, CsvFiles]:
+    """Collects one row per distinct header, however many files share it: together they make up the schema."""
     counts = headers.groupBy("group", "header").agg(
         F.count("*").alias("files"),
         F.count_if("folded").alias("folded"),

@@ -30,9 +30,17 @@ class StoragePath:
         """Whether a folder is there."""
         return self._store.isDirectory(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a file is there."""
+        return self._store.isFile(self._path)
+
+    def modified_at(self) -> int:
+        """When the file was last written, in milliseconds since the epoch."""
+        return self._store.getFileStatus(self._path).getModificationTime()
+
     def holds(self, pattern: str) -> bool:
-        """Whether something directly inside the folder matches a glob ``pattern``."""
-        return len(self._store.listStatus(self._path, self._hadoop.GlobFilter(pattern))) > 0
+        """Whether something directly inside the folder matches a glob ``pattern``; false if the folder is absent."""
+        return bool(self._store.globStatus(self._hadoop.Path(f"{literal_glob(self.qualified())}/{pattern}")))
 
     def visible_children(self) -> list[str]:
         """The names directly inside the folder, except those Spark hides; none if the folder is absent."""
@@ -45,8 +53,8 @@ class StoragePath:
         self._store.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty file, unless one exists."""
-        self._store.createNewFile(self._path)
+        """Write an empty marker file, or renew it."""
+        self._store.create(self._path).close()
 
 
 def literal_glob(path: str) -> str:

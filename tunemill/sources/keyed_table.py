@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.operators.joins import join_on
-from tunemill.sources.filesystem import read_parquet_if_present
+from tunemill.sources.filesystem import StoragePath, read_parquet_if_present
 from tunemill.sources.workspace import Workspace
 
 
@@ -47,6 +47,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows`` or wholly replace the stored rows with their keys; other rows stay."""
+        if not StoragePath(self.spark, self.path).exists():
+            self.overwrite_partitions(rows)
+            return
         with self.changing(rows.select(*self.columns)) as (stored, fresh):
             self.overwrite_partitions(self.replaced(stored, fresh))
 

@@ -6,7 +6,6 @@ from collections.abc import Iterable
 from functools import reduce
 from urllib.parse import quote, unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -45,12 +44,10 @@ class StagingArea:
         self._workspace = workspace
 
     def batches(self) -> dict[str, str]:
-        """The location of every batch that is staged, by name."""
-        return {
-            _batch_name(entry): f"{self.path}/{entry}"
-            for entry in StoragePath(self.spark, self.path).visible_children()
-            if not self._retirement_marker(f"{self.path}/{entry}").exists()
-        }
+        """The location of every staged batch, by name. A folder with no committed file yet is not a batch."""
+        entries = StoragePath(self.spark, self.path).visible_children()
+        locations = {_batch_name(entry): f"{self.path}/{entry}" for entry in entries}
+        return {name: location for name, location in locations.items() if self._is_staged(location)}
 
     def folder_of(self, name: str) -> str:
         """Where :meth:`stage` puts the batch ``name``."""
@@ -100,8 +97,13 @@ class StagingArea:
                 retired.append(location)
         return retired
 
+    def _is_staged(self, location: str) -> bool:
+        batch, marker = StoragePath(self.spark, location), self._retirement_marker(location)
+        # A folder that is staged anew loses its marker. A file that is put there anew is younger than its marker.
+        is_retired = marker.exists() and (batch.is_folder() or marker.modified_at() >= batch.modified_at())
+        return not is_retired and (batch.is_file() or batch.holds("[!_.]*"))
+
     def _retirement_marker(self, location: str) -> StoragePath:
-        # Inside a folder, the marker goes away when the batch is staged anew.
         parent, _, entry = location.rpartition("/")
         is_folder = StoragePath(self.spark, location).is_folder()
         return StoragePath(self.spark, f"{location}/_RETIRED" if is_folder else f"{parent}/_RETIRED.{entry}")
@@ -117,7 +119,7 @@ class StagingArea:
 
     def _format_of(self, location: str) -> tuple[str, dict[str, str]]:
         batch = StoragePath(self.spark, location)
-        if batch.holds("*.parquet"):
+        if batch.holds("*.parquet") or (batch.is_file() and location.endswith(".parquet")):
             return "parquet", {}
         if batch.is_folder():
             return "csv", STAGED_CSV
@@ -126,13 +128,7 @@ class StagingArea:
 
     def _scan(self, location: str, schema: str | None) -> DataFrame:
         source, options = self._format_of(location)
-        try:
-            return as_text(self.spark.read.load(literal_glob(location), source, schema, **options))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # A run stopped before it had committed any file of this batch.
-            return no_rows(self.spark, {"batch_file": "string"})
+        return as_text(self.spark.read.load(literal_glob(location), source, schema, **options))
 
 
 def _batch_name(entry: str) -> str:

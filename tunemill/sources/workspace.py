@@ -6,10 +6,12 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.concurrency import run_together
 from tunemill.sources.filesystem import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -75,6 +77,10 @@ class Workspace:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def materialize_all(self, *tables: DataFrame) -> list[DataFrame]:
+        """:meth:`materialize` several independent tables at once."""
+        return run_together(self.spark, *(partial(self.materialize, rows) for rows in tables))
+
     def materialize_measured(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
         """:meth:`materialize`, also returning whole-table ``aggregates`` taken while writing."""
         observed, measured = measuring(rows, aggregates)

@@ -135,9 +135,11 @@ def stream_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFram
 
 def _add_and_find_days(totals: RunningTotals, rows: DataFrame, batch_id: int) -> Column:
     """Add ``rows`` to ``totals``, and return a condition that holds for their days, the null day included."""
-    day = F.unix_date("created_date")
+    day = F.col("created_date")
     found = totals.add(rows, batch_id, days=F.collect_set(day), undated=F.count_if(day.isNull()))
-    return F.when(day.isNull(), found["undated"] > 0).otherwise(day.isin(found["days"]))
+    literals = ", ".join(f"DATE '{touched}'" for touched in found["days"])
+    is_listed = F.expr(f"created_date IN ({literals})") if literals else F.lit(False)
+    return (day.isNull() | is_listed) if found["undated"] else (day.isNotNull() & is_listed)
 
 
 def _columns_of(name: str) -> schemas.Columns:
