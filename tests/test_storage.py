@@ -12,7 +12,7 @@ from tunemill.jobs import backfill
 from tunemill.jobs.backfill_sql import BACKFILLED_KPIS
 from tunemill.jobs.song_catalog import SongCatalog
 from tunemill.jobs.song_catalog_sql import CURRENT_SONGS
-from tunemill.sources.batch_log import RunningTotals
+from tunemill.sources.batch_log import PartitionedLog, RunningTotals
 from tunemill.sources.catalog import register_table
 from tunemill.sources.filesystem import StoragePath
 from tunemill.sources.keyed_table import KeyedTable
@@ -48,6 +48,15 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     assert rows_of(table.read()) == before
 
 
+def test_a_partitioned_log_lists_only_the_partitions_asked_for(spark, tmp_path):
+    log = PartitionedLog(spark, str(tmp_path), {"id": "bigint"}, tens=F.floor(F.col("id") / 10))
+    for batch_id, first in ((0, -1), (1, 2), (1, 2), (2, 3)):
+        log.write(spark.range(first, 30, 10), batch_id)
+    part = log.read_part([1, 7], range(2))
+    assert rows_of(part) == [(12,), (19,)] and all("tens=1/" in file for file in part.inputFiles())
+    assert log.partitions() == ["-1", "0", "1", "2"] and log.read().count() == 10
+
+
 def test_running_totals_read_a_bounded_number_of_folders(spark, tmp_path):
     def merge(rows):
         return rows.groupBy("day").agg(F.sum("n").alias("n"))

@@ -17,7 +17,7 @@ from tunemill.jobs.daily_etl import Locations, Status, run_daily_etl
 from tunemill.jobs.ingest import IngestOptions
 from tunemill.jobs.kpi_job import run_kpi_job
 from tunemill.jobs.landing_checks import clean_plays, quarantine_invalid_files
-from tunemill.jobs.retention import archive_batches, purge_reconciled
+from tunemill.jobs.retention import move_to_archive
 from tunemill.operators.kpis import LISTEN_DAY, SIGNUP_DAY
 from tunemill.plans.quality import kpi_violations
 from tunemill.session import build_session
@@ -85,9 +85,8 @@ def kpi_job(spark: SparkSession, options: Namespace) -> None:
 
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Copy every staged batch to the archive, then purge the runs' batches from staging."""
-    places = StagingArea(Workspace(spark, "retention"), options.staging), Archive(spark, options.archive)
-    archive_batches(*places)
-    _print_retired(purge_reconciled(*places))
+    staging = StagingArea(Workspace(spark, "retention"), options.staging)
+    _print_retired(move_to_archive(staging, Archive(spark, options.archive)))
 
 
 def check_landing(spark: SparkSession, options: Namespace) -> int:

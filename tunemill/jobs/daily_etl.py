@@ -109,12 +109,12 @@ def run_daily_etl(
     after_step(Step.SERVED)
 
     own_batches = [name for name in staging.batches() if job_of_batch(name) == job]
-    archive_batches(staging, archive, own_batches)
+    staged_rows = archive_batches(staging, archive, own_batches)
     log.info("Archived %s", ", ".join(own_batches))
     after_step(Step.ARCHIVED)
 
     unregister_table(spark, table)
-    return RunResult(Status.SUCCEEDED, retired_batches=tuple(purge_reconciled(staging, archive, own_batches)))
+    return RunResult(Status.SUCCEEDED, retired_batches=tuple(purge_reconciled(staging, archive, staged_rows)))
 
 
 def stored_row_counts(workspace: Workspace, locations: Locations) -> DataFrame:

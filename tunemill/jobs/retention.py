@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,34 +14,31 @@ from tunemill.functions.parsing import parse_columns
 from tunemill.sources.archive import Archive
 from tunemill.sources.staging import RUN_BATCH_PREFIX, StagingArea
 from tunemill.sources.tables import read_table
-from tunemill.sources.workspace import Workspace
+from tunemill.sources.workspace import Workspace, measuring
 
 log = logging.getLogger(__name__)
 
 
-def archive_batches(staging: StagingArea, archive: Archive, names: Sequence[str] | None = None) -> None:
-    """Copy the staged batches ``names``, by default all, to the archive in one job."""
+def archive_batches(staging: StagingArea, archive: Archive, names: Iterable[str] | None = None) -> dict[str, int]:
+    """Copy the staged batches ``names``, by default all, to the archive in one job, and count their rows on the way."""
+    names = list(staging.batches() if names is None else names)
     rows = staging.read(names)
-    if rows.columns != ["batch_file"]:
-        archive.store(rows)
+    if rows.columns == ["batch_file"]:
+        return dict.fromkeys(names, 0)
+    rows, measured = measuring(rows, {"counts": F.array(*(F.count_if(F.col("batch_file") == name) for name in names))})
+    archive.store(rows)
+    return dict(zip(names, measured()["counts"]))
 
 
-def reconcile(staging: StagingArea, archive: Archive, names: Sequence[str] | None = None) -> DataFrame:
-    """``staged_rows`` and ``archived_rows`` of each batch that has rows in either place."""
-    staged = staging.row_counts(names).withColumnRenamed("rows", "staged_rows")
-    archived = archive.row_counts(names).withColumnRenamed("rows", "archived_rows")
-    return staged.join(archived, "batch_file", "full").fillna(0)
-
-
-def purge_reconciled(staging: StagingArea, archive: Archive, names: Sequence[str] | None = None) -> list[str]:
-    """Purge the runs' batches whose archived copy has as many rows. Batches placed by hand always stay.
+def purge_reconciled(staging: StagingArea, archive: Archive, staged_rows: Mapping[str, int]) -> list[str]:
+    """Purge the runs' batches whose archived copy, read back, has their ``staged_rows``. Others always stay.
 
     Returns the locations that were retired rather than deleted; see :meth:`StagingArea.purge`.
     """
-    candidates = [name for name in (staging.batches() if names is None else names) if name.startswith(RUN_BATCH_PREFIX)]
-    differing = reconcile(staging, archive, candidates).where(F.col("staged_rows") != F.col("archived_rows"))
-    unreconciled = {batch.batch_file for batch in differing.collect()}
-    for name in sorted(unreconciled):
+    candidates = [name for name in staged_rows if name.startswith(RUN_BATCH_PREFIX)]
+    archived_rows = dict(archive.row_counts(candidates).collect())
+    unreconciled = [name for name in candidates if archived_rows.get(name, 0) != staged_rows[name]]
+    for name in unreconciled:
         log.warning("%s stays staged: its archived copy has a different number of rows", name)
     retired = staging.purge(name for name in candidates if name not in unreconciled)
     for location in retired:
@@ -49,6 +46,11 @@ def purge_reconciled(staging: StagingArea, archive: Archive, names: Sequence[str
     return retired
 
 
+def move_to_archive(staging: StagingArea, archive: Archive) -> list[str]:
+    """Archive everything staged, then purge what may go."""
+    return purge_reconciled(staging, archive, archive_batches(staging, archive))
+
+
 def restored_batches(workspace: Workspace, data_dir: str) -> tuple[StagingArea, Archive]:
     """The snapshot tables ``staged_plays`` and ``archived_plays`` as a staging folder and an archive."""
     spark = workspace.spark
@@ -64,8 +66,7 @@ def restored_batches(workspace: Workspace, data_dir: str) -> tuple[StagingArea,
 def archive_and_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive everything in the staging snapshot, purge the runs' batches, and summarise what each place holds."""
     staging, archive = restored_batches(Workspace(spark, "retention"), data_dir)
-    archive_batches(staging, archive)
-    purge_reconciled(staging, archive)
+    move_to_archive(staging, archive)
     archived = archive.read().withColumn("location", F.lit("archive"))
     rows = archived.unionByName(staging.read().withColumn("location", F.lit("staging")), allowMissingColumns=True)
     typed = parse_columns(rows.select("location", "batch_file", "user_id", "duration_ms"), schemas.ENRICHED_PLAY)
@@ -80,8 +81,10 @@ def purge_reconciled_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean up the staging snapshot without copying anything, and report what happened to each batch."""
     workspace = Workspace(spark, "retention")
     staging, archive = restored_batches(workspace, data_dir)
-    before = workspace.materialize(reconcile(staging, archive))
-    purge_reconciled(staging, archive)
+    staged = workspace.materialize(staging.row_counts().withColumnRenamed("rows", "staged_rows"))
+    purge_reconciled(staging, archive, dict(staged.collect()))
+    archived = archive.row_counts().withColumnRenamed("rows", "archived_rows")
+    before = staged.join(archived, "batch_file", "full").fillna(0)
     remaining = F.coalesce("rows", F.lit(0))
     action = (
         F.when(F.col("staged_rows") == 0, "archive_only")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.parsing import as_text
-from tunemill.sources.filesystem import read_parquet_if_present
+from tunemill.sources.filesystem import overwrite_written_partitions, read_parquet_if_present
 
 
 class Archive:
@@ -21,8 +21,7 @@ class Archive:
 
     def store(self, rows: DataFrame) -> None:
         """Write each batch of ``rows`` in place of an archived one with that name; other batches stay."""
-        writer = as_text(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("batch_file").parquet(self.path)
+        overwrite_written_partitions(as_text(rows), self.path, "batch_file")
 
     def read(self, columns: Iterable[str] = tuple(schemas.ENRICHED_PLAY)) -> DataFrame:
         """``columns`` and ``batch_file`` of all batches; null where a batch lacks a column."""

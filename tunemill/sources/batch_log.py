@@ -1,52 +1,76 @@
-"""Tables that a stream appends to, one folder per micro-batch."""
+"""Tables that a stream appends to.
+
+Each micro-batch has its own folders. A replayed batch writes over them, which turns at-least-once delivery
+into exactly-once rows.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.sources.filesystem import read_parquet_if_present
+from tunemill.sources.filesystem import StoragePath, overwrite_written_partitions, read_parquet_if_present
 from tunemill.sources.workspace import measuring
 
 
 class BatchLog:
-    """A Parquet table partitioned by ``batch_id``, and below that by ``partition_by``.
+    """A Parquet table partitioned by ``batch_id``."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns):
+        self.spark = spark
+        self.path = path
+        self.columns = columns
 
-    A replayed batch writes over its own folder, which turns at-least-once delivery into exactly-once rows.
+    def write(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
+        """Store ``rows`` as the content of one batch, and return whole-batch ``aggregates`` taken while writing."""
+        rows, measured = measuring(rows.select(*self.columns), aggregates)
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        return measured()
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some, in which case no other folder is listed."""
+        folders = None if batch_ids is None else [f"batch_id={batch_id}" for batch_id in batch_ids]
+        return read_parquet_if_present(self.spark, self.columns, self.path, folders)
+
+
+class PartitionedLog:
+    """A Parquet table partitioned by a span of listening time, and below that by ``batch_id``.
+
+    A batch lists and reads only the spans that it needs, so its cost does not grow with the age of the stream.
+    The one keyword argument names the partition column and derives it, as plain letters, digits and signs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns, **partition: Column):
         self.spark = spark
         self.path = path
         self.columns = columns
-        self._partition_by = list(partition_by)
+        ((self._partition_name, self._partition),) = partition.items()
 
     def write(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
         """Store ``rows`` as the content of one batch, and return whole-batch ``aggregates`` taken while writing."""
-        rows = rows.select(*self.columns)
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        rows, measured = measuring(rows, aggregates)
-        rows.write.mode("overwrite").partitionBy(*self._partition_by).parquet(f"{self.path}/batch_id={batch_id}")
+        name = self._partition_name
+        placed = rows.select(*self.columns, self._partition.alias(name)).hint("rebalance", name)
+        rows, measured = measuring(placed.withColumn("batch_id", F.lit(batch_id)), aggregates)
+        overwrite_written_partitions(rows, self.path, name, "batch_id")
         return measured()
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan().select(*self.columns)
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, without what a failed attempt at ``batch_id`` may have left."""
-        return self._scan().where(F.col("batch_id") < batch_id).select(*self.columns)
+    def partitions(self) -> list[str]:
+        """The values of the partition column that have rows."""
+        folders = StoragePath(self.spark, self.path).visible_children()
+        return [folder.removeprefix(f"{self._partition_name}=") for folder in folders]
 
-    def read_batches(self, *batch_ids: int) -> DataFrame:
-        """The rows of some batches. No other folder is listed."""
-        return self._scan([f"batch_id={batch_id}" for batch_id in batch_ids]).select(*self.columns)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return read_parquet_if_present(self.spark, self.columns, self.path)
 
-    def _scan(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        return read_parquet_if_present(self.spark, {**self.columns, "batch_id": "bigint"}, self.path, partitions)
+    def read_part(self, partitions: Iterable[object], batch_ids: range) -> DataFrame:
+        """The rows that a range of batches wrote to some partitions."""
+        folders = [f"{self._partition_name}={value}" for value in partitions]
+        rows = read_parquet_if_present(self.spark, {**self.columns, "batch_id": "bigint"}, self.path, folders)
+        return rows.where(F.col("batch_id").between(batch_ids.start, batch_ids.stop - 1)).drop("batch_id")
 
 
 class RunningTotals:
@@ -78,7 +102,7 @@ class RunningTotals:
 
     def contribution(self, batch_id: int) -> DataFrame:
         """What one batch added."""
-        return self._contributions.read_batches(batch_id)
+        return self._contributions.read([batch_id])
 
     def parts_before(self, batch_id: int) -> DataFrame:
         """Unmerged rows that add up to the totals of all earlier batches."""
@@ -90,5 +114,5 @@ class RunningTotals:
 
     def _parts(self, batch_id: int, end: int) -> DataFrame:
         first = batch_id - batch_id % self._fold_every
-        recent = self._contributions.read_batches(*range(first, end))
-        return recent.union(self._folded.read_batches(first - 1)) if first else recent
+        recent = self._contributions.read(range(first, end))
+        return recent.union(self._folded.read([first - 1])) if first else recent

@@ -1,4 +1,4 @@
-"""The few folder operations that Spark has no API for, on whichever store a path names."""
+"""Folders and Parquet tables, on whichever store a path names."""
 
 from __future__ import annotations
 
@@ -74,6 +74,11 @@ def read_parquet_if_present(
     return rows.select(*map(schemas.quoted, columns))
 
 
+def overwrite_written_partitions(rows: DataFrame, table: str, *partition_by: str) -> None:
+    """Make ``rows`` the whole content of the Parquet partitions they fall in; other partitions stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(table)
+
+
 def no_rows(spark: SparkSession, columns: schemas.Columns) -> DataFrame:
     """An empty table that the optimiser knows to be empty."""
     nulls = ", ".join(f"CAST(NULL AS {data_type}) AS {schemas.quoted(name)}" for name, data_type in columns.items())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.operators.joins import join_on
-from tunemill.sources.filesystem import StoragePath, read_parquet_if_present
+from tunemill.sources.filesystem import StoragePath, overwrite_written_partitions, read_parquet_if_present
 from tunemill.sources.workspace import Workspace
 
 
@@ -66,12 +66,6 @@ class KeyedTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
-        (
-            rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.columns.items()))
-            .select("*", self._partition)
-            .hint("rebalance", self._partition_name)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._partition_name)
-            .parquet(self.path)
-        )
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+        placed = typed.select("*", self._partition).hint("rebalance", self._partition_name)
+        overwrite_written_partitions(placed, self.path, self._partition_name)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.conditions import present
 from tunemill.functions.times import DAY, at_most_apart, slot_number
 from tunemill.operators.sequences import SESSION_GAP
-from tunemill.sources.batch_log import BatchLog
+from tunemill.sources.batch_log import PartitionedLog
 from tunemill.sources.keyed_table import KeyedTable, hash_bucket
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
@@ -70,10 +70,10 @@ class ListeningSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        activity = {**_SPAN, "slot": "bigint", "track_id": "string", "week": "bigint"}
-        self._activity = BatchLog(spark, f"{output}/activity", activity, partition_by=["week"])
-        changes = {**SESSION, "change": "int", "first_week": "bigint", "last_week": "bigint"}
-        self._changes = BatchLog(spark, f"{output}/session_changes", changes, partition_by=["first_week", "last_week"])
+        activity = {**_SPAN, "slot": "bigint", "track_id": "string"}
+        self._activity = PartitionedLog(spark, f"{output}/activity", activity, week=_week("session_start"))
+        weeks = F.concat_ws("_", _week("session_start"), _week("session_end"))
+        self._changes = PartitionedLog(spark, f"{output}/session_changes", {**SESSION, "change": "int"}, weeks=weeks)
 
     def source(self) -> DataFrame:
         return super().source().select("user_id", "track_id", "listen_time").where(present("user_id", "listen_time"))
@@ -82,9 +82,9 @@ class ListeningSessions(StreamJob):
         weeks = self._record_activity(batch, batch_id)
         if not weeks:
             return
-        is_near = F.exists(F.lit(weeks), lambda week: week.between(F.col("first_week"), F.col("last_week")))
-        nearby = _standing(self._changes.read_before(batch_id).where(is_near))
-        new_slots = self._activity.read_batches(batch_id).groupBy("user_id", "slot").agg(*_merged_span()).drop("slot")
+        nearby = self._sessions_during(weeks, range(batch_id))
+        arrived = self._activity.read_part(weeks, range(batch_id, batch_id + 1))
+        new_slots = arrived.groupBy("user_id", "slot").agg(*_merged_span()).drop("slot")
 
         with Workspace(self.spark, "sessions-batch") as scratch:
             members, found = scratch.materialize_measured(
@@ -92,12 +92,11 @@ class ListeningSessions(StreamJob):
                 spans=F.collect_set(F.array(_week("merged.session_start"), _week("merged.session_end"))),
             )
             covered = {week for first, last in found["spans"] for week in range(first, last + 1)}
-            activity = self._activity.read_before(batch_id + 1).where(F.col("week").isin(covered))
+            activity = self._activity.read_part(covered, range(batch_id + 1))
             added = _with_distinct_tracks(members.where("opens_session").select("user_id", "merged.*"), activity)
             retracted = members.where(present("distinct_tracks")).select(*SESSION)
             changes = added.withColumn("change", F.lit(1)).unionByName(retracted.withColumn("change", F.lit(-1)))
-            weeks_of = {"first_week": _week("session_start"), "last_week": _week("session_end")}
-            self._changes.write(changes.withColumns(weeks_of), batch_id)
+            self._changes.write(changes, batch_id)
 
     def read(self) -> DataFrame:
         return _standing(self._changes.read())
@@ -111,8 +110,16 @@ class ListeningSessions(StreamJob):
             F.count("*").alias("play_count"),
         )
         around = F.array_union(*(F.collect_set(F.floor((slot + step) / _SLOTS_PER_WEEK)) for step in (-1, 1)))
-        found = self._activity.write(activity.withColumn("week", _week("session_start")), batch_id, weeks=around)
-        return found["weeks"]
+        return self._activity.write(activity, batch_id, weeks=around)["weeks"]
+
+    def _sessions_during(self, weeks: list[int], batch_ids: range) -> DataFrame:
+        """The sessions that overlap any of ``weeks``. Partitions are named for their sessions' first and last week."""
+
+        def overlaps(partition: str) -> bool:
+            first, last = map(int, partition.split("_"))
+            return any(first <= week <= last for week in weeks)
+
+        return _standing(self._changes.read_part(filter(overlaps, self._changes.partitions()), batch_ids))
 
 
 def stream_listener_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tunemill import schemas
 from tunemill.functions.times import DAY, slot_number
 from tunemill.operators.enrich import enrich
 from tunemill.operators.joins import join_on
-from tunemill.sources.batch_log import BatchLog
+from tunemill.sources.batch_log import BatchLog, PartitionedLog
 from tunemill.sources.csv_files import CSV_LOOKUP, CSV_SUFFIX, inspect_csv
 from tunemill.sources.filesystem import StoragePath, literal_glob
 from tunemill.sources.landing import INGESTION_FOLDER, LandingArea, read_declared
@@ -84,22 +84,22 @@ class DistinctPlays(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str, span: timedelta = 7 * DAY):
         super().__init__(spark, inbox, output)
-        self._span = span
-        columns = {**schemas.PLAY, "first_landed_at": "timestamp", "span": "bigint"}
-        self._seen = BatchLog(spark, f"{output}/distinct_plays", columns, partition_by=["span"])
+        self._span = F.coalesce(slot_number("listen_time", span).cast("string"), F.lit("untimed"))
+        columns = {**schemas.PLAY, "first_landed_at": "timestamp"}
+        self._seen = PartitionedLog(spark, f"{output}/distinct_plays", columns, span=self._span)
 
     def source(self) -> DataFrame:
-        return super().source().select(*schemas.PLAY, "landed_at", slot_number("listen_time", self._span).alias("span"))
+        return super().source().select(*schemas.PLAY, "landed_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        identity, span = [*schemas.PLAY, "span"], F.col("span")
-        touched = batch.agg(F.collect_set(span)).first()[0]
-        seen = self._seen.read_before(batch_id).where(span.isin(touched) | span.isNull())
+        identity = list(schemas.PLAY)
+        touched = batch.agg(F.collect_set(self._span)).first()[0]
+        seen = self._seen.read_part(touched, range(batch_id)).select(identity)
         arrived = batch.groupBy(identity).agg(F.min("landed_at").alias("first_landed_at"))
-        self._seen.write(join_on(arrived, seen.select(identity), identity, "anti", null_safe=True), batch_id)
+        self._seen.write(join_on(arrived, seen, identity, "anti", null_safe=True), batch_id)
 
     def read(self) -> DataFrame:
-        return self._seen.read().drop("span")
+        return self._seen.read()
 
 
 def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:

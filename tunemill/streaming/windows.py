@@ -14,7 +14,7 @@ from tunemill.functions.times import DAY, month_start, slot_number, slot_start,
 from tunemill.operators.enrich import song_weights
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.ranking import first_per_group
-from tunemill.sources.batch_log import BatchLog
+from tunemill.sources.batch_log import PartitionedLog
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.tables import read_table
 from tunemill.streaming.base import StreamJob
@@ -72,8 +72,9 @@ class TrendingTracks(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        counts = {"slide": "bigint", "track_id": "string", "plays": "bigint", "week": "bigint"}
-        self._counts = BatchLog(spark, f"{output}/slide_counts", counts, partition_by=["week"])
+        counts = {"slide": "bigint", "track_id": "string", "plays": "bigint"}
+        week = F.floor(F.col("slide") / _SLIDES_PER_WEEK)
+        self._counts = PartitionedLog(spark, f"{output}/slide_counts", counts, week=week)
         columns = {
             "window_start": "timestamp",
             "position": "int",
@@ -90,15 +91,13 @@ class TrendingTracks(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         slide, first_slide = F.col("slide"), F.col("first_slide")
         counts = batch.groupBy(slide, "track_id").agg(F.count("*").alias("plays"))
-        counts = counts.withColumn("week", F.floor(slide / _SLIDES_PER_WEEK))
         slides = self._counts.write(counts, batch_id, slides=F.collect_set(slide))["slides"]
 
         reach = range(_SLIDES_PER_WINDOW)
         windows = {touched - back for touched in slides for back in reach}
         weeks = {(window + ahead) // _SLIDES_PER_WEEK for window in windows for ahead in reach}
         totals = (
-            self._counts.read_before(batch_id + 1)
-            .where(F.col("week").isin(weeks))
+            self._counts.read_part(weeks, range(batch_id + 1))
             .withColumn("first_slide", F.explode(F.sequence(slide - reach[-1], slide)))
             .where(first_slide.isin(windows))
             .groupBy(first_slide, "track_id")
