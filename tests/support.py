@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -61,17 +62,17 @@ def write_files(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
-def run_sql(sql: str, data_dir: str, **frames: DataFrame) -> pa.Table:
-    """Run DuckDB SQL over the tables in ``data_dir`` and the given DataFrames."""
+def run_sql(sql: str, data_dir: str, **frames: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the tables in ``data_dir`` and the given ``frames``."""
     with duckdb.connect() as connection:
         for name in schemas.TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         for name, frame in frames.items():
-            connection.register(name, frame.toArrow())
+            connection.register(name, frame)
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_row(sql: str, data_dir: str, **frames: DataFrame) -> dict:
+def sql_row(sql: str, data_dir: str, **frames: pa.Table) -> dict:
     """The single row of a query."""
     (row,) = run_sql(sql, data_dir, **frames).to_pylist()
     return row
@@ -113,6 +114,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def in_background(work: Callable[[Hashable], object], cases: Iterable[Hashable]) -> Iterator[dict[Hashable, Future]]:
+    """The pending ``work`` for each case. Small Spark jobs mostly wait, so running several at once saves minutes."""
+    with ThreadPoolExecutor(6) as pool:
+        try:
+            yield {case: pool.submit(work, case) for case in cases}
+        finally:
+            pool.shutdown(cancel_futures=True)
+
+
 def _comparable(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
 

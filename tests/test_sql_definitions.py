@@ -1,11 +1,9 @@
 """Every query with a fixed result equals its plain-SQL definition."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, run_sql, sample_data, settings, write_tables
+from tests.support import assert_same_rows, in_background, run_sql, sample_data, settings, write_tables
 from tunemill.graph import identity, identity_sql, pagerank, pagerank_sql
 from tunemill.jobs import (
     backfill,
@@ -125,15 +123,17 @@ AWKWARD_SESSION = {
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
 def results(request, spark, tmp_path_factory):
-    """The tables, and the pending result of each selected query. Small jobs mostly wait, so several run at once."""
+    """The tables, and the pending result of each selected query."""
     kind = request.param
     built = odd_tables() if kind == "odd" else {}
     data = sample_data("sf0.001") if kind == "sample" else write_tables(tmp_path_factory.mktemp(kind), **built)
     cases = (item.callspec.params for item in request.session.items if item.module is request.module)
     selected = [case["query"] for case in cases if case["results"] == kind]
-    with settings(spark, AWKWARD_SESSION if kind == "odd" else {}), ThreadPoolExecutor(6) as pool:
-        yield data, {query: pool.submit(lambda run: run(spark, data).toArrow(), query) for query in selected}
-        pool.shutdown(cancel_futures=True)
+    with (
+        settings(spark, AWKWARD_SESSION if kind == "odd" else {}),
+        in_background(lambda query: query(spark, data).toArrow(), selected) as pending,
+    ):
+        yield data, pending
 
 
 @pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, rows_of, run_sql, write_files, write_tables
+from tests.support import assert_same_rows, in_background, rows_of, run_sql, write_files, write_tables
 from tunemill.jobs.kpi_job import restored_serving_table
 from tunemill.plans.kpis_sql import ENRICHED_PLAYS
 from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
@@ -37,8 +37,8 @@ def arrive(job, table, select):
     return rows_of(job.read())
 
 
-@pytest.mark.parametrize("job_type", JOBS)
-def test_a_crash_between_publishing_and_committing_changes_nothing(spark, tmp_path, job_type):
+def replay_with_a_crash(spark, data, job_type):
+    """What a job has published, and the batches it handled, if it crashed once after publishing its second."""
     handled = []
 
     class Crashing(job_type):
@@ -54,13 +54,26 @@ def test_a_crash_between_publishing_and_committing_changes_nothing(spark, tmp_pa
                     super().catch_up()
             super().catch_up()
 
-    data = write_tables(tmp_path, **odd_tables(seed=2))
-    dimensions, definition = JOBS[job_type]
+    dimensions, _ = JOBS[job_type]
     inputs = dict(zip(dimensions, read_tables(spark, data, *dimensions)))
     if job_type is KpiRefresh:
         inputs["serving"] = restored_serving_table(Workspace(spark, "test"), data)
     recorded = {name: read_table(spark, data, name) for name in LISTENING_TABLES}
-    assert_same_rows(replay(partial(Crashing, **inputs), recorded, waves=2), run_sql(definition, data))
+    return replay(partial(Crashing, **inputs), recorded, waves=2).toArrow(), handled
+
+
+@pytest.fixture(scope="module")
+def crashed(spark, tmp_path_factory):
+    data = write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=2))
+    with in_background(partial(replay_with_a_crash, spark, data), JOBS) as pending:
+        yield data, pending
+
+
+@pytest.mark.parametrize("job_type", JOBS)
+def test_a_crash_between_publishing_and_committing_changes_nothing(crashed, job_type):
+    data, pending = crashed
+    published, handled = pending[job_type].result()
+    assert_same_rows(published, run_sql(JOBS[job_type][1], data))
     assert handled == [0, 1, 1]
 
 
