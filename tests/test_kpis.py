@@ -5,12 +5,15 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import in_order, records, rows_of, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import assert_same_rows, in_order, records, rows_of, run_sql, write_tables
 from tunemill.functions.measures import exact_seconds_per_listener
 from tunemill.operators.enrich import enrich
 from tunemill.operators.kpis import SIGNUP_DAY, genre_kpis, tally_rows
 from tunemill.plans.exploration import daily_genre_kpis_matched
-from tunemill.plans.kpis import daily_genre_kpis
+from tunemill.plans.exploration_sql import MATCHED_KPIS
+from tunemill.plans.kpis import daily_genre_kpis, hourly_genre_kpis
+from tunemill.plans.kpis_sql import DAILY_GENRE_KPIS, HOURLY_GENRE_KPIS
 from tunemill.sources.tables import read_listening_tables
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -55,7 +58,32 @@ def lists_of(spark, counts):
     return kpis.where("track_genre = 'g'").select("top_3", "top_5_genres").first()
 
 
-def test_worked_example(spark, data):
+@pytest.fixture(params=[0, 10**9], ids=["counts multiplied", "rows joined"])
+def either_plan(request, monkeypatch):
+    monkeypatch.setattr("tunemill.operators.kpis.MAX_INFLATION", request.param)
+
+
+@pytest.mark.parametrize(
+    ("query", "definition"),
+    [
+        (daily_genre_kpis, DAILY_GENRE_KPIS),
+        (daily_genre_kpis_matched, MATCHED_KPIS),
+        (hourly_genre_kpis, HOURLY_GENRE_KPIS),
+    ],
+    ids=["daily", "matched", "hourly"],
+)
+def test_both_plans_agree_on_odd_rows(spark, tmp_path, either_plan, query, definition):
+    odd = write_tables(tmp_path, **odd_tables(seed=3))
+    assert_same_rows(query(spark, odd), run_sql(definition, odd))
+
+
+def test_a_join_of_billions_of_rows_is_counted_without_being_built(spark, tmp_path):
+    row = {"user_id": 1, "track_id": "t", "created_at": FIRST, "track_genre": "g", "track_name": "n", "duration_ms": 1}
+    repeated = write_tables(tmp_path, plays=[row] * 3000, listeners=[row] * 3000, songs=[row] * 3000)
+    assert rows_of(daily_genre_kpis(spark, repeated)) == [(FIRST, "g", 3000**3, 1, 3000**3, 27e6, "n", "g")]
+
+
+def test_worked_example(spark, data, either_plan):
     assert rows_of(daily_genre_kpis(spark, data)) == EXPECTED
 
 

@@ -5,16 +5,22 @@ Dimensions are taken as delivered: a key that occurs twice doubles the plays tha
 
 from __future__ import annotations
 
+from functools import reduce
+from math import inf
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.conditions import complete_rows, present
-from tunemill.operators.joins import HotKeys, join_dimension
+from tunemill.operators.joins import MAX_HOT_KEYS, HotKeys, factor_by_hash, join_dimension
 
 # What the play's keys are called when the dimensions' keys are kept as well.
 PLAY_KEYS = {"user_id": "user_id_1", "track_id": "track_id_1"}
 
+# Redeliveries make a few rows per dimension key normal.
+HARMLESS_REPEATS = 8
+
 
 def enrich(plays: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
     """The production join: every play with its listener's and its song's columns.
@@ -66,6 +72,23 @@ def songs_with_listeners_and_plays(songs: DataFrame, listeners: DataFrame, plays
     return joined.select(*songs.columns, *listeners.columns, *keyed_plays.drop("id").columns)
 
 
+def join_inflation(plays: DataFrame, listeners: DataFrame, songs: DataFrame) -> float:
+    """The factor by which often repeated dimension keys would multiply the plays in :func:`enrich`.
+
+    The plays are scanned only if there are such keys. If there are too many to weigh, the factor is infinite.
+    """
+    dimensions = {"user_id": listeners, "track_id": songs}
+    hashed = (rows.select(F.lit(key).alias("key"), F.xxhash64(key).alias("hash")) for key, rows in dimensions.items())
+    copies = reduce(DataFrame.union, hashed).groupBy("key", "hash").count()
+    repeated = copies.where(F.col("count") > HARMLESS_REPEATS).orderBy("hash").take(MAX_HOT_KEYS + 1)
+    if not repeated or len(repeated) > MAX_HOT_KEYS:
+        return inf if repeated else 1.0
+    per_user, per_track = (
+        factor_by_hash([key], {value: count for side, value, count in repeated if side == key}) for key in dimensions
+    )
+    return plays.agg(F.avg(per_user.cast("double") * per_track)).first()[0] or 1.0
+
+
 def listener_weights(listeners: DataFrame, *attributes: Column | str) -> DataFrame:
     """One row per ``user_id`` and ``attributes``, with the number of ``profiles`` that carry them.
 

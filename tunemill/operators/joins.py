@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from math import ceil
 
@@ -32,12 +32,7 @@ class HotKeys:
 
     def salts(self, keys: Sequence[str]) -> Column:
         """Into how many slices the rows with a row's ``keys`` are cut: one, unless they are hot."""
-        slices = self._slices[self._key_sets.index(tuple(keys))]
-        if not slices:
-            return F.lit(1)
-        hashed = F.xxhash64(*keys)
-        by_hash = F.map_from_arrays(F.lit(list(slices)), F.lit(list(slices.values())))
-        return F.when(hashed.isin(*slices), by_hash[hashed]).otherwise(1)
+        return factor_by_hash(keys, self._slices[self._key_sets.index(tuple(keys))])
 
     @cached_property
     def _slices(self) -> list[dict[int, int]]:
@@ -50,6 +45,15 @@ class HotKeys:
         ]
 
 
+def factor_by_hash(keys: Sequence[str], factors: Mapping[int, int]) -> Column:
+    """The factor that a short table lists for the ``xxhash64`` of a row's ``keys``, or 1."""
+    if not factors:
+        return F.lit(1)
+    hashed = F.xxhash64(*keys)
+    listed = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))
+    return F.when(hashed.isin(*factors), listed.cast("map<bigint, int>")[hashed]).otherwise(1)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

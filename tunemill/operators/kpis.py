@@ -1,13 +1,8 @@
 """The genre KPIs: listens, listeners, total and average listening time, top songs and top genres.
 
-Distinct counts and rankings cannot be added up, so plays are first reduced to *tallies*, which can.
-A tally table has the period column, ``track_genre`` and two kinds of rows:
-
-* song rows, with ``track_name``, ``listens`` and ``listening_ms``, and a null ``user_id``;
-* listener rows, one for each ``user_id`` who played the genre in the period, with null measures.
-
-Tallies come from the three base tables (:func:`tally_tables`), from rows that are already joined
-(:func:`tally_rows`) or from other tallies (:func:`merge_tallies`). :func:`genre_kpis` finishes any of them.
+They are computed from *tallies*: rows of a period, ``track_genre``, ``track_name``, ``user_id``, ``listens`` and
+``listening_ms``. A row adds its measures to a song, marks a listener as present, or both. Unlike the distinct
+counts and rankings that come out, tallies of separate loads can simply be appended to each other.
 """
 
 from __future__ import annotations
@@ -19,16 +14,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.functions.conditions import present, sum_if
+from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import utc_day, utc_hour
-from tunemill.operators.enrich import counted_plays, listener_weights, song_weights
+from tunemill.operators.enrich import (
+    counted_plays,
+    enrich,
+    enrich_keeping_keys,
+    join_inflation,
+    listener_weights,
+    song_weights,
+)
 from tunemill.operators.joins import HotKeys, join_dimension, join_on
-from tunemill.operators.ranking import join_names, ranked_names
+from tunemill.operators.ranking import join_names, ranked_names, top_with_ties
 
 TOP_SONGS = 3
 TOP_GENRES = 5
 
+# The columns of an enriched play that the KPIs need, besides the one that gives its period.
+TALLIED_COLUMNS = ("user_id", "track_id", "track_genre", "track_name", "duration_ms")
+
+# The plain join is the quicker plan, and is used unless often repeated keys inflate it by more than this factor.
+MAX_INFLATION = 2
+
 
 @dataclass(frozen=True)
 class Period:
@@ -52,147 +60,125 @@ LISTEN_DAY = Period("listen_date", "listen_time", utc_day)
 LISTEN_HOUR = Period("listen_hour", "listen_time", utc_hour)
 
 
-def tally_songs(
-    plays: DataFrame,
-    listeners: DataFrame,
-    songs: DataFrame,
-    period: Period,
-    matched_only: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """The song rows of :func:`tally_tables`.
-
-    Plays are counted per period and track before song names are attached, and repeated dimension
-    keys multiply those counts, so the wide join is never built.
-    """
-    with_profiles = join_dimension(
-        counted_plays(plays, "user_id", "track_id", *period.taken_from(schemas.PLAY)),
-        listener_weights(listeners, *period.taken_from(schemas.PROFILE)),
-        ["user_id"],
-        null_safe=not matched_only,
-        weight="plays",
-        hot=hot,
-    )
-    per_track = with_profiles.groupBy(period.name, "track_id").agg(
-        F.sum(F.col("plays") * at_least_one("profiles")).alias("plays")
-    )
-    names = song_weights(songs, "track_genre", "track_name")
-    counts = F.col("entries" if matched_only else "track_id").isNotNull()
-    return join_on(per_track, names, ["track_id"], null_safe=not matched_only).select(
-        period.name,
+def tally_rows(rows: DataFrame, period: Period, copies: Column | None = None) -> DataFrame:
+    """Enriched plays as tallies. Each row stands for ``copies`` plays, by default one."""
+    copies = F.lit(1).cast("bigint") if copies is None else copies
+    return rows.select(
+        period.column(),
         "track_genre",
         "track_name",
-        F.when(counts, F.col("plays") * at_least_one("entries")).otherwise(0).alias("listens"),
-        (F.col("plays") * F.col("duration_ms")).alias("listening_ms"),
-    )
-
-
-def _tally_listeners(
-    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, matched_only: bool, hot: HotKeys
-) -> DataFrame:
-    """The listener rows of :func:`tally_tables`."""
-    known = plays.where(present("user_id"))
-    with_genres = join_dimension(
-        counted_plays(known, "user_id", "track_id", *period.taken_from(schemas.PLAY)),
-        songs.select("track_id", "track_genre").distinct(),
-        ["track_id"],
-        null_safe=not matched_only,
-        weight="plays",
-        hot=hot,
+        "user_id",
+        F.when(present("track_id"), copies).otherwise(0).alias("listens"),
+        (F.col("duration_ms") * copies).alias("listening_ms"),
     )
-    audience = with_genres.drop("track_id", "plays").distinct()
-    profiles = listeners.select("user_id", *period.taken_from(schemas.PROFILE)).distinct()
-    return audience.join(profiles, "user_id", "inner" if matched_only else "left")
 
 
 def tally_tables(
     plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, *, matched_only: bool = False
 ) -> DataFrame:
-    """Tallies of the plays as the production join would enrich them.
+    """Tallies of the plays as the production join enriches them.
 
-    With ``matched_only``, null keys never match and only known songs and known listeners are counted.
+    With ``matched_only``, null keys never match and only known songs and known listeners are counted. If
+    repeated keys would multiply the plays many times over, the join is not built: songs and listeners are
+    then tallied separately, and repeats multiply counts instead of rows.
     """
-    hot = HotKeys(plays, ["user_id"], ["track_id"])
-    song_rows = tally_songs(plays, listeners, songs, period, matched_only, hot)
-    listener_rows = _tally_listeners(plays, listeners, songs, period, matched_only, hot)
-    return song_rows.unionByName(listener_rows, allowMissingColumns=True)
+    if join_inflation(plays, listeners, songs) > MAX_INFLATION:
+        inputs = (plays, listeners, songs, period, matched_only, HotKeys(plays, ["user_id"], ["track_id"]))
+        return _tally_songs(*inputs).unionByName(_tally_listeners(*inputs), allowMissingColumns=True)
+    needed = {*TALLIED_COLUMNS, period.source}
+    narrow = (table.select([name for name in table.columns if name in needed]) for table in (plays, listeners, songs))
+    return tally_rows(enrich_keeping_keys(*narrow) if matched_only else enrich(*narrow), period)
 
 
-def tally_rows(rows: DataFrame, period: Period, copies: Column | None = None) -> DataFrame:
-    """Tallies of enriched plays, in one scan. Each row stands for ``copies`` plays, by default one."""
-    copies = F.lit(1) if copies is None else copies
+def compact_tallies(tallies: DataFrame, period: Period) -> DataFrame:
+    """Equivalent tallies for storing, from one pass: a row per song and a row per listener of each group."""
     group = [period.name, "track_genre"]
     is_song = F.grouping("user_id") == 1
-    tallies = (
-        rows.withColumn(period.name, period.column())
-        .groupingSets([[*group, "track_name"], [*group, "user_id"]], *group, "track_name", "user_id")
-        .agg(
-            F.when(is_song, sum_if(present("track_id"), copies)).alias("listens"),
-            F.when(is_song, F.sum(F.col("duration_ms") * copies)).alias("listening_ms"),
-        )
+    return (
+        tallies.groupingSets([[*group, "track_name"], [*group, "user_id"]], *group, "track_name", "user_id")
+        .agg(*(F.when(is_song, F.sum(measure)).alias(measure) for measure in ("listens", "listening_ms")))
+        .where(present("listens") | present("user_id"))
     )
-    return tallies.where(present("listens") | present("user_id"))
 
 
-def merge_tallies(tallies: DataFrame, period: Period) -> DataFrame:
-    """Combine the tallies of several loads, so that a listener seen in more than one counts once."""
-    return tallies.groupBy(period.name, "track_genre", "track_name", "user_id").agg(
-        F.sum("listens").alias("listens"), F.sum("listening_ms").alias("listening_ms")
-    )
+def listen_counts(tallies: DataFrame, *by: str) -> DataFrame:
+    """The ``listen_count`` of each combination of the columns ``by``. Nulls form groups."""
+    return tallies.where(present("listens")).groupBy(*by).agg(F.sum("listens").alias("listen_count"))
 
 
 def genre_measures(tallies: DataFrame, period: Period, *, guard_zero: bool = True) -> DataFrame:
     """The four numeric KPIs per period and genre. Nulls form groups."""
-    totals = tallies.groupBy(period.name, "track_genre").agg(*_totals())
+    totals = tallies.groupBy(period.name, "track_genre").agg(
+        F.sum("listens").alias("listen_count"),
+        F.count_distinct("user_id").alias("unique_listeners"),
+        F.sum("listening_ms").alias("total_listening_time"),
+    )
     return totals.select("*", seconds_per_listener(guard_zero))
 
 
+def top_songs(tallies: DataFrame, period: Period) -> DataFrame:
+    """The most played song names per period and genre, with their ``listen_count`` and ``rank``."""
+    group = [period.name, "track_genre"]
+    return top_with_ties(listen_counts(tallies, *group, "track_name"), group, "listen_count", TOP_SONGS)
+
+
 def genre_kpis(
     tallies: DataFrame, period: Period, *, guard_zero: bool = True, separator: str = ", ", song_list: str = "top_3"
 ) -> DataFrame:
-    """All six KPIs per period and genre.
+    """All six KPIs per period and genre, from two passes over the tallies.
 
     Both lists keep ties. A null name takes a rank but is not printed. A group with a null period has
     neither list, and one with a null genre has no song list.
     """
-    groups = _groups_with_top_songs(tallies, period)
+    group = [period.name, "track_genre"]
+    songs = join_names(ranked_names("track_name", TOP_SONGS), separator).alias(song_list)
+    song_lists = top_songs(tallies, period).groupBy(group).agg(songs)
+    groups = genre_measures(tallies, period, guard_zero=guard_zero).join(song_lists, group, "left")
+
     in_period = Window.partitionBy(period.name)
+    genres = join_names(ranked_names("track_genre", TOP_GENRES).over(in_period), separator)
     ranked = groups.withColumn("rank", F.rank().over(in_period.orderBy(F.desc("listen_count"))))
-    genres = ranked_names(F.col("rank"), F.col("track_genre"), F.col("rank") <= TOP_GENRES).over(in_period)
-    dated = F.col(period.name).isNotNull()
-    return ranked.select(
-        *groups.drop("songs").columns,
-        seconds_per_listener(guard_zero),
-        F.when(dated & present("track_genre"), join_names(F.col("songs"), separator)).alias(song_list),
-        F.when(dated, join_names(genres, separator)).alias("top_5_genres"),
-    )
+    return ranked.select(*groups.columns, F.when(present(period.name), genres).alias("top_5_genres"))
 
 
-def _totals() -> list[Column]:
-    return [
-        F.sum("listens").alias("listen_count"),
-        F.count("user_id").alias("unique_listeners"),
-        F.sum("listening_ms").alias("total_listening_time"),
-    ]
-
+def _tally_songs(
+    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, matched_only: bool, hot: HotKeys
+) -> DataFrame:
+    """The songs' measures. Plays are counted per period and track before names are attached."""
+    with_profiles = join_dimension(
+        counted_plays(plays, "user_id", "track_id", *period.taken_from(schemas.PLAY)),
+        listener_weights(listeners, *period.taken_from(schemas.PROFILE)),
+        ["user_id"],
+        null_safe=not matched_only,
+        weight="plays",
+        hot=hot,
+    )
+    per_track = with_profiles.groupBy(period.name, "track_id").agg(
+        F.sum(F.col("plays") * at_least_one("profiles")).alias("plays")
+    )
+    names = song_weights(songs, "track_genre", "track_name")
+    counts = present("entries" if matched_only else "track_id")
+    return join_on(per_track, names, ["track_id"], null_safe=not matched_only).select(
+        period.name,
+        "track_genre",
+        "track_name",
+        F.when(counts, F.col("plays") * at_least_one("entries")).otherwise(0).alias("listens"),
+        (F.col("plays") * F.col("duration_ms")).alias("listening_ms"),
+    )
 
-def _groups_with_top_songs(tallies: DataFrame, period: Period) -> DataFrame:
-    """One row per group with its totals and ranked ``songs``, from a single pass over the tallies.
 
-    The group's total row is ranked ahead of its songs. One rank cut, which Spark applies before the
-    shuffle, then keeps the totals and the winners together, and no join is needed to reunite them.
-    """
-    group = [period.name, "track_genre"]
-    is_total = F.col("is_total")
-    levels = tallies.groupingSets([group, [*group, "track_name"]], *group, "track_name").agg(
-        *_totals(), (F.grouping("track_name") == 1).alias("is_total")
-    )
-    total_first = Window.partitionBy(*group).orderBy(is_total.desc(), F.desc("listen_count"))
-    kept = levels.withColumn("rank", F.rank().over(total_first)).where(F.col("rank") <= TOP_SONGS + 1)
-    return kept.groupBy(*group).agg(
-        *(
-            F.max(F.when(is_total, F.col(name))).alias(name)
-            for name in ("listen_count", "unique_listeners", "total_listening_time")
-        ),
-        ranked_names(F.col("rank"), F.col("track_name"), ~is_total).alias("songs"),
+def _tally_listeners(
+    plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, matched_only: bool, hot: HotKeys
+) -> DataFrame:
+    """The listeners who are present in each period and genre."""
+    with_genres = join_dimension(
+        counted_plays(plays.where(present("user_id")), "user_id", "track_id", *period.taken_from(schemas.PLAY)),
+        songs.select("track_id", "track_genre").distinct(),
+        ["track_id"],
+        null_safe=not matched_only,
+        weight="plays",
+        hot=hot,
     )
+    audience = with_genres.drop("track_id", "plays").distinct()
+    profiles = listeners.select("user_id", *period.taken_from(schemas.PROFILE)).distinct()
+    return audience.join(profiles, "user_id", "inner" if matched_only else "left")

@@ -48,9 +48,10 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFr
     return rows.orderBy(*order).limit(k).select(position.alias("position"), "*")
 
 
-def ranked_names(rank: Column, name: Column, keep: Column) -> Column:
-    """Aggregate that gathers the non-null names for which ``keep`` holds, for :func:`join_names`."""
-    return F.collect_list(F.when(keep & name.isNotNull(), F.struct(rank.alias("rank"), name.alias("name"))))
+def ranked_names(name: str, k: int) -> Column:
+    """Aggregate that gathers the non-null values of ``name`` whose ``rank`` is at most ``k``."""
+    is_listed = (F.col("rank") <= k) & F.col(name).isNotNull()
+    return F.collect_list(F.when(is_listed, F.struct("rank", F.col(name).alias("name"))))
 
 
 def join_names(names: Column, separator: str) -> Column:

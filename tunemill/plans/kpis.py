@@ -58,25 +58,22 @@ def daily_genre_kpis_deduplicated(spark: SparkSession, data_dir: str) -> DataFra
 
 def daily_genre_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four numeric KPIs per sign-up day and genre, for readers who need no rankings."""
-    tallies = kpis.tally_tables(*read_listening_tables(spark, data_dir), SIGNUP_DAY)
-    return kpis.genre_measures(tallies, SIGNUP_DAY)
+    return kpis.genre_measures(_tallies_per(SIGNUP_DAY, spark, data_dir), SIGNUP_DAY)
 
 
 def song_play_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listens per sign-up day, genre and song name. Tracks that share a name count together."""
-    return _listens_per_signup_day(spark, data_dir, "track_genre", "track_name")
+    return kpis.listen_counts(_tallies_per(SIGNUP_DAY, spark, data_dir), "created_date", "track_genre", "track_name")
 
 
 def top_songs_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most played song names per sign-up day and genre, ties included."""
-    return top_with_ties(
-        song_play_counts(spark, data_dir), ["created_date", "track_genre"], "listen_count", kpis.TOP_SONGS
-    )
+    return kpis.top_songs(_tallies_per(SIGNUP_DAY, spark, data_dir), SIGNUP_DAY)
 
 
 def top_genres_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played genres per sign-up day, ties included."""
-    counts = _listens_per_signup_day(spark, data_dir, "track_genre")
+    counts = kpis.listen_counts(_tallies_per(SIGNUP_DAY, spark, data_dir), "created_date", "track_genre")
     return top_with_ties(counts, ["created_date"], "listen_count", kpis.TOP_GENRES)
 
 
@@ -143,12 +140,11 @@ def audience_kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kpis_per(period: Period, spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.genre_kpis(kpis.tally_tables(*read_listening_tables(spark, data_dir), period), period)
+    return kpis.genre_kpis(_tallies_per(period, spark, data_dir), period)
 
 
-def _listens_per_signup_day(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
-    tallies = kpis.tally_songs(*read_listening_tables(spark, data_dir), SIGNUP_DAY)
-    return tallies.groupBy("created_date", *attributes).agg(F.sum("listens").alias("listen_count"))
+def _tallies_per(period: Period, spark: SparkSession, data_dir: str) -> DataFrame:
+    return kpis.tally_tables(*read_listening_tables(spark, data_dir), period)
 
 
 def _listener_totals(facts: DataFrame, profiles: DataFrame, entries: DataFrame, *grain: str) -> DataFrame:

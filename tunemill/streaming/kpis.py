@@ -14,7 +14,7 @@ from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one
 from tunemill.jobs.kpi_job import restored_serving_table
 from tunemill.operators.joins import HotKeys, join_dimension
-from tunemill.operators.kpis import SIGNUP_DAY, genre_kpis, merge_tallies, tally_tables
+from tunemill.operators.kpis import SIGNUP_DAY, compact_tallies, genre_kpis, tally_tables
 from tunemill.sources.batch_log import RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items
@@ -56,14 +56,15 @@ class KpiRefresh(StreamJob):
         super().__init__(spark, inbox, output)
         self._dimensions = (listeners, songs)
         self._serving = serving
-        self._tallies = RunningTotals(spark, f"{output}/tallies", _TALLY, partial(merge_tallies, period=SIGNUP_DAY))
+        self._tallies = RunningTotals(spark, f"{output}/tallies", _TALLY, partial(compact_tallies, period=SIGNUP_DAY))
 
     def source(self) -> DataFrame:
         return super().source().select("user_id", "track_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched_days = _add_and_find_days(self._tallies, tally_tables(batch, *self._dimensions, SIGNUP_DAY), batch_id)
-        tallies = self._tallies.totals(batch_id).where(touched_days)
+        arrived = compact_tallies(tally_tables(batch, *self._dimensions, SIGNUP_DAY), SIGNUP_DAY)
+        touched_days = _add_and_find_days(self._tallies, arrived, batch_id)
+        tallies = self._tallies.parts_before(batch_id + 1).where(touched_days)
         self._serving.publish(serving_items(genre_kpis(tallies, SIGNUP_DAY)), batch_id)
 
     def read(self) -> DataFrame:
