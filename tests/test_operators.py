@@ -57,6 +57,16 @@ def test_salting_spreads_identical_facts(spark, skewed):
     assert max(sizes) < sum(sizes) / 3
 
 
+def test_salts_do_not_depend_on_the_order_in_which_a_task_sees_its_rows(spark, skewed):
+    facts, dimension = skewed
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        first, retried = (
+            join_dimension(rows, dimension, ["key"]).withColumn("partition", F.spark_partition_id())
+            for rows in (facts, facts.sortWithinPartitions(F.desc("id")))
+        )
+        assert_same_rows(first, retried)
+
+
 def test_a_dimension_is_broadcast_only_within_the_threshold(spark, skewed):
     assert "BroadcastHashJoin" in physical_plan(join_dimension(*skewed, ["key"]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

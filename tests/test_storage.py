@@ -1,6 +1,7 @@
 """Stored tables change only what they must, and nothing is removed that a run did not make."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,6 +115,14 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own(spark, t
     assert not StoragePath(spark, workspace.root).exists() and (tmp_path / "keep.txt").exists()
 
 
+def test_a_cluster_never_falls_back_to_a_machine_local_folder():
+    unconfigured = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    unconfigured.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(unconfigured)
+    unconfigured.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_a_managed_table_is_never_replaced(spark, tmp_path):
     spark.range(3).write.saveAsTable("precious")
     with pytest.raises(ValueError, match="not an external table"):
