@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +58,11 @@ class StoragePath:
         self._store.create(self._path).close()
 
 
+def arrow_uri(path: str) -> str:
+    """A qualified Hadoop path as a URI for Arrow's file systems, which is how tasks reach single files."""
+    return quote(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)), safe="/:@")
+
+
 def literal_glob(path: str) -> str:
     """Escape ``path`` for Spark's readers, which treat every path as a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from tunemill import schemas
 from tunemill.functions.conditions import present
 from tunemill.functions.parsing import parse_columns
 from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, inspect_csv
-from tunemill.sources.filesystem import StoragePath
+from tunemill.sources.filesystem import StoragePath, arrow_uri
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 
@@ -97,18 +95,13 @@ def read_with_extras(files: CsvFiles, declared: schemas.Columns, null_tokens: Se
     return parse_columns(files.by_name(names, null_tokens).drop("file_uri"), declared)
 
 
-def _arrow_uri(path: str) -> str:
-    """A qualified Hadoop path as a URI for Arrow's file systems, which is how tasks reach single files."""
-    return quote(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)), safe="/:@")
-
-
 def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """``file_path`` and ``size_bytes`` of everything below ``folder``, listed by tasks.
 
     Spark's file sources leave out empty and hidden files, which a manifest has to show. Folders travel
     as rows without a size.
     """
-    uri = _arrow_uri(root)
+    uri = arrow_uri(root)
 
     def listing(recursive: bool):
         def expand_folders(batches):
@@ -137,7 +130,7 @@ def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 def _write_files(files: DataFrame, root: str, copy_from: str | None = None) -> None:
     """Have tasks write each ``file_path`` below ``root``, from its ``content`` or from the file below ``copy_from``."""
-    target_uri, source_uri = _arrow_uri(root), copy_from and _arrow_uri(copy_from)
+    target_uri, source_uri = arrow_uri(root), copy_from and arrow_uri(copy_from)
 
     def write(batches):
         from pyarrow import fs
