@@ -5,6 +5,7 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +22,7 @@ from tunemill.llm.tokens import DEFAULT_VOCABULARY, TextEncoder, id_bytes
 DOCUMENT = "doc_id long, text string"
 
 _AWKWARD = [" ", "\n", "\t", "\xa0", "\x1c", "\x85", "\u0301", "e", "ΟΔΟΣ", "İ", "'s", "'", "12", "<|endoftext|>", "😀"]
+_AWKWARD += [" ", "The", "ÉTÉ", "Þßÿ", "×", ".", ",", "?!", "&*"]
 
 
 @pytest.fixture(scope="module", params=[DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
@@ -32,7 +34,7 @@ def named_encoder(request):
 @given(st.lists(st.sampled_from(_AWKWARD) | st.text(max_size=3)).map("".join))
 def test_encoding_equals_the_tokenizer_on_the_whole_text(named_encoder, text):
     name, encoder = named_encoder
-    assert encoder.encode(text.encode()) == id_bytes(plain_ids(text, 2, name))
+    assert encoder.encode(pa.array(["before", text])[1:]).to_pylist() == [id_bytes(plain_ids(text, 2, name))]
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 9, 50_000])

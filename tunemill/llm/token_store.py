@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.llm.batches import small_batches, utf8_values
+from tunemill.llm.batches import small_batches
 from tunemill.llm.tables import read_corpus_table
 from tunemill.llm.token_files import TokenFiles, shard_writer, write_index_part, write_manifest
 from tunemill.llm.tokens import ID_BYTES, TextEncoder
@@ -118,16 +118,14 @@ def _write_shards(documents: DataFrame, encoder: TextEncoder, uri: str, id_type:
         shard, offset, previous = TaskContext.get().partitionId(), 0, None
         with shard_writer(uri, shard) as stream:
             for batch in small_batches(batches):
-                entries, encoded = [], []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), utf8_values(batch["text"])):
-                    if doc_id != previous:
-                        encoded.append(shared.value.encode(text))
-                        n_tokens = len(encoded[-1]) // ID_BYTES
-                        entries.append({"doc_id": doc_id, "shard": shard, "offset": offset, "n_tokens": n_tokens})
-                        offset, previous = offset + n_tokens, doc_id
-                if entries:
-                    stream.write(np.frombuffer(b"".join(encoded), "<u4").astype(id_type).tobytes())
-                    yield pa.RecordBatch.from_pylist(entries)
+                keys = batch["doc_id"].to_numpy()
+                firsts = batch.filter(np.append(keys[0] != previous, keys[1:] != keys[:-1]))
+                ids = shared.value.encode(firsts["text"]).to_pylist()
+                stream.write(np.frombuffer(b"".join(ids), "<u4").astype(id_type).tobytes())
+                offsets = np.cumsum([offset, *(len(own) // ID_BYTES for own in ids)])
+                places = {"shard": np.full(len(ids), shard), "offset": offsets[:-1], "n_tokens": np.diff(offsets)}
+                yield pa.record_batch({"doc_id": firsts["doc_id"], **places})
+                offset, previous = offsets[-1], keys[-1]
 
     keyed = documents.selectExpr("bigint(doc_id)", "string(text)").where("doc_id IS NOT NULL")
     return keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, _ENTRY)

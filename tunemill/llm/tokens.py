@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import pickle
+import re
 import struct
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -22,7 +24,10 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 48
 
-_SPACING_PROBE = " It's  a\ttest,\nof\r\n12 3\x0bspaced\x0c(words) ! ? in to "
+# A word of Latin letters and the punctuation after it.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+
+_PROBE = " It's  a\tTest,\nof\r\n12 3\x0bSPACED\x0c(words) ! ? in to. Été?! Größe;: a#$%&* "
 
 
 def id_bytes(ids: Sequence[int]) -> bytes:
@@ -31,13 +36,20 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The ids of each word, computed when it is first asked for."""
+    """The ids of each word, computed when it is first asked for. Plain words are kept only in their bare form."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
 
+    def of_text(self, text: bytes) -> bytes:
+        """The ids of any text, straight from the tokenizer."""
+        return id_bytes(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
     def __missing__(self, word: bytes) -> bytes:
-        ids = id_bytes(self.tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids)
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if plain and (bare := plain[1].lower().encode()) != word:
+            return self[bare] + self[plain[2].encode()]
+        ids = self.of_text(word)
         if len(word) <= LONGEST_REMEMBERED_WORD:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
@@ -49,8 +61,8 @@ class TextEncoder:
     """Encodes whole texts with a ``tokenizers`` vocabulary file, and ends each with ``end_id``.
 
     ``path`` defaults to ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names. The file is read here
-    and travels to the executors. A tokenizer that discards white space encodes each word independently of its
-    neighbours, so each distinct word is encoded only once, which is several times faster and gives the same ids.
+    and travels to the executors. If the tokenizer discards white space and case and splits punctuation off, each
+    distinct word is encoded only once, which is several times faster and gives the same ids.
     """
 
     def __init__(self, end_id: int, path: str | None = None):
@@ -60,13 +72,19 @@ class TextEncoder:
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
         self._end = id_bytes([end_id])
         self._ids = _WordIds(tokenizer)
-        probe = _SPACING_PROBE.encode()
-        self._by_word = self._ids[probe] == b"".join(self._ids[word] for word in probe.split())
-
-    def encode(self, text: bytes) -> bytes:
-        """The binary ids of a UTF-8 text, with the end id."""
-        parts = text.split() if self._by_word else [text]
-        return b"".join(map(self._ids.__getitem__, parts)) + self._end
+        probe, added = _PROBE.encode(), tokenizer.get_added_tokens_decoder().values()
+        adds_only_markers = all(re.fullmatch(r"[<\[]\S+", token.content) for token in added)
+        self._by_word = adds_only_markers and self._ids.of_text(probe) == b"".join(self._ids[w] for w in probe.split())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The binary ids of each text, with the end id. Null counts as empty."""
+        if not self._by_word:
+            return pa.array([self._ids.of_text(text) + self._end for text in utf8_values(texts)], pa.binary())
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = map(self._ids.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
+        ids = pa.ListArray.from_arrays(words.offsets, pa.array(distinct, pa.binary()).take(numbered.indices))
+        return pc.binary_join_element_wise(pc.binary_join(ids, b""), self._end, b"")
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
         """This encoder for tasks. It is as large as its vocabulary, and a worker keeps it from task to task."""
@@ -89,7 +107,6 @@ def encode_documents(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            ids = pa.array(map(shared.value.encode, utf8_values(batch["text"])), pa.binary())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": shared.value.encode(batch["text"])})
 
     return documents.selectExpr("bigint(doc_id)", "string(text)").mapInArrow(encode, "doc_id long, ids binary")
