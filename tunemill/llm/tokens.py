@@ -40,6 +40,9 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self._model = tokenizer.model
+        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256))) if tokenizer.pre_tokenizer else ()
+        self._spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def of_text(self, text: bytes) -> bytes:
         """The ids of any text, straight from the tokenizer."""
@@ -47,9 +50,13 @@ class _WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if plain and (bare := plain[1].lower().encode()) != word:
+        if not plain:
+            ids = self.of_text(word)
+        elif (bare := plain[1].lower().encode()) != word:
             return self[bare] + self[plain[2].encode()]
-        ids = self.of_text(word)
+        else:
+            # A bare word needs neither normalising nor splitting, which are most of the tokenizer's time.
+            ids = id_bytes([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
         if len(word) <= LONGEST_REMEMBERED_WORD:
             if len(self) >= REMEMBERED_WORDS:
                 self.clear()
