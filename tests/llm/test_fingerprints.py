@@ -12,12 +12,12 @@ from tunemill.llm.fingerprints import OrderMinHash, as_hex, with_fingerprints
 # The definition, with one row for each k-mer under each of four permutations.
 BY_RANKING = """
 WITH kmers AS (
-    SELECT id, place + 1 AS at, shiftleft(xxhash64(slice(words, place + 1, 2)), 32) AS kmer
+    SELECT id, place + 1 AS at, shiftleft(xxhash64(0, slice(words, place + 1, 2)), 32) AS kmer
     FROM (SELECT id, split(text, ' ') AS words FROM {texts}) LATERAL VIEW posexplode(words) AS place, word
     WHERE place < greatest(size(words) - 1, 1)
 ), numbered AS (
-    SELECT id, at, xxhash64(kmer, row_number() OVER (PARTITION BY id, kmer ORDER BY at) - 1, 0) & 4294967295 AS value
-    FROM kmers
+    SELECT id, at, if(earlier = 0, shiftright(kmer, 32), xxhash64(kmer, earlier)) & 4294967295 AS value
+    FROM (SELECT *, row_number() OVER (PARTITION BY id, kmer ORDER BY at) - 1 AS earlier FROM kmers)
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY id, turn ORDER BY pmod(value - (turn + 2L) * 1073741824, 4294967296)) AS r
     FROM numbered LATERAL VIEW explode(array(0, 1, 2, 3)) AS turn
@@ -30,15 +30,16 @@ SELECT id, sort_array(collect_list(struct(turn, hashed))).hashed FROM tuples GRO
 
 
 def likenesses(spark, pairs, hasher=OrderMinHash(tuples=256)):
-    texts = table(spark, "one string, other string", [map(" ".join, pair) for pair in pairs])
-    return [row[0] for row in texts.select(hasher.likeness(*map(hasher.signature, texts.columns))).collect()]
+    texts = table(spark, "text string, other string", [map(" ".join, pair) for pair in pairs])
+    signed = with_fingerprints(with_fingerprints(texts, hasher).selectExpr("signature AS one", "other AS text"), hasher)
+    return [row[0] for row in signed.select(hasher.likeness("one", "signature")).collect()]
 
 
 def test_signatures_equal_ranking_every_numbered_kmer(spark):
     random = Random(1)
     texts = table(spark, "id int, text string", [(n, " ".join(random.choices("abc", k=n))) for n in range(1, 60)])
     hasher = OrderMinHash(kmer_words=2, tuple_size=3, tuples=4)
-    found = texts.select("id", hasher.signature("text"))
+    found = with_fingerprints(texts, hasher).select("id", "signature")
     assert dict(found.collect()) == dict(spark.sql(BY_RANKING, texts=texts).collect())
 
 
@@ -68,4 +69,5 @@ def test_odd_rows_get_signatures_without_python_or_a_shuffle(spark):
     assert [found.index(fingerprint) for fingerprint in found] == [0, 0, 0, 3, 4, 4, 4, 7]
     assert {len(fingerprint) for fingerprint in found} == {512} and signed.columns == documents.columns
     assert "Python" not in physical_plan(signed) and "Exchange" not in physical_plan(signed)
+    assert physical_plan(signed).count("regexp_extract_all") == 1
     assert with_fingerprints(documents.where(F.lit(False))).collect() == []

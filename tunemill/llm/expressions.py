@@ -21,13 +21,13 @@ def constant_array(values: Sequence[float], element_type: str) -> Column:
 
 def count_below(ordered: Column, value: Column) -> Column:
     """How many elements of the ascending array ``ordered`` are less than ``value``, by binary search."""
-    bits = F.sequence(F.ceil(F.log2(F.size(ordered) + 1)).cast("int"), F.lit(0), F.lit(-1))
+    bits = F.ceil(F.log2(F.size(ordered) + 2)).cast("int")
+    strides = F.slice(constant_array([2**bit for bit in range(30, -1, -1)], "int"), -bits, bits)
 
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ordered, further - 1) < value, further).otherwise(count)
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ordered, count + stride) < value, count + stride).otherwise(count)
 
-    return F.aggregate(bits, F.lit(0), advance)
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 def or_empty(text: Column | str) -> Column:

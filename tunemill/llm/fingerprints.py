@@ -2,11 +2,12 @@
 
 Plain MinHash sees a text as a set, so it cannot tell a text from its paragraphs shuffled or repeated. Order MinHash
 numbers the occurrences of each k-mer, picks the few that are least under a permutation, and hashes them in the order
-in which the text has them. Everything here is a column expression, and nothing is shuffled.
+in which the text has them. Everything here runs in the JVM, and nothing is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,10 @@ class OrderMinHash:
     tuples: int = 64
     seed: int = 0
 
-    def signature(self, text: Column | str) -> Column:
-        """The signature of a whole text, as an array of integers.
-
-        A text with fewer words than a k-mer is one k-mer. Null, empty and blank texts share one signature. The kind
-        and amount of white space between words do not matter.
-        """
-        words = F.regexp_extract_all(or_empty(text), F.lit(_WORD), 0)
-        return let(let(let(words, self._sorted_kmers), self._ring), self._tuple_hashes)
+    @property
+    def steps(self) -> tuple[Callable[[Column], Column], ...]:
+        """The expressions that lead from an array of words to its signature."""
+        return self._sorted_kmers, self._ring, self._tuple_hashes
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """From 0 to 1: about the share of their k-mers that two texts have in common, less if they come in other order.
@@ -53,15 +50,16 @@ class OrderMinHash:
     def _sorted_kmers(self, words: Column) -> Column:
         """(hash, position) of every k-mer. Sorting puts the occurrences of one k-mer side by side, in text order."""
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - self.kmer_words + 1, F.lit(1)))
-        return F.sort_array(F.transform(starts, lambda at: _pair(F.xxhash64(F.slice(words, at, self.kmer_words)), at)))
+        seed, width = F.lit(self.seed), self.kmer_words
+        return F.sort_array(F.transform(starts, lambda at: _pair(F.xxhash64(seed, F.slice(words, at, width)), at)))
 
     def _ring(self, kmers: Column) -> Column:
-        """(hash of the k-mer and its occurrence number, position), sorted."""
+        """The same after each repeat of a k-mer has been hashed with its occurrence number."""
 
         def numbered(kmer: Column, index: Column) -> Column:
-            first = _pair(_high(kmer), F.lit(0))
-            occurrence = F.when(F.get(kmers, index - 1) >= first, index - count_below(kmers, first)).otherwise(0)
-            return _pair(F.xxhash64(first, occurrence, F.lit(self.seed)), _low(kmer))
+            first = kmer.bitwiseAND(-(2**_HALF))
+            renamed = _pair(F.xxhash64(first, index - count_below(kmers, first)), _low(kmer))
+            return F.when(F.get(kmers, index - 1) >= first, renamed).otherwise(kmer)
 
         return F.sort_array(F.transform(kmers, numbered))
 
@@ -77,11 +75,17 @@ class OrderMinHash:
 
 
 def with_fingerprints(documents: DataFrame, hasher: OrderMinHash = OrderMinHash()) -> DataFrame:
-    """Every row of ``documents`` with the ``signature`` of its ``text``, in place of any column of that name.
+    """Every row of ``documents`` with the ``signature`` of its whole ``text``, in place of any column of that name.
 
-    Rows are independent, so repeated rows get equal signatures, nulls elsewhere pass through, and no rows give no rows.
+    A text with fewer words than a k-mer is one k-mer. Null, empty and blank texts share one signature. The kind and
+    amount of white space between words do not matter. Rows are independent, so repeated rows get equal signatures,
+    nulls elsewhere pass through, and no rows give no rows.
     """
-    return documents.withColumn("signature", hasher.signature(documents["text"]))
+    signed = documents.withColumn("signature", F.regexp_extract_all(or_empty(documents["text"]), F.lit(_WORD), 0))
+    # As separate projections, the steps are each computed once and sort unboxed arrays.
+    for step in hasher.steps:
+        signed = signed.withColumn("signature", step(F.col("signature")))
+    return signed
 
 
 def as_hex(signature: Column | str) -> Column:
