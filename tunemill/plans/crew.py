@@ -19,14 +19,15 @@ DEFAULT_CREW = [(f"Crew {number}", "Station A" if number <= 9 else "Station B")
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add each payload's ``number`` and ``people``. If either is unusable, both default: ``used_fallback``."""
     # Spark ignores text after a JSON document. Parsing the body as the first of two array elements
-    # makes such text an error.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
+    # makes such text an error. The second holds the body's hash, so the body cannot supply it itself.
+    seal = F.sha2("body", 256)
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"people":[{"name":"'), seal, F.lit('"}]}]'))
     documents = F.col("documents")
     number, people = F.get(documents, 0)["number"], F.get(documents, 0)["people"]
     good = (
         ~F.col("http_status").between(*HTTP_ERRORS)
         & (F.size(documents) == 2)
-        & F.get(documents, 1).isNull()
+        & (F.get(F.get(documents, 1)["people"], 0)["name"] == seal)
         & number.isNotNull()
         & F.forall(people, lambda person: person.isNotNull())
     )
