@@ -62,6 +62,18 @@ def test_each_payload_is_parsed_once(spark, query):
     assert plan_of(query, spark).count("from_json") == 1
 
 
-def test_previews_and_heavy_tracks_never_sort_or_regroup_the_plays(spark):
-    for query in (exploration.preview_plays, sketches.approx_heavy_tracks):
-        assert not re.search("hashpartitioning|rangepartitioning", plan_of(query, spark))
+def test_a_preview_never_sorts_or_regroups_the_plays(spark):
+    assert not re.search("hashpartitioning|rangepartitioning", plan_of(exploration.preview_plays, spark))
+
+
+def test_heavy_tracks_shuffle_only_sketches_and_merge_them_in_levels(spark):
+    plan = plan_of(sketches.approx_heavy_tracks, spark)
+    assert re.findall(r"Exchange .*\n.*partial_approx_top_k_(\w+)", plan) == ["combine", "combine", "accumulate"]
+    assert plan.count("Exchange") == 3
+
+
+@pytest.mark.parametrize("broadcast_limit", ["32m", "-1"])
+def test_the_kpis_scan_and_join_the_plays_once(spark, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plan = plan_of(kpis.daily_genre_kpis, spark)
+    assert plan.count("plays.parquet") == plan.count("songs.parquet") == 1

@@ -9,15 +9,14 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunemill.operators.frequent import frequent_values
+
 # Keys beyond the heaviest few hundred each hold under 0.4% of the rows. They join unsalted.
 MAX_HOT_KEYS = 256
 
 # Hot keys are cut into slices this much smaller than a partition, so that a few landing together do no harm.
 SLICES_PER_PARTITION = 32
 
-# A stream cannot be inspected in advance, so all of its keys are spread this many ways.
-STREAM_SALTS = 16
-
 
 class HotKeys:
     """The keys of ``rows`` that would overfill a shuffle partition.
@@ -36,8 +35,9 @@ class HotKeys:
 
     @cached_property
     def _slices(self) -> list[dict[int, int]]:
-        sketches = [F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS)) for keys in self._key_sets]
-        total, *heaviest = self._rows.agg(F.count("*"), *sketches).first()
+        hashes = {f"keys_{number}": F.xxhash64(*keys) for number, keys in enumerate(self._key_sets)}
+        found = frequent_values(self._rows, MAX_HOT_KEYS, **hashes).collect()
+        total, *heaviest = found[0] if found else (0, *([] for _ in hashes))
         partition = total / shuffle_partitions(self._rows)
         return [
             {key: ceil(count / partition * SLICES_PER_PARTITION) for key, count in items if count > partition / 4}
@@ -115,15 +115,9 @@ def join_dimension(
 
     if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
         raise TypeError(f"Both sides must give {keys} the same types, or equal keys would be salted differently")
-    salts = _salts_per_key(facts, keys, hot or HotKeys(facts, keys))
+    salts = (hot or HotKeys(facts, keys)).salts(keys)
     if weight:
         facts = facts.groupBy(facts.drop(weight).columns).agg(F.sum(weight).alias(weight))
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), salts).cast("int"))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted_facts, replicated, [*keys, "_salt"], how, **options).drop("_salt")
-
-
-def _salts_per_key(facts: DataFrame, keys: Sequence[str], hot: HotKeys) -> Column:
-    if facts.isStreaming:
-        return F.lit(min(STREAM_SALTS, shuffle_partitions(facts)))
-    return hot.salts(keys)

@@ -37,6 +37,8 @@ TALLIED_COLUMNS = ("user_id", "track_id", "track_genre", "track_name", "duration
 # The plain join is the quicker plan, and is used unless often repeated keys inflate it by more than this factor.
 MAX_INFLATION = 2
 
+_TOTALS = ("listen_count", "unique_listeners", "total_listening_time")
+
 
 @dataclass(frozen=True)
 class Period:
@@ -91,7 +93,7 @@ def tally_tables(
 
 
 def compact_tallies(tallies: DataFrame, period: Period) -> DataFrame:
-    """Equivalent tallies for storing, from one pass: a row per song and a row per listener of each group."""
+    """Equivalent tallies from one pass: a row per song and a row per listener of each group."""
     group = [period.name, "track_genre"]
     is_song = F.grouping("user_id") == 1
     return (
@@ -108,11 +110,7 @@ def listen_counts(tallies: DataFrame, *by: str) -> DataFrame:
 
 def genre_measures(tallies: DataFrame, period: Period, *, guard_zero: bool = True) -> DataFrame:
     """The four numeric KPIs per period and genre. Nulls form groups."""
-    totals = tallies.groupBy(period.name, "track_genre").agg(
-        F.sum("listens").alias("listen_count"),
-        F.count_distinct("user_id").alias("unique_listeners"),
-        F.sum("listening_ms").alias("total_listening_time"),
-    )
+    totals = tallies.groupBy(period.name, "track_genre").agg(*_totals(listeners=F.count_distinct("user_id")))
     return totals.select("*", seconds_per_listener(guard_zero))
 
 
@@ -125,15 +123,30 @@ def top_songs(tallies: DataFrame, period: Period) -> DataFrame:
 def genre_kpis(
     tallies: DataFrame, period: Period, *, guard_zero: bool = True, separator: str = ", ", song_list: str = "top_3"
 ) -> DataFrame:
-    """All six KPIs per period and genre, from two passes over the tallies.
+    """All six KPIs per period and genre, from one pass over the tallies.
 
     Both lists keep ties. A null name takes a rank but is not printed. A group with a null period has
     neither list, and one with a null genre has no song list.
     """
     group = [period.name, "track_genre"]
-    songs = join_names(ranked_names("track_name", TOP_SONGS), separator).alias(song_list)
-    song_lists = top_songs(tallies, period).groupBy(group).agg(songs)
-    groups = genre_measures(tallies, period, guard_zero=guard_zero).join(song_lists, group, "left")
+    # A song counts towards its group's totals and also stands alone. Both travel in one plan, which never branches.
+    is_song = F.col("is_song")
+    roles = F.when(present("listens"), F.lit([False, True])).otherwise(F.lit([False]))
+    summed = (
+        compact_tallies(tallies, period)
+        .withColumn("is_song", F.explode(roles))
+        .groupBy(*group, is_song, F.when(is_song, F.col("track_name")).alias("track_name"))
+        .agg(*_totals(listeners=F.count("user_id")))
+    )
+    songs = join_names(ranked_names("track_name", TOP_SONGS), separator)
+    groups = (
+        top_with_ties(summed, [*group, "is_song"], "listen_count", TOP_SONGS)
+        .repartition(period.name)
+        .groupBy(group)
+        .agg(*(F.max(F.when(~is_song, F.col(name))).alias(name) for name in _TOTALS), songs.alias(song_list))
+        .withColumn(song_list, F.when(present(*group), F.col(song_list)))
+        .select(*group, *_TOTALS, seconds_per_listener(guard_zero), song_list)
+    )
 
     in_period = Window.partitionBy(period.name)
     genres = join_names(ranked_names("track_genre", TOP_GENRES).over(in_period), separator)
@@ -141,6 +154,10 @@ def genre_kpis(
     return ranked.select(*groups.columns, F.when(present(period.name), genres).alias("top_5_genres"))
 
 
+def _totals(listeners: Column) -> list[Column]:
+    return [total.alias(name) for name, total in zip(_TOTALS, (F.sum("listens"), listeners, F.sum("listening_ms")))]
+
+
 def _tally_songs(
     plays: DataFrame, listeners: DataFrame, songs: DataFrame, period: Period, matched_only: bool, hot: HotKeys
 ) -> DataFrame:

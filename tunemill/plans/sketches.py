@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tunemill.functions.conditions import present
 from tunemill.functions.times import month_start, utc_day, week_start
 from tunemill.operators.enrich import counted_plays, plays_by_genre, song_weights
+from tunemill.operators.frequent import frequent_values
 from tunemill.operators.joins import join_dimension
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.tables import read_table, read_tables
@@ -86,10 +87,9 @@ def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def approx_heavy_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks with a large share of all plays, in one pass and in memory independent of the catalogue."""
     plays = read_table(spark, data_dir, "plays").where(present("track_id"))
-    most_that_can_qualify = F.lit(int(2 / HEAVY_TRACK_SHARE))
-    heaviest = F.call_function("approx_top_k", F.col("track_id"), most_that_can_qualify, F.lit(HEAVY_TRACK_COUNTERS))
+    most_that_can_qualify = int(2 / HEAVY_TRACK_SHARE)
     return (
-        plays.agg(heaviest.alias("heaviest"), F.count("*").alias("total_plays"))
-        .select(F.inline("heaviest").alias("track_id", "approx_plays"), "total_plays")
+        frequent_values(plays, most_that_can_qualify, HEAVY_TRACK_COUNTERS, tracks=F.col("track_id"))
+        .select(F.inline("tracks").alias("track_id", "approx_plays"), F.col("total").alias("total_plays"))
         .where(F.col("approx_plays") >= HEAVY_TRACK_SHARE * F.col("total_plays"))
     )
