@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.conditions import present
+from tunemill.functions.times import HOUR, slot_number
 from tunemill.operators.joins import join_dimension
 from tunemill.operators.sequences import with_neighbours
 from tunemill.sources.workspace import Workspace
 
-# A listener with more deliveries than this has their timeline cut into slices for the as-of join.
-DELIVERIES_PER_SLICE = 16
+# The as-of join compares a play with at most this many deliveries. Longer timelines are merged in time order.
+SHORT_TIMELINE = 16
 
 
 def latest_deliveries(rows: DataFrame, key: str, columns: schemas.Columns, *aggregates: Column) -> DataFrame:
-    """The row of each non-null ``key`` that landed last, with ``aggregates`` over all of its rows.
+    """The row of each ``key``, null included, that landed last, with ``aggregates`` over all of its rows.
 
     Ties go to the greatest value in ``columns``, in their order. The winner is taken whole, nulls included.
     """
     precedence = F.struct("landed_at", *(name for name in columns if name != key))
-    winners = rows.where(present(key)).groupBy(key).agg(F.max(precedence).alias("winner"), *aggregates)
+    winners = rows.groupBy(key).agg(F.max(precedence).alias("winner"), *aggregates)
     return winners.select(key, "winner.*", *winners.drop(key, "winner").columns)
 
 
@@ -52,45 +53,43 @@ def profile_history(listeners: DataFrame) -> DataFrame:
 def with_profile_as_of(plays: DataFrame, listeners: DataFrame, workspace: Workspace) -> DataFrame:
     """Each play with the profile that had last landed when it was played, or nulls if none had.
 
-    This is an equi-join to non-overlapping validity spans. A listener with many deliveries would have
-    every play compared with all of them, so such timelines are sliced and the slice joins the key.
+    For most listeners this is an equi-join to their few validity spans. A listener with many deliveries would have
+    every play compared with all of them, so their plays and deliveries are sorted together instead.
     """
     deliveries = with_neighbours(profile_deliveries(listeners), "user_id", "landed_at")
-    spans = workspace.materialize(
-        deliveries.select(
-            "user_id",
-            "profile.*",
-            F.col("landed_at").alias("profile_landed_at"),
-            F.col("following.landed_at").alias("replaced_at"),
-        )
+    version = F.struct(F.col("landed_at").alias("profile_landed_at"), "profile.*").alias("version")
+    spans, found = workspace.materialize_measured(
+        deliveries.select("user_id", "position", version, F.col("following.landed_at").alias("replaced_at")),
+        long_timelines=F.count_if(F.col("position") > SHORT_TIMELINE),
     )
-    timelines, found = workspace.materialize_measured(_long_timelines(spans), listeners=F.count("*"))
-    facts, keys = plays, ["user_id"]
-    if found["listeners"]:
-        first = _slice_at(F.col("profile_landed_at"))
-        last = _slice_at(F.coalesce("replaced_at", "profile_landed_at"))
-        sliced = join_dimension(spans, timelines, keys).withColumn("slice", F.explode(F.sequence(first, last)))
-        spans = workspace.materialize(sliced.select(*spans.columns, "slice"))
-        facts = join_dimension(plays, timelines, keys).withColumn("slice", _slice_at(F.col("listen_time")))
-        keys = ["user_id", "slice"]
-
-    played = F.col("listen_time")
-    applies = (F.col("profile_landed_at") <= played) & (F.col("replaced_at").isNull() | (played < F.col("replaced_at")))
-    joined = join_dimension(facts, spans, keys, condition=applies)
-    return joined.select(*plays.columns, *schemas.PROFILE, "profile_landed_at")
-
-
-def _long_timelines(spans: DataFrame) -> DataFrame:
-    landed = F.unix_micros("profile_landed_at")
-    timelines = spans.groupBy("user_id").agg(
-        F.min(landed).alias("origin"),
-        (F.max(landed) - F.min(landed) + 1).alias("extent"),
-        F.ceil(F.count("*") / DELIVERIES_PER_SLICE).alias("slices"),
-    )
-    return timelines.where(F.col("slices") > 1)
+    output = [*plays.columns, *(f"version.{name}" for name in (*schemas.PROFILE, "profile_landed_at"))]
+    if not found["long_timelines"]:
+        return _joined_to_spans(plays, spans).select(output)
+
+    busy = spans.where(F.col("position") == SHORT_TIMELINE + 1).select("user_id", F.lit(True).alias("busy"))
+    busy = workspace.materialize(busy)
+    plays, spans = (join_dimension(rows, busy, ["user_id"]) for rows in (plays, spans))
+    needs_merge = present("busy", "listen_time")
+    short_spans = workspace.materialize(spans.where("busy IS NULL").drop("busy"))
+    joined = _joined_to_spans(plays.where(~needs_merge), short_spans)
+    return joined.select(output).union(_merged_in_time(plays.where(needs_merge), spans.where("busy")).select(output))
+
 
+def _joined_to_spans(plays: DataFrame, spans: DataFrame) -> DataFrame:
+    played, replaced = F.col("listen_time"), F.col("replaced_at")
+    applies = (F.col("version.profile_landed_at") <= played) & (replaced.isNull() | (played < replaced))
+    return join_dimension(plays, spans, ["user_id"], condition=applies)
 
-def _slice_at(time: Column) -> Column:
-    """The slice of the listener's timeline in which ``time`` falls; times outside it go to the nearest end."""
-    unclamped = F.floor((F.unix_micros(time) - F.col("origin")) / F.col("extent") * F.col("slices"))
-    return F.greatest(F.least(unclamped, F.col("slices") - 1), F.lit(0))
+
+def _merged_in_time(plays: DataFrame, spans: DataFrame) -> DataFrame:
+    """``plays`` with their ``version``, sorted an hour at a time. Each hour starts from the version before it."""
+    events = plays.withColumns({"time": F.col("listen_time"), "is_play": F.lit(True)}).unionByName(
+        spans.select("user_id", "version", F.col("version.profile_landed_at").alias("time")), allowMissingColumns=True
+    )
+    events = events.withColumn("hour", slot_number("time", HOUR))
+    earlier_hours = Window.partitionBy("user_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = events.groupBy("user_id", "hour").agg(F.max(F.max("version")).over(earlier_hours).alias("version"))
+    # Nulls sort first: what is carried in has no time, and a delivery precedes the plays of its own instant.
+    so_far = Window.partitionBy("user_id", "hour").orderBy("time", "is_play").rowsBetween(Window.unboundedPreceding, 0)
+    merged = events.unionByName(carried, allowMissingColumns=True)
+    return merged.withColumn("version", F.max("version").over(so_far)).where("is_play")

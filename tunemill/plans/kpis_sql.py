@@ -44,7 +44,7 @@ def six_kpis(
 
 def _latest(table: str, key: str, columns: schemas.Columns) -> str:
     order = ", ".join(f"{name} DESC NULLS LAST" for name in ("landed_at", *columns))
-    return f"FROM {table} WHERE {key} IS NOT NULL QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+    return f"FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
 
 
 ENRICHED_PLAYS = f"{_WITH} FROM enriched"
