@@ -111,23 +111,30 @@ def test_cooccurrence_with_a_vocabulary_larger_than_a_block(spark, monkeypatch):
     assert rows_of(found) == in_order((*pair, count) for pair, count in pairs.items())
 
 
-@pytest.mark.parametrize(("rows_per_cell", "rows_per_block"), [(4, 100), (40, 16)])
-def test_nearest_neighbours_are_exact(spark, workspace, monkeypatch, rows_per_cell, rows_per_block):
-    monkeypatch.setattr(neighbours, "ROWS_PER_CELL", rows_per_cell)
-    monkeypatch.setattr(neighbours, "ROWS_PER_BLOCK", rows_per_block)
-    points = np.random.default_rng(5).normal(size=(300, 4))
-    points[:100] = points[0]
+def unit_vectors(spark, count):
+    """Random directions, a third of them the same."""
+    points = np.random.default_rng(5).normal(size=(count, 6))
+    points[: count // 3] = points[0]
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    similarity = points @ points.T - 9 * np.eye(len(points))
     rows = [(str(no), point.tolist()) for no, point in enumerate(points)]
-    vectors = spark.createDataFrame(rows, "id string, vector array<double>")
+    return points, spark.createDataFrame(rows, "id string, vector array<double>")
+
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = rows_of(neighbours.nearest_neighbours(vectors, 5, workspace))
+def test_every_vector_gets_its_neighbours_and_nearly_all_are_the_nearest(spark, workspace):
+    points, vectors = unit_vectors(spark, 2000)
+    similarity = points @ points.T - 9 * np.eye(len(points))
+    found = rows_of(neighbours.nearest_neighbours(vectors, 5, workspace, rows_per_block=64))
     assert len({(own, other) for own, other, _, _ in found}) == 5 * len(points)
-    for own, other, value, position in found:
-        assert value == pytest.approx(similarity[int(own), int(other)])
-        assert value == pytest.approx(np.sort(similarity[int(own)])[-position])
+    assert all(value == pytest.approx(similarity[int(own), int(other)]) for own, other, value, _ in found)
+    fifth = np.sort(similarity)[:, -5]
+    assert np.mean([value >= fifth[int(own)] - 1e-9 for own, _, value, _ in found]) >= 0.95
+
+
+@pytest.mark.parametrize("count", [2000, 20_000])
+def test_comparisons_per_vector_do_not_grow_with_their_number(spark, workspace, count):
+    blocks = neighbours.search_blocks(unit_vectors(spark, count)[1], workspace, bands=8, rows_per_block=64)
+    comparisons = sum(row["count"] ** 2 for row in blocks.groupBy("band", "bucket", "block").count().collect())
+    assert 0.7 * 9 * 64 < comparisons / count < 1.05 * 9 * 64
 
 
 def test_components_follow_long_chains_and_big_stars(spark, workspace):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,6 @@ from tunemill.operators.sequences import track_transitions
 from tunemill.sources.tables import read_tables
 from tunemill.sources.workspace import Workspace
 
-PASSES_PER_LEVEL = 4
-MAX_LEVELS = 20
-
 # A pass is not worth taking if it promises less than this share of the modularity that all passes have promised.
 MIN_RELATIVE_GAIN = 0.025
 
@@ -22,17 +21,18 @@ def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
 
     ``edges`` holds ``node``, ``neighbour`` and ``weight`` in both directions. This is the method of Blondel
     et al. (2008) in bulk: nodes move to the neighbouring community that raises modularity most, then the
-    communities become the nodes of a smaller graph.
+    communities become the nodes of a smaller graph. A level ends when a pass promises too little, and the search when
+    a level's first pass does. That must happen, since every pass taken multiplies a bounded total of promises.
     """
     edges, found = workspace.materialize_measured(edges, weight=F.sum("weight"))
     total_weight = found["weight"] or 1
     degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
     members = nodes = workspace.materialize(degrees.withColumn("label", F.col("node")))
-    promised = 0.0
-    for level in range(MAX_LEVELS):
+    promised, seeds = 0.0, count()
+    while True:
         hot = HotKeys(edges, ["node"], ["neighbour"])
-        for turn in range(PASSES_PER_LEVEL):
-            moves = _best_moves(edges, nodes, total_weight, level * PASSES_PER_LEVEL + turn, hot)
+        for turn in count():
+            moves = _best_moves(edges, nodes, total_weight, next(seeds), hot)
             moved, found = workspace.materialize_measured(moves, gain=F.coalesce(F.sum("gain"), F.lit(0)))
             promised += found["gain"]
             if found["gain"] <= MIN_RELATIVE_GAIN * promised:
@@ -44,7 +44,6 @@ def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
         merged = between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
         members, edges = workspace.materialize_all(_relabel(members, nodes, "label"), merged)
         nodes = nodes.groupBy(F.col("label").alias("node"), "label").agg(F.sum("degree").alias("degree"))
-    return members
 
 
 def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
