@@ -58,17 +58,35 @@ def test_a_partitioned_log_lists_only_the_partitions_asked_for(spark, tmp_path):
     assert log.partitions() == ["-1", "0", "1", "2"] and log.read().count() == 10
 
 
-def test_running_totals_read_a_bounded_number_of_folders(spark, tmp_path):
+def test_a_stop_in_the_middle_of_a_swap_loses_no_row(spark, table, tmp_path, monkeypatch):
+    def stop_halfway(placed):
+        KeyedTable.swap_in(table, placed.where("key = 2"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(table, "swap_in", stop_halfway)
+        table.upsert(spark.sql("FROM VALUES (2, 'new'), (12, 'new') AS t(key, value)"))
+    whole = [(1, "old"), (2, "new"), (11, "old"), (12, "new")]
+    assert sorted(rows_of(table.read())) == whole
+
+    table.upsert(spark.sql("SELECT 21 AS key, 'later' AS value"))
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)).drop("tens"))) == [*whole, (21, "later")]
+
+
+def test_running_totals_stay_in_a_few_folders_and_expire_only_their_own(spark, tmp_path):
     def merge(rows):
-        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    totals = RunningTotals(spark, str(tmp_path), {"day": "date", "n": "bigint"}, merge, fold_every=3)
-    for batch_id in (0, 1, 2, 2, 3, 4, 5, 6, 6):
-        totals.add(spark.sql("SELECT date(NULL) AS day, 1L AS n"), batch_id)
-        current = totals.totals(batch_id)
-        assert rows_of(current) == [(None, batch_id + 1)]
-        assert sum(n for _, n in rows_of(totals.parts_before(batch_id))) == batch_id
-        assert len({file.rpartition("/")[0] for file in current.inputFiles()}) <= 4
+    for batch_ids in ([0], [1, 2, 2, 3, 3, 4, 5, 6, 6, 7]):
+        totals = RunningTotals(spark, str(tmp_path), {"key": "int", "n": "bigint"}, merge, 3, part=F.col("key"))
+        for batch_id in batch_ids:
+            totals.add(spark.sql(f"SELECT explode(array(1, {batch_id + 2})) AS key, 1L AS n"), batch_id)
+            assert rows_of(totals.totals([1])) == [(1, batch_id + 1)]
+            assert sum(n for _, n in rows_of(totals.parts([1], before=batch_id))) == batch_id
+    folders = sorted(folder.name for folder in (tmp_path / "part=1").iterdir())
+    # Three folders had gathered before batches 3, 5 and 7. Another instance wrote batch 0.
+    assert folders == ["batch_id=0", "batch_id=7", "before=7"]
+    assert totals.totals().count() == 9
 
 
 def test_backfill_leaves_the_files_of_other_days_alone(spark, tmp_path):
@@ -104,6 +122,11 @@ def test_song_loads_may_come_in_any_split_and_be_repeated(spark, tmp_path):
     assert_same_rows(catalog.read(), run_sql(CURRENT_SONGS, data))
     assert catalog.rejects().count() == songs.where("track_id IS NULL").count() > 0
 
+    before = set(files_in(tmp_path / "catalog" / "songs"))
+    catalog.merge(songs.where("track_id = 'hit'"), 4)
+    (added,) = set(files_in(tmp_path / "catalog" / "songs")) ^ before
+    assert spark.read.parquet(str(added)).count() == 1
+
 
 def test_a_workspace_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
     foreign = write_files(tmp_path, {"keep.txt": "not made by the run"})

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.operators.versions import latest_deliveries
-from tunemill.sources.batch_log import BatchLog
-from tunemill.sources.keyed_table import KeyedTable, hash_bucket
+from tunemill.sources.batch_log import BatchLog, RunningTotals, hash_bucket
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 
@@ -20,24 +19,25 @@ DELIVERED_SONG = {"track_id": "string", **schemas.SONG, "landed_at": "timestamp"
 
 
 class SongCatalog:
-    """Current songs in ``<path>/songs``, and deliveries without a track id in ``<path>/rejects``."""
+    """Current songs in ``<path>/songs``, and deliveries without a track id in ``<path>/rejects``.
+
+    A load appends only its own winners. They are merged on reading, and compacted now and then.
+    """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        columns = {**DELIVERED_SONG, "deliveries": "bigint", "load_no": "bigint"}
-        self._songs = KeyedTable(spark, f"{path}/songs", columns, ["track_id"], bucket=hash_bucket("track_id", buckets))
+        columns, bucket = {**DELIVERED_SONG, "deliveries": "bigint"}, hash_bucket("track_id", buckets)
+        self._songs = RunningTotals(spark, f"{path}/songs", columns, _latest_per_track, bucket=bucket)
         self._rejects = BatchLog(spark, f"{path}/rejects", DELIVERED_SONG)
 
     def merge(self, deliveries: DataFrame, load_no: int) -> None:
-        """Merge one load. Numbers must rise from load to load; repeating the latest changes nothing."""
-        self._rejects.write(deliveries.where(F.col("track_id").isNull()), load_no)
-        latest = _latest_per_track(deliveries.withColumns({"deliveries": F.lit(1), "load_no": F.lit(load_no)}))
-        with self._songs.changing(latest) as (stored, fresh):
-            unseen = fresh.join(stored.where(F.col("load_no") >= load_no), "track_id", "anti")
-            self._songs.overwrite_partitions(_latest_per_track(stored.unionByName(unseen)))
+        """Upsert one load by track. Numbers must rise from load to load; repeating the latest changes nothing."""
+        has_id = F.col("track_id").isNotNull()
+        self._rejects.write(deliveries.where(~has_id), load_no)
+        self._songs.add(_latest_per_track(deliveries.where(has_id).withColumn("deliveries", F.lit(1))), load_no)
 
     def read(self) -> DataFrame:
         """The current row of each track, with the number of ``deliveries`` it has had."""
-        return self._songs.read().drop("load_no")
+        return self._songs.totals().select(*DELIVERED_SONG, "deliveries")
 
     def rejects(self) -> DataFrame:
         """The deliveries that had no track id."""
@@ -54,5 +54,4 @@ def merge_song_catalog(spark: SparkSession, data_dir: str, first_load_end: datet
 
 
 def _latest_per_track(rows: DataFrame) -> DataFrame:
-    totals = F.sum("deliveries").alias("deliveries"), F.max("load_no").alias("load_no")
-    return latest_deliveries(rows, "track_id", schemas.SONG, *totals)
+    return latest_deliveries(rows, "track_id", schemas.SONG, F.sum("deliveries").alias("deliveries"))

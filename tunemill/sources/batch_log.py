@@ -7,13 +7,25 @@ into exactly-once rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.sources.filesystem import StoragePath, overwrite_written_partitions, read_parquet_if_present
-from tunemill.sources.workspace import measuring
+from tunemill.sources.filesystem import (
+    StoragePath,
+    literal_glob,
+    no_rows,
+    overwrite_written_partitions,
+    read_parquet_if_present,
+)
+from tunemill.sources.workspace import OwnFiles, measuring
+
+
+def hash_bucket(key: str, buckets: int) -> Column:
+    """A partition for tables that have no natural one. The number of buckets must never change."""
+    return F.pmod(F.xxhash64(key), buckets)
 
 
 class BatchLog:
@@ -37,9 +49,9 @@ class BatchLog:
 
 
 class PartitionedLog:
-    """A Parquet table partitioned by a span of listening time, and below that by ``batch_id``.
+    """A Parquet table partitioned by a span of time or a bucket of keys, and below that by ``batch_id``.
 
-    A batch lists and reads only the spans that it needs, so its cost does not grow with the age of the stream.
+    A batch lists and reads only the partitions that it needs, so its cost does not grow with the stream's age.
     The one keyword argument names the partition column and derives it, as plain letters, digits and signs.
     """
 
@@ -74,10 +86,11 @@ class PartitionedLog:
 
 
 class RunningTotals:
-    """Mergeable aggregates that every batch adds to. Each batch must call :meth:`add`, even without rows.
+    """Mergeable rows that batches add to, partitioned like a :class:`PartitionedLog`. Batch numbers must rise.
 
-    Every batch writes its own contribution, and every ``fold_every``-th also the merged totals. A reader
-    therefore merges at most that many folders, however long the stream has run.
+    A batch only appends. Once a partition that it touches has ``fold_every`` folders, they are merged into one named
+    ``before=<batch>``, so a reader never opens more than that. Superseded folders are deleted if this instance wrote
+    them, and otherwise just never read again.
     """
 
     def __init__(
@@ -87,32 +100,71 @@ class RunningTotals:
         columns: schemas.Columns,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 16,
+        **partition: Column,
     ):
-        self._contributions = BatchLog(spark, f"{path}/contributions", columns)
-        self._folded = BatchLog(spark, f"{path}/folded", columns)
+        self._log = PartitionedLog(spark, path, columns, **partition)
+        ((self._partition_name, self.partition),) = partition.items()
         self._merge = merge
         self._fold_every = fold_every
+        self._made = OwnFiles(spark)
+
+    def add(self, rows: DataFrame, batch_id: int) -> list:
+        """Record one batch's contribution, and return the partitions that it touches."""
+        touched = self._log.write(rows, batch_id, partitions=F.collect_set(self.partition))["partitions"]
+        for partition in touched:
+            self._made.record_written(f"{self._folder(partition)}/batch_id={batch_id}")
+        if batch_id >= self._fold_every:
+            self._fold(touched, batch_id)
+        return touched
+
+    def contribution(self, partitions: Iterable[object], batch_id: int) -> DataFrame:
+        """What one batch added to the ``partitions`` that it touched."""
+        return self._scan([f"{self._folder(partition)}/batch_id={batch_id}" for partition in partitions])
+
+    def parts(self, partitions: Iterable[object] | None = None, before: float = inf) -> DataFrame:
+        """Unmerged rows that add up to the totals of ``partitions`` ``before`` a batch; by default of all, so far."""
+        chosen = self.partitions() if partitions is None else partitions
+        return self._scan([folder for partition in chosen for folder in self._live_folders(partition, before)])
+
+    def totals(self, partitions: Iterable[object] | None = None, before: float = inf) -> DataFrame:
+        """The merged :meth:`parts`."""
+        return self._merge(self.parts(partitions, before))
 
-    def add(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
-        """Record one batch's contribution, and return ``aggregates`` of it."""
-        measured = self._contributions.write(rows, batch_id, **aggregates)
-        if (batch_id + 1) % self._fold_every == 0:
-            self._folded.write(self.totals(batch_id), batch_id)
-        return measured
-
-    def contribution(self, batch_id: int) -> DataFrame:
-        """What one batch added."""
-        return self._contributions.read([batch_id])
-
-    def parts_before(self, batch_id: int) -> DataFrame:
-        """Unmerged rows that add up to the totals of all earlier batches."""
-        return self._parts(batch_id, end=batch_id)
-
-    def totals(self, through: int) -> DataFrame:
-        """The merged totals after batch ``through``."""
-        return self._merge(self._parts(through, end=through + 1))
-
-    def _parts(self, batch_id: int, end: int) -> DataFrame:
-        first = batch_id - batch_id % self._fold_every
-        recent = self._contributions.read(range(first, end))
-        return recent.union(self._folded.read([first - 1])) if first else recent
+    def partitions(self) -> list[str]:
+        """The partitions that any batch has touched."""
+        return self._log.partitions()
+
+    def _fold(self, touched: Iterable[object], batch_id: int) -> None:
+        """Merge what came before ``batch_id``. The batch itself may yet be replayed, so it stays apart."""
+        folders = {partition: self._live_folders(partition, batch_id) for partition in touched}
+        crowded = [partition for partition, live in folders.items() if len(live) >= self._fold_every]
+        if not crowded:
+            return
+        name = self._partition_name
+        merged = self.totals(crowded, batch_id).withColumns({name: self.partition, "before": F.lit(batch_id)})
+        overwrite_written_partitions(merged.hint("rebalance", name), self._log.path, name, "before")
+        for partition in crowded:
+            self._made.record_written(f"{self._folder(partition)}/before={batch_id}")
+            superseded = set(folders[partition]).difference(self._live_folders(partition, batch_id))
+            for folder in filter(self._made.owns, superseded):
+                self._made.remove(folder)
+
+    def _live_folders(self, partition: object, before: float) -> list[str]:
+        """A partition's latest fold and the batches after it."""
+        folder = self._folder(partition)
+        numbers = {"before": [], "batch_id": []}
+        for child in StoragePath(self._log.spark, folder).visible_children():
+            kind, _, number = child.partition("=")
+            numbers[kind].append(int(number))
+        fold = max((number for number in numbers["before"] if number <= before), default=0)
+        batches = [f"{folder}/batch_id={number}" for number in numbers["batch_id"] if fold <= number < before]
+        return [f"{folder}/before={fold}", *batches] if fold else batches
+
+    def _folder(self, partition: object) -> str:
+        return f"{self._log.path}/{self._partition_name}={partition}"
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        spark, columns = self._log.spark, self._log.columns
+        if not folders:
+            return no_rows(spark, columns)
+        return spark.read.schema(schemas.ddl(columns)).parquet(*map(literal_glob, folders))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ class StoragePath:
     """A path on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path(str(path))
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(str(path))
         self._store = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self) -> str:
@@ -41,7 +42,7 @@ class StoragePath:
 
     def holds(self, pattern: str) -> bool:
         """Whether something directly inside the folder matches a glob ``pattern``; false if the folder is absent."""
-        return bool(self._store.globStatus(self._hadoop.Path(f"{literal_glob(self.qualified())}/{pattern}")))
+        return bool(self._store.globStatus(self._hadoop_path(f"{literal_glob(self.qualified())}/{pattern}")))
 
     def visible_children(self) -> list[str]:
         """The names directly inside the folder, except those Spark hides; none if the folder is absent."""
@@ -55,7 +56,19 @@ class StoragePath:
 
     def touch(self) -> None:
         """Write an empty marker file, or renew it."""
-        self._store.create(self._path).close()
+        self.write_text("")
+
+    def write_text(self, text: str) -> None:
+        """Make a short ``text`` the content of the file."""
+        with closing(self._store.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a short file; empty if it is absent."""
+        if not self.exists():
+            return ""
+        with closing(self._store.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
 
 def arrow_uri(path: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,21 +12,18 @@ from pyspark.sql import functions as F
 from tunemill import schemas
 from tunemill.operators.joins import join_on
 from tunemill.sources.filesystem import StoragePath, overwrite_written_partitions, read_parquet_if_present
-from tunemill.sources.workspace import Workspace
-
-
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition for tables that have no natural one. The number of buckets must never change."""
-    return F.pmod(F.xxhash64(key), buckets)
+from tunemill.sources.workspace import OwnFiles, Workspace
 
 
 class KeyedTable:
     """Upserts by dynamic partition overwrite: only the partitions that hold changed keys are rewritten.
 
     The one keyword argument names the partition column and derives it from the keys, for example
-    ``month=month_start("day")``. It must have few values and never be null. Spark swaps the partitions
-    in after every task has succeeded, so a failed job leaves the table as it was. There must be one
-    writer at a time.
+    ``month=month_start("day")``. It must have few values and never be null. There must be one writer at a time.
+
+    Spark swaps partitions in one by one, and a stop in between could lose rows. So the new partitions are first
+    written to a journal, which the file ``_swapping`` names until the swap is done. While it does, readers take those
+    partitions from the journal, and the next writer begins by finishing the swap.
     """
 
     def __init__(
@@ -37,10 +35,15 @@ class KeyedTable:
         self.keys = list(keys)
         ((self._partition_name, expression),) = partition.items()
         self._partition = expression.cast("string").alias(self._partition_name)
+        self._swapping = StoragePath(spark, f"{path}/_swapping")
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or those of some ``partitions``. A table that was never written is empty."""
-        rows = read_parquet_if_present(self.spark, {**self.columns, self._partition_name: "string"}, self.path)
+        rows = self._scan(self.path)
+        if journal := self._swapping.read_text():
+            newer = self._scan(f"{self.path}/{journal}")
+            rows = rows.join(newer.select(self._partition_name).distinct(), self._partition_name, "anti")
+            rows = rows.unionByName(newer)
         if partitions is not None:
             rows = rows.where(F.col(self._partition_name).isin(list(partitions)))
         return rows.drop(self._partition_name)
@@ -56,6 +59,7 @@ class KeyedTable:
     @contextmanager
     def changing(self, rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The stored rows of the partitions that ``rows`` touch, and ``rows`` computed once, for a custom merge."""
+        self._finish_swap()
         with Workspace(self.spark, "upsert") as scratch:
             fresh, found = scratch.materialize_measured(rows, partitions=F.collect_set(self._partition))
             yield self.read(found["partitions"]), fresh
@@ -67,5 +71,26 @@ class KeyedTable:
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in."""
         typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
-        placed = typed.select("*", self._partition).hint("rebalance", self._partition_name)
+        placed = typed.select("*", self._partition)
+        self._finish_swap()
+        if not StoragePath(self.spark, self.path).exists():
+            self.swap_in(placed.hint("rebalance", self._partition_name))
+            return
+        made, folder = OwnFiles(self.spark), f"_journal-{uuid.uuid4().hex}"
+        placed.hint("rebalance", self._partition_name).write.parquet(f"{self.path}/{folder}/rows")
+        made.record_written(f"{self.path}/{folder}")
+        self._swapping.write_text(f"{folder}/rows")
+        self._finish_swap()
+        made.remove(f"{self.path}/{folder}")
+
+    def swap_in(self, placed: DataFrame) -> None:
+        """Replace partitions by rows that carry their partition. This is the one step that changes stored rows."""
         overwrite_written_partitions(placed, self.path, self._partition_name)
+
+    def _finish_swap(self) -> None:
+        if journal := self._swapping.read_text():
+            self.swap_in(self._scan(f"{self.path}/{journal}"))
+            self._swapping.write_text("")
+
+    def _scan(self, folder: str) -> DataFrame:
+        return read_parquet_if_present(self.spark, {**self.columns, self._partition_name: "string"}, folder)

@@ -41,9 +41,9 @@ class ServingTable:
     A day has only as many items as there are genres, so items are partitioned by month.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, table_type: type[KeyedTable] = KeyedTable):
         month = F.coalesce(F.nullif(F.substring("date", 1, _MONTH_LENGTH), F.lit("")), F.lit("none"))
-        self._items = KeyedTable(spark, f"{path}/items", schemas.SERVED_KPI, SERVING_KEY, month=month)
+        self._items = table_type(spark, f"{path}/items", schemas.SERVED_KPI, SERVING_KEY, month=month)
         self._rejects = BatchLog(spark, f"{path}/rejects", schemas.SERVED_KPI)
 
     def load(self, items: DataFrame) -> None:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,20 +43,45 @@ def measuring(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFr
     return observed, lambda: json.loads(observation.get["values"])
 
 
-class Workspace:
-    """A fresh private folder for one run, and the record of what that run has made.
+class OwnFiles:
+    """The record of the folders that one run has made, which are all that it may delete."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: set[str] = set()
+
+    def record_written(self, path: str) -> None:
+        """Note that this run has just written the whole folder ``path``."""
+        self._made.add(StoragePath(self.spark, path).qualified())
+
+    def owns(self, path: str) -> bool:
+        """Whether this run made ``path``, or a folder above it."""
+        steps = StoragePath(self.spark, path).qualified().split("/")
+        return not self._made.isdisjoint(accumulate(steps, "{}/{}".format))
+
+    def remove(self, path: str) -> None:
+        """Delete something that this run made. Any other path is refused."""
+        if not self.owns(path):
+            raise PermissionError(f"{path} was not made by this run")
+        target = _RemovablePath(self.spark, path)
+        target.remove()
+        self._made.discard(target.qualified())
+
+
+class Workspace(OwnFiles):
+    """A fresh private folder for one run.
 
     The folder lies under the session's shared checkpoint folder. It stays until the application ends,
     because lazy results still read from it, or until the end of the block if used in a ``with`` statement.
     """
 
     def __init__(self, spark: SparkSession, label: str):
-        self.spark = spark
+        super().__init__(spark)
         root = _RemovablePath(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
         root.make_folder()
         root.remove_at_exit()
         self.root = root.qualified()
-        self._made = [self.root]
+        self.record_written(self.root)
 
     def __enter__(self) -> Workspace:
         return self
@@ -86,21 +112,6 @@ class Workspace:
         observed, measured = measuring(rows, aggregates)
         return self.materialize(observed), measured()
 
-    def record_written(self, path: str) -> None:
-        """Note that this run has just written the whole folder ``path``."""
-        self._made.append(StoragePath(self.spark, path).qualified())
-
-    def owns(self, path: str) -> bool:
-        """Whether this run made ``path``."""
-        full = StoragePath(self.spark, path).qualified()
-        return any(full == made or full.startswith(f"{made}/") for made in self._made)
-
-    def remove(self, path: str) -> None:
-        """Delete something that this run made. Any other path is refused."""
-        if not self.owns(path):
-            raise PermissionError(f"{path} was not made by this run")
-        _RemovablePath(self.spark, path).remove()
-
 
 class _RemovablePath(StoragePath):
     def remove(self) -> None:
