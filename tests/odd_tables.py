@@ -51,7 +51,7 @@ PAYLOADS = [
     *((status, '{"number": 0, "people": []}') for status in (None, 400, 599)),
     *((200, body) for body in (None, "", "null", "<html>")),
     *((200, body) for body in ('[{"number": 0, "people": []}]', '{"number": 0, "people": [')),
-    *((200, '{"number": 0, "people": []}' + tail) for tail in (" x", "]", ", null", ", {}")),
+    *((200, '{"number": 0, "people": []}' + tail) for tail in (" x", "]", ", null", ", {}", ",null] junk")),
     *((200, f'{{"number": {number}, "people": []}}') for number in ('"1"', "1.0", "true", "null")),
     *((200, f'{{"number": 1, "people": {people}}}') for people in ("null", "{}", "[null]", "[1]", '[{}, "x"]', "[[]]")),
     (200, '{"Number": 0, "people": []}'),
@@ -142,6 +142,8 @@ def _landing_files(pick) -> list[dict]:
         "streams/empty.csv": "",
         "streams/blank.csv": "\n\n",
         "users/late.csv": text(listener[:2] + listener[3:], 8),
+        "streams/_late/at 10:00+%3A.csv": text(play[::-1], 3),
+        "songs/.hidden.csv": text(song, 3),
         "streams/": "",
         "streams/marker/": "",
         "streams/loud.CSV": text(play, 2),

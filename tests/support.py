@@ -37,6 +37,8 @@ _NEVER_NULL = {"source_file": "delivery.csv", "landed_at": utc("2025-01-05"), "f
 
 def sample_data(scale: str) -> str:
     """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

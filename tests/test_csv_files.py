@@ -17,7 +17,8 @@ NAMES = {name: name for name in "abc"}
 
 
 def inspect(spark, folder, files):
-    return csv_files.inspect_csv(Workspace(spark, "test"), {"all": [write_files(folder, files)]})["all"]
+    source = csv_files.CsvSource([write_files(folder, files)])
+    return csv_files.inspect_csv(Workspace(spark, "test"), {"all": source})["all"]
 
 
 def random_file(chance, alphabet, header, line_end):
@@ -32,11 +33,12 @@ def random_file(chance, alphabet, header, line_end):
     return text.getvalue(), [tuple(row.get(name) or None for name in NAMES) for row in rows]
 
 
-@pytest.fixture(params=[None, "MAX_WHOLE_FILE_BYTES", "MAX_FILTERED_FILES"], ids=["small", "large", "many"])
+@pytest.fixture(params=[False, True], ids=["few", "many and large"])
 def any_size(request, monkeypatch):
-    """Read files with line breaks in their fields as they are, as if they were large, and as if they were many."""
+    """Read files with line breaks in their fields as they are, and as if they were many and large."""
     if request.param:
-        monkeypatch.setattr(csv_files, request.param, 0)
+        monkeypatch.setattr(csv_files, "MAX_FILTERED_FILES", 0)
+        monkeypatch.setattr(csv_files, "STRETCH_BYTES", 300)
 
 
 def test_files_read_back_exactly_when_tasks_start_inside_quoted_fields(spark, tmp_path, any_size):
@@ -64,6 +66,16 @@ def test_stray_quotes_and_mixed_line_ends_do_not_swallow_records(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("block_bytes", ["8", "1m"])
+def test_a_quote_that_is_never_closed_is_reported_and_swallows_no_record(spark, tmp_path, block_bytes):
+    texts = {"bad.csv": 'a,b\n1,"two\nlines"\n2,"never closed\n3,x\n4,y\n', "good.csv": 'a,b\n5,"x\n"\n'}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        files = inspect(spark, tmp_path, texts)
+        found = rows_of(files.by_name(NAMES).select("a", "b"))
+        assert found == [("1", "two\nlines"), ("2", "never closed"), ("3", "x"), ("4", "y"), ("5", "x\n")]
+        assert [uri.rpartition("/")[2] for (uri,) in rows_of(files.with_unclosed_quote())] == ["bad.csv"]
+
+
 def test_only_lower_case_csv_files_are_read_at_any_depth(spark, tmp_path):
     names = ["a.csv", "sub/sub/b.csv", "c.CSV", "d.txt", "e.csv.tmp"]
     files = inspect(spark, tmp_path / "odd [name]*", {name: f"a\n{name}\n" for name in names})

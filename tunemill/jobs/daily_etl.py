@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.jobs.ingest import IngestOptions, batch_name, job_of_batch, stage_landed_files
-from tunemill.jobs.kpi_job import run_kpi_job
+from tunemill.jobs.kpi_job import publish_kpis
 from tunemill.jobs.retention import archive_batches, purge_reconciled
 from tunemill.sources.archive import Archive
 from tunemill.sources.catalog import check_columns, unregister_table
@@ -85,8 +85,11 @@ def run_daily_etl(
     archived along with the batch. After a failed validation the batch stays staged and registered.
 
     Jobs that share folders and may overlap each give a ``job`` name, and touch only the batches that carry
-    it. ``resume`` reuses the batch if an earlier attempt staged it completely. ``after_step`` is told of
-    progress, and can abort the run by raising.
+    it. ``after_step`` is told of progress, and can abort the run by raising.
+
+    A retry needs nothing but the same arguments. It stages its batch afresh, and deletes it at the end. With
+    ``resume`` it reuses a batch that an earlier attempt staged completely, which is quicker; not having written
+    that batch, it then only retires it.
     """
     workspace = workspace or Workspace(spark, "daily-etl")
     staging, archive = StagingArea(workspace, locations.staging), Archive(spark, locations.archive)
@@ -104,7 +107,7 @@ def run_daily_etl(
         log.warning("%s: %s", table, check.message)
         return RunResult(Status.VALIDATION_FAILED, missing_columns=check.missing)
 
-    run_kpi_job(spark, table, ServingTable(spark, locations.serving), run_time)
+    publish_kpis(staging.parse_once(batch, table), ServingTable(spark, locations.serving), run_time)
     log.info("Served the KPIs of %s", batch)
     after_step(Step.SERVED)
 

@@ -61,8 +61,8 @@ def job_of_batch(name: str) -> str | None:
 def join_feeds(feeds: Mapping[str, CsvFiles], workspace: Workspace, null_tokens: Sequence[str] = ()) -> DataFrame:
     """The enriched plays, with every column that occurs in some header and no other."""
     rows = {feed: read_with_extras(feeds[feed], columns, null_tokens) for feed, columns in schemas.FEEDS.items()}
-    # Parsing the dimensions first reveals their true size, which decides how they are joined.
-    joined = enrich(rows["streams"], *workspace.materialize_all(rows["users"], rows["songs"]))
+    # The join weighs the dimensions and may scan the plays for hot keys. Neither should parse text again.
+    joined = enrich(*workspace.materialize_all(rows["streams"], rows["users"], rows["songs"]))
     delivered = {name for files in feeds.values() for name in files.column_names}
     # A batch needs at least one column, and "id" is not among the required ones.
     return joined.drop(*(schemas.ENRICHED_PLAY.keys() - (delivered or {"id"})))

@@ -11,7 +11,7 @@ from tunemill import schemas
 from tunemill.concurrency import run_together
 from tunemill.functions.parsing import parse_columns
 from tunemill.jobs.ingest import SNAPSHOT_RUN_TIME, batch_id
-from tunemill.operators.kpis import SIGNUP_DAY, TALLIED_COLUMNS, Period, compact_tallies, genre_kpis, tally_rows
+from tunemill.operators.kpis import SIGNUP_DAY, TALLIED_COLUMNS, Period, genre_kpis, tally_rows
 from tunemill.plans.kpis import daily_genre_kpis
 from tunemill.sources.catalog import register_table, table_name_for
 from tunemill.sources.filesystem import StoragePath
@@ -24,11 +24,13 @@ def run_kpi_job(
     spark: SparkSession, source_table: str, serving: ServingTable, run_time: datetime, day: Period = SIGNUP_DAY
 ) -> None:
     """Compute the KPIs of the enriched plays in the named table and publish them."""
-    rows = parse_columns(spark.table(source_table).select(*TALLIED_COLUMNS, day.source), schemas.ENRICHED_PLAY)
-    with Workspace(spark, "kpi-job") as scratch:
-        # The source may be CSV, which is worth parsing only once.
-        tallies = scratch.materialize(compact_tallies(tally_rows(rows, day), day))
-        serving.publish(serving_items(genre_kpis(tallies, day), day.name), int(batch_id(run_time)))
+    publish_kpis(spark.table(source_table), serving, run_time, day)
+
+
+def publish_kpis(enriched: DataFrame, serving: ServingTable, run_time: datetime, day: Period = SIGNUP_DAY) -> None:
+    """Compute the KPIs of ``enriched`` plays, whose columns may still be text, and publish them."""
+    rows = parse_columns(enriched.select(*TALLIED_COLUMNS, day.source), schemas.ENRICHED_PLAY)
+    serving.publish(serving_items(genre_kpis(tally_rows(rows, day), day), day.name), int(batch_id(run_time)))
 
 
 def publish_with_change_log(

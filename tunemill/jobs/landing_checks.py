@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.parsing import matches, parse_as, parse_boolean, parse_day
-from tunemill.operators.joins import join_dimension
-from tunemill.sources.csv_files import CsvFiles, inspect_csv
+from tunemill.sources.csv_files import CsvFiles, join_files
 from tunemill.sources.landing import LandingArea, read_declared, restored_landing_area
 from tunemill.sources.workspace import Workspace
 
@@ -51,7 +50,8 @@ def infer_column_types(files: CsvFiles) -> DataFrame:
 def quarantine_invalid_files(landing: LandingArea, quarantine: str, workspace: Workspace) -> DataFrame:
     """Check every input file's header, copy those that lack a required name to ``quarantine``, and report on all."""
     found = reduce(DataFrame.union, (files.headers for files in landing.inspect(workspace).values()))
-    inputs = landing.manifest().where("is_input").join(found.select(landing.file_path(), "header"), "file_path", "left")
+    inputs = landing.manifest(workspace, *schemas.FEEDS).where("is_input")
+    inputs = inputs.join(found.select(landing.file_path(), "header"), "file_path", "left")
     header = F.coalesce("header", F.array().cast("array<string>"))
     required = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(names)) for feed, names in REQUIRED_HEADERS.items()))
     missing = F.array_except(required, header)
@@ -69,6 +69,12 @@ def quarantine_invalid_files(landing: LandingArea, quarantine: str, workspace: W
     return report
 
 
+def files_with_unclosed_quotes(landing: LandingArea, workspace: Workspace) -> DataFrame:
+    """The ``file_path`` of each input file that ends inside quotes. Its lines from that quote on are read one by one."""
+    found = (files.with_unclosed_quote() for files in landing.inspect(workspace).values())
+    return reduce(DataFrame.union, found).select(landing.file_path())
+
+
 def clean_plays(landing: LandingArea, table: str, quarantine: str, workspace: Workspace) -> DataFrame:
     """Write each clean landed play once to the new folder ``table``, and every bad record to ``quarantine``.
 
@@ -95,7 +101,7 @@ def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List and count the files of the landing snapshot, and show which of them a run would read."""
     workspace = Workspace(spark, "manifest")
     manifest, found = workspace.materialize_measured(
-        restored_landing_area(workspace, data_dir).manifest(), files=F.count("*")
+        restored_landing_area(workspace, data_dir).manifest(workspace), files=F.count("*")
     )
     log.info("%d files have landed", found["files"])
     return manifest.withColumn("files_found", F.lit(found["files"]).cast("bigint"))
@@ -105,8 +111,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each input file, inferred from all of its values, which exposes drift between files."""
     workspace = Workspace(spark, "inference")
     landing = restored_landing_area(workspace, data_dir)
-    folders = [folder for folders in landing.feed_folders().values() for folder in folders]
-    types = infer_column_types(inspect_csv(workspace, {"all": folders})["all"])
+    types = reduce(DataFrame.union, map(infer_column_types, landing.inspect(workspace).values()))
     return types.select(landing.file_path(), *types.drop("file_uri").columns)
 
 
@@ -117,8 +122,7 @@ def union_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     files = landing.inspect(workspace, "streams")["streams"]
     expected = list(schemas.PLAY)
     misfits = files.headers.where(F.slice("header", 1, len(expected)) != F.lit(expected))
-    flags = misfits.select("file_uri", F.lit(True).alias("misfit"))
-    return join_dimension(files.by_position(len(expected)), flags, ["file_uri"]).select(
+    return join_files(files.by_position(len(expected)), misfits, F.lit(True).alias("misfit")).select(
         landing.file_path(),
         *(F.col("fields")[place].alias(name) for place, name in enumerate(expected)),
         F.col("misfit").isNull().alias("header_matches"),

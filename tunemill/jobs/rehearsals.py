@@ -56,15 +56,19 @@ def daily_etl_run(spark: SparkSession, data_dir: str, run_time: datetime = SNAPS
 
 
 def daily_etl_restart(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_RUN_TIME) -> DataFrame:
-    """The serving table after a run that is aborted twice, beside the batches that failed runs left."""
+    """The serving table after a run that is aborted twice, beside the batches that failed runs left.
+
+    The attempts share only their arguments and what is stored. The second reuses the staged batch, and the third
+    replaces it.
+    """
     workspace = Workspace(spark, "daily-etl")
     serving = _restore(workspace, data_dir, restored_batches)
-    attempt = partial(run_daily_etl, spark, Locations.below(workspace.root), run_time, workspace=workspace)
+    attempt = partial(run_daily_etl, spark, Locations.below(workspace.root), run_time)
     with suppress(RunStopped):
         attempt(after_step=stop_after(Step.STAGED))
     with suppress(RunStopped):
         attempt(resume=True, after_step=stop_after(Step.SERVED))
-    attempt(resume=True)
+    attempt()
     return serving.read()
 
 

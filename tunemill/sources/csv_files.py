@@ -1,8 +1,8 @@
 """Sets of CSV files whose headers differ.
 
-A single Spark scan maps every file's fields by position, and silently swaps reordered columns. So one
-cheap pass first finds each file's header, and the fields are then picked by name. The files are scanned
-together whatever the number of layouts, and a large file is split between tasks.
+A single Spark scan maps every file's fields by position, and silently swaps reordered columns. So a
+first pass finds each file's header and whether its fields hold line breaks, and a second picks the fields by
+name. The files are scanned together whatever the number of layouts, and a large file is split between tasks.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.operators.joins import join_dimension
 from tunemill.sources import csv_records
 from tunemill.sources.filesystem import literal_glob
 from tunemill.sources.workspace import Workspace
@@ -26,25 +25,43 @@ CSV_LOOKUP = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{CSV_SUFFIX}"}
 # Up to this many files are singled out by a path filter, which leaves the others unread; more, by a join.
 MAX_FILTERED_FILES = 1000
 
-# Files with line breaks inside fields are read whole if none is larger than this, and in blocks otherwise.
-MAX_WHOLE_FILE_BYTES = 4 * 1024 * 1024
+# Records are joined to facts about their file in stretches of this size, so a huge file is no hot key.
+STRETCH_BYTES = 64 * 1024 * 1024
+
+
+@dataclass(frozen=True)
+class CsvSource:
+    """The CSV files at or below ``paths``, which must exist, except those whose ``file_uri`` is ``left_out``."""
+
+    paths: Sequence[str]
+    left_out: Column | None = None
+
+    def lines(self, spark: SparkSession) -> DataFrame:
+        """Every line as ``value``, with its ``file_uri``, its ``block`` and the ``file_size``."""
+        return self.scan(spark.read.format("text").option("lineSep", "\n"))
+
+    def scan(self, reader: DataFrameReader) -> DataFrame:
+        """What ``reader`` makes of the files, with the same three columns."""
+        rows = reader.load([literal_glob(path) for path in self.paths], **CSV_LOOKUP).selectExpr(
+            "*", "_metadata.file_path AS file_uri", "_metadata.file_block_start AS block", "_metadata.file_size"
+        )
+        return rows if self.left_out is None else rows.where(~self.left_out)
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The CSV files at or below ``paths``, as found by :func:`inspect_csv`.
+    """The CSV files of a ``source``, as found by :func:`inspect_csv`.
 
-    ``headers`` has a row for each file that is not empty: its ``file_uri``, its ``header`` names, and
-    whether it is ``folded``, that is, holds a line break inside a field. ``layouts`` lists the distinct
+    ``headers`` has a row for each file that is not empty: its ``file_uri``, ``file_size`` and ``header`` names,
+    and whether it is ``folded``, that is, holds a line break inside a field. ``layouts`` lists the distinct
     headers, the most common first.
     """
 
     spark: SparkSession
-    paths: Sequence[str]
+    source: CsvSource
     headers: DataFrame
     layouts: Sequence[list[str]]
     folded_files: int
-    largest_folded_bytes: int
 
     @property
     def column_names(self) -> list[str]:
@@ -53,22 +70,22 @@ class CsvFiles:
 
     def exist(self) -> bool:
         """Whether there is any file, even an empty one."""
-        return bool(self.layouts or _text_scan(self.spark, self.paths).inputFiles())
+        return bool(self.layouts or self.source.lines(self.spark).inputFiles())
 
     def by_position(self, min_fields: int = 1) -> DataFrame:
-        """Every record after a header, as ``file_uri`` and an array of ``fields``; empty fields are null.
+        """Every record after a header, as ``file_uri``, ``block`` and an array of ``fields``; empty fields are null.
 
         The array is as long as the widest header, or ``min_fields``. Surplus fields are dropped.
         """
         width = max([min_fields, *map(len, self.layouts)])
         columns = {f"field_{place}": "string" for place in range(width)}
-        reader = self.spark.read.schema(schemas.ddl(columns)).options(header=True, **CSV_LOOKUP, **csv_records.DIALECT)
-        rows = _with_file_uri(reader.csv([literal_glob(path) for path in self.paths]))
+        reader = self.spark.read.format("csv").schema(schemas.ddl(columns)).options(header=True, **csv_records.DIALECT)
+        rows = self.source.scan(reader).drop("file_size")
         if self.folded_files:
             parsed = F.from_csv("record", schemas.ddl(columns), csv_records.DIALECT)
-            stitched = self.folded_records().where(~F.col("is_header")).select("file_uri", parsed.alias("row"))
-            rows = self._of_files(rows, folded=False).unionByName(stitched.select("file_uri", "row.*"))
-        return rows.select("file_uri", F.array(*columns).alias("fields"))
+            stitched = self.folded_records().where(~F.col("is_header")).withColumn("row", parsed)
+            rows = self._of_files(rows, folded=False).unionByName(stitched.select("file_uri", "block", "row.*"))
+        return rows.select("file_uri", "block", F.array(*columns).alias("fields"))
 
     def by_name(self, names: Mapping[str, str], null_tokens: Sequence[str] = ()) -> DataFrame:
         """``file_uri`` and a text column for each header name in ``names``, which maps it to the column's name.
@@ -81,8 +98,8 @@ class CsvFiles:
         rows = self.by_position()
         if len(self.layouts) > 1:
             found = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-            unusual = self.headers.where(F.col("header") != F.lit(usual)).select("file_uri", found.alias("places"))
-            rows = join_dimension(rows, unusual, ["file_uri"])
+            unusual = self.headers.where(F.col("header") != F.lit(usual))
+            rows = join_files(rows, unusual, found.alias("places"))
             places = [F.coalesce(F.col("places")[index], place) for index, place in enumerate(places)]
         fields = [F.get("fields", place) for place in places]
         if null_tokens:
@@ -91,12 +108,13 @@ class CsvFiles:
 
     def folded_records(self) -> DataFrame:
         """The unparsed records of the folded files; see :func:`csv_records.stitch_records`."""
-        if self.folded_files <= MAX_FILTERED_FILES and self.largest_folded_bytes <= MAX_WHOLE_FILE_BYTES:
-            whole_files = _text_scan(self.spark, self.paths, wholetext=True)
-            return csv_records.split_records(self._of_files(whole_files, folded=True))
-        lines = csv_records.numbered_lines(self._of_files(_text_scan(self.spark, self.paths), folded=True, join=False))
+        lines = csv_records.numbered_lines(self._of_files(self.source.lines(self.spark), folded=True, join=False))
         return csv_records.stitch_records(self._of_files(lines, folded=True))
 
+    def with_unclosed_quote(self) -> DataFrame:
+        """The ``file_uri`` of each file that ends inside quotes."""
+        return self.folded_records().where("unclosed").select("file_uri").distinct()
+
     def _of_files(self, rows: DataFrame, folded: bool, join: bool = True) -> DataFrame:
         """The rows of the folded or of the other files. Without ``join``, only if a filter can tell them."""
         if self.folded_files <= MAX_FILTERED_FILES:
@@ -104,18 +122,24 @@ class CsvFiles:
             return rows.where(is_folded if folded else ~is_folded)
         if not join:
             return rows
-        uris = self.headers.where("folded").select("file_uri")
-        return join_dimension(rows, uris, ["file_uri"], "semi" if folded else "anti")
+        return join_files(rows, self.headers.where("folded"), how="semi" if folded else "anti")
 
     @cached_property
     def _folded_uris(self) -> list[str]:
         return [row.file_uri for row in self.headers.where("folded").select("file_uri").collect()]
 
 
-def inspect_csv(workspace: Workspace, groups: Mapping[str, Sequence[str]]) -> dict[str, CsvFiles]:
-    """Find the headers of several groups of files and folders in one job. All paths must exist."""
+def join_files(records: DataFrame, headers: DataFrame, *facts: Column, how: str = "left") -> DataFrame:
+    """Join ``records`` to ``facts`` about their files, taken from some rows of :attr:`CsvFiles.headers`."""
+    stretches = F.explode(F.sequence(F.lit(0), F.floor(F.col("file_size") / STRETCH_BYTES))).alias("stretch")
+    placed = records.withColumn("stretch", F.floor(F.col("block") / STRETCH_BYTES))
+    return placed.join(headers.select("file_uri", stretches, *facts), ["file_uri", "stretch"], how).drop("stretch")
+
+
+def inspect_csv(workspace: Workspace, groups: Mapping[str, CsvSource]) -> dict[str, CsvFiles]:
+    """Find the headers of several groups of files in one job."""
     spark = workspace.spark
-    scans = (_first_lines(_text_scan(spark, paths)).withColumn("group", F.lit(name)) for name, paths in groups.items())
+    scans = (_first_lines(source.lines(spark)).withColumn("group", F.lit(name)) for name, source in groups.items())
     headers, found = workspace.materialize_measured(reduce(DataFrame.union, scans), cut=F.count_if("header_is_cut"))
     files = _describe(headers, groups)
     if not found["cut"]:
@@ -128,24 +152,19 @@ def inspect_csv(workspace: Workspace, groups: Mapping[str, Sequence[str]]) -> di
     return _describe(workspace.materialize(mended), groups)
 
 
-def _describe(headers: DataFrame, groups: Mapping[str, Sequence[str]]) -> dict[str, CsvFiles]:
+def _describe(headers: DataFrame, groups: Mapping[str, CsvSource]) -> dict[str, CsvFiles]:
     """Collects one row per distinct header, however many files share it: together they make up the schema."""
-    counts = headers.groupBy("group", "header").agg(
-        F.count("*").alias("files"),
-        F.count_if("folded").alias("folded"),
-        F.max(F.when(F.col("folded"), F.col("bytes")).otherwise(0)).alias("folded_bytes"),
-    )
+    counts = headers.groupBy("group", "header").agg(F.count("*").alias("files"), F.count_if("folded").alias("folded"))
     layouts = sorted(counts.collect(), key=lambda layout: (-layout.files, layout.header))
     return {
         name: CsvFiles(
             headers.sparkSession,
-            paths,
-            headers.where(F.col("group") == name).select("file_uri", "header", "folded"),
+            source,
+            headers.where(F.col("group") == name).select("file_uri", "file_size", "header", "folded"),
             [layout.header for layout in layouts if layout.group == name],
             sum(layout.folded for layout in layouts if layout.group == name),
-            max((layout.folded_bytes for layout in layouts if layout.group == name), default=0),
         )
-        for name, paths in groups.items()
+        for name, source in groups.items()
     }
 
 
@@ -154,24 +173,16 @@ def _first_lines(text: DataFrame) -> DataFrame:
     place_in_file = F.when((F.col("block") == 0) & csv_records.has_content(line), F.col("line_no"))
     breaks_field = csv_records.ends_inside_quotes(line) | csv_records.without_line_end(line).contains("\r")
     # collect_set makes Spark aggregate in a hash table; min_by on text alone would sort every line.
-    files = csv_records.numbered_lines(text).groupBy("file_uri").agg(
+    lines = text.withColumns({"line": F.col("value"), "line_no": F.monotonically_increasing_id()})
+    files = lines.groupBy("file_uri").agg(
         F.min_by(line, place_in_file).alias("first_line"),
         F.array_max(F.collect_set(breaks_field)).alias("folded"),
-        F.sum(F.octet_length(line) + 1).alias("bytes"),
+        F.max("file_size").alias("file_size"),
     )
     return files.where(first.isNotNull()).select(
         "file_uri",
         csv_records.header_names(first).alias("header"),
         "folded",
-        "bytes",
+        "file_size",
         csv_records.ends_inside_quotes(first).alias("header_is_cut"),
     )
-
-
-def _text_scan(spark: SparkSession, paths: Sequence[str], wholetext: bool = False) -> DataFrame:
-    reader = spark.read.options(lineSep="\n", **CSV_LOOKUP)
-    return _with_file_uri(reader.text([literal_glob(path) for path in paths], wholetext))
-
-
-def _with_file_uri(scan: DataFrame) -> DataFrame:
-    return scan.withColumn("file_uri", F.col("_metadata.file_path"))

@@ -13,23 +13,15 @@ from pyspark.sql import functions as F
 # Quotes are doubled inside a field, and white space is data.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-BYTE_ORDER_MARK = "\ufeff"
-
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_FIELD_IN_FILE = rf'(?:"{_INSIDE_QUOTES}"?)?+[^,\n]*+'
-_RECORD_IN_FILE = rf"((?:{_FIELD_IN_FILE},)*+{_FIELD_IN_FILE})\n?"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
     """A text scan's ``file_uri``, the ``block`` that was read, a ``line_no`` that rises within it, and the ``line``."""
-    return text.select(
-        "file_uri",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
+    line_no = F.monotonically_increasing_id().alias("line_no")
+    return text.select("file_uri", "block", line_no, F.col("value").alias("line"))
 
 
 def has_content(line: Column) -> Column:
@@ -59,19 +51,12 @@ def header_names(record: Column) -> Column:
     )
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The same records as :func:`stitch_records` without a shuffle, from a scan that reads each file as one value."""
-    found = F.regexp_extract_all(F.regexp_replace("value", rf"\A{BYTE_ORDER_MARK}", ""), F.lit(_RECORD_IN_FILE))
-    place, record = F.col("place"), F.col("record")
-    return (
-        files.select("file_uri", F.posexplode_outer(F.filter(found, has_content)).alias("place", "record"))
-        .where(place.isNotNull())
-        .select("file_uri", without_line_end(record).alias("record"), (place == 0).alias("is_header"))
-    )
-
-
 def stitch_records(lines: DataFrame) -> DataFrame:
-    """Regroup :func:`numbered_lines` into non-blank records: ``file_uri``, ``record`` and ``is_header``."""
+    """Regroup :func:`numbered_lines` into non-blank records: ``file_uri``, ``block``, ``record`` and ``is_header``.
+
+    A quote that its file never closes would fold the rest of the file into one value. Those lines stay records of
+    their own instead, and are marked ``unclosed``.
+    """
     line = F.col("line")
     in_block = Window.partitionBy("file_uri", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     effects = lines.repartition("file_uri", "block").withColumns(
@@ -86,10 +71,16 @@ def stitch_records(lines: DataFrame) -> DataFrame:
     return (
         traced.join(_block_starts(traced), ["file_uri", "block"])
         .withColumns({"record_no": record_no, "is_header": begins_file})
-        .groupBy("file_uri", "record_no")
-        .agg(without_line_end(record).alias("record"), F.bool_or("is_header").alias("is_header"))
+        .withColumn("unclosed", F.col("record_no") == F.col("whole_records"))
+        .withColumn("lone_line", F.when(F.col("unclosed"), F.col("line_no")))
+        .groupBy("file_uri", "record_no", "unclosed", "lone_line")
+        .agg(
+            F.min("block").alias("block"),
+            without_line_end(record).alias("record"),
+            F.bool_or("is_header").alias("is_header"),
+        )
         .where(has_content(F.col("record")))
-        .drop("record_no")
+        .drop("record_no", "lone_line")
     )
 
 
@@ -112,7 +103,7 @@ def _with_quote_state(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
 
 
 def _block_starts(traced: DataFrame) -> DataFrame:
-    """Whether each block ``starts_open``, and the number of ``records_before`` it."""
+    """Whether each block ``starts_open``, the number of ``records_before`` it, and its file's ``whole_records``."""
     blocks = traced.groupBy("file_uri", "block").agg(
         F.max_by("open_if_closed", "line_no").alias("opens"),
         F.max_by("open_if_open", "line_no").alias("stays_open"),
@@ -123,5 +114,6 @@ def _block_starts(traced: DataFrame) -> DataFrame:
     starts_open = F.lag("open_if_closed", 1, False).over(in_file)
     started = _with_quote_state(blocks, in_file).withColumn("starts_open", starts_open)
     records = F.when(F.col("starts_open"), F.col("records_if_open")).otherwise(F.col("records_if_closed"))
-    records_before = F.sum(records).over(in_file) - records
-    return started.select("file_uri", "block", "starts_open", records_before.alias("records_before"))
+    records_before = (F.sum(records).over(in_file) - records).alias("records_before")
+    whole_records = F.sum(records).over(Window.partitionBy("file_uri")).alias("whole_records")
+    return started.select("file_uri", "block", "starts_open", records_before, whole_records)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill import schemas
-from tunemill.functions.conditions import present
 from tunemill.functions.parsing import parse_columns
-from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, inspect_csv
-from tunemill.sources.filesystem import StoragePath, arrow_uri
+from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, CsvSource, inspect_csv
+from tunemill.sources.file_tasks import list_files, write_files
+from tunemill.sources.filesystem import StoragePath
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 
@@ -20,52 +22,85 @@ INGESTION_FOLDER = "ingestion_folder"
 # Names that the jobs add to landed rows, and that an undeclared column therefore cannot keep.
 _RESERVED_NAMES = ("", "file_uri", "batch_file", "batch_id")
 
+# What makes Spark hide a file or fail to open it, and the percent-encoding under which it can read a copy.
+_AWKWARD = {"/_": "/%5F", "/.": "/%2E", "._COPYING_": "%2E_COPYING_", ":": "%3A"}
+
 
 class LandingArea:
-    """Files at any depth below ``<root>/ingestion_folder/<feed>/``. They are only ever read."""
+    """Files at any depth below ``<root>/ingestion_folder/<feed>/``. They are only ever read.
+
+    The :meth:`manifest` decides what is input. The few input files that Spark would skip or cannot open under their
+    own names are read from copies in the run's workspace.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = StoragePath(spark, root).qualified().rstrip("/")
+        self._copies = f"readable-{uuid.uuid4().hex}"
 
-    def feed_folder(self, feed: str) -> str:
-        """Where a feed delivers."""
-        return f"{self.root}/{INGESTION_FOLDER}/{feed}"
-
-    def feed_folders(self, *feeds: str) -> dict[str, list[str]]:
-        """The folder of each of ``feeds``, by default of all, or no folder if it is absent."""
-        folders = {feed: self.feed_folder(feed) for feed in feeds or schemas.FEEDS}
-        return {feed: [path] if StoragePath(self.spark, path).is_folder() else [] for feed, path in folders.items()}
-
-    def inspect(self, workspace: Workspace, *feeds: str) -> dict[str, CsvFiles]:
-        """The CSV files of ``feeds``, by default of all."""
-        return inspect_csv(workspace, self.feed_folders(*feeds))
-
-    def file_path(self, uri: str = "file_uri") -> Column:
-        """A file's path below the root, from the URI that Spark's readers report."""
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self.root) + 2)).alias("file_path")
-
-    def manifest(self) -> DataFrame:
-        """Every landed file with its ``feed``, its size and whether it ``is_input`` of a run. No file is opened."""
+    def manifest(self, workspace: Workspace, *feeds: str) -> DataFrame:
+        """Every landed file, or those of ``feeds``, with its ``feed``, its size and whether it ``is_input`` of a run."""
         path = F.col("file_path")
         folder = F.regexp_extract(path, f"^{INGESTION_FOLDER}/([^/]*)/", 1)
         in_feed = folder.isin(*schemas.FEEDS)
-        return _list_files(self.spark, self.root, INGESTION_FOLDER).select(
+        folders = [f"{INGESTION_FOLDER}/{feed}" for feed in feeds] or [INGESTION_FOLDER]
+        return list_files(workspace, self.root, folders).select(
             path,
             F.when(in_feed, folder).alias("feed"),
             "size_bytes",
             (in_feed & path.endswith(CSV_SUFFIX)).alias("is_input"),
         )
 
+    def inspect(self, workspace: Workspace, *feeds: str) -> dict[str, CsvFiles]:
+        """All input files of ``feeds``, by default of all feeds."""
+        feeds = feeds or tuple(schemas.FEEDS)
+        folders = {feed: self._feed_folder(self.root, feed) for feed in feeds}
+        return self._inspect(workspace, folders, self.manifest(workspace, *feeds).where("is_input"))
+
+    def inspect_listed(self, workspace: Workspace, files: DataFrame, *feeds: str) -> dict[str, CsvFiles]:
+        """Just the input ``files`` of ``feeds``: a bounded number of manifest rows, whose paths are collected."""
+        plain = files.where(~_is_awkward(F.col("file_path"))).collect()
+        paths = {feed: [f"{self.root}/{file.file_path}" for file in plain if file.feed == feed] for feed in feeds}
+        return self._inspect(workspace, paths, files)
+
+    def file_path(self) -> Column:
+        """A file's path below the root, from the ``file_uri`` under which it or its copy was read."""
+        return F.coalesce(self._path_of_copy(), self._path_of_original()).alias("file_path")
+
     def restore(self, snapshot: DataFrame) -> None:
         """Write a snapshot's ``content`` back to each ``file_path``. Paths that end in a slash become folders."""
-        _write_files(snapshot.select("file_path", "content"), self.root)
+        write_files(snapshot.select("file_path", "content"), self.root)
+
+    def copy_files(self, files: DataFrame, destination: str, renamed: Column | None = None) -> None:
+        """Copy each ``file_path`` byte for byte to the same place, or the ``renamed`` one, below ``destination``."""
+        path = F.col("file_path")
+        copies = files.select(path.alias("source_path"), (path if renamed is None else renamed).alias("file_path"))
+        spread = copies.repartition(self.spark.sparkContext.defaultParallelism, "source_path")
+        write_files(spread, StoragePath(self.spark, destination).qualified(), copy_from=self.root)
+
+    def _inspect(self, workspace: Workspace, paths: Mapping[str, list[str]], inputs: DataFrame) -> dict[str, CsvFiles]:
+        awkward = inputs.where(_is_awkward(F.col("file_path")))
+        if not awkward.count():
+            return inspect_csv(workspace, {feed: CsvSource(own) for feed, own in paths.items()})
 
-    def copy_files(self, files: DataFrame, destination: str) -> None:
-        """Copy each ``file_path`` to the same place below ``destination``, byte for byte."""
-        spread = files.select("file_path").repartition(self.spark.sparkContext.defaultParallelism, "file_path")
-        _write_files(spread, StoragePath(self.spark, destination).qualified(), copy_from=self.root)
+        copies, encoded = workspace.path(f"{uuid.uuid4().hex}/{self._copies}"), F.col("file_path")
+        for plain, escape in {"%": "%25", **_AWKWARD}.items():
+            encoded = F.replace(encoded, F.lit(plain), F.lit(escape))
+        self.copy_files(awkward, copies, encoded)
+        was_copied = self._path_of_copy().isNull() & _is_awkward(self._path_of_original())
+        sources = {feed: CsvSource(own + self._feed_folder(copies, feed), was_copied) for feed, own in paths.items()}
+        return inspect_csv(workspace, sources)
+
+    def _feed_folder(self, root: str, feed: str) -> list[str]:
+        folder = f"{root}/{INGESTION_FOLDER}/{feed}"
+        return [folder] if StoragePath(self.spark, folder).is_folder() else []
+
+    def _path_of_original(self) -> Column:
+        return F.substr(_percent_decoded(F.col("file_uri")), F.lit(len(self.root) + 2))
+
+    def _path_of_copy(self) -> Column:
+        uri, marker = F.col("file_uri"), f"/{self._copies}/"
+        return F.when(uri.contains(marker), _percent_decoded(_percent_decoded(F.substring_index(uri, marker, -1))))
 
 
 def restored_landing_area(workspace: Workspace, data_dir: str) -> LandingArea:
@@ -95,62 +130,9 @@ def read_with_extras(files: CsvFiles, declared: schemas.Columns, null_tokens: Se
     return parse_columns(files.by_name(names, null_tokens).drop("file_uri"), declared)
 
 
-def _list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """``file_path`` and ``size_bytes`` of everything below ``folder``, listed by tasks.
+def _is_awkward(file_path: Column) -> Column:
+    return file_path.rlike("|".join(map(re.escape, _AWKWARD)))
 
-    Spark's file sources leave out empty and hidden files, which a manifest has to show. Folders travel
-    as rows without a size.
-    """
-    uri = arrow_uri(root)
-
-    def listing(recursive: bool):
-        def expand_folders(batches):
-            import pyarrow as pa
-            from pyarrow import fs
-
-            store, base = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                is_file = batch.column("size_bytes").is_valid()
-                yield batch.filter(is_file)
-                for path in batch.column("file_path").filter(batch.column("size_bytes").is_null()).to_pylist():
-                    found = store.get_file_info(fs.FileSelector(f"{base}/{path}", True, recursive))
-                    columns = [[entry.path[len(base) + 1 :] for entry in found], [entry.size for entry in found]]
-                    yield pa.record_batch(columns, schema=batch.schema)
-
-        return expand_folders
-
-    schema = "file_path string, size_bytes bigint"
-    top = spark.range(1, numPartitions=1).select(
-        F.lit(folder).alias("file_path"), F.lit(None).cast("bigint").alias("size_bytes")
-    )
-    children = top.mapInArrow(listing(recursive=False), schema)
-    spread = children.repartition(len(schemas.FEEDS), "file_path")
-    return spread.mapInArrow(listing(recursive=True), schema).where(present("size_bytes"))
-
-
-def _write_files(files: DataFrame, root: str, copy_from: str | None = None) -> None:
-    """Have tasks write each ``file_path`` below ``root``, from its ``content`` or from the file below ``copy_from``."""
-    target_uri, source_uri = arrow_uri(root), copy_from and arrow_uri(copy_from)
-
-    def write(batches):
-        from pyarrow import fs
-
-        store, base = fs.FileSystem.from_uri(target_uri)
-        for batch in batches:
-            for file in batch.to_pylist():
-                path = file["file_path"]
-                if ".." in path.split("/"):
-                    raise ValueError(f"{path} leads out of the folder")
-                store.create_dir(f"{base}/{path}".rpartition("/")[0])
-                if path.endswith("/"):
-                    continue
-                with store.open_output_stream(f"{base}/{path}", compression=None) as target:
-                    if source_uri is None:
-                        target.write(file["content"].encode())
-                    else:
-                        origin, origin_base = fs.FileSystem.from_uri(source_uri)
-                        with origin.open_input_stream(f"{origin_base}/{path}", compression=None) as source:
-                            target.upload(source)
-        return iter(())
-
-    files.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -42,6 +42,7 @@ class StagingArea:
         self.spark = workspace.spark
         self.path = path
         self._workspace = workspace
+        self._parsed: dict[str, DataFrame] = {}
 
     def batches(self) -> dict[str, str]:
         """The location of every staged batch, by name. A folder with no committed file yet is not a batch."""
@@ -62,6 +63,7 @@ class StagingArea:
         writer = rows.write.format("parquet") if as_parquet else staged_csv_writer(rows)
         writer.mode("overwrite").save(self.folder_of(name))
         self._workspace.record_written(self.folder_of(name))
+        self._parsed.pop(self.folder_of(name), None)
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new staging folder with one batch for each ``batch_file`` of ``rows``."""
@@ -74,6 +76,13 @@ class StagingArea:
         register_table(self.spark, table, folder, source, **options)
         return table
 
+    def parse_once(self, name: str, table: str) -> DataFrame:
+        """The rows of a batch registered as ``table``. CSV is parsed now, and :meth:`read` then reuses the result."""
+        folder, rows = self.folder_of(name), self.spark.table(table)
+        if self._format_of(folder)[0] == "csv":
+            rows = self._parsed[folder] = self._workspace.materialize(rows)
+        return rows
+
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """``batch_file`` and every column of the batches ``names``, by default of all, as text."""
         return self._union(names, schema=None)
@@ -127,6 +136,8 @@ class StagingArea:
         return "csv", {option: value for option, value in STAGED_CSV.items() if option != "lineSep"}
 
     def _scan(self, location: str, schema: str | None) -> DataFrame:
+        if location in self._parsed:
+            return self._parsed[location]
         source, options = self._format_of(location)
         return as_text(self.spark.read.load(literal_glob(location), source, schema, **options))
 
