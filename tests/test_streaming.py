@@ -9,17 +9,25 @@ from pyspark.errors import StreamingQueryException
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, in_background, rows_of, run_sql, write_files, write_tables
 from tunemill.jobs.kpi_job import restored_serving_table
+from tunemill.jobs.landing_checks_sql import PLAYS_BY_NAME
+from tunemill.jobs.rehearsals_sql import SERVED_AFTER_RUN
 from tunemill.plans.kpis_sql import ENRICHED_PLAYS
+from tunemill.sources.batch_log import hash_bucket
+from tunemill.sources.serving import ServingTable
 from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming import replay_sql
+from tunemill.streaming.base import LandingStream
 from tunemill.streaming.kpis import KpiRefresh, LateDimensionRepair
+from tunemill.streaming.landed import LandingToServing
 from tunemill.streaming.listeners import ListenerState, ListeningSessions
 from tunemill.streaming.plays import DistinctPlays, PlayEnrichment, PlayIngest
-from tunemill.streaming.replay import append_to_inbox, replay
+from tunemill.streaming.replay import append_to_inbox, arrival_waves, replay, replay_landing
 from tunemill.streaming.windows import HourlyGenreCounts, TrendingTracks
 
 JOBS = {
+    LandingToServing: ([], SERVED_AFTER_RUN),
+    PlayIngest: ([], PLAYS_BY_NAME),
     PlayEnrichment: (["listeners", "songs"], ENRICHED_PLAYS),
     DistinctPlays: ([], replay_sql.DISTINCT_PLAYS),
     KpiRefresh: (["listeners", "songs"], replay_sql.SERVED_AFTER_ALL_PLAYS),
@@ -56,8 +64,10 @@ def replay_with_a_crash(spark, data, job_type):
 
     dimensions, _ = JOBS[job_type]
     inputs = dict(zip(dimensions, read_tables(spark, data, *dimensions)))
-    if job_type is KpiRefresh:
+    if job_type in (KpiRefresh, LandingToServing):
         inputs["serving"] = restored_serving_table(Workspace(spark, "test"), data)
+    if issubclass(job_type, LandingStream):
+        return replay_landing(partial(Crashing, **inputs), spark, data, job_type.feeds, waves=2).toArrow(), handled
     recorded = {name: read_table(spark, data, name) for name in LISTENING_TABLES}
     return replay(partial(Crashing, **inputs), recorded, waves=2).toArrow(), handled
 
@@ -110,3 +120,82 @@ def test_late_dimensions_move_and_multiply_earlier_plays(spark, tmp_path):
     append_to_inbox("songs", spark.sql(song), job.inbox)
     found = arrive(job, "listeners", "SELECT 1L user_id, date'2025-01-01' created_at")
     assert found == [(datetime(2025, 1, 1).date(), "pop", 2, 1, 200)]
+
+
+def test_no_wave_is_empty_even_if_most_rows_land_at_once(spark):
+    rows = spark.range(1000).selectExpr("timestamp_micros(least(id, 2)) AS landed_at")
+    assert [rows.where(wave).count() for wave in arrival_waves(rows, 3)] == [1, 1, 998]
+
+
+def spoil(folder, except_in):
+    """Corrupt the stored partitions on purpose, but for some, so that reading or rewriting any other one shows."""
+    spoilt = [file for file in folder.rglob("*.parquet") if not any(part in str(file) for part in except_in)]
+    for file in spoilt:
+        file.write_bytes(b"spoilt")
+    assert spoilt
+    return lambda: all(file.read_bytes() == b"spoilt" for file in spoilt)
+
+
+def bucket_of(spark, key, buckets):
+    return spark.sql(f"SELECT {key} AS key").select(hash_bucket("key", buckets)).first()[0]
+
+
+# Listener n signed up in month n + 1 of 2024 and plays track n.
+LISTENERS = "SELECT id user_id, make_date(2024, int(id) + 1, 1) created_at FROM range(0, 9, 1, 1)"
+SONGS = "SELECT string(id) track_id, 'pop' track_genre, 'Echo' track_name, 10L duration_ms FROM range(0, 9, 1, 1)"
+PLAYS = "SELECT id user_id, string(id) track_id, timestamp'2025-01-06' listen_time FROM range({}, {}, 1, 1)".format
+
+
+def test_kpi_refresh_serves_each_batch_from_its_own_days_and_the_current_listeners(spark, tmp_path):
+    serving, listeners = ServingTable(spark, f"{tmp_path}/serving"), [spark.sql(LISTENERS).where("user_id < 8")]
+    job = KpiRefresh(spark, f"{tmp_path}/in", f"{tmp_path}/out", lambda: listeners[-1], spark.sql(SONGS), serving)
+    assert [row[2] for row in arrive(job, "plays", PLAYS(0, 9))] == [1] * 8
+    assert rows_of(serving.rejects().select("date", "track_genre", "listen_count")) == [(None, "pop", 1)]
+
+    listeners.append(spark.sql(LISTENERS))
+    untouched = spoil(tmp_path / "out" / "tallies", ["day=2024-08-01", "day=2024-09-01"])
+    assert [row[2] for row in arrive(job, "plays", PLAYS(7, 9))] == [1] * 7 + [2, 1] and untouched()
+
+
+def test_repair_reads_only_the_buckets_and_days_of_its_batch(spark, tmp_path):
+    job = LateDimensionRepair(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    append_to_inbox("listeners", spark.sql(LISTENERS), job.inbox)
+    append_to_inbox("songs", spark.sql(SONGS), job.inbox)
+    arrive(job, "plays", PLAYS(0, 9))
+    user, track = (f"bucket={bucket_of(spark, key, 16)}/" for key in ("0L", "'0'"))
+    needed = [f"listeners/{user}", f"songs/{track}", f"by_track/{track}", "day=2024-01-01", "measures"]
+    untouched = spoil(tmp_path / "out", needed)
+    assert [row[2] for row in arrive(job, "songs", f"{SONGS} WHERE id = 0")] == [2] + [1] * 8 and untouched()
+
+
+@pytest.mark.parametrize("job_type", [ListenerState, ListeningSessions])
+def test_other_listeners_are_neither_read_nor_rewritten(spark, tmp_path, job_type):
+    job = job_type(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    arrive(job, "plays", PLAYS(0, 40))
+    untouched = spoil(tmp_path / "out", [f"{name}={bucket_of(spark, '0L', 8)}_" for name in ("week", "weeks")])
+    append_to_inbox("plays", spark.sql(PLAYS(0, 1)), job.inbox)
+    job.catch_up()
+    written = spark.read.parquet(*map(str, (tmp_path / "out").rglob("batch_id=1/*.parquet")))
+    assert set(rows_of(written.select("user_id"))) == {(0,)} and untouched()
+
+
+def test_landed_records_wait_for_valid_feeds_and_later_files_correct_them(spark, tmp_path):
+    def land(files):
+        write_files(tmp_path / "landing" / "ingestion_folder", files)
+        job = LandingToServing(spark, f"{tmp_path}/landing", f"{tmp_path}/out", serving, buckets=2)
+        job.catch_up()
+        return rows_of(job.read().select("date", "listen_count"))
+
+    serving = ServingTable(spark, f"{tmp_path}/serving")
+    early = {
+        "streams/a.csv": "user_id,track_id,listen_time\n1,t\n2,t\n2,t\n",
+        "songs/a.csv": "track_id,track_genre,track_name,artists,album_name,popularity,duration_ms,explicit\nt,pop\n",
+        "users/a.csv": "user_id,created_at\n1,2025-01-01\n",
+    }
+    assert land(early) == []
+    assert land({"users/b.csv": "user_name,user_age,user_country\n"}) == [("2025-01-01", 1)]
+    assert rows_of(serving.rejects().select("date", "listen_count")) == [(None, 2)]
+    assert land({"users/_c.csv": "user_id,created_at\n2,2025-02-02\n"}) == [("2025-01-01", 1), ("2025-02-02", 2)]
+    files = sorted(tmp_path.rglob("*"))
+    land({})
+    assert sorted(tmp_path.rglob("*")) == files

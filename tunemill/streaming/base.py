@@ -6,24 +6,43 @@ tables, or in Spark's state store where it has one row per result.
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping
+from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tunemill import schemas
-from tunemill.sources.filesystem import StoragePath, literal_glob
+from tunemill.sources.csv_files import CsvFiles
+from tunemill.sources.filesystem import StoragePath, literal_glob, read_parquet_if_present
+from tunemill.sources.landing import LandingArea
+from tunemill.sources.workspace import Workspace
 
 # By default Spark ignores a file that is a week older than the newest it has seen, as a copied late delivery can be.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
+# A backlog is worked off in batches of at most this many bytes of Parquet, or this many landed files.
+MAX_BYTES_PER_BATCH = 64 * 2**30
+MAX_FILES_PER_BATCH = 10_000
+
+# A table that stays as it is, or a function that reads it afresh for every batch.
+Dimension = DataFrame | Callable[[], DataFrame]
+
+_LANDED_FILE = {"file_path": "string", "feed": "string"}
+
+
+def current(dimension: Dimension) -> DataFrame:
+    """The rows that a dimension has now."""
+    return dimension if isinstance(dimension, DataFrame) else dimension()
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>`` as a stream with that table's declared schema."""
-    folder = f"{inbox}/{table}"
-    StoragePath(spark, folder).make_folder()
-    reader = spark.readStream.schema(schemas.ddl(schemas.TABLES[table])).options(**FILES_OF_ANY_AGE)
-    return reader.parquet(literal_glob(folder))
+    return _parquet_stream(spark, f"{inbox}/{table}", schemas.TABLES[table], maxBytesPerTrigger=MAX_BYTES_PER_BATCH)
 
 
 class StreamJob(ABC):
@@ -62,3 +81,54 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def run_every(self, interval: timedelta) -> None:
+        """Keep processing what arrives, until the job fails or is stopped."""
+        self.start(processingTime=f"{interval // timedelta(milliseconds=1)} milliseconds").awaitTermination()
+
+
+class LandingStream(StreamJob):
+    """A job that takes in each CSV file of some ``feeds`` of the landing area ``inbox``, exactly once.
+
+    Spark's file source would miss files with hidden names, and cannot align differing headers. So the landing
+    area's manifest is compared with the files announced so far, and the stream runs over those announcements.
+    """
+
+    feeds: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, inbox: str, output: str):
+        super().__init__(spark, inbox, output)
+        self.landing = LandingArea(spark, inbox)
+        self._announced = f"{output}/landed_files"
+
+    @abstractmethod
+    def take_in(self, files: Mapping[str, CsvFiles], batch_id: int, scratch: Workspace) -> None:
+        """Apply one batch of new files, by feed. A replayed batch has the same files."""
+
+    def source(self) -> DataFrame:
+        return _parquet_stream(self.spark, self._announced, _LANDED_FILE, maxFilesPerTrigger=1)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with Workspace(self.spark, "landed-batch") as scratch:
+            self.take_in(self.landing.inspect_listed(scratch, batch, *self.feeds), batch_id, scratch)
+
+    def catch_up(self) -> None:
+        with Workspace(self.spark, "landed-files") as scratch:
+            inputs = self.landing.manifest(scratch, *self.feeds).where("is_input").select(*_LANDED_FILE)
+            announced = read_parquet_if_present(self.spark, _LANDED_FILE, self._announced)
+            new, found = scratch.materialize_measured(inputs.join(announced, "file_path", "anti"), files=F.count("*"))
+            if found["files"]:
+                batches = new.repartition(ceil(found["files"] / MAX_FILES_PER_BATCH))
+                batches.write.option("maxRecordsPerFile", MAX_FILES_PER_BATCH).mode("append").parquet(self._announced)
+        super().catch_up()
+
+    def run_every(self, interval: timedelta) -> None:
+        while True:
+            self.catch_up()
+            time.sleep(interval.total_seconds())
+
+
+def _parquet_stream(spark: SparkSession, folder: str, columns: schemas.Columns, **limits: int) -> DataFrame:
+    StoragePath(spark, folder).make_folder()
+    reader = spark.readStream.schema(schemas.ddl(columns)).options(**FILES_OF_ANY_AGE, **limits)
+    return reader.parquet(literal_glob(folder))

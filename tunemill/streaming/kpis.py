@@ -2,46 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill import schemas
-from tunemill.concurrency import run_together
 from tunemill.functions.conditions import present
-from tunemill.functions.measures import at_least_one
 from tunemill.jobs.kpi_job import restored_serving_table
-from tunemill.operators.joins import HotKeys, join_dimension
-from tunemill.operators.kpis import SIGNUP_DAY, compact_tallies, genre_kpis, tally_tables
+from tunemill.operators.kpis import SIGNUP_DAY, TALLIED_COLUMNS, compact_tallies, genre_kpis, genre_measures, tally_tables
 from tunemill.sources.batch_log import RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items
 from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
 from tunemill.sources.workspace import Workspace
-from tunemill.streaming.base import StreamJob, read_arrivals
+from tunemill.streaming.base import Dimension, StreamJob, current, read_arrivals
+from tunemill.streaming.incremental_join import KPI_GROUP, IncrementalJoin, signup_day_partition
 from tunemill.streaming.replay import replay
 
-_GROUP = {"created_date": "date", "track_genre": "string"}
-_TALLY = {**_GROUP, "track_name": "string", "user_id": "bigint", "listens": "bigint", "listening_ms": "bigint"}
-_MEASURES = {**_GROUP, "listen_count": "bigint", "unique_listeners": "bigint", "total_listening_time": "bigint"}
-
-# What the repair job remembers of each feed, and of each listener's part in each group: keys, and sums per key.
-_REMEMBERED = {
-    "plays": ({"user_id": "bigint", "track_id": "string"}, ["plays"]),
-    "listeners": ({"user_id": "bigint", "created_date": "date"}, ["profiles"]),
-    "songs": ({"track_id": "string", "track_genre": "string"}, ["entries", "timed_entries", "duration_ms"]),
-    "ledger": ({**_GROUP, "user_id": "bigint"}, ["joined_rows", "listens", "timed_rows", "listening_ms"]),
-}
-_DIMENSION_KEYS = {"listeners": "user_id", "songs": "track_id"}
+_TALLY = {**KPI_GROUP, "track_name": "string", "user_id": "bigint", "listens": "bigint", "listening_ms": "bigint"}
+_MEASURES = {"listen_count": "bigint", "unique_listeners": "bigint", "total_listening_time": "bigint"}
+_MONTH_LENGTH = len("yyyy-MM")
 
 
 class KpiRefresh(StreamJob):
     """Keeps the serving table equal to the KPIs of all plays so far.
 
     Spark cannot rank or count distinct values on a stream. Each batch is reduced to tallies, which are
-    kept, and every day that it touches is finished again from them. Old plays are never read again.
+    kept by day, and every day that it touches is finished again from them. Other days are not read.
     """
 
     def __init__(
@@ -49,76 +36,53 @@ class KpiRefresh(StreamJob):
         spark: SparkSession,
         inbox: str,
         output: str,
-        listeners: DataFrame,
-        songs: DataFrame,
+        listeners: Dimension,
+        songs: Dimension,
         serving: ServingTable,
     ):
         super().__init__(spark, inbox, output)
         self._dimensions = (listeners, songs)
         self._serving = serving
-        self._tallies = RunningTotals(spark, f"{output}/tallies", _TALLY, partial(compact_tallies, period=SIGNUP_DAY))
+        merge = partial(compact_tallies, period=SIGNUP_DAY)
+        self._tallies = RunningTotals(spark, f"{output}/tallies", _TALLY, merge, day=signup_day_partition())
 
     def source(self) -> DataFrame:
         return super().source().select("user_id", "track_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = compact_tallies(tally_tables(batch, *self._dimensions, SIGNUP_DAY), SIGNUP_DAY)
-        touched_days = _add_and_find_days(self._tallies, arrived, batch_id)
-        tallies = self._tallies.parts_before(batch_id + 1).where(touched_days)
-        self._serving.publish(serving_items(genre_kpis(tallies, SIGNUP_DAY)), batch_id)
+        arrived = tally_tables(batch, *map(current, self._dimensions), SIGNUP_DAY)
+        days = self._tallies.add(compact_tallies(arrived, SIGNUP_DAY), batch_id)
+        self._serving.publish(serving_items(genre_kpis(self._tallies.parts(days), SIGNUP_DAY)), batch_id)
 
     def read(self) -> DataFrame:
         return self._serving.read()
 
 
 class LateDimensionRepair(StreamJob):
-    """Keeps the KPI measures right while listeners and songs arrive too, often after their plays.
-
-    A ledger holds what each listener contributes to each group. When a profile or a song lands, only the
-    earlier plays with its key are joined again: their old contribution is booked out and the new one in.
-    """
+    """Keeps the KPI measures right while listeners and songs arrive too, often after their plays."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 16):
         super().__init__(spark, inbox, output)
-        self._memory = {
-            name: RunningTotals(spark, f"{output}/{name}", _columns_of(name), partial(_summed, name))
-            for name in _REMEMBERED
-        }
-        # The table is small, and in a single partition any of its groups can disappear.
-        self._measures = KeyedTable(spark, f"{output}/measures", _MEASURES, list(_GROUP), part=F.lit("all"))
+        self._joined = IncrementalJoin(spark, output, buckets)
+        month = F.substring(signup_day_partition(), 1, _MONTH_LENGTH)
+        self._measures = KeyedTable(spark, f"{output}/measures", KPI_GROUP | _MEASURES, list(KPI_GROUP), month=month)
 
     def source(self) -> DataFrame:
         arriving = partial(read_arrivals, self.spark, self.inbox)
         feeds = (arriving(name).withColumn("feed", F.lit(name)) for name in LISTENING_TABLES)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
-        return rows.select("feed", "user_id", "track_id", SIGNUP_DAY.column(), "track_genre", "duration_ms")
+        return rows.select("feed", *TALLIED_COLUMNS, SIGNUP_DAY.source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._remember_arrivals(batch, batch_id)
-        earlier = {feed: self._memory[feed].parts_before(batch_id) for feed in LISTENING_TABLES}
-        latest = {feed: self._memory[feed].contribution(batch_id) for feed in LISTENING_TABLES}
-        ledger = self._memory["ledger"]
-        touched_days = _add_and_find_days(ledger, _corrections(earlier, latest), batch_id)
-
-        groups = ledger.totals(batch_id).where(touched_days).groupBy(*_GROUP)
-        fresh = groups.agg(
-            F.sum("listens").alias("listen_count"),
-            F.count("user_id").alias("unique_listeners"),
-            F.when(F.sum("timed_rows") > 0, F.sum("listening_ms")).alias("total_listening_time"),
-        )
-        self._measures.overwrite_partitions(self._measures.read().where(~touched_days).unionByName(fresh))
+        days = self._joined.add(*(batch.where(F.col("feed") == feed) for feed in LISTENING_TABLES), batch_id)
+        stored = self._measures.read({day[:_MONTH_LENGTH] for day in days}).where(signup_day_partition().isin(days))
+        # A group that has lost all its rows stays stored without measures, as its partition cannot be left empty.
+        emptied = stored.withColumns(dict.fromkeys(_MEASURES, F.lit(None)))
+        fresh = genre_measures(self._joined.tallies(days), SIGNUP_DAY).select(stored.columns)
+        self._measures.upsert(self._measures.replaced(emptied, fresh))
 
     def read(self) -> DataFrame:
-        return self._measures.read()
-
-    def _remember_arrivals(self, batch: DataFrame, batch_id: int) -> None:
-        units = dict.fromkeys(["plays", "profiles", "entries"], F.lit(1))
-        counted = batch.withColumns({**units, "timed_entries": present("duration_ms").cast("int")})
-
-        def remember(feed: str) -> None:
-            self._memory[feed].add(_summed(feed, counted.where(F.col("feed") == feed)), batch_id)
-
-        run_together(self.spark, *(partial(remember, feed) for feed in LISTENING_TABLES))
+        return self._measures.read().where(present("listen_count"))
 
 
 def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,58 +96,3 @@ def stream_kpi_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay plays, listeners and songs together through :class:`LateDimensionRepair`."""
     return replay(LateDimensionRepair, {name: read_table(spark, data_dir, name) for name in LISTENING_TABLES})
-
-
-def _add_and_find_days(totals: RunningTotals, rows: DataFrame, batch_id: int) -> Column:
-    """Add ``rows`` to ``totals``, and return a condition that holds for their days, the null day included."""
-    day = F.col("created_date")
-    found = totals.add(rows, batch_id, days=F.collect_set(day), undated=F.count_if(day.isNull()))
-    literals = ", ".join(f"DATE '{touched}'" for touched in found["days"])
-    is_listed = F.expr(f"created_date IN ({literals})") if literals else F.lit(False)
-    return (day.isNull() | is_listed) if found["undated"] else (day.isNotNull() & is_listed)
-
-
-def _columns_of(name: str) -> schemas.Columns:
-    keys, sums = _REMEMBERED[name]
-    return {**keys, **dict.fromkeys(sums, "bigint")}
-
-
-def _summed(name: str, rows: DataFrame, *further_keys: str) -> DataFrame:
-    """``rows`` added up as the table ``name``, without those that cancel out."""
-    keys, sums = _REMEMBERED[name]
-    totals = rows.groupBy(*keys, *further_keys).agg(*(F.sum(amount).alias(amount) for amount in sums))
-    return totals.where(" OR ".join(f"{amount} != 0" for amount in sums))
-
-
-def _corrections(earlier: Mapping[str, DataFrame], latest: Mapping[str, DataFrame]) -> DataFrame:
-    """The ledger entries by which the ``latest`` arrivals change the join of the ``earlier`` ones.
-
-    Each play is joined under a ``sign``: -1 to the dimensions as they were, and +1 to them as they are.
-    """
-
-    def signed(old: DataFrame, new: DataFrame) -> DataFrame:
-        return old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(new.withColumn("sign", F.lit(1)))
-
-    rows = signed(_plays_with_new_keys(earlier["plays"], latest), latest["plays"])
-    hot = HotKeys(rows, *([key, "sign"] for key in _DIMENSION_KEYS.values()))
-    for feed, key in _DIMENSION_KEYS.items():
-        dimension = _summed(feed, signed(earlier[feed], latest[feed]), "sign")
-        rows = join_dimension(rows, dimension, [key, "sign"], null_safe=True, hot=hot)
-
-    weight = F.col("sign") * F.col("plays") * at_least_one("profiles")
-    entries = {
-        "joined_rows": weight * at_least_one("entries"),
-        "listens": F.when(present("track_id"), weight * at_least_one("entries")).otherwise(0),
-        "timed_rows": weight * F.col("timed_entries"),
-        "listening_ms": weight * F.col("duration_ms"),
-    }
-    return _summed("ledger", rows.withColumns(entries))
-
-
-def _plays_with_new_keys(plays: DataFrame, latest: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``plays`` for whose listener or track something has just landed."""
-    flagged, hot = plays, HotKeys(plays, *([key] for key in _DIMENSION_KEYS.values()))
-    for feed, key in _DIMENSION_KEYS.items():
-        landed = latest[feed].select(key, F.lit(True).alias(f"new_{key}")).distinct()
-        flagged = join_dimension(flagged, landed, [key], null_safe=True, hot=hot)
-    return flagged.where("new_user_id OR new_track_id").select(plays.columns)

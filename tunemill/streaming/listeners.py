@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
 from tunemill.functions.times import DAY, at_most_apart, slot_number
 from tunemill.operators.sequences import SESSION_GAP
-from tunemill.sources.batch_log import PartitionedLog
-from tunemill.sources.keyed_table import KeyedTable, hash_bucket
+from tunemill.sources.batch_log import PartitionedLog, RunningTotals, hash_bucket
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.base import StreamJob
@@ -34,6 +35,7 @@ class ListenerState(StreamJob):
     """Publishes each listener's play count and last track. Listening time decides what is last, not arrival.
 
     Every field is a mergeable aggregate, so a busy account's plays are combined before they are shuffled.
+    A batch appends only the records that changed. Reading takes each listener's newest, and so does compaction.
     """
 
     output_mode = "update"
@@ -41,7 +43,7 @@ class ListenerState(StreamJob):
     def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 8):
         super().__init__(spark, inbox, output)
         bucket = hash_bucket("user_id", buckets)
-        self._records = KeyedTable(spark, f"{output}/listener_state", LISTENER_STATE, ["user_id"], bucket=bucket)
+        self._records = RunningTotals(spark, f"{output}/listener_state", LISTENER_STATE, _newest_records, bucket=bucket)
 
     def source(self) -> DataFrame:
         last_play = F.max(F.when(present("listen_time"), F.struct("listen_time", "track_id")))
@@ -54,10 +56,10 @@ class ListenerState(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.upsert(batch)
+        self._records.add(batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self._records.read()
+        return self._records.totals()
 
 
 class ListeningSessions(StreamJob):
@@ -66,24 +68,34 @@ class ListeningSessions(StreamJob):
     Plays are reduced to half-hour slots, within which no gap can end a session. A listener's slots and
     sessions are bounded by the calendar, however many plays the account has, so merging them in one window
     is safe. Each batch retracts the sessions it supersedes (``change`` -1) and adds their successors (+1).
+    Both tables are partitioned by week and into ``buckets`` of listeners, whose number must not change, and a batch
+    reads only its own.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 8):
         super().__init__(spark, inbox, output)
+        self._bucket = hash_bucket("user_id", buckets)
         activity = {**_SPAN, "slot": "bigint", "track_id": "string"}
-        self._activity = PartitionedLog(spark, f"{output}/activity", activity, week=_week("session_start"))
-        weeks = F.concat_ws("_", _week("session_start"), _week("session_end"))
-        self._changes = PartitionedLog(spark, f"{output}/session_changes", {**SESSION, "change": "int"}, weeks=weeks)
+        week = F.concat_ws("_", self._bucket, _week("session_start"))
+        self._activity = PartitionedLog(spark, f"{output}/activity", activity, bucket_week=week)
+        change, weeks = {**SESSION, "change": "int"}, F.concat_ws("_", week, _week("session_end"))
+        self._changes = PartitionedLog(spark, f"{output}/session_changes", change, bucket_weeks=weeks)
 
     def source(self) -> DataFrame:
         return super().source().select("user_id", "track_id", "listen_time").where(present("user_id", "listen_time"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        weeks = self._record_activity(batch, batch_id)
+        touched = self._record_activity(batch, batch_id)
+        buckets, weeks = touched["buckets"], touched["weeks"]
         if not weeks:
             return
-        nearby = self._sessions_during(weeks, range(batch_id))
-        arrived = self._activity.read_part(weeks, range(batch_id, batch_id + 1))
+
+        def activity_during(weeks: Iterable[int], batch_ids: range) -> DataFrame:
+            return self._activity.read_part((f"{bucket}_{week}" for bucket in buckets for week in weeks), batch_ids)
+
+        arrived = activity_during(weeks, range(batch_id, batch_id + 1))
+        listeners = arrived.select("user_id").distinct()
+        nearby = _standing(self._changes_during(buckets, weeks, range(batch_id)).join(listeners, "user_id", "semi"))
         new_slots = arrived.groupBy("user_id", "slot").agg(*_merged_span()).drop("slot")
 
         with Workspace(self.spark, "sessions-batch") as scratch:
@@ -92,7 +104,7 @@ class ListeningSessions(StreamJob):
                 spans=F.collect_set(F.array(_week("merged.session_start"), _week("merged.session_end"))),
             )
             covered = {week for first, last in found["spans"] for week in range(first, last + 1)}
-            activity = self._activity.read_part(covered, range(batch_id + 1))
+            activity = activity_during(covered, range(batch_id + 1))
             added = _with_distinct_tracks(members.where("opens_session").select("user_id", "merged.*"), activity)
             retracted = members.where(present("distinct_tracks")).select(*SESSION)
             changes = added.withColumn("change", F.lit(1)).unionByName(retracted.withColumn("change", F.lit(-1)))
@@ -101,8 +113,8 @@ class ListeningSessions(StreamJob):
     def read(self) -> DataFrame:
         return _standing(self._changes.read())
 
-    def _record_activity(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Store the batch per listener, slot and track, and return the weeks in which it may touch a session."""
+    def _record_activity(self, batch: DataFrame, batch_id: int) -> dict[str, list[int]]:
+        """Store the batch per listener, slot and track, and tell in which buckets and weeks it may touch a session."""
         slot = F.col("slot")
         activity = batch.groupBy("user_id", slot_number("listen_time", SESSION_GAP).alias("slot"), "track_id").agg(
             F.min("listen_time").alias("session_start"),
@@ -110,16 +122,16 @@ class ListeningSessions(StreamJob):
             F.count("*").alias("play_count"),
         )
         around = F.array_union(*(F.collect_set(F.floor((slot + step) / _SLOTS_PER_WEEK)) for step in (-1, 1)))
-        return self._activity.write(activity, batch_id, weeks=around)["weeks"]
+        return self._activity.write(activity, batch_id, weeks=around, buckets=F.collect_set(self._bucket))
 
-    def _sessions_during(self, weeks: list[int], batch_ids: range) -> DataFrame:
-        """The sessions that overlap any of ``weeks``. Partitions are named for their sessions' first and last week."""
+    def _changes_during(self, buckets: list[int], weeks: list[int], batch_ids: range) -> DataFrame:
+        """The changes to sessions that overlap ``weeks``. A partition's name is its bucket, first and last week."""
 
         def overlaps(partition: str) -> bool:
-            first, last = map(int, partition.split("_"))
-            return any(first <= week <= last for week in weeks)
+            bucket, first, last = map(int, partition.split("_"))
+            return bucket in buckets and any(first <= week <= last for week in weeks)
 
-        return _standing(self._changes.read_part(filter(overlaps, self._changes.partitions()), batch_ids))
+        return self._changes.read_part(filter(overlaps, self._changes.partitions()), batch_ids)
 
 
 def stream_listener_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +144,10 @@ def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(ListeningSessions, {"plays": read_table(spark, data_dir, "plays")})
 
 
+def _newest_records(records: DataFrame) -> DataFrame:
+    return records.groupBy("user_id").agg(F.max_by(F.struct("*"), "play_count").alias("newest")).select("newest.*")
+
+
 def _week(time: str) -> Column:
     return slot_number(time, 7 * DAY)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 from functools import partial
 
@@ -13,44 +14,26 @@ from tunemill.functions.times import DAY, slot_number
 from tunemill.operators.enrich import enrich
 from tunemill.operators.joins import join_on
 from tunemill.sources.batch_log import BatchLog, PartitionedLog
-from tunemill.sources.csv_files import CSV_LOOKUP, CSV_SUFFIX, inspect_csv
-from tunemill.sources.filesystem import StoragePath, literal_glob
-from tunemill.sources.landing import INGESTION_FOLDER, LandingArea, read_declared
+from tunemill.sources.csv_files import CsvFiles
+from tunemill.sources.landing import read_declared
 from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
-from tunemill.streaming.base import FILES_OF_ANY_AGE, StreamJob
-from tunemill.streaming.replay import replay
+from tunemill.streaming.base import Dimension, LandingStream, StreamJob, current
+from tunemill.streaming.replay import replay, replay_landing
 
-# The paths of a batch are collected, so their number is bounded. Further files wait for the next batch.
-MAX_FILES_PER_BATCH = 10_000
 
+class PlayIngest(LandingStream):
+    """Appends the records of each play CSV file that lands in the landing area ``inbox``, exactly once."""
 
-class PlayIngest(StreamJob):
-    """Appends the records of each play CSV file that lands in the landing area ``inbox``, exactly once.
-
-    The stream tracks files rather than records, because their headers differ. Each batch of new files is
-    then read like any other set of CSV files.
-    """
+    feeds = ("streams",)
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
         super().__init__(spark, inbox, output)
-        self._landing = LandingArea(spark, inbox)
         self._plays = BatchLog(spark, f"{output}/plays", {"file_path": "string", **schemas.PLAY})
 
-    def source(self) -> DataFrame:
-        folder = self._landing.feed_folder("streams")
-        StoragePath(self.spark, folder).make_folder()
-        files = self.spark.readStream.format("binaryFile").schema(
-            "path string, modificationTime timestamp, length bigint, content binary"
-        )
-        options = {**CSV_LOOKUP, **FILES_OF_ANY_AGE, "maxFilesPerTrigger": MAX_FILES_PER_BATCH}
-        return files.load(literal_glob(folder), **options).select("path")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Workspace(self.spark, "ingest-batch") as scratch:
-            files = inspect_csv(scratch, {"new": [file.path for file in batch.collect()]})["new"]
-            plays = read_declared(files, schemas.PLAY)
-            self._plays.write(plays.select(self._landing.file_path(), *schemas.PLAY), batch_id)
+    def take_in(self, files: Mapping[str, CsvFiles], batch_id: int, scratch: Workspace) -> None:
+        plays = read_declared(files["streams"], schemas.PLAY)
+        self._plays.write(plays.select(self.landing.file_path(), *schemas.PLAY), batch_id)
 
     def read(self) -> DataFrame:
         return self._plays.read()
@@ -59,7 +42,7 @@ class PlayIngest(StreamJob):
 class PlayEnrichment(StreamJob):
     """Appends arriving plays with their listeners' and songs' attributes."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, listeners: DataFrame, songs: DataFrame):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, listeners: Dimension, songs: Dimension):
         super().__init__(spark, inbox, output)
         self._dimensions = (listeners, songs)
         self._enriched = BatchLog(spark, f"{output}/enriched_plays", schemas.ENRICHED_PLAY)
@@ -68,7 +51,7 @@ class PlayEnrichment(StreamJob):
         return super().source().select(*schemas.PLAY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._enriched.write(enrich(batch, *self._dimensions), batch_id)
+        self._enriched.write(enrich(batch, *map(current, self._dimensions)), batch_id)
 
     def read(self) -> DataFrame:
         return self._enriched.read()
@@ -104,13 +87,7 @@ class DistinctPlays(StreamJob):
 
 def stream_ingest_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the landing snapshot's files arrive over time, and return the plays that were ingested."""
-
-    def land(_: str, files: DataFrame, inbox: str) -> None:
-        LandingArea(spark, inbox).restore(files)
-
-    files = read_table(spark, data_dir, "landing_files")
-    holds_plays = F.col("file_path").like(f"{INGESTION_FOLDER}/streams/%{CSV_SUFFIX}")
-    return replay(PlayIngest, {"plays": files.where(holds_plays), "others": files.where(~holds_plays)}, deliver=land)
+    return replay_landing(PlayIngest, spark, data_dir, PlayIngest.feeds)
 
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:

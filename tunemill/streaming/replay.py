@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunemill.concurrency import run_together
+from tunemill.sources.csv_files import CSV_SUFFIX
+from tunemill.sources.landing import INGESTION_FOLDER, LandingArea
+from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.base import StreamJob
 
 DEFAULT_WAVES = 3
 
 
+class RehearsedStop(Exception):
+    """Stops a replayed job as a crash would. The replay then starts it again."""
+
+
 def arrival_waves(rows: DataFrame, waves: int) -> list[Column]:
-    """Conditions on ``landed_at`` that cut all time into consecutive waves with about as many of ``rows`` each."""
-    landed = F.col("landed_at")
+    """Conditions on ``landed_at`` that cut all time into consecutive waves with about as many arrivals each.
+
+    No wave is empty if ``rows`` landed at as many different times as there are waves.
+    """
+    landed = F.unix_micros("landed_at")
     shares = [wave / waves for wave in range(1, waves + 1)]
-    cuts = rows.agg(F.percentile_approx(F.unix_seconds(landed), shares, 100)).first()[0] or [0] * waves
-    before = [F.lit(False), *(landed < F.timestamp_seconds(F.lit(cut)) for cut in cuts[:-1]), F.lit(True)]
-    return [~earlier & later for earlier, later in pairwise(before)]
+    arrivals = rows.select(landed.alias("time")).distinct()
+    cuts = arrivals.agg(F.percentile_approx("time", shares, 100)).first()[0] or [0] * waves
+    by_then = [F.lit(False), *(F.col("landed_at") <= F.timestamp_micros(F.lit(cut)) for cut in cuts[:-1]), F.lit(True)]
+    return [~earlier & later for earlier, later in pairwise(by_then)]
 
 
 def append_to_inbox(table: str, rows: DataFrame, inbox: str) -> None:
@@ -48,5 +60,23 @@ def replay(
     new_job = partial(make_job, spark, inbox, workspace.path("output"))
     for wave in arrival_waves(leading, waves):
         run_together(spark, *(partial(deliver, table, rows.where(wave), inbox) for table, rows in recorded.items()))
-        new_job().catch_up()
+        try:
+            new_job().catch_up()
+        except StreamingQueryException as failure:
+            if RehearsedStop.__name__ not in str(failure):
+                raise
+            new_job().catch_up()
     return new_job().read()
+
+
+def replay_landing(
+    make_job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, feeds: Sequence[str], waves: int = DEFAULT_WAVES
+) -> DataFrame:
+    """:func:`replay` all files of the landing snapshot into a landing area. Those of ``feeds`` set the waves."""
+
+    def land(_: str, files: DataFrame, inbox: str) -> None:
+        LandingArea(spark, inbox).restore(files)
+
+    files, path = read_table(spark, data_dir, "landing_files"), F.col("file_path")
+    is_watched = path.rlike(f"^{INGESTION_FOLDER}/({'|'.join(feeds)})/") & path.endswith(CSV_SUFFIX)
+    return replay(make_job, {"watched": files.where(is_watched), "others": files.where(~is_watched)}, waves, land)

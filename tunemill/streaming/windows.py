@@ -10,54 +10,49 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import complete_rows
 from tunemill.functions.measures import at_least_one
-from tunemill.functions.times import DAY, month_start, slot_number, slot_start, utc_day
+from tunemill.functions.times import DAY, HOUR, month_start, slot_number, slot_start, utc_day, utc_hour
 from tunemill.operators.enrich import song_weights
-from tunemill.operators.joins import join_dimension
 from tunemill.operators.ranking import first_per_group
-from tunemill.sources.batch_log import PartitionedLog
+from tunemill.sources.batch_log import PartitionedLog, RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.tables import read_table
-from tunemill.streaming.base import StreamJob
+from tunemill.streaming.base import Dimension, StreamJob, current
 from tunemill.streaming.replay import replay
 
 TRENDING_SLIDE = timedelta(hours=6)
 TRENDING_PLACES = 10
 
+_HOURLY_SUMS = {"listen_count": "bigint", "total_listening_time": "bigint"}
+
 _SLIDES_PER_WINDOW = DAY // TRENDING_SLIDE
 _SLIDES_PER_WEEK = 7 * _SLIDES_PER_WINDOW
 
 
 class HourlyGenreCounts(StreamJob):
-    """Publishes listens and listening time per hour and genre, from a streaming aggregation in update mode."""
+    """Publishes listens and listening time per hour and genre.
 
-    output_mode = "update"
+    A batch is counted by hour and track before songs are attached, so no track is a hot key in that join.
+    """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, songs: DataFrame):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, songs: Dimension):
         super().__init__(spark, inbox, output)
         self._songs = songs
-        columns = {
-            "window_start": "timestamp",
-            "track_genre": "string",
-            "window_end": "timestamp",
-            "listen_count": "bigint",
-            "total_listening_time": "bigint",
-        }
+        keys = {"window_start": "timestamp", "track_genre": "string"}
+        week = slot_number("window_start", 7 * DAY)
+        self._totals = RunningTotals(spark, f"{output}/hourly_totals", keys | _HOURLY_SUMS, _hourly_sums, week=week)
+        columns = {**keys, "window_end": "timestamp", **_HOURLY_SUMS}
         self._counts = _window_table(spark, f"{output}/hourly_genre_counts", columns, "track_genre")
 
     def source(self) -> DataFrame:
         plays = complete_rows(super().source(), "track_id", "listen_time")
-        return (
-            join_dimension(plays, song_weights(self._songs, "track_genre"), ["track_id"])
-            .groupBy(F.window("listen_time", "1 hour"), "track_genre")
-            .agg(
-                F.sum(at_least_one("entries")).alias("listen_count"),
-                F.sum("duration_ms").alias("total_listening_time"),
-            )
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        )
+        return plays.select("track_id", utc_hour("listen_time").alias("window_start"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.upsert(batch)
+        per_track = batch.groupBy("window_start", "track_id").count()
+        joined = per_track.join(song_weights(current(self._songs), "track_genre"), "track_id", "left")
+        amounts = (F.col("count") * at_least_one("entries"), F.col("count") * F.col("duration_ms"))
+        weeks = self._totals.add(_hourly_sums(joined.withColumns(dict(zip(_HOURLY_SUMS, amounts)))), batch_id)
+        self._counts.upsert(self._totals.totals(weeks).withColumn("window_end", F.col("window_start") + F.lit(HOUR)))
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -122,5 +117,9 @@ def stream_trending_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(TrendingTracks, {"plays": read_table(spark, data_dir, "plays")})
 
 
+def _hourly_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "track_genre").agg(*(F.sum(name).alias(name) for name in _HOURLY_SUMS))
+
+
 def _window_table(spark: SparkSession, path: str, columns: dict[str, str], key: str) -> KeyedTable:
     return KeyedTable(spark, path, columns, ["window_start", key], month=month_start(utc_day("window_start")))
