@@ -10,8 +10,10 @@ import pytest
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, sample_data, settings, sql_row, utc, write_files, write_tables
 from tunemill import cli, schemas
+from tunemill.jobs.compaction import CompactArchive
 from tunemill.jobs.daily_etl import Locations, RunResult, Status, Step, run_daily_etl, stored_row_counts
 from tunemill.jobs.ingest import IngestOptions, catalog_and_validate, join_feeds, required_column_report
+from tunemill.jobs.landing_checks import quarantine_invalid_files
 from tunemill.jobs.rehearsals import RunStopped, stop_after
 from tunemill.sources.archive import Archive
 from tunemill.sources.catalog import check_columns, register_table
@@ -19,6 +21,7 @@ from tunemill.sources.landing import LandingArea
 from tunemill.sources.serving import ServingTable
 from tunemill.sources.staging import StagingArea
 from tunemill.sources.workspace import Workspace
+from tunemill.streaming.plays import PlayIngest
 
 RUN_TIME = utc("2025-04-13 01:02:03")
 BATCH = "processed_data_20250413010203"
@@ -103,15 +106,77 @@ def test_a_run_stopped_after_every_step_ends_like_an_unbroken_one(spark, locatio
     for step in Step:
         with pytest.raises(RunStopped):
             run_daily_etl(spark, locations, RUN_TIME, resume=True, after_step=stop_after(step))
-    result = run_daily_etl(spark, locations, RUN_TIME, resume=True)
+    result = run_daily_etl(spark, locations, RUN_TIME)
 
     assert rows_of(ServingTable(spark, locations.serving).read()) == SERVED
     archived = dict(rows_of(Archive(spark, locations.archive).row_counts()))
     assert archived == {BATCH: 3, "processed_data_1.csv": 1, "by_hand.csv": 1}
     assert staged_names(spark, locations) == ["by_hand.csv"]
     assert [entry.name for entry in Path(locations.staging, "processed_data_2").iterdir()] == ["_temporary"]
-    # The last attempt staged neither purged batch, so it hid them and deleted nothing.
-    assert len(result.retired_batches) == 2 and all(Path(location).exists() for location in result.retired_batches)
+    # The retry deleted its own batch. The other run's is only hidden.
+    assert not list(Path(locations.staging).glob(f"*{BATCH}"))
+    assert [Path(location).read_bytes().decode() for location in result.retired_batches] == [LEFTOVER]
+
+
+def test_a_resumed_batch_is_retired_because_this_attempt_did_not_write_it(spark, locations):
+    land(locations, FILES)
+    with pytest.raises(RunStopped):
+        run_daily_etl(spark, locations, RUN_TIME, after_step=stop_after(Step.STAGED))
+    (retired,) = run_daily_etl(spark, locations, RUN_TIME, resume=True).retired_batches
+    assert Path(retired).exists() and counts(spark, locations) == (0, 3, 1)
+
+
+def test_the_files_read_are_exactly_the_inputs_of_the_manifest(spark, locations, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_dir/d.csv", "10:00 +%41.csv", "a:b/_x=1/1/2/3/e.csv", "f._COPYING_/f.csv"]
+    plays = {f"streams/{name}": "user_id,track_id,listen_time\n1,t1,2025-01-06\n" for name in [*names, "_no.txt"]}
+    land(locations, {"users/_a.csv": FILES["users/a.csv"], "songs/.new/a.csv": FILES["songs/a.csv"], **plays})
+    landing, workspace = LandingArea(spark, locations.landing), Workspace(spark, "test")
+    inputs = rows_of(landing.manifest(workspace, "streams").where("is_input").select("file_path"))
+    assert len(inputs) == len(names)
+
+    assert rows_of(landing.inspect(workspace)["streams"].by_position().select(landing.file_path())) == inputs
+    stream = PlayIngest(spark, locations.landing, f"{tmp_path}/ingested")
+    stream.catch_up()
+    assert rows_of(stream.read().select("file_path")) == inputs
+    assert quarantine_invalid_files(landing, f"{tmp_path}/held", workspace).where("NOT is_valid").isEmpty()
+    run_daily_etl(spark, locations, RUN_TIME)
+    assert rows_of(ServingTable(spark, locations.serving).read().select("listen_count")) == [(len(names),)]
+
+
+def test_text_is_not_parsed_again_once_a_step_has_read_it(spark, locations):
+    def spoil(folder):
+        for file in Path(folder).rglob("*.csv"):
+            file.write_bytes(b"")
+
+    land(locations, FILES)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Workspace(spark, "test") as workspace:
+        run_daily_etl(spark, locations, RUN_TIME, after_step=lambda step: step is Step.SERVED and spoil(locations.staging))
+        joined = join_feeds(LandingArea(spark, locations.landing).inspect(workspace), workspace)
+        spoil(locations.landing)
+        assert joined.count() == 3 and counts(spark, locations) == (0, 3, 1)
+
+
+def test_a_compacted_archive_restores_every_batch_with_its_extra_columns(spark, locations, tmp_path):
+    batches = {"1": "aab", "2": "aac", "3": "ab", "4": "z" * 25_000}
+    rows = [(name, track, None if track == "a" else "web") for name, tracks in batches.items() for track in tracks]
+    archive, compact = Archive(spark, locations.archive), CompactArchive(spark, f"{tmp_path}/compact")
+    archive.store(spark.createDataFrame(rows, "batch_file string, track_id string, `my.device` string"))
+    cli.main(["compact", "--archive", locations.archive, f"--output={tmp_path}/compact"])
+    assert rows_of(compact.spans().select("track_id", "first_batch", "last_batch", "copies")) == [
+        ("a", "1", "2", 2),
+        ("a", "3", "3", 1),
+        ("b", "1", "1", 1),
+        ("b", "3", "3", 1),
+        ("c", "2", "2", 1),
+        ("z", "4", "4", 25_000),
+    ]
+    cli.main(["restore", f"--compacted={tmp_path}/compact", "--batch=2", f"--output={tmp_path}/second"])
+    second = spark.read.parquet(f"{tmp_path}/second").select("track_id", "`my.device`")
+    assert rows_of(second) == [("a", None), ("a", None), ("c", "web")] and compact.restore("4").count() == 25_000
+    with pytest.raises(KeyError):
+        compact.restore("1b")
+    archive.store(spark.sql("SELECT '3' AS batch_file, 'a' AS track_id"))
+    assert not compact.matches(archive)
 
 
 def test_a_retired_name_can_be_staged_again(spark, locations):

@@ -8,6 +8,8 @@ from tunemill.graph import identity, identity_sql, pagerank, pagerank_sql
 from tunemill.jobs import (
     backfill,
     backfill_sql,
+    compaction,
+    compaction_sql,
     ingest,
     ingest_sql,
     kpi_job,
@@ -37,13 +39,14 @@ from tunemill.plans import (
     quality_sql,
 )
 from tunemill.streaming import kpis as streaming_kpis
-from tunemill.streaming import listeners, plays, replay_sql, windows
+from tunemill.streaming import landed, listeners, plays, replay_sql, windows
 
 DEFINITIONS = {
     rehearsals.daily_etl_run: rehearsals_sql.SERVED_AFTER_RUN,
     rehearsals.daily_etl_restart: rehearsals_sql.SERVED_AFTER_RUN,
     rehearsals.daily_etl_successive_runs: rehearsals_sql.SERVED_AFTER_EACH_RUN,
     rehearsals.overlapping_daily_runs: rehearsals_sql.SERVED_AFTER_OVERLAPPING_RUNS,
+    landed.stream_landing_to_serving: rehearsals_sql.SERVED_AFTER_RUN,
     plays.stream_ingest_plays: landing_checks_sql.PLAYS_BY_NAME,
     plays.stream_enrich_plays: kpis_sql.ENRICHED_PLAYS,
     plays.stream_distinct_plays: replay_sql.DISTINCT_PLAYS,
@@ -62,6 +65,7 @@ DEFINITIONS = {
     kpi_job.serving_rows: kpi_job_sql.SERVING_ROWS,
     retention.archive_and_purge: retention_sql.BATCHES_AFTER_ARCHIVING,
     retention.purge_reconciled_batches: retention_sql.PURGE_DECISIONS,
+    compaction.compact_archive: compaction_sql.ARCHIVE_SPANS,
     backfill.late_play_backfill: backfill_sql.BACKFILLED_KPIS,
     song_catalog.merge_song_catalog: song_catalog_sql.CURRENT_SONGS,
     landing_checks.landing_manifest: landing_checks_sql.LANDING_MANIFEST,
@@ -109,6 +113,7 @@ DEFINITIONS = {
     charts.weekly_track_chart: charts_sql.WEEKLY_TRACK_CHART,
     charts.genre_trends: charts_sql.GENRE_TRENDS,
     charts.next_track_transitions: charts_sql.NEXT_TRACK_TRANSITIONS,
+    charts.track_skip_rates: charts_sql.TRACK_SKIP_RATES,
     crew.crew_greetings: crew_sql.CREW_GREETINGS,
     crew.crew_headcounts: crew_sql.CREW_HEADCOUNTS,
 }

@@ -9,14 +9,17 @@ import pkgutil
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 import tunemill
+from tunemill.jobs.compaction import CompactArchive
 from tunemill.jobs.daily_etl import Locations, Status, run_daily_etl
 from tunemill.jobs.ingest import IngestOptions
 from tunemill.jobs.kpi_job import run_kpi_job
-from tunemill.jobs.landing_checks import clean_plays, quarantine_invalid_files
+from tunemill.jobs.landing_checks import clean_plays, files_with_unclosed_quotes, quarantine_invalid_files
 from tunemill.jobs.retention import move_to_archive
 from tunemill.operators.kpis import LISTEN_DAY, SIGNUP_DAY
 from tunemill.plans.quality import kpi_violations
@@ -25,9 +28,10 @@ from tunemill.sources.archive import Archive
 from tunemill.sources.landing import LandingArea
 from tunemill.sources.serving import ServingTable
 from tunemill.sources.staging import StagingArea
-from tunemill.sources.tables import read_tables
+from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.kpis import KpiRefresh, LateDimensionRepair
+from tunemill.streaming.landed import LandingToServing
 from tunemill.streaming.listeners import ListenerState, ListeningSessions
 from tunemill.streaming.plays import DistinctPlays, PlayEnrichment, PlayIngest
 from tunemill.streaming.windows import HourlyGenreCounts, TrendingTracks
@@ -38,6 +42,7 @@ BAD_DATA = 3
 KPI_DAYS = {"signup": SIGNUP_DAY, "listen": LISTEN_DAY}
 
 STREAMS = {
+    "landing-to-serving": LandingToServing,
     "ingest": PlayIngest,
     "enrich": PlayEnrichment,
     "distinct": DistinctPlays,
@@ -89,11 +94,22 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     _print_retired(move_to_archive(staging, Archive(spark, options.archive)))
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Store each archived row once per run of batches in a new folder, and prove that every batch comes back."""
+    CompactArchive(spark, options.output).build(Archive(spark, options.archive))
+
+
+def restore(spark: SparkSession, options: Namespace) -> None:
+    """Write one batch of a compacted archive to a new Parquet folder."""
+    CompactArchive(spark, options.compacted).restore(options.batch).write.parquet(options.output)
+
+
 def check_landing(spark: SparkSession, options: Namespace) -> int:
-    """List the landed files that lack a required column and copy them to a quarantine."""
-    landing = LandingArea(spark, options.landing)
-    report = quarantine_invalid_files(landing, options.quarantine, Workspace(spark, "headers"))
-    return _show_failures(report.where("NOT is_valid"))
+    """Quarantine copies of the landed files that lack a required column, and list those with an unclosed quote."""
+    landing, workspace = LandingArea(spark, options.landing), Workspace(spark, "headers")
+    invalid = quarantine_invalid_files(landing, options.quarantine, workspace).where("NOT is_valid").drop("is_valid")
+    unclosed = files_with_unclosed_quotes(landing, workspace).selectExpr("file_path", "true AS unclosed_quote")
+    return _show_failures(workspace.materialize(invalid.join(unclosed, "file_path", "full")))
 
 
 def clean(spark: SparkSession, options: Namespace) -> None:
@@ -122,12 +138,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     dimensions = [name for name in ("listeners", "songs") if name in needs]
     if dimensions and not options.data_dir:
         raise SystemExit(f"The {options.name} stream needs --data-dir, to read the {' and '.join(dimensions)}")
-    inputs = dict(zip(dimensions, read_tables(spark, options.data_dir, *dimensions)))
+    inputs = {name: partial(read_table, spark, options.data_dir, name) for name in dimensions}
     if "serving" in needs:
         inputs["serving"] = ServingTable(spark, options.serving or f"{options.output}/serving")
     job = job_type(spark, options.inbox, options.output, **inputs)
     if options.every:
-        job.start(processingTime=options.every).awaitTermination()
+        job.run_every(options.every)
     else:
         job.catch_up()
 
@@ -169,6 +185,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--day", choices=KPI_DAYS, default="signup", help="the day that plays are counted under")
 
     command(archive, "--staging", "--archive")
+    command(compact, "--archive", "--output")
+    command(restore, "--compacted", "--batch", "--output")
     command(check_landing, "--landing", "--quarantine")
     command(clean, "--landing", "--output", "--quarantine")
     command(audit, "--serving")
@@ -178,7 +196,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--data-dir", help="folder with the listeners and songs tables")
     options.add_argument("--serving", help="serving table to refresh; default below --output")
-    options.add_argument("--every", help="trigger interval, such as '5 minutes'")
+    options.add_argument("--every", type=pd.Timedelta, help="trigger interval, such as '5 minutes'")
 
     options = command(query, "--data-dir")
     options.add_argument("name", choices=find_queries(), metavar="name", help="see the list command")

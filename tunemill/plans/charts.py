@@ -1,21 +1,24 @@
-"""What is played: weekly charts, genre trends and the tracks that follow one another."""
+"""What is played: weekly charts, genre trends, skips and the tracks that follow one another."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tunemill.functions.conditions import present, sum_if
+from tunemill.functions.conditions import complete_rows, present, sum_if
 from tunemill.functions.times import utc_day, utc_week
 from tunemill.operators.enrich import counted_plays, plays_by_genre
-from tunemill.operators.joins import join_dimension
+from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.ranking import first_per_group, ranks_of_values, top_with_ties
-from tunemill.operators.sequences import track_transitions
+from tunemill.operators.sequences import track_transitions, with_neighbours
 from tunemill.sources.tables import read_table, read_tables
 from tunemill.sources.workspace import Workspace
 
 DAYS_PER_WEEK = 7
 
+# A play that is left before both this and the end of its track is a skip.
+SKIP_MS = 30_000
+
 
 def weekly_top_artists(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The most played artists of each week, crediting every artist named on a track.
@@ -122,6 +125,30 @@ def next_track_transitions(spark: SparkSession, data_dir: str, successors: int =
     )
 
 
+def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each track is skipped and how much of it is heard, which the KPIs hide by counting plays in full.
+
+    A play is heard until the listener's next play, or to the end of the track. Repeated rows count once, and a
+    track's duration is the longest listed. Tracks without a positive duration only end the play before them.
+    """
+    plays, songs = read_tables(spark, data_dir, "plays", "songs")
+    distinct = complete_rows(plays, "user_id", "track_id", "listen_time").distinct()
+    in_order = with_neighbours(distinct, "user_id", "listen_time", ["track_id"])
+    gap_ms = F.expr("(unix_micros(following.listen_time) - unix_micros(listen_time)) div 1000").alias("gap_ms")
+    durations = songs.where("duration_ms > 0").groupBy("track_id").agg(F.max("duration_ms").alias("duration_ms"))
+    gaps = in_order.select("track_id", gap_ms)
+    return (
+        join_dimension(gaps, durations, ["track_id"], "inner", hot=HotKeys(plays, ["track_id"]))
+        .groupBy("track_id", "duration_ms")
+        .agg(
+            F.count("*").alias("play_count"),
+            F.count_if(F.col("gap_ms") < F.least("duration_ms", F.lit(SKIP_MS))).alias("skipped_plays"),
+            F.sum(F.least("gap_ms", "duration_ms")).alias("heard_ms"),
+        )
+        .selectExpr("*", "skipped_plays / play_count AS skip_rate", "heard_ms / play_count / duration_ms AS heard_share")
+    )
+
+
 def daily_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """``plays`` per ``listen_date`` and ``track_genre``, each counted once under every genre of its track."""
     timed = plays.where(present("listen_time"))

@@ -54,3 +54,18 @@ NEXT_TRACK_TRANSITIONS = f"""WITH {UTC_TABLES}, {TRANSITIONS}
 SELECT track_id, row_number() OVER (PARTITION BY track_id ORDER BY transitions DESC, next_track_id)::int AS position,
        next_track_id, transitions, transitions / sum(transitions) OVER (PARTITION BY track_id) AS probability
 FROM transition QUALIFY position <= 3"""
+
+TRACK_SKIP_RATES = f"""WITH {UTC_TABLES},
+timed AS (
+    SELECT track_id, (lead(epoch_us(listen_time)) OVER in_order - epoch_us(listen_time)) // 1000 AS gap
+    FROM (SELECT DISTINCT user_id, track_id, listen_time FROM play
+          WHERE user_id IS NOT NULL AND track_id IS NOT NULL AND listen_time IS NOT NULL)
+    WINDOW in_order AS (PARTITION BY user_id ORDER BY listen_time, track_id)),
+heard AS (
+    SELECT track_id, duration_ms, least(coalesce(gap, duration_ms), duration_ms) AS ms
+    FROM timed JOIN (SELECT track_id, max(duration_ms) AS duration_ms FROM song GROUP BY 1) USING (track_id)
+    WHERE duration_ms > 0)
+SELECT track_id, duration_ms, count(*) AS play_count, count(*) FILTER (ms < 30000 AND ms < duration_ms) AS skipped_plays,
+       sum(ms)::bigint AS heard_ms, skipped_plays / play_count AS skip_rate,
+       heard_ms / play_count / duration_ms AS heard_share
+FROM heard GROUP BY 1, 2"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.parsing import as_text
-from tunemill.sources.filesystem import overwrite_written_partitions, read_parquet_if_present
+from tunemill.sources.filesystem import StoragePath, literal_glob, overwrite_written_partitions, read_parquet_if_present
 
 
 class Archive:
@@ -23,6 +23,13 @@ class Archive:
         """Write each batch of ``rows`` in place of an archived one with that name; other batches stay."""
         overwrite_written_partitions(as_text(rows), self.path, "batch_file")
 
+    def columns(self) -> list[str]:
+        """The declared columns, then any others that some batch has. Only file footers are read."""
+        stored = []
+        if StoragePath(self.spark, self.path).visible_children():
+            stored = self.spark.read.parquet(literal_glob(self.path), mergeSchema=True).drop("batch_file").columns
+        return list(dict.fromkeys([*schemas.ENRICHED_PLAY, *stored]))
+
     def read(self, columns: Iterable[str] = tuple(schemas.ENRICHED_PLAY)) -> DataFrame:
         """``columns`` and ``batch_file`` of all batches; null where a batch lacks a column."""
         schema = dict.fromkeys([*columns, "batch_file"], "string")
