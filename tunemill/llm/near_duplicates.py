@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -85,8 +85,11 @@ def _search(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Da
     workspace = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.selectExpr("bigint(doc_id)", "string(text)")
     sketches = workspace.materialize(_sketch(texts, similarity))
-    equal = workspace.materialize(_equal_sets(sketches))
-    members = workspace.materialize(_shared_buckets(sketches.join(equal, ["doc_id", "digest"], "anti")))
+    with_sets = sketches.dropna(subset=["doc_id", "digest"])
+    distinct = workspace.materialize(_holders(with_sets, "digest", F.first("buckets").alias("buckets")))
+    equal = _sharing(with_sets.select("doc_id", "digest"), distinct, "digest")
+    entries = distinct.select(F.col("first").alias("doc_id"), F.explode("buckets").alias("bucket"))
+    members = workspace.materialize(_sharing(entries, _holders(entries, "bucket"), "bucket"))
 
     neighbourhoods = id_components(members.select("doc_id", "first"), workspace)
     weights = sketches.join(members, "doc_id", "semi").groupBy("doc_id")
@@ -131,21 +134,14 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _equal_sets(sketches: DataFrame) -> DataFrame:
-    """Each document whose set an earlier one has too, with the ``first`` of them."""
-    sets = sketches.select("doc_id", "digest").dropna()
-    return join_dimension(sets, _first_holders(sets, "digest"), ["digest"], "inner").where("doc_id != first")
+def _holders(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The ``first`` and ``last`` document that has each ``key``."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), *aggregates)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of every bucket that holds several documents, with the ``first`` of them."""
-    entries = sketches.where("doc_id IS NOT NULL").select("doc_id", F.explode("buckets").alias("bucket"))
-    return join_dimension(entries, _first_holders(entries, "bucket"), ["bucket"], "inner")
-
-
-def _first_holders(rows: DataFrame, key: str) -> DataFrame:
-    ends = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return ends.where("first != last").drop("last")
+def _sharing(rows: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` several documents have, with the ``first`` of those."""
+    return join_dimension(rows, holders.where("first != last").select(key, "first"), [key], "inner")
 
 
 def _in_blocks(candidates: DataFrame, keys: list[str], similarity: Similarity, workspace: Workspace) -> DataFrame:
