@@ -44,7 +44,8 @@ def read_back(formatted, template=ChatTemplate()):
 
 def test_each_layout_is_recognised_and_mapped_without_python(spark):
     texts = [*(json.dumps(record) for record, _ in CASES), "{broken", "", None]
-    records = table(spark, RECORD, [(n, None, text) for n, text in enumerate(texts)], clashing="layout fingerprint paths")
+    rows = [(n, None, text) for n, text in enumerate(texts)]
+    records = table(spark, RECORD, rows, clashing="layout fingerprint paths")
     mapped = canonical_turns(records)
     found = [row.turns and list(map(tuple, row.turns)) for row in sorted(mapped.collect())]
     assert found == [*(turns for _, turns in CASES), None, None, None]

@@ -46,7 +46,8 @@ def test_signatures_equal_ranking_every_numbered_kmer(spark):
 def test_likeness_falls_with_the_share_that_is_replaced_even_at_the_end_of_a_long_text(spark):
     random = Random(2)
     text = words(random, 40_000)
-    found = likenesses(spark, [(text, text[:kept] + words(random, len(text) - kept)) for kept in (40_000, 36_000, 20_000, 0)])
+    edits = [text[:kept] + words(random, len(text) - kept) for kept in (40_000, 36_000, 20_000, 0)]
+    found = likenesses(spark, [(text, edited) for edited in edits])
     assert found == pytest.approx([1, 0.9 / 1.1, 1 / 3, 0], abs=0.1) and found[0] == 1
 
 
@@ -62,7 +63,8 @@ def test_text_without_spaces_is_compared_by_its_characters(spark):
 
 
 def test_odd_rows_get_signatures_without_python_or_a_shuffle(spark):
-    rows = [(1, None), (2, ""), (3, " \n"), (None, "one"), (5, "one two"), (5, "one two"), (6, " one\n two"), (7, "two one")]
+    rows = [(1, None), (2, ""), (3, " \n"), (None, "one")]
+    rows += [(5, "one two"), (5, "one two"), (6, " one\n two"), (7, "two one")]
     documents = table(spark, "doc_id long, text string", rows, clashing="signature words")
     signed = with_fingerprints(documents)
     found = [row[0] for row in signed.select(as_hex("signature")).collect()]

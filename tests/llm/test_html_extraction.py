@@ -39,7 +39,8 @@ def random_chain(random, length):
 
 def chain_score(model, blocks, labels):
     own = sum(model.weights[name] for block, label in zip(blocks, labels) if label for name in block.features)
-    return own + sum(model.transitions[block.follows_sibling][a][b] for block, a, b in zip(blocks[1:], labels, labels[1:]))
+    steps = zip(blocks[1:], labels, labels[1:])
+    return own + sum(model.transitions[block.follows_sibling][before][after] for block, before, after in steps)
 
 
 @pytest.fixture(scope="module")
@@ -70,7 +71,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
     random = Random(1)
     for length in range(8):
         transitions = [[[random.gauss(0, 1) for _ in range(2)] for _ in range(2)] for _ in range(2)]
-        model, blocks = ChainModel({name: random.gauss(0, 1) for name in "abcd"}, transitions), random_chain(random, length)
+        model = ChainModel({name: random.gauss(0, 1) for name in "abcd"}, transitions)
+        blocks = random_chain(random, length)
         best = max(product([False, True], repeat=length), key=lambda labels: chain_score(model, blocks, labels))
         assert model.decode(blocks) == list(best)
 

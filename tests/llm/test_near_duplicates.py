@@ -77,7 +77,7 @@ def test_no_link_is_lost_when_neighbourhoods_are_cut_into_many_blocks(spark):
 def test_odd_texts_and_the_threshold_itself(spark):
     random = Random(2)
     at, below, long_text = words(random, 104), words(random, 104), words(random, 60_000)
-    texts = [None, None, "", " \n", "Two words", "two\t\x0bWORDS ", "two\xa0words", "É", "é", "a a a a a a a", "a a a a a"]
+    texts = [None, None, "", " \n", "Two words", "two\t\x0bWORDS ", "two\xa0words", "É", "é", "a " * 7, "a " * 5]
     texts += map(" ".join, [at, at[:89], below, below[:88], long_text, long_text[:52_000], long_text[:40_000]])
     documents = table(spark, DOCUMENT, enumerate(texts), clashing="digest bucket first component_id kept")
     expected = [

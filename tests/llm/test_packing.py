@@ -1,7 +1,7 @@
 """Packing places every piece once, within capacity, and its bounds are true bounds."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import permutations
 from math import ceil
 from random import Random
@@ -66,7 +66,7 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
         for start in range(0, len(ids), 64)
     ]
     pieces = packed.collect()
-    assert sorted(((row.doc_id, row.piece, row.start, row.ids) for row in pieces), key=repr) == sorted(expected, key=repr)
+    assert Counter((row.doc_id, row.piece, row.start, row.ids) for row in pieces) == Counter(expected)
     joined = {key: b"".join(row.ids for row in members) for key, members in gapless_sequences(pieces, 64).items()}
     assert {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()} == joined
 

@@ -39,7 +39,8 @@ def test_many_tiles_with_ties_and_a_hot_vector(spark, spread):
 
 
 def test_ragged_huge_and_repeated_vectors(spark):
-    rows = [(1, []), (2, [5]), (3, [-1, 2, 3] * 5000), (4, [2**30 + 1, 1]), (5, [2**30 + 3]), (6, [2**62]), (7, [-(2**62)])]
+    rows = [(1, []), (2, [5]), (3, [-1, 2, 3] * 5000)]
+    rows += [(4, [2**30 + 1, 1]), (5, [2**30 + 3]), (6, [2**62]), (7, [-(2**62)])]
     candidates = [*rows, (2, [5])]
     unusable = [(None, [1]), (8, None), (9, [1, None])]
     found = search(spark, [*rows, (2, [4]), *unusable], candidates + unusable, k=3)

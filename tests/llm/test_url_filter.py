@@ -37,7 +37,8 @@ def canonical(url):
 def test_rules_on_odd_urls(spark):
     rows = [(None, url, None) for url, *_ in JUDGED] * 2
     pages = table(spark, PAGE, rows, clashing="host path rule verdict node location")
-    judged = judge_pages(pages, rule_table(spark, [*RULES, (None, "net", "/"), ("block", None, "/"), ("ban", "net", "")]))
+    unusable = [(None, "net", "/"), ("block", None, "/"), ("ban", "net", "")]
+    judged = judge_pages(pages, rule_table(spark, [*RULES, *unusable]))
     assert Counter(row[1:5] for row in judged.collect()) == Counter(tuple(case[1:]) for case in JUDGED * 2)
 
 
@@ -69,9 +70,10 @@ def test_blocks_follow_links_in_both_directions_but_spare_allowed_pages(spark, b
 
 
 def test_references_resolve_as_in_the_standard_library(spark):
-    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y#s", ".", "..", "../g", "../../../g", "g/../h", "ftp://x/y"]
+    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "g?y#s"]
+    references += [".", "..", "../g", "../../../g", "g/../h", "ftp://x/y"]
     pairs = [(base, reference) for base in ("http://a/b/c/d?q", "https://a/") for reference in references]
-    resolved = table(spark, "base string, reference string", pairs).select(urls.resolve(F.col("base"), F.col("reference")))
+    resolved = table(spark, "base string, link string", pairs).select(urls.resolve(F.col("base"), F.col("link")))
     assert [row[0] for row in resolved.collect()] == [urljoin(*pair) for pair in pairs]
 
 

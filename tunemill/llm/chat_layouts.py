@@ -65,7 +65,8 @@ class Messages:
 
     def _role(self, message: Column) -> Column:
         role = or_empty(F.get(_texts_at(message, self.role), 0))
-        return let(role, lambda role: F.coalesce(*(F.when(role == old, new) for old, new in self.aliases.items()), role))
+        aliases = self.aliases.items()
+        return let(role, lambda name: F.coalesce(*(F.when(name == old, new) for old, new in aliases), name))
 
     def _text(self, message: Column) -> Column:
         texts = _texts_at(message, self.text)

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from statistics import mode
 
 # Every alternative also accepts the end of the page, so broken markup is scanned only once.
 _MARKUP = re.compile(
@@ -50,9 +51,12 @@ class _Element:
     hints: frozenset[str]
     parent: _Element | None
     own_blocks: int = 0
+    chars: int = 0
     plain_chars: int = 0
     holds_title: bool = False
+    opening: str = ""
     pull: float = 0.0
+    under_title: bool = False
     below_core: int | None = None
     nearest_hint: str = "none"
     all_tags: frozenset[str] = frozenset()
@@ -68,7 +72,7 @@ class _Leaf:
 
 @dataclass(slots=True)
 class Block:
-    """A block's normalised text, its feature names, and whether it has the same parent as the block before it."""
+    """A block's normalised text, its feature names, and whether the block before it has the same parent and hints."""
 
     text: str
     features: list[str]
@@ -84,25 +88,34 @@ def page_blocks(html: str) -> list[Block]:
     elements, leaves = _parse(html)
     _inherit(elements, leaves)
     _find_core(elements, leaves)
+    usual_tag = mode([leaf.element.tag for leaf in leaves if leaf.element.below_core == 1][::-1] or [None])
+    names_content = any(leaf.element.nearest_hint == "content" for leaf in leaves)
     blocks, zone, previous = [], "before", None
     for leaf in leaves:
-        element, text = leaf.element, leaf.text
+        element, text, container = leaf.element, leaf.text, _container(leaf.element)
         zone = "inside" if element.below_core is not None else "before" if zone == "before" else "after"
+        place = min(element.below_core, 3) if zone == "inside" else zone
         features = [
             f"leaf={element.tag}",
-            f"zone={zone}",
-            f"below_core={element.below_core and min(element.below_core, 3)}",
-            f"nearest={element.nearest_hint}",
-            f"words={min(text.count(' ').bit_length(), 7)}",
+            f"place={place}",
+            f"leaf={element.tag},place={place}",
+            f"nearest={element.nearest_hint},page_names_content={names_content}",
+            f"nearest={element.nearest_hint},zone={zone}",
+            f"furniture={not _FURNITURE.isdisjoint(element.all_hints)}",
+            f"usual_tag={element.tag == usual_tag},place={place}",
+            f"beside_title={container.holds_title},under_title={container.under_title},zone={zone}",
+            f"opening={container.opening},under_title={container.under_title}",
+            f"container_share={4 * container.plain_chars // (elements[0].plain_chars + 1)}",
+            f"container_linked={round(4 - 4 * container.plain_chars / container.chars)}",
             f"linked={round(3 - 3 * leaf.plain_chars / len(text))}",
+            f"words={min(text.count(' ').bit_length(), 7)}",
             f"sentence={text[-1] in '.!?。'}",
-            f"stock_phrase={len(text) < 200 and bool(_STOCK_PHRASE.search(text.lower()))}",
-            f"furniture={not _FURNITURE.isdisjoint(element.all_hints)}",
+            f"stock_phrase={len(text) < 400 and bool(_STOCK_PHRASE.search(text.lower()))}",
             *(f"in={tag}" for tag in element.all_tags),
             *(f"hint={hint}" for hint in element.all_hints),
         ]
-        blocks.append(Block(text, features, _container(element) is previous))
-        previous = _container(element)
+        blocks.append(Block(text, features, (container, element.all_hints) == previous))
+        previous = container, element.all_hints
     return blocks
 
 
@@ -170,10 +183,14 @@ def _inherit(elements: list[_Element], leaves: list[_Leaf]) -> None:
     """Pass tags and hints down. An element around the title and most of the text is a wrapper, whatever its name."""
     for leaf in leaves:
         leaf.element.own_blocks += 1
+        leaf.element.chars += len(leaf.text)
         leaf.element.plain_chars += leaf.plain_chars
+        # A heading that is all link names the site or another article.
+        leaf.element.holds_title = leaf.element.tag == "h1" and leaf.plain_chars > 0
     for element in reversed(elements[1:]):
+        element.parent.chars += element.chars
         element.parent.plain_chars += element.plain_chars
-        element.parent.holds_title |= element.holds_title or element.tag == "h1"
+        element.parent.holds_title |= element.holds_title
     for element in elements[1:]:
         parent, is_wrapper = element.parent, element.holds_title and 2 * element.plain_chars > elements[0].plain_chars
         hints = element.hints & {"content"} if is_wrapper else element.hints
@@ -183,14 +200,25 @@ def _inherit(elements: list[_Element], leaves: list[_Leaf]) -> None:
 
 
 def _find_core(elements: list[_Element], leaves: list[_Leaf]) -> None:
-    """Note how deep each element lies below the one that holds the most running text closest to itself."""
+    """Note how deep each element lies below the one that holds the most running text closest to itself.
+
+    Paragraphs count more than other text, and far more if their container opens with the title or just after it.
+    Text counts less in page furniture, and below a label such as a commenter's name.
+    """
+    titles = (place for place, leaf in enumerate(leaves) if leaf.element.tag == "h1" and leaf.plain_chars)
+    titled = {_container(leaf.element) for place in titles for leaf in leaves[place : place + 2]}
     for leaf in leaves:
-        container = _container(leaf.element)
-        weight = leaf.plain_chars * (1 if _FURNITURE.isdisjoint(leaf.element.all_hints) else 0.001)
+        element, container = leaf.element, _container(leaf.element)
+        is_label = element.tag == "div" and len(leaf.text) < 40
+        container.opening = container.opening or ("label" if is_label else element.tag)
+        weight = leaf.plain_chars * (2 if element.tag == "p" else 1) * (0.2 if container.opening == "label" else 1)
+        if not _FURNITURE.isdisjoint(element.all_hints):
+            weight /= 1000
         container.pull += weight
         if container.parent:
-            container.parent.pull += weight / 3
-    max(elements, key=lambda element: element.pull * (2 if element.holds_title else 1)).below_core = 0
+            container.parent.pull += weight / 5
+    max(elements, key=lambda element: element.pull * (5 if element in titled else 1)).below_core = 0
     for element in elements[1:]:
+        element.under_title = element in titled or element.parent.under_title
         if element.parent.below_core is not None:
             element.below_core = element.parent.below_core + 1

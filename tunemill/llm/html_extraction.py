@@ -18,7 +18,7 @@ BLOCK_SEPARATOR = "\n\n"
 _LABELLED_BLOCK = "page long, position long, features array<string>, follows_sibling boolean, label boolean"
 
 
-def train_extractor(labelled: DataFrame, max_pages: int = 2_000, penalty: float = 1.0) -> ChainModel:
+def train_extractor(labelled: DataFrame, max_pages: int = 2_000, penalty: float = 0.3) -> ChainModel:
     """Fit the model on at most ``max_pages`` of ``labelled``: pages with their ``html`` and their main ``text``.
 
     A block is main text if ``text`` has it between blank lines. Null counts as empty in both columns. Without any

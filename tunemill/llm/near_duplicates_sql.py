@@ -9,9 +9,9 @@ WITH RECURSIVE worded AS (
 ), placed AS (
     SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five_words AS shingle
     FROM placed
+    WINDOW five_words AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id

@@ -1,7 +1,7 @@
 """The file format of a token store, and keyed access to it. Reading needs no Spark, so a trainer can use it.
 
 ==================== =================================================================================================
-``tokens-N.bin``     Raw little-endian ids, of 16 bits if the vocabulary allows. Shards and their documents ascend by id.
+``tokens-N.bin``     Raw little-endian ids, of 16 bits if the vocabulary allows, in ascending order of ``doc_id``.
 ``index-P.hash``     The minimal perfect hash of the keys whose decimal form has a CRC-32 of P, modulo the parts.
 ``index-P.slots``    One ``SLOT`` for each of those keys, in the order of that hash.
 ``keys/``            The keys as Parquet, since a perfect hash cannot list them.
@@ -69,7 +69,7 @@ class TokenFiles:
         self._functions: dict[int, PerfectHash] = {}
 
     def get(self, doc_id: int) -> np.ndarray | None:
-        """A document's ids, or None. Once its part's hash is loaded, this is two small reads whatever the store's size."""
+        """A document's ids, or None. Once its part's hash is loaded, this always takes two small reads."""
         _, slots = self.locate(zlib.crc32(str(doc_id).encode()) % len(self.part_keys), np.array([doc_id], np.int64))
         if not len(slots):
             return None

@@ -65,7 +65,8 @@ class TokenStore:
             part_keys = dict(by_part.applyInArrow(index, "part long, keys long").collect())
             shard_tokens = dict(entries.groupBy("shard").sum("n_tokens").collect())
             entries.select("doc_id").write.parquet(f"{self.path}/keys")
-        write_manifest(uri, id_type, _listed(shard_tokens, max(shard_tokens, default=-1) + 1), _listed(part_keys, parts))
+        shards = max(shard_tokens, default=-1) + 1
+        write_manifest(uri, id_type, _listed(shard_tokens, shards), _listed(part_keys, parts))
 
     def keys(self) -> DataFrame:
         """The ``doc_id`` of every stored document."""

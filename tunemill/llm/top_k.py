@@ -72,7 +72,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS, block_
     settled, shift = [], (2 * reach + 1).bit_length()
     while count and shift:
         shift = max(0, shift - _BIN_BITS)
-        bins = over_tiles(searching, count, partial(_histograms, k=k, shift=shift), "query_id long, bin long, hits long")
+        histograms = partial(_histograms, k=k, shift=shift)
+        bins = over_tiles(searching, count, histograms, "query_id long, bin long, hits long")
         narrowed, left = workspace.materialize_measured(_narrow(searching, bins, k, shift), count=F.count_if("surplus"))
         settled.append(narrowed.where("NOT surplus").drop("surplus"))
         searching, count = narrowed.where("surplus").drop("surplus"), left["count"]
@@ -101,7 +102,7 @@ def _tiled(rows: DataFrame, key: str, own_blocks: int, other_blocks: int) -> Dat
 
 
 def _narrow(queries: DataFrame, bins: DataFrame, k: int, shift: int) -> DataFrame:
-    """Raise each query's ``floor`` to the bin of its k-th score, and tell whether a ``surplus`` of scores reaches it."""
+    """Raise each query's ``floor`` to the bin of its k-th score, and tell if a ``surplus`` of scores reaches it."""
     reaching = F.sum(F.sum("hits")).over(Window.partitionBy("query_id").orderBy(F.desc("bin")))
     summed = bins.groupBy("query_id", "bin").agg(reaching.alias("reaching")).where(F.col("reaching") >= k)
     kth = summed.groupBy("query_id").agg(F.max("bin").alias("bin"), F.min("reaching").alias("reaching"))
@@ -139,7 +140,7 @@ def _finalists(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 
 def _score_strips(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few queries at a time: their ids, floors and scores, and which scores reach the floor and are not their own."""
+    """For a few queries at a time: ids, floors, scores, and which scores of other ids reach the floor."""
     width = min(pc.max(pc.list_value_length(side["vector"])).as_py() or 0 for side in (queries, candidates))
     offered, vec_ids = _padded(candidates["vector"], width).T, candidates["vec_id"].to_numpy()
     for start in range(0, len(queries), _QUERIES_AT_ONCE):

@@ -32,7 +32,7 @@ def path(url: Column) -> Column:
 
 
 def identity(url: Column) -> Column:
-    """The resource that ``url`` names, whatever its scheme, fragment, tracking or parameter order. Null without a host."""
+    """The resource that ``url`` names, whatever its scheme, fragment, tracking or parameter order, or null."""
     parameters = F.sort_array(F.filter(F.split(_part(url, 3), "&"), lambda parameter: ~parameter.rlike(_TRACKING)))
     site = F.regexp_replace(host(url), r":(80|443)\z", "")
     resource = F.concat(site, F.regexp_replace(path(url), r"^\z", "/"), F.lit("?"), F.array_join(parameters, "&"))
