@@ -148,9 +148,13 @@ def test_text_is_not_parsed_again_once_a_step_has_read_it(spark, locations):
         for file in Path(folder).rglob("*.csv"):
             file.write_bytes(b"")
 
+    def spoil_staging_once_served(step):
+        if step is Step.SERVED:
+            spoil(locations.staging)
+
     land(locations, FILES)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), Workspace(spark, "test") as workspace:
-        run_daily_etl(spark, locations, RUN_TIME, after_step=lambda step: step is Step.SERVED and spoil(locations.staging))
+        run_daily_etl(spark, locations, RUN_TIME, after_step=spoil_staging_once_served)
         joined = join_feeds(LandingArea(spark, locations.landing).inspect(workspace), workspace)
         spoil(locations.landing)
         assert joined.count() == 3 and counts(spark, locations) == (0, 3, 1)

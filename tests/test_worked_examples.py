@@ -52,7 +52,12 @@ EXPECTED = {
     audience.genre_audience_overlap: ("*", [("pop", "rock", 2, 1, 1, 0.5)]),
     audience.listener_profile_history: (
         "user_id version user_age valid_to is_current",
-        [(1, 1, 25, None, True), (2, 1, 200, None, True), (3, 1, 30, datetime(2025, 1, 3), False), (3, 2, 31, None, True)],
+        [
+            (1, 1, 25, None, True),
+            (2, 1, 200, None, True),
+            (3, 1, 30, datetime(2025, 1, 3), False),
+            (3, 2, 31, None, True),
+        ],
     ),
     audience.plays_with_profile_as_of: (
         "track_id user_age",
@@ -68,7 +73,11 @@ EXPECTED = {
     ),
     charts.genre_trends: (
         "*",
-        [(W1, "pop", 2, 2 / 3, None, None, 2), (W1, "rock", 1, 1 / 3, None, None, 1), (W2, "pop", 2, 1.0, 2 / 3, 1.5, 0)],
+        [
+            (W1, "pop", 2, 2 / 3, None, None, 2),
+            (W1, "rock", 1, 1 / 3, None, None, 1),
+            (W2, "pop", 2, 1.0, 2 / 3, 1.5, 0),
+        ],
     ),
     charts.next_track_transitions: ("*", [("a", 1, "b", 1, 1.0), ("b", 1, "a", 1, 1.0)]),
     charts.track_skip_rates: (

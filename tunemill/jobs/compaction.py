@@ -67,7 +67,7 @@ class CompactArchive:
 
     def _differences(self, archive: Archive, names: list[str]) -> DataFrame:
         """The rows that some batch holds more or less often than the spans say, for all batches in one shuffle."""
-        first, last = (F.array_position(_listed(names), F.col(end)).cast("int") for end in ("first_batch", "last_batch"))
+        first, last = _batch_number("first_batch", names), _batch_number("last_batch", names)
         restored = self._read().select("row", F.explode(F.sequence(first, last)).alias("batch"), "copies")
         archived = _numbered_rows(archive, names).withColumn("copies", F.lit(-1))
         both = restored.unionByName(archived, allowMissingColumns=True)
@@ -90,8 +90,12 @@ def _listed(names: list[str]) -> Column:
     return F.lit(names).cast("array<string>")
 
 
+def _batch_number(column: str, names: list[str]) -> Column:
+    """The place of a batch among ``names``, from 1; 0 if it is not among them."""
+    return F.array_position(_listed(names), F.col(column)).cast("int")
+
+
 def _numbered_rows(archive: Archive, names: list[str]) -> DataFrame:
-    """Each archived ``row`` with the number of its ``batch`` among ``names``, from 1; 0 if it is not among them."""
     columns = archive.columns()
-    batch = F.array_position(_listed(names), F.col("batch_file")).cast("int")
-    return archive.read(columns).select(F.struct(*map(schemas.quoted, columns)).alias("row"), batch.alias("batch"))
+    row = F.struct(*map(schemas.quoted, columns)).alias("row")
+    return archive.read(columns).select(row, _batch_number("batch_file", names).alias("batch"))

@@ -70,7 +70,7 @@ def quarantine_invalid_files(landing: LandingArea, quarantine: str, workspace: W
 
 
 def files_with_unclosed_quotes(landing: LandingArea, workspace: Workspace) -> DataFrame:
-    """The ``file_path`` of each input file that ends inside quotes. Its lines from that quote on are read one by one."""
+    """The ``file_path`` of each input file that ends inside quotes. Its last lines are read one by one."""
     found = (files.with_unclosed_quote() for files in landing.inspect(workspace).values())
     return reduce(DataFrame.union, found).select(landing.file_path())
 

@@ -145,7 +145,8 @@ def track_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("gap_ms") < F.least("duration_ms", F.lit(SKIP_MS))).alias("skipped_plays"),
             F.sum(F.least("gap_ms", "duration_ms")).alias("heard_ms"),
         )
-        .selectExpr("*", "skipped_plays / play_count AS skip_rate", "heard_ms / play_count / duration_ms AS heard_share")
+        .withColumn("skip_rate", F.expr("skipped_plays / play_count"))
+        .withColumn("heard_share", F.expr("heard_ms / play_count / duration_ms"))
     )
 
 

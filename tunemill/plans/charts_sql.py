@@ -65,7 +65,8 @@ heard AS (
     SELECT track_id, duration_ms, least(coalesce(gap, duration_ms), duration_ms) AS ms
     FROM timed JOIN (SELECT track_id, max(duration_ms) AS duration_ms FROM song GROUP BY 1) USING (track_id)
     WHERE duration_ms > 0)
-SELECT track_id, duration_ms, count(*) AS play_count, count(*) FILTER (ms < 30000 AND ms < duration_ms) AS skipped_plays,
+SELECT track_id, duration_ms, count(*) AS play_count,
+       count(*) FILTER (ms < 30000 AND ms < duration_ms) AS skipped_plays,
        sum(ms)::bigint AS heard_ms, skipped_plays / play_count AS skip_rate,
        heard_ms / play_count / duration_ms AS heard_share
 FROM heard GROUP BY 1, 2"""

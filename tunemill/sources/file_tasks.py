@@ -56,7 +56,7 @@ def list_files(workspace: Workspace, root: str, folders: Sequence[str]) -> DataF
 
 
 def write_files(files: DataFrame, root: str, copy_from: str | None = None) -> None:
-    """Write each ``file_path`` below ``root``: from its ``content``, or from its ``source_path`` below ``copy_from``."""
+    """Write each ``file_path`` below ``root`` from its ``content``, or its ``source_path`` below ``copy_from``."""
     target_uri, source_uri = arrow_uri(root), copy_from and arrow_uri(copy_from)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,7 +39,7 @@ class LandingArea:
         self._copies = f"readable-{uuid.uuid4().hex}"
 
     def manifest(self, workspace: Workspace, *feeds: str) -> DataFrame:
-        """Every landed file, or those of ``feeds``, with its ``feed``, its size and whether it ``is_input`` of a run."""
+        """Every landed file, or those of ``feeds``, with its ``feed``, its size and whether it ``is_input``."""
         path = F.col("file_path")
         folder = F.regexp_extract(path, f"^{INGESTION_FOLDER}/([^/]*)/", 1)
         in_feed = folder.isin(*schemas.FEEDS)

@@ -52,14 +52,12 @@ class IncrementalJoin:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
         self._spark = spark
-        partitions = {name: {"bucket": hash_bucket(key, buckets)} for name, key in _BUCKET_KEYS.items()}
-        partitions["ledger"] = {"day": signup_day_partition()}
-        self._tables = {
-            name: RunningTotals(
-                spark, f"{path}/{name}", keys | dict.fromkeys(sums, "bigint"), partial(_summed, name), **partitions[name]
-            )
-            for name, (keys, sums) in _TABLES.items()
-        }
+        self._tables = {}
+        for name, (keys, sums) in _TABLES.items():
+            key = _BUCKET_KEYS.get(name)
+            partition = {"bucket": hash_bucket(key, buckets)} if key else {"day": signup_day_partition()}
+            columns = keys | dict.fromkeys(sums, "bigint")
+            self._tables[name] = RunningTotals(spark, f"{path}/{name}", columns, partial(_summed, name), **partition)
 
     def add(self, plays: DataFrame, listeners: DataFrame, songs: DataFrame, batch_id: int) -> list[str]:
         """Take in one batch, which may be repeated, and return the days that it changes."""

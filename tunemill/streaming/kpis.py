@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
 from tunemill.jobs.kpi_job import restored_serving_table
-from tunemill.operators.kpis import SIGNUP_DAY, TALLIED_COLUMNS, compact_tallies, genre_kpis, genre_measures, tally_tables
+from tunemill.operators.kpis import (
+    SIGNUP_DAY,
+    TALLIED_COLUMNS,
+    compact_tallies,
+    genre_kpis,
+    genre_measures,
+    tally_tables,
+)
 from tunemill.sources.batch_log import RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items

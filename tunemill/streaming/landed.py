@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 
 class LandingToServing(LandingStream):
-    """Keeps ``serving`` equal to what a daily run over the landing area ``inbox`` would serve; progress is in ``output``.
+    """Keeps ``serving`` equal to what a daily run over the landing area ``inbox`` would serve.
 
     Each landed file is parsed once. A user or song that lands after its plays still joins them, and only the days
     that a batch changes are served again. Nothing is served until every feed has a file and every required column
@@ -46,7 +46,8 @@ class LandingToServing(LandingStream):
         days = self._joined.add(*scratch.materialize_all(*parsed), batch_id)
 
         awaited_before = self._awaited(batch_id - 1)
-        delivered = [name for feed, found in files.items() if found.exist() for name in (f"{feed}/", *found.column_names)]
+        delivered = [f"{feed}/" for feed, found in files.items() if found.exist()]
+        delivered += [name for found in files.values() for name in found.column_names]
         check = check_columns(delivered, required=awaited_before)
         self._note(batch_id).write_text(" ".join(check.missing))
         if not check.passed:

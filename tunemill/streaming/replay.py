@@ -70,7 +70,11 @@ def replay(
 
 
 def replay_landing(
-    make_job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, feeds: Sequence[str], waves: int = DEFAULT_WAVES
+    make_job: Callable[..., StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    feeds: Sequence[str],
+    waves: int = DEFAULT_WAVES,
 ) -> DataFrame:
     """:func:`replay` all files of the landing snapshot into a landing area. Those of ``feeds`` set the waves."""
 
