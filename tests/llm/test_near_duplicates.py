@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from random import Random
 
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.support import corpus_sql, table, words
 from tests.support import assert_same_rows, sample_data
 from tunemill.llm.components import id_components
-from tunemill.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups, near_duplicates
+from tunemill.llm.near_duplicates import STRICT, drop_near_duplicates, near_duplicate_groups, near_duplicates
 from tunemill.llm.near_duplicates_sql import NEAR_DUPLICATE_GROUPS
 from tunemill.llm.shingles import MinMaxHasher, merge_similar, shingle_set
 from tunemill.sources.workspace import Workspace
@@ -70,7 +71,7 @@ def test_a_block_is_compared_exactly():
 
 def test_no_link_is_lost_when_neighbourhoods_are_cut_into_many_blocks(spark):
     texts = crowded_corpus()
-    found = near_duplicate_groups(table(spark, DOCUMENT, enumerate(texts)), Similarity(block_shingles=6000))
+    found = near_duplicate_groups(table(spark, DOCUMENT, enumerate(texts)), replace(STRICT, block_shingles=6000))
     assert [row.component_id for row in sorted(found.collect())] == groups_of_all_pairs(texts)
 
 
@@ -84,7 +85,7 @@ def test_odd_texts_and_the_threshold_itself(spark):
         (doc_id, len(plain_shingles(text)), group, doc_id == group)
         for doc_id, (text, group) in enumerate(zip(texts, groups_of_all_pairs(texts)))
     ]
-    assert sorted(map(tuple, near_duplicate_groups(documents).collect())) == expected
+    assert sorted(map(tuple, near_duplicate_groups(documents, STRICT).collect())) == expected
     assert [doc_id for doc_id, _, _, kept in expected if not kept] == [5, 10, 12, 16]
 
 
@@ -96,6 +97,12 @@ def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     assert Counter(row[:2] for row in kept.collect()) == {(1, "a b"): 1, (4, None): 1, (5, None): 1, (None, "a b"): 2}
 
 
+def test_by_default_80_percent_is_enough(spark):
+    at, below = words(Random(4), 104), words(Random(5), 104)
+    documents = table(spark, DOCUMENT, enumerate(map(" ".join, [at, at[:84], below, below[:83]])))
+    assert sorted(row.doc_id for row in drop_near_duplicates(documents).collect()) == [0, 2, 3]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(table(spark, DOCUMENT, [])).collect() == []
 

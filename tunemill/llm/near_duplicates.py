@@ -37,19 +37,23 @@ _DOCUMENT_WEIGHT = 256
 class Similarity:
     """When two documents are near duplicates, and how they are searched for.
 
-    They must share ``percent`` of the union of their sets of ``shingle_words``-word shingles. With 40 ``bands`` of 8
-    ``rows``, a pair at exactly 85% shares no bucket about three times in a million, and closer pairs far less often.
-    ``block_shingles`` bounds a task's memory and loses no candidate.
+    They must share ``percent`` of the union of their sets of ``shingle_words``-word shingles. A pair with similarity
+    s shares no bucket with probability (1 - s ** ``rows``) ** ``bands``: by default, twice in 100,000 at exactly 80%
+    and twice in 100 million at 85%. ``block_shingles`` bounds a task's memory and loses no candidate.
     """
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
-    bands: int = 40
-    rows: int = 8
+    bands: int = 46
+    rows: int = 7
     block_shingles: int = 500_000
     seed: int = 0
 
 
+# Misses a pair at exactly its threshold three times in a million.
+STRICT = Similarity(percent=85, bands=40, rows=8)
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
 
@@ -77,7 +81,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85% of their five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), STRICT)
 
 
 def _search(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
