@@ -103,7 +103,8 @@ def round_fractions(rows: DataFrame, workspace: Workspace, seed: int, fan_in: in
         raise ValueError("A node must be able to pair two documents")
 
     def settle(node: pa.Table) -> pa.Table:
-        node = node.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        # With the largest first, the residual can only pass to smaller documents, which keeps the final miss small.
+        node = node.sort_by([("mass", "descending"), ("draw", "ascending"), ("doc_id", "ascending")])
         random = np.random.default_rng(abs(node["draw"][0].as_py()))
         fractions, residual = pivot(node["fraction"].to_pylist(), node["mass"].to_pylist(), random)
         kept = node.drop_columns(["fraction", "draw", "node"]).append_column("fraction", pa.array(fractions))
