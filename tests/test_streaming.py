@@ -140,6 +140,10 @@ def bucket_of(spark, key, buckets):
     return spark.sql(f"SELECT {key} AS key").select(hash_bucket("key", buckets)).first()[0]
 
 
+def week_of_month(month):
+    return f"span={(datetime(2024, month, 1) - datetime(1970, 1, 1)).days // 7}/"
+
+
 # Listener n signed up in month n + 1 of 2024 and plays track n.
 LISTENERS = "SELECT id user_id, make_date(2024, int(id) + 1, 1) created_at FROM range(0, 9, 1, 1)"
 SONGS = "SELECT string(id) track_id, 'pop' track_genre, 'Echo' track_name, 10L duration_ms FROM range(0, 9, 1, 1)"
@@ -153,7 +157,7 @@ def test_kpi_refresh_serves_each_batch_from_its_own_days_and_the_current_listene
     assert rows_of(serving.rejects().select("date", "track_genre", "listen_count")) == [(None, "pop", 1)]
 
     listeners.append(spark.sql(LISTENERS))
-    untouched = spoil(tmp_path / "out" / "tallies", ["day=2024-08-01", "day=2024-09-01"])
+    untouched = spoil(tmp_path / "out" / "tallies", [week_of_month(8), week_of_month(9)])
     assert [row[2] for row in arrive(job, "plays", PLAYS(7, 9))] == [1] * 7 + [2, 1] and untouched()
 
 
@@ -162,15 +166,15 @@ def test_repair_reads_only_the_buckets_and_days_of_its_batch(spark, tmp_path):
     append_to_inbox("listeners", spark.sql(LISTENERS), job.inbox)
     append_to_inbox("songs", spark.sql(SONGS), job.inbox)
     arrive(job, "plays", PLAYS(0, 9))
-    user, track = (f"bucket={bucket_of(spark, key, 16)}/" for key in ("0L", "'0'"))
-    needed = [f"listeners/{user}", f"songs/{track}", f"by_track/{track}", "day=2024-01-01", "measures"]
+    user, track = (f"bucket={bucket_of(spark, key, 8)}/" for key in ("0L", "'0'"))
+    needed = [f"listeners/{user}", f"songs/{track}", f"by_track/{track}", week_of_month(1), "measures"]
     untouched = spoil(tmp_path / "out", needed)
     assert [row[2] for row in arrive(job, "songs", f"{SONGS} WHERE id = 0")] == [2] + [1] * 8 and untouched()
 
 
 @pytest.mark.parametrize("job_type", [ListenerState, ListeningSessions])
 def test_other_listeners_are_neither_read_nor_rewritten(spark, tmp_path, job_type):
-    job = job_type(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    job = job_type(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=8)
     arrive(job, "plays", PLAYS(0, 40))
     untouched = spoil(tmp_path / "out", [f"{name}={bucket_of(spark, '0L', 8)}_" for name in ("week", "weeks")])
     append_to_inbox("plays", spark.sql(PLAYS(0, 1)), job.inbox)

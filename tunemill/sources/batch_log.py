@@ -108,14 +108,14 @@ class RunningTotals:
         self._fold_every = fold_every
         self._made = OwnFiles(spark)
 
-    def add(self, rows: DataFrame, batch_id: int) -> list:
-        """Record one batch's contribution, and return the partitions that it touches."""
-        touched = self._log.write(rows, batch_id, partitions=F.collect_set(self.partition))["partitions"]
-        for partition in touched:
+    def add(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
+        """Record one batch's contribution, and return the ``partitions`` that it touches and ``aggregates`` of it."""
+        found = self._log.write(rows, batch_id, partitions=F.collect_set(self.partition), **aggregates)
+        for partition in found["partitions"]:
             self._made.record_written(f"{self._folder(partition)}/batch_id={batch_id}")
         if batch_id >= self._fold_every:
-            self._fold(touched, batch_id)
-        return touched
+            self._fold(found["partitions"], batch_id)
+        return found
 
     def contribution(self, partitions: Iterable[object], batch_id: int) -> DataFrame:
         """What one batch added to the ``partitions`` that it touched."""

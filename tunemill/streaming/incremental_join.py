@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill import schemas
 from tunemill.concurrency import run_together
 from tunemill.functions.conditions import present
 from tunemill.functions.measures import at_least_one
@@ -15,6 +16,7 @@ from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.kpis import SIGNUP_DAY
 from tunemill.sources.batch_log import RunningTotals, hash_bucket
 from tunemill.sources.workspace import Workspace
+from tunemill.streaming.daily_totals import DAYS_PER_PARTITION, DailyTotals
 
 KPI_GROUP = {"created_date": "date", "track_genre": "string"}
 
@@ -37,11 +39,6 @@ _DIMENSION_KEYS = {"listeners": "user_id", "songs": "track_id"}
 _BUCKET_KEYS = {"plays_by_user": "user_id", "plays_by_track": "track_id", **_DIMENSION_KEYS}
 
 
-def signup_day_partition() -> Column:
-    """The partition of a row's ``created_date``."""
-    return F.coalesce(F.col("created_date").cast("string"), F.lit("none"))
-
-
 class IncrementalJoin:
     """A ledger of what each song and each listener contributes to each day and genre, stored below ``path``.
 
@@ -50,17 +47,19 @@ class IncrementalJoin:
     more buckets the smaller a batch is beside history; their number must not change afterwards.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 8, days_per_partition: int = DAYS_PER_PARTITION):
+        def table(name: str) -> tuple[SparkSession, str, schemas.Columns, partial]:
+            keys, sums = _TABLES[name]
+            return spark, f"{path}/{name}", keys | dict.fromkeys(sums, "bigint"), partial(_summed, name)
+
         self._spark = spark
-        self._tables = {}
-        for name, (keys, sums) in _TABLES.items():
-            key = _BUCKET_KEYS.get(name)
-            partition = {"bucket": hash_bucket(key, buckets)} if key else {"day": signup_day_partition()}
-            columns = keys | dict.fromkeys(sums, "bigint")
-            self._tables[name] = RunningTotals(spark, f"{path}/{name}", columns, partial(_summed, name), **partition)
-
-    def add(self, plays: DataFrame, listeners: DataFrame, songs: DataFrame, batch_id: int) -> list[str]:
-        """Take in one batch, which may be repeated, and return the days that it changes."""
+        self._ledger = DailyTotals(*table("ledger"), days_per_partition)
+        self._tables = {
+            name: RunningTotals(*table(name), bucket=hash_bucket(key, buckets)) for name, key in _BUCKET_KEYS.items()
+        }
+
+    def add(self, plays: DataFrame, listeners: DataFrame, songs: DataFrame, batch_id: int) -> list[int]:
+        """Take in one batch, which may be repeated, and return the numbers of the days that it changes."""
         one = F.lit(1)
         arrived = {
             **dict.fromkeys(["plays_by_user", "plays_by_track"], plays.withColumn("plays", one)),
@@ -69,16 +68,17 @@ class IncrementalJoin:
         }
 
         def remember(name: str) -> tuple[str, list[int]]:
-            return name, self._tables[name].add(_summed(name, arrived[name]), batch_id)
+            return name, self._tables[name].add(_summed(name, arrived[name]), batch_id)["partitions"]
 
         touched = dict(run_together(self._spark, *(partial(remember, name) for name in arrived)))
         with Workspace(self._spark, "corrections") as scratch:
-            return self._tables["ledger"].add(self._corrections(touched, batch_id, scratch), batch_id)
+            return self._ledger.add(self._corrections(touched, batch_id, scratch), batch_id)
 
-    def tallies(self, days: Iterable[str] | None = None) -> DataFrame:
+    def tallies(self, days: Collection[int] | None = None) -> DataFrame:
         """The KPI tallies of ``days``, by default of all."""
         listening_ms = F.when(F.col("timed_rows") > 0, F.col("listening_ms")).alias("listening_ms")
-        return self._tables["ledger"].totals(days).select(*KPI_GROUP, "track_name", "user_id", "listens", listening_ms)
+        totals = _summed("ledger", self._ledger.parts(days))
+        return totals.select(*KPI_GROUP, "track_name", "user_id", "listens", listening_ms)
 
     def _corrections(self, touched: Mapping[str, list[int]], batch_id: int, scratch: Workspace) -> DataFrame:
         """The ledger entries of one batch.

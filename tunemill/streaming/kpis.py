@@ -17,25 +17,27 @@ from tunemill.operators.kpis import (
     genre_measures,
     tally_tables,
 )
-from tunemill.sources.batch_log import RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
 from tunemill.sources.serving import ServingTable, serving_items
 from tunemill.sources.tables import LISTENING_TABLES, read_table, read_tables
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.base import Dimension, StreamJob, current, read_arrivals
-from tunemill.streaming.incremental_join import KPI_GROUP, IncrementalJoin, signup_day_partition
+from tunemill.streaming.daily_totals import DAYS_PER_PARTITION, DailyTotals, day_number, on_days
+from tunemill.streaming.incremental_join import KPI_GROUP, IncrementalJoin
 from tunemill.streaming.replay import replay
 
 _TALLY = {**KPI_GROUP, "track_name": "string", "user_id": "bigint", "listens": "bigint", "listening_ms": "bigint"}
 _MEASURES = {"listen_count": "bigint", "unique_listeners": "bigint", "total_listening_time": "bigint"}
-_MONTH_LENGTH = len("yyyy-MM")
+
+# A day has only as many measures as there are genres, so many days share a partition.
+_DAYS_OF_MEASURES = 28
 
 
 class KpiRefresh(StreamJob):
     """Keeps the serving table equal to the KPIs of all plays so far.
 
     Spark cannot rank or count distinct values on a stream. Each batch is reduced to tallies, which are
-    kept by day, and every day that it touches is finished again from them. Other days are not read.
+    kept by day, and every day that it touches is finished again from them. Old plays are never read again.
     """
 
     def __init__(
@@ -46,12 +48,13 @@ class KpiRefresh(StreamJob):
         listeners: Dimension,
         songs: Dimension,
         serving: ServingTable,
+        days_per_partition: int = DAYS_PER_PARTITION,
     ):
         super().__init__(spark, inbox, output)
         self._dimensions = (listeners, songs)
         self._serving = serving
         merge = partial(compact_tallies, period=SIGNUP_DAY)
-        self._tallies = RunningTotals(spark, f"{output}/tallies", _TALLY, merge, day=signup_day_partition())
+        self._tallies = DailyTotals(spark, f"{output}/tallies", _TALLY, merge, days_per_partition)
 
     def source(self) -> DataFrame:
         return super().source().select("user_id", "track_id")
@@ -66,13 +69,16 @@ class KpiRefresh(StreamJob):
 
 
 class LateDimensionRepair(StreamJob):
-    """Keeps the KPI measures right while listeners and songs arrive too, often after their plays."""
+    """Keeps the KPI measures right while listeners and songs arrive too, often after their plays.
+
+    ``layout`` goes to the :class:`IncrementalJoin`.
+    """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, **layout: int):
         super().__init__(spark, inbox, output)
-        self._joined = IncrementalJoin(spark, output, buckets)
-        month = F.substring(signup_day_partition(), 1, _MONTH_LENGTH)
-        self._measures = KeyedTable(spark, f"{output}/measures", KPI_GROUP | _MEASURES, list(KPI_GROUP), month=month)
+        self._joined = IncrementalJoin(spark, output, **layout)
+        span = F.floor(day_number() / _DAYS_OF_MEASURES)
+        self._measures = KeyedTable(spark, f"{output}/measures", KPI_GROUP | _MEASURES, list(KPI_GROUP), span=span)
 
     def source(self) -> DataFrame:
         arriving = partial(read_arrivals, self.spark, self.inbox)
@@ -82,7 +88,7 @@ class LateDimensionRepair(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         days = self._joined.add(*(batch.where(F.col("feed") == feed) for feed in LISTENING_TABLES), batch_id)
-        stored = self._measures.read({day[:_MONTH_LENGTH] for day in days}).where(signup_day_partition().isin(days))
+        stored = self._measures.read({str(day // _DAYS_OF_MEASURES) for day in days}).where(on_days(days))
         # A group that has lost all its rows stays stored without measures, as its partition cannot be left empty.
         emptied = stored.withColumns(dict.fromkeys(_MEASURES, F.lit(None)))
         fresh = genre_measures(self._joined.tallies(days), SIGNUP_DAY).select(stored.columns)

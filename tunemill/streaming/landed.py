@@ -32,14 +32,16 @@ class LandingToServing(LandingStream):
     Each landed file is parsed once. A user or song that lands after its plays still joins them, and only the days
     that a batch changes are served again. Nothing is served until every feed has a file and every required column
     has been in some header; the records wait, and are then served together.
+
+    ``layout`` goes to the :class:`IncrementalJoin`.
     """
 
     feeds = tuple(schemas.FEEDS)
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, serving: ServingTable, buckets: int = 16):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, serving: ServingTable, **layout: int):
         super().__init__(spark, inbox, output)
         self._serving = serving
-        self._joined = IncrementalJoin(spark, output, buckets)
+        self._joined = IncrementalJoin(spark, output, **layout)
 
     def take_in(self, files: Mapping[str, CsvFiles], batch_id: int, scratch: Workspace) -> None:
         parsed = (read_declared(files[feed], columns).drop("file_uri") for feed, columns in schemas.FEEDS.items())

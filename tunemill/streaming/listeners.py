@@ -72,7 +72,7 @@ class ListeningSessions(StreamJob):
     reads only its own.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, inbox: str, output: str, buckets: int = 4):
         super().__init__(spark, inbox, output)
         self._bucket = hash_bucket("user_id", buckets)
         activity = {**_SPAN, "slot": "bigint", "track_id": "string"}

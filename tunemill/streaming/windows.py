@@ -51,7 +51,8 @@ class HourlyGenreCounts(StreamJob):
         per_track = batch.groupBy("window_start", "track_id").count()
         joined = per_track.join(song_weights(current(self._songs), "track_genre"), "track_id", "left")
         amounts = (F.col("count") * at_least_one("entries"), F.col("count") * F.col("duration_ms"))
-        weeks = self._totals.add(_hourly_sums(joined.withColumns(dict(zip(_HOURLY_SUMS, amounts)))), batch_id)
+        arrived = _hourly_sums(joined.withColumns(dict(zip(_HOURLY_SUMS, amounts))))
+        weeks = self._totals.add(arrived, batch_id)["partitions"]
         self._counts.upsert(self._totals.totals(weeks).withColumn("window_end", F.col("window_start") + F.lit(HOUR)))
 
     def read(self) -> DataFrame:
