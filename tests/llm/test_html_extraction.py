@@ -55,6 +55,7 @@ def model(spark):
         ("<P>one<br>line<BR/> <br>two<p><b>three<li>four</i></div>", ["one line", "two", "three", "four"]),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- <p>no --><![odd]>yes", ["yes"]),
         ("<p title='a > b'>1 < 2 > 0</p><script>never closed", ["1 < 2 > 0"]),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"], id="endless references"),
         ('text<a href="cut off', ["text"]),
     ],
 )

@@ -16,6 +16,8 @@ _MARKUP = re.compile(
            | [!?/][^>]*+(?:>|\Z) )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_SURPLUS_DIGITS = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAMES = re.compile(r"""\s(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?:\s|=|\Z)|display\s*:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
@@ -85,7 +87,7 @@ def page_blocks(html: str) -> list[Block]:
     Character references are decoded and white space becomes one space. One ``<br>`` is white space, and two in a
     row end a block. Scripts, styles, comments and other markup that a browser does not show as text are skipped.
     """
-    elements, leaves = _parse(html)
+    elements, leaves = _parse(_SURPLUS_DIGITS.sub(r"&#\1", html))
     _inherit(elements, leaves)
     _find_core(elements, leaves)
     usual_tag = mode([leaf.element.tag for leaf in leaves if leaf.element.below_core == 1][::-1] or [None])
