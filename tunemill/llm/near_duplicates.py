@@ -64,14 +64,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     one document, linked through any of its texts. A row without ``doc_id`` is kept, with a null component. Other
     columns are ignored, and no rows give no rows.
     """
-    sketches, components = _search(documents, similarity)
+    sketches, components = _search(documents, similarity, Workspace(documents.sparkSession, "near-duplicates"))
     grouped = with_root(sketches.select("doc_id", "n_shingles"), components, "component_id")
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, unchanged. Of rows sharing an id, the least text stays."""
-    _, components = _search(documents, similarity)
+    # The search's tables are freed before the texts are shuffled.
+    with Workspace(documents.sparkSession, "near-duplicates") as scratch:
+        _, components = _search(documents, similarity, scratch)
+        components = Workspace(documents.sparkSession, "copies").materialize(components)
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).where("doc_id IS NOT NULL")
     copies = components.select(F.col("node").alias("doc_id")).hint("shuffle_hash")
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").asc_nulls_last()))
@@ -84,9 +87,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), STRICT)
 
 
-def _search(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _search(documents: DataFrame, similarity: Similarity, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and the components of the confirmed links."""
-    workspace = Workspace(documents.sparkSession, "near-duplicates")
     texts = documents.selectExpr("bigint(doc_id)", "string(text)")
     sketches = workspace.materialize(_sketch(texts, similarity))
     with_sets = sketches.dropna(subset=["doc_id", "digest"])
