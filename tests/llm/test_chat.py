@@ -49,7 +49,9 @@ def test_each_layout_is_recognised_and_mapped_without_python(spark):
     mapped = canonical_turns(records)
     found = [row.turns and list(map(tuple, row.turns)) for row in sorted(mapped.collect())]
     assert found == [*(turns for _, turns in CASES), None, None, None]
-    assert "Python" not in physical_plan(format_conversations(mapped))
+    for turns_per_part in (None, 100):
+        plan = physical_plan(format_conversations(mapped, turns_per_part=turns_per_part))
+        assert "Python" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_a_fingerprint_depends_on_paths_alone_and_new_layouts_can_be_declared(spark):

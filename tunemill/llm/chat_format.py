@@ -82,14 +82,16 @@ def format_conversations(
     ignored, and no rows give no rows.
     """
     part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.col("turn").asc_nulls_last(), "turns")
+    # Spark folds a constant key away in some operators only, and would then shuffle again between them.
+    keys = ["conv_id", "part"] if turns_per_part else ["conv_id"]
+    in_order = Window.partitionBy(keys).orderBy(F.col("turn").asc_nulls_last(), "turns")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_turns = F.transform("rendered", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.turn_end)))
     size = F.octet_length("segment")
     pieces = F.sort_array(F.collect_list(F.struct("start", "segment", _loss_spans(template).alias("spans"))))
     return (
         records.select("conv_id", part.alias("part"), "turn", "turns")
-        .repartition("conv_id", "part")
+        .repartition(*keys)
         .withColumn("rendered", F.transform("turns", lambda turn: template.render(turn)))
         .withColumn("segment", or_empty(F.array_join(whole_turns, "")))
         .withColumn("start", F.sum(size).over(so_far) - size)
