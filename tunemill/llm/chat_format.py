@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tunemill.llm.expressions import let, or_empty
 
+TURNS_PER_PART = 1024
+
 _ESCAPE = "&"
 
 
@@ -69,7 +71,7 @@ class ChatTemplate:
 
 
 def format_conversations(
-    records: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = 1024
+    records: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = TURNS_PER_PART
 ) -> DataFrame:
     """``conv_id, part, formatted, loss_spans`` of the canonical ``conv_id, turn, turns`` in ``records``.
 
