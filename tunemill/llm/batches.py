@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 
@@ -20,3 +22,14 @@ def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def utf8_values(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """Each text as UTF-8, and null as empty. Unlike ``str``, bytes split and fold case by ASCII rules alone."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+
+
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """For each word in order, the position of its text and its place in the vocabulary; and that vocabulary as UTF-8.
+
+    Words are split at ASCII white space, and a null text has none.
+    """
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    pieces = split.flatten().cast(pa.binary())
+    is_word, numbered = pc.binary_length(pieces).to_numpy() > 0, pieces.dictionary_encode()
+    return pc.list_parent_indices(split).to_numpy()[is_word], numbered.indices.to_numpy()[is_word], numbered.dictionary

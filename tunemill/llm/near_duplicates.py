@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 
 from tunemill.llm.batches import small_batches, utf8_values
 from tunemill.llm.components import id_components, with_root
-from tunemill.llm.shingles import MinMaxHasher, band_hashes, merge_similar, shingle_set
+from tunemill.llm.shingles import MinMaxHasher, band_hashes, merge_similar, shingle_set, shingle_sets
 from tunemill.llm.tables import read_corpus_table
 from tunemill.operators.joins import join_dimension
 from tunemill.sources.workspace import Workspace
@@ -123,7 +123,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [shingle_set(text, width) for text in utf8_values(batch["text"])]
+            sets = shingle_sets(batch["text"], width)
             sizes = np.array([len(shingles) for shingles in sets], np.int64)
             signatures = np.array([hasher.signature(shingles) for shingles in sets if len(shingles)], np.uint32)
             buckets = band_hashes(signatures.reshape(-1, length), bands).ravel()

@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import string
-from collections import Counter
 from collections.abc import Sequence
-from math import log1p
-from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tunemill.llm.batches import utf8_values
+from tunemill.llm.batches import numbered_words, small_batches, utf8_values
 from tunemill.llm.expressions import constant_array
 
 TEXT_SIGNALS = (
@@ -47,30 +45,49 @@ _SMOOTHING = 5
 METADATA_SLOTS = 4096
 
 
-def text_signals(text: bytes, classes: np.ndarray) -> np.ndarray:
-    """The ``TEXT_SIGNALS`` of a whole text, each from 0 to 1. They are all 0 if it has no words."""
-    words = text.split()
-    if not words:
-        return np.zeros(len(TEXT_SIGNALS))
-    total = len(words) + _SMOOTHING
-    counts = Counter(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    lines = [line for line in map(bytes.strip, text.splitlines()) if line]
-    size = len(text) + 6 * _SMOOTHING
+def text_signals(texts: pa.Array, classes: np.ndarray) -> np.ndarray:
+    """A row of ``TEXT_SIGNALS`` for each whole text, each from 0 to 1. They are all 0 if it is null or has no words."""
+    text, word, spellings = numbered_words(texts)
+    length, vocabulary = pc.binary_length(spellings).to_numpy()[word], max(1, len(spellings))
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+
+    def per_text(holds: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(np.flatnonzero(holds), bounds))
+
+    # Sorting these keys leaves each text's words within its bounds, with equal ones side by side.
+    keys = text * vocabulary + word
+    in_order, has_next = np.sort(keys), text[1:] == text[:-1]
+    firsts = np.flatnonzero(np.diff(in_order, prepend=-1))
+    commonest = np.ones(len(texts), np.int64)
+    np.maximum.at(commonest, text[firsts], np.diff(firsts, append=len(keys)))
+    pairs = np.sort((keys[:-1] * vocabulary + word[1:])[has_next])
+    repeated_pairs = np.bincount(pairs[1:][pairs[1:] == pairs[:-1]] // vocabulary**2, minlength=len(texts))
+
+    words = np.diff(bounds)
+    total = words + _SMOOTHING
     shares = [
-        log1p(len(words)) / 25,
-        (lengths.sum() + 5 * _SMOOTHING) / total / 20,
-        (np.count_nonzero(lengths <= 3) + 0.4 * _SMOOTHING) / total,
-        np.count_nonzero(lengths > 20) / total,
-        (len(words) - len(counts)) / total,
-        (max(counts.values()) - 1) / total,
-        sum(map(eq, words, words[1:])) / total,
-        (len(words) - 1 - len(set(zip(words, words[1:])))) / total,
+        np.log1p(words) / 25,
+        (np.diff(np.append(0, length.cumsum())[bounds]) + 5 * _SMOOTHING) / total / 20,
+        (per_text(length <= 3) + 0.4 * _SMOOTHING) / total,
+        per_text(length > 20) / total,
+        per_text(in_order[1:] == in_order[:-1]) / total,
+        (commonest - 1) / total,
+        per_text(keys[1:] == keys[:-1]) / total,
+        repeated_pairs / total,
+        np.array([_layout_shares(whole, classes) for whole in utf8_values(texts)]),
+    ]
+    return np.sqrt(np.minimum(np.column_stack(shares), 1.0)) * (words > 0)[:, None]
+
+
+def _layout_shares(text: bytes, classes: np.ndarray) -> list[float]:
+    """The shares of a text in repeated lines, in unfinished lines, and in each of the character ``classes``."""
+    lines = list(filter(None, map(bytes.strip, text.splitlines())))
+    size = len(text) + 6 * _SMOOTHING
+    return [
         (sum(map(len, lines)) - sum(map(len, set(lines)))) / size,
         sum(len(line) for line in lines if line[-1] < 128 and line[-1] not in b".!?\"')") / (size + 200),
-        *(classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size),
+        *(classes @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / size).tolist(),
     ]
-    return np.sqrt(np.minimum(shares, 1.0))
 
 
 class TextView:
@@ -86,7 +103,8 @@ class TextView:
 
         @F.arrow_udf("array<float>")
         def signals(texts: pa.Array) -> pa.Array:
-            rows = [text_signals(text, classes).astype(np.float32) for text in utf8_values(texts)]
+            slices = small_batches([pa.record_batch({"text": texts})])
+            rows = [row for part in slices for row in text_signals(part["text"], classes).astype(np.float32)]
             return pa.array(rows, pa.list_(pa.float32()))
 
         return signals(documents["text"].cast("string"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+from tunemill.llm.batches import numbered_words
 from tunemill.llm.hashing import scramble
 
 # Shingles are permuted this many at a time, which keeps the work in the processor's cache.
@@ -20,11 +24,30 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
     """
     words = text.lower().split()
     hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(1, len(words) - width + 1)
+    return _distinct(_shingles(hashes, width))
+
+
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The :func:`shingle_set` of each text, null being empty. Each distinct word is hashed only once."""
+    text, word, spellings = numbered_words(pc.ascii_lower(texts))
+    hashes = np.fromiter(map(xxh3_64_intdigest, spellings.to_numpy(zero_copy_only=False)), np.uint64)[word]
+    bounds, shingles = np.searchsorted(text, np.arange(len(texts) + 1)), _shingles(hashes, width)
+    return [
+        _distinct(shingles[start : end - width + 1] if end - start >= width else _shingles(hashes[start:end], width))
+        for start, end in pairwise(bounds.tolist())
+    ]
+
+
+def _shingles(hashes: np.ndarray, width: int) -> np.ndarray:
+    count = max(1, len(hashes) - width + 1)
     shingles = hashes[:count]
-    for place in range(1, min(width, len(words))):
+    for place in range(1, min(width, len(hashes))):
         shingles = scramble(shingles) + hashes[place : place + count]
-    shingles.sort()
+    return shingles
+
+
+def _distinct(shingles: np.ndarray) -> np.ndarray:
+    shingles = np.sort(shingles)
     return np.concatenate([shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]]])
 
 

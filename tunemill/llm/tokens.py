@@ -25,7 +25,10 @@ REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 48
 
 # A word of Latin letters and the punctuation after it.
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+_PUNCTUATION = ".,;:!?#$%&*"
+_PLAIN_WORD = re.compile(f"[A-Za-zÀ-ÖØ-öø-ÿ]+[{_PUNCTUATION}]*")
+_LETTERS = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(256))))
+_BARE_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 _PROBE = " It's  a\tTest,\nof\r\n12 3\x0bSPACED\x0c(words) ! ? in to. Été?! Größe;: a#$%&* "
 
@@ -36,30 +39,44 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 class _WordIds(dict):
-    """The ids of each word, computed when it is first asked for. Plain words are kept only in their bare form."""
+    """The ids of each word, computed when it is first asked for.
+
+    Common words are met early. So when the memory is full, only the latest arrivals are forgotten.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self._model = tokenizer.model
-        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(256))) if tokenizer.pre_tokenizer else ()
+        letters = _LETTERS if tokenizer.pre_tokenizer else ()
         self._spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
 
     def of_text(self, text: bytes) -> bytes:
         """The ids of any text, straight from the tokenizer."""
         return id_bytes(self.tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each of ``words``. A plain word is looked up as its bare form and its punctuation."""
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD.pattern}$")
+        plain = pc.if_else(is_plain, words, "")
+        bare = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(plain, _PUNCTUATION)), words)
+        marks = pc.utf8_ltrim(plain, _LETTERS).dictionary_encode()
+        return pc.binary_join_element_wise(self._of(bare), self._of(marks.dictionary).take(marks.indices), b"")
+
+    def _of(self, words: pa.Array) -> pa.Array:
+        keys = words.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+        return pa.array(list(map(self.__getitem__, keys)), pa.binary())
+
     def __missing__(self, word: bytes) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-        if not plain:
-            ids = self.of_text(word)
-        elif (bare := plain[1].lower().encode()) != word:
-            return self[bare] + self[plain[2].encode()]
-        else:
+        text = word.decode(errors="replace")
+        if _BARE_WORD.fullmatch(text):
             # A bare word needs neither normalising nor splitting, which are most of the tokenizer's time.
-            ids = id_bytes([token.id for token in self._model.tokenize(plain[1].translate(self._spelling))])
+            ids = id_bytes([token.id for token in self._model.tokenize(text.translate(self._spelling))])
+        else:
+            ids = self.of_text(word)
         if len(word) <= LONGEST_REMEMBERED_WORD:
             if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+                for _ in range(1 + REMEMBERED_WORDS // 4):
+                    self.popitem()
             self[word] = ids
         return ids
 
@@ -88,9 +105,8 @@ class TextEncoder:
         if not self._by_word:
             return pa.array([self._ids.of_text(text) + self._end for text in utf8_values(texts)], pa.binary())
         words = pc.ascii_split_whitespace(texts.fill_null(""))
-        numbered = words.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = map(self._ids.__getitem__, numbered.dictionary.to_numpy(zero_copy_only=False))
-        ids = pa.ListArray.from_arrays(words.offsets, pa.array(distinct, pa.binary()).take(numbered.indices))
+        numbered = words.flatten().dictionary_encode()
+        ids = pa.ListArray.from_arrays(words.offsets, self._ids.of_words(numbered.dictionary).take(numbered.indices))
         return pc.binary_join_element_wise(pc.binary_join(ids, b""), self._end, b"")
 
     def broadcast(self, spark: SparkSession) -> Broadcast:
