@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunemill.operators.adjacency import LINKS_PER_BLOCK, Adjacency, Block
+from tunemill.operators.codes import Codes, with_ordinal
 from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.sequences import track_transitions
 from tunemill.sources.tables import read_tables
@@ -15,35 +19,57 @@ from tunemill.sources.workspace import Workspace
 # A pass is not worth taking if it promises less than this share of the modularity that all passes have promised.
 MIN_RELATIVE_GAIN = 0.025
 
+# The passes that a node sits out are the bits of one number, and repeat after that many passes of a level.
+_SCHEDULED_PASSES = 64
 
-def louvain(edges: DataFrame, workspace: Workspace) -> DataFrame:
+# A task weighs the moves of about this many links at a time.
+_LINKS_PER_SLICE = 250_000
+
+
+def louvain(
+    edges: DataFrame, workspace: Workspace, codes: Codes | None = None, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
     """Each ``node`` with its ``degree`` and the ``label`` of its community.
 
     ``edges`` holds ``node``, ``neighbour`` and ``weight`` in both directions. This is the method of Blondel
     et al. (2008) in bulk: nodes move to the neighbouring community that raises modularity most, then the
     communities become the nodes of a smaller graph. A level ends when a pass promises too little, and the search when
     a level's first pass does. That must happen, since every pass taken multiplies a bounded total of promises.
+
+    A level's edges are shuffled once, into an :class:`Adjacency`; its passes move only labels and volumes.
+    If the ends of ``edges`` are ``codes`` already, the result has the names that those stand for.
     """
+    if codes is None:
+        edges = workspace.materialize(edges)
+        codes = Codes(edges, "node", workspace)
+        edges = codes.encode(edges, "node", "neighbour")
     edges, found = workspace.materialize_measured(edges, weight=F.sum("weight"))
     total_weight = found["weight"] or 1
-    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
-    members = nodes = workspace.materialize(degrees.withColumn("label", F.col("node")))
-    promised, seeds = 0.0, count()
+    degrees, names = workspace.materialize_all(
+        edges.groupBy("node").agg(F.sum("weight").alias("degree")),
+        with_ordinal(codes.names.toDF("node", "name"), "name"),
+    )
+    members = degrees.withColumn("label", F.col("node"))
+    # Within a level, labels are ordinals, so that ties between communities are broken by name.
+    founders = names.select(F.col("ordinal").alias("node"), F.col("node").alias("label"))
+    promised, passes = 0.0, 0
     while True:
-        hot = HotKeys(edges, ["node"], ["neighbour"])
-        for turn in count():
-            moves = _best_moves(edges, nodes, total_weight, next(seeds), hot)
-            moved, found = workspace.materialize_measured(moves, gain=F.coalesce(F.sum("gain"), F.lit(0)))
-            promised += found["gain"]
-            if found["gain"] <= MIN_RELATIVE_GAIN * promised:
-                if turn == 0:
-                    return members
-                break
-            nodes = moved.drop("gain")
-        between = _relabel(_relabel(edges, nodes, "node", hot), nodes, "neighbour", hot).where("node != neighbour")
-        merged = between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-        members, edges = workspace.materialize_all(_relabel(members, nodes, "label"), merged)
-        nodes = nodes.groupBy(F.col("label").alias("node"), "label").agg(F.sum("degree").alias("degree"))
+        alone = degrees.join(names, "node").select("node", "degree", F.col("ordinal").alias("label"), _rests(passes))
+        nodes = workspace.materialize(alone)
+        with Adjacency(edges, links_per_block) as graph:
+            for turn in count():
+                moves = _best_moves(graph, nodes, total_weight, turn)
+                moved, found = workspace.materialize_measured(moves, gain=F.coalesce(F.sum("gain"), F.lit(0)))
+                promised += found["gain"]
+                passes += 1
+                if found["gain"] <= MIN_RELATIVE_GAIN * promised:
+                    break
+                nodes = moved.drop("gain")
+            if turn == 0:
+                return codes.decode(_relabel(members, codes.names.toDF("node", "label"), "label"), "node")
+            nodes = workspace.materialize(_relabel(nodes.drop("rests"), founders, "label"))
+            members, edges = workspace.materialize_all(_relabel(members, nodes, "label"), _edges_between(graph, nodes))
+        degrees = nodes.groupBy(F.col("label").alias("node")).agg(F.sum("degree").alias("degree"))
 
 
 def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +80,10 @@ def track_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     plays, songs = read_tables(spark, data_dir, "plays", "songs")
     ends = ("track_id", "next_track_id")
     both_ways = F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (ends, ends[::-1])))
-    edges = track_transitions(plays).select(F.inline(both_ways), F.col("transitions").alias("weight"))
-    members = louvain(edges, Workspace(spark, "communities")).withColumnRenamed("node", "track_id")
+    workspace = Workspace(spark, "communities")
+    codes = Codes(plays, "track_id", workspace)
+    edges = track_transitions(plays, codes).select(F.inline(both_ways), F.col("transitions").alias("weight"))
+    members = louvain(edges, workspace, codes).withColumnRenamed("node", "track_id")
     communities = members.groupBy("label").agg(
         F.min("track_id").alias("community"), F.count("*").alias("community_size")
     )
@@ -74,31 +102,85 @@ def _relabel(rows: DataFrame, nodes: DataFrame, column: str, hot: HotKeys | None
     return joined.withColumn(column, F.col("new_label")).drop("new_label")
 
 
-def _best_moves(edges: DataFrame, nodes: DataFrame, total_weight: int, seed: int, hot: HotKeys) -> DataFrame:
+def _rests(first_pass: int) -> Column:
+    """A bit for each pass from ``first_pass`` on, which is set if the node with this ``name`` sits it out."""
+    sits_out = f"bigint(pmod(xxhash64(name, {first_pass} + turn), 3) = 0)"
+    turns = f"sequence(0, {_SCHEDULED_PASSES - 1})"
+    return F.expr(f"aggregate({turns}, 0L, (bits, turn) -> bits | shiftleft({sits_out}, turn)) AS rests")
+
+
+def _edges_between(graph: Adjacency, nodes: DataFrame) -> DataFrame:
+    """The summed edges between different communities of ``nodes``."""
+
+    def relabel(block: Block) -> Iterator[dict[str, np.ndarray]]:
+        labels = block.own("label")[np.searchsorted(block.own("node"), block.nodes)]
+        near, far = labels.repeat(np.diff(block.bounds)), block.heard("label")[block.neighbours]
+        crosses = near != far
+        yield {"node": near[crosses], "neighbour": far[crosses], "weight": block.weights[crosses]}
+
+    schema = nodes.select("node", "label", "degree").toDF("node", "neighbour", "weight").schema
+    between = graph.gather(nodes, ["label"], ["label"], relabel, schema)
+    if graph.hubs:
+        of_hubs = _relabel(_relabel(graph.hub_links, nodes, "node", graph.hot), nodes, "neighbour", graph.hot)
+        between = between.unionByName(of_hubs.where("node != neighbour").select(between.columns))
+    return between.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
+def _best_moves(graph: Adjacency, nodes: DataFrame, total_weight: int, turn: int) -> DataFrame:
     """``nodes`` after one pass, with the ``gain`` in modularity that each node's best move promises.
 
     Neighbours that all moved at once would keep swapping places, so a third of the nodes sit each pass out.
+    Of equally good communities, a node takes its own, or else the one with the greatest label.
     """
+
+    def choose(block: Block) -> Iterator[dict[str, np.ndarray]]:
+        own = {name: block.own(name) for name in ("node", "degree", "label", "rests", "volume")}
+        best, gain = own["label"].copy(), np.zeros(len(own["node"]))
+        labels, first, community = np.unique(block.heard("label"), return_index=True, return_inverse=True)
+        volumes, linked = block.heard("volume")[first], np.searchsorted(own["node"], block.nodes)
+        cuts = np.searchsorted(block.bounds, np.arange(0, len(block.weights), _LINKS_PER_SLICE))
+        for start, stop in pairwise(np.unique([*cuts, len(linked)])):
+            places, links = linked[start:stop], slice(block.bounds[start], block.bounds[stop])
+            ties = np.arange(len(places)).repeat(np.diff(block.bounds[start : stop + 1])) * len(labels)
+            options, tie = np.unique(ties + community[block.neighbours[links]], return_inverse=True)
+            weight = np.bincount(tie, block.weights[links])
+            node, option = np.divmod(options, len(labels))
+            degree, starts = own["degree"][places], np.searchsorted(node, np.arange(len(places)))
+
+            is_own = labels[option] == own["label"][places][node]
+            staying = worth(np.add.reduceat(weight * is_own, starts), degree, own["volume"][places] - degree)
+            leaving = np.where(is_own, -np.inf, worth(weight, degree[node], volumes[option]))
+            most = np.maximum.reduceat(leaving, starts)
+            chosen = np.maximum.reduceat(np.where(leaving == most[node], option, 0), starts)
+            best[places] = np.where(most > staying, labels[chosen], best[places])
+            gain[places] = np.maximum(most - staying, 0)
+        yield {**own, "best": best, "gain": gain}
+
+    def worth(weight: np.ndarray | Column, degree: np.ndarray | Column, others: np.ndarray | Column):
+        return 2 * (weight - degree * (others / total_weight)) / total_weight
+
     volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
     placed = join_dimension(nodes, volumes, ["label"], "inner")
-    neighbours = placed.select(F.col("node").alias("neighbour"), "label", "volume")
-    ties = join_dimension(edges, neighbours, ["neighbour"], "inner", hot=hot, sized_like=nodes).drop("neighbour")
-    staying = placed.select("node", "label", "volume", F.lit(0).alias("weight"))
-    options = ties.unionByName(staying).groupBy("node", "label", "volume").agg(F.sum("weight").alias("weight"))
-    options = join_dimension(options, nodes.withColumnRenamed("label", "own_label"), ["node"], "inner", hot=hot)
-
-    is_own, degree = F.col("label") == F.col("own_label"), F.col("degree")
-    others = F.col("volume") - F.when(is_own, degree).otherwise(0)
-    worth = 2 * (F.col("weight") - degree * (others / total_weight)) / total_weight
-    best = F.max(F.struct(worth.alias("worth"), is_own, "label"))
-    sits_out = F.pmod(F.xxhash64("node", F.lit(seed)), 3) == 0
-    return (
-        options.groupBy("node", "degree", "own_label")
-        .agg(best.alias("best"), F.max(F.when(is_own, worth)).alias("own_worth"))
-        .select(
-            "node",
-            degree,
-            F.when(sits_out, F.col("own_label")).otherwise(F.col("best.label")).alias("label"),
-            (F.col("best.worth") - F.col("own_worth")).alias("gain"),
+    schema = nodes.withColumns({"best": F.col("label"), "gain": F.lit(0.0)}).schema.toNullable()
+    moves = graph.gather(placed, ["label", "volume"], ["degree", "label", "rests", "volume"], choose, schema)
+    if graph.hubs:
+        is_own, degree = F.col("option") == F.col("label"), F.col("degree")
+        value = worth(F.col("weight"), degree, F.col("volume") - F.when(is_own, degree).otherwise(0))
+        top = F.max(F.struct(value.alias("worth"), is_own, "option"))
+        of_hubs = (
+            _options_of_hubs(graph, nodes, placed)
+            .groupBy(nodes.columns)
+            .agg(top["option"].alias("best"), (top["worth"] - F.max(F.when(is_own, value))).alias("gain"))
         )
-    )
+        moves = moves.unionByName(of_hubs)
+    sits_out = F.getbit("rests", F.lit(turn % _SCHEDULED_PASSES)) == 1
+    return moves.withColumn("label", F.when(sits_out, F.col("label")).otherwise(F.col("best"))).drop("best")
+
+
+def _options_of_hubs(graph: Adjacency, nodes: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each hub with the ``volume`` of, and its ``weight`` towards, every community that is an ``option`` for it."""
+    neighbours = placed.select(F.col("node").alias("neighbour"), "label", "volume")
+    ties = join_dimension(graph.hub_links, neighbours, ["neighbour"], "inner", hot=graph.hot, sized_like=nodes)
+    staying = placed.where(graph.is_hub).select("node", "label", "volume", F.lit(0).alias("weight"))
+    options = ties.select(staying.columns).union(staying).groupBy("node", F.col("label").alias("option"), "volume")
+    return options.agg(F.sum("weight").alias("weight")).join(F.broadcast(nodes.where(graph.is_hub)), "node")
