@@ -5,45 +5,58 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunemill.operators.joins import HotKeys, join_dimension
+from tunemill.operators.adjacency import LINKS_PER_BLOCK, Adjacency
+from tunemill.operators.codes import Codes
 from tunemill.operators.sequences import track_transitions
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 
 
-def pagerank(transitions: DataFrame, workspace: Workspace, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    transitions: DataFrame,
+    workspace: Workspace,
+    iterations: int = 20,
+    damping: float = 0.85,
+    codes: Codes | None = None,
+    links_per_block: int = LINKS_PER_BLOCK,
+) -> DataFrame:
     """Weighted PageRank over ``transitions``. A track without successors spreads its score over all tracks.
 
-    Each iteration is one join and one aggregation, written to shared storage. The score held by dead ends
-    is summed during that write. A hit's many outgoing edges are salted like any hot key.
+    The edges are shuffled once, into an :class:`Adjacency`. Each iteration moves only scores, and writes them to
+    shared storage. The score held by dead ends is summed during that write. If the tracks of ``transitions`` are
+    ``codes`` already, the result has the ids that those stand for.
     """
-    edges = workspace.materialize(transitions)
-    hot = HotKeys(edges, ["track_id"])
-    leaving = edges.select("track_id", F.lit(0).alias("in_transitions"), F.col("transitions").alias("out_transitions"))
+    edges = transitions.selectExpr("next_track_id AS node", "track_id AS neighbour", "transitions AS weight")
+    edges = workspace.materialize(edges)
+    if codes is None:
+        codes = Codes(edges.select("node").union(edges.select("neighbour")), "node", workspace)
+        edges = codes.encode(edges, "node", "neighbour")
+    arriving = edges.selectExpr("node", "weight AS in_transitions", "0 AS out_transitions")
     degrees = [F.sum(name).alias(name) for name in ("in_transitions", "out_transitions")]
     is_dead_end = F.col("out_transitions") == 0
     tracks, found = workspace.materialize_measured(
-        leaving.union(edges.select("next_track_id", "transitions", F.lit(0))).groupBy("track_id").agg(*degrees),
+        arriving.union(edges.select("neighbour", F.lit(0), "weight")).groupBy("node").agg(*degrees),
         tracks=F.count("*"),
         dead_ends=F.count_if(is_dead_end),
     )
     even_share = 1 / max(found["tracks"], 1)
     scores, stranded = tracks.withColumn("score", F.lit(even_share)), found["dead_ends"] * even_share
 
-    passed_on = (F.col("score") * F.col("transitions") / F.col("out_transitions")).alias("received")
-    received = F.coalesce(F.sum("received"), F.lit(0.0))
+    flow = F.when(is_dead_end, 0.0).otherwise(F.col("score") / F.col("out_transitions"))
     stranded_score = F.coalesce(F.sum(F.when(is_dead_end, F.col("score"))), F.lit(0.0))
-    for _ in range(iterations):
-        flows = join_dimension(edges, scores.drop("in_transitions"), ["track_id"], "inner", hot=hot)
-        inflows = flows.select(F.col("next_track_id").alias("track_id"), passed_on)
-        score = (1 - damping + damping * stranded) * even_share + damping * received
-        per_track = tracks.unionByName(inflows, allowMissingColumns=True).groupBy("track_id")
-        updated = per_track.agg(*degrees, score.alias("score"))
-        scores, found = workspace.materialize_measured(updated, stranded=stranded_score)
-        stranded = found["stranded"]
-    return scores
+    with Adjacency(edges, links_per_block) as graph:
+        for _ in range(iterations):
+            received = graph.sums(scores.withColumn("flow", flow), ["flow"], carried=["out_transitions"])
+            score = (1 - damping + damping * stranded) * even_share + damping * F.col("flow")
+            updated = received.select("node", "out_transitions", score.alias("score"))
+            scores, found = workspace.materialize_measured(updated, stranded=stranded_score)
+            stranded = found["stranded"]
+    ranked = tracks.join(scores.select("node", "score"), "node")
+    return codes.decode(ranked, "node").withColumnRenamed("node", "track_id")
 
 
 def track_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank ``score`` of every track that takes part in a transition. Scores add up to 1."""
-    return pagerank(track_transitions(read_table(spark, data_dir, "plays")), Workspace(spark, "pagerank"))
+    plays, workspace = read_table(spark, data_dir, "plays"), Workspace(spark, "pagerank")
+    codes = Codes(plays, "track_id", workspace)
+    return pagerank(track_transitions(plays, codes), workspace, codes=codes)
