@@ -53,9 +53,15 @@ class PartitionedLog:
 
     A batch lists and reads only the partitions that it needs, so its cost does not grow with the stream's age.
     The one keyword argument names the partition column and derives it, as plain letters, digits and signs.
+
+    A batch is shuffled so that each partition gets few files. If it touches only a few partitions anyway, turn
+    ``gathered`` off: every task then writes its own rows, without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: schemas.Columns, **partition: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, columns: schemas.Columns, gathered: bool = True, **partition: Column
+    ):
+        self._gathered = gathered
         self.spark = spark
         self.path = path
         self.columns = columns
@@ -64,7 +70,9 @@ class PartitionedLog:
     def write(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
         """Store ``rows`` as the content of one batch, and return whole-batch ``aggregates`` taken while writing."""
         name = self._partition_name
-        placed = rows.select(*self.columns, self._partition.alias(name)).hint("rebalance", name)
+        placed = rows.select(*self.columns, self._partition.alias(name))
+        if self._gathered:
+            placed = placed.hint("rebalance", name)
         rows, measured = measuring(placed.withColumn("batch_id", F.lit(batch_id)), aggregates)
         overwrite_written_partitions(rows, self.path, name, "batch_id")
         return measured()
@@ -100,9 +108,10 @@ class RunningTotals:
         columns: schemas.Columns,
         merge: Callable[[DataFrame], DataFrame],
         fold_every: int = 16,
+        gathered: bool = True,
         **partition: Column,
     ):
-        self._log = PartitionedLog(spark, path, columns, **partition)
+        self._log = PartitionedLog(spark, path, columns, gathered, **partition)
         ((self._partition_name, self.partition),) = partition.items()
         self._merge = merge
         self._fold_every = fold_every

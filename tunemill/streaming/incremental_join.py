@@ -55,12 +55,13 @@ class IncrementalJoin:
         self._spark = spark
         self._ledger = DailyTotals(*table("ledger"), days_per_partition)
         self._tables = {
-            name: RunningTotals(*table(name), bucket=hash_bucket(key, buckets)) for name, key in _BUCKET_KEYS.items()
+            name: RunningTotals(*table(name), bucket=hash_bucket(key, buckets), gathered=name in _DIMENSION_KEYS)
+            for name, key in _BUCKET_KEYS.items()
         }
 
     def add(self, plays: DataFrame, listeners: DataFrame, songs: DataFrame, batch_id: int) -> list[int]:
         """Take in one batch, which may be repeated, and return the numbers of the days that it changes."""
-        one = F.lit(1)
+        one = F.lit(1).cast("bigint")
         arrived = {
             **dict.fromkeys(["plays_by_user", "plays_by_track"], plays.withColumn("plays", one)),
             "listeners": listeners.select("user_id", SIGNUP_DAY.column(), one.alias("profiles")),
@@ -68,7 +69,9 @@ class IncrementalJoin:
         }
 
         def remember(name: str) -> tuple[str, list[int]]:
-            return name, self._tables[name].add(_summed(name, arrived[name]), batch_id)["partitions"]
+            # Few plays of a batch share both keys, so they are stored as they come and summed when folded.
+            rows = _summed(name, arrived[name]) if name in _DIMENSION_KEYS else arrived[name]
+            return name, self._tables[name].add(rows, batch_id)["partitions"]
 
         touched = dict(run_together(self._spark, *(partial(remember, name) for name in arrived)))
         with Workspace(self._spark, "corrections") as scratch:

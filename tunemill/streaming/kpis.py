@@ -84,6 +84,8 @@ class LateDimensionRepair(StreamJob):
         arriving = partial(read_arrivals, self.spark, self.inbox)
         feeds = (arriving(name).withColumn("feed", F.lit(name)) for name in LISTENING_TABLES)
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+        # The measures need no song names. Without them, a group's songs share one ledger entry.
+        rows = rows.withColumn("track_name", F.lit(None).cast("string"))
         return rows.select("feed", *TALLIED_COLUMNS, SIGNUP_DAY.source)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
