@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.sources import csv_records
-from tunemill.sources.filesystem import literal_glob
+from tunemill.sources.filesystem import listing_in_few_tasks, literal_glob
 from tunemill.sources.workspace import Workspace
 
 CSV_SUFFIX = ".csv"
@@ -38,11 +38,13 @@ class CsvSource:
 
     def lines(self, spark: SparkSession) -> DataFrame:
         """Every line as ``value``, with its ``file_uri``, its ``block`` and the ``file_size``."""
-        return self.scan(spark.read.format("text").option("lineSep", "\n"))
+        return self.scan(spark, spark.read.format("text").option("lineSep", "\n"))
 
-    def scan(self, reader: DataFrameReader) -> DataFrame:
+    def scan(self, spark: SparkSession, reader: DataFrameReader) -> DataFrame:
         """What ``reader`` makes of the files, with the same three columns."""
-        rows = reader.load([literal_glob(path) for path in self.paths], **CSV_LOOKUP).selectExpr(
+        with listing_in_few_tasks(spark):
+            files = reader.load([literal_glob(path) for path in self.paths], **CSV_LOOKUP)
+        rows = files.selectExpr(
             "*", "_metadata.file_path AS file_uri", "_metadata.file_block_start AS block", "_metadata.file_size"
         )
         return rows if self.left_out is None else rows.where(~self.left_out)
@@ -80,7 +82,7 @@ class CsvFiles:
         width = max([min_fields, *map(len, self.layouts)])
         columns = {f"field_{place}": "string" for place in range(width)}
         reader = self.spark.read.format("csv").schema(schemas.ddl(columns)).options(header=True, **csv_records.DIALECT)
-        rows = self.source.scan(reader).drop("file_size")
+        rows = self.source.scan(self.spark, reader).drop("file_size")
         if self.folded_files:
             parsed = F.from_csv("record", schemas.ddl(columns), csv_records.DIALECT)
             stitched = self.folded_records().where(~F.col("is_header")).withColumn("row", parsed)

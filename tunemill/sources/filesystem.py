@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from threading import Lock
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunemill import schemas
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+_listing = Lock()
+
 
 class StoragePath:
     """A path on any file system that the session's Hadoop configuration can reach."""
@@ -81,6 +86,21 @@ def literal_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+@contextmanager
+def listing_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Let readers that are opened in this block list their paths with one task per core.
+
+    By default Spark starts a task for each path, whose report to the driver is far larger than the file's status.
+    """
+    with _listing:
+        configured = spark.conf.get(LISTING_TASKS_SETTING)
+        spark.conf.set(LISTING_TASKS_SETTING, min(int(configured), spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(LISTING_TASKS_SETTING, configured)
+
+
 def read_parquet_if_present(
     spark: SparkSession, columns: schemas.Columns, table: str, partitions: Sequence[str] | None = None
 ) -> DataFrame:
