@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
+from tunemill.operators.codes import Codes
 from tunemill.operators.enrich import track_genres
 from tunemill.operators.joins import HotKeys, join_dimension
 from tunemill.operators.sequences import track_transitions
@@ -23,10 +24,11 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     Two kinds of evidence vote with equal weight: the genres that the track's listeners otherwise play, and
     the genres played just before and after it. A track with neither gets the most common genre, with no confidence.
     """
-    distinct_pairs = plays.where(present("track_id")).select("user_id", "track_id").distinct()
-    pairs, transitions = workspace.materialize_all(distinct_pairs, track_transitions(plays))
-    audiences = pairs.groupBy("track_id").agg(F.count("user_id").alias("listener_count"))
-    tracks = workspace.materialize(audiences.join(labels, "track_id", "left"))
+    codes = Codes(plays, "track_id", workspace)
+    distinct_pairs = codes.encode(plays.where(present("track_id")).select("user_id", "track_id"), "track_id").distinct()
+    pairs, transitions = workspace.materialize_all(distinct_pairs, track_transitions(plays, codes))
+    audiences = codes.decode(pairs.groupBy("track_id").agg(F.count("user_id").alias("listener_count")), "track_id")
+    tracks = workspace.materialize(codes.encode(audiences.join(labels, "track_id", "left"), "track_id"))
     unlabelled = tracks.where(F.col("track_genre").isNull()).select("track_id", "listener_count")
     # Everyone plays a hit, so it says little about taste.
     voice = 1 / F.sqrt(F.col("listener_count") + 1)
@@ -35,7 +37,7 @@ def predict_genres(plays: DataFrame, labels: DataFrame, workspace: Workspace) ->
     votes = _listener_votes(pairs, labelled, unlabelled).union(_neighbour_votes(transitions, labelled, unlabelled))
     winners = _shares(votes, "track_id").groupBy("track_id").agg(F.max(F.struct("vote", "track_genre")).alias("winner"))
     commonest = labels.groupBy("track_genre").count().orderBy(F.desc("count"), "track_genre").limit(1).drop("count")
-    return unlabelled.join(winners, "track_id", "left").select(
+    return codes.decode(unlabelled.join(winners, "track_id", "left"), "track_id").select(
         *unlabelled.columns,
         F.coalesce("winner.track_genre", commonest.scalar()).alias("predicted_genre"),
         F.coalesce("winner.vote", F.lit(0.0)).alias("confidence"),
