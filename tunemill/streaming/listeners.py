@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
 from tunemill.functions.times import DAY, at_most_apart, slot_number
+from tunemill.operators.joins import join_on
 from tunemill.operators.sequences import SESSION_GAP
 from tunemill.sources.batch_log import PartitionedLog, RunningTotals, hash_bucket
 from tunemill.sources.tables import read_table
@@ -77,7 +78,7 @@ class ListeningSessions(StreamJob):
         self._bucket = hash_bucket("user_id", buckets)
         activity = {**_SPAN, "slot": "bigint", "track_id": "string"}
         week = F.concat_ws("_", self._bucket, _week("session_start"))
-        self._activity = PartitionedLog(spark, f"{output}/activity", activity, bucket_week=week)
+        self._activity = PartitionedLog(spark, f"{output}/activity", activity, gathered=False, bucket_week=week)
         change, weeks = {**SESSION, "change": "int"}, F.concat_ws("_", week, _week("session_end"))
         self._changes = PartitionedLog(spark, f"{output}/session_changes", change, bucket_weeks=weeks)
 
@@ -114,13 +115,10 @@ class ListeningSessions(StreamJob):
         return _standing(self._changes.read())
 
     def _record_activity(self, batch: DataFrame, batch_id: int) -> dict[str, list[int]]:
-        """Store the batch per listener, slot and track, and tell in which buckets and weeks it may touch a session."""
-        slot = F.col("slot")
-        activity = batch.groupBy("user_id", slot_number("listen_time", SESSION_GAP).alias("slot"), "track_id").agg(
-            F.min("listen_time").alias("session_start"),
-            F.max("listen_time").alias("session_end"),
-            F.count("*").alias("play_count"),
-        )
+        """Store each play under its slot, and tell in which buckets and weeks the batch may touch a session."""
+        slot, time = F.col("slot"), F.col("listen_time")
+        span = {"session_start": time, "session_end": time, "play_count": F.lit(1).cast("bigint")}
+        activity = batch.withColumns({**span, "slot": slot_number(time, SESSION_GAP)})
         around = F.array_union(*(F.collect_set(F.floor((slot + step) / _SLOTS_PER_WEEK)) for step in (-1, 1)))
         return self._activity.write(activity, batch_id, weeks=around, buckets=F.collect_set(self._bucket))
 
@@ -182,10 +180,17 @@ def _members_of_changed_sessions(sessions: DataFrame, new_slots: DataFrame) -> D
 
 
 def _with_distinct_tracks(sessions: DataFrame, activity: DataFrame) -> DataFrame:
-    slots = F.sequence(slot_number("session_start", SESSION_GAP), slot_number("session_end", SESSION_GAP))
+    """Count tracks where a listener's day is joined. Only those of sessions that pass midnight are shuffled again."""
+    first_day, last_day = (slot_number(end, DAY) for end in ("session_start", "session_end"))
+    in_session = F.col("slot").between(*(slot_number(end, SESSION_GAP) for end in ("session_start", "session_end")))
+    played = activity.select("user_id", "slot", "track_id", F.floor(F.col("slot") / (DAY // SESSION_GAP)).alias("day"))
+    by_day = sessions.withColumn("day", F.explode(F.sequence(first_day, last_day)))
     return (
-        sessions.withColumn("slot", F.explode(slots))
-        .join(activity.select("user_id", "slot", "track_id"), ["user_id", "slot"])
+        join_on(played, by_day, ["user_id", "day"], "inner", condition=in_session)
+        .groupBy(*_SPAN, "day", F.when(first_day < last_day, F.col("track_id")).alias("overnight_track"))
+        .agg(F.count_distinct("track_id").alias("tracks"))
+        .groupBy(*_SPAN, "overnight_track")
+        .agg(F.max("tracks").alias("tracks"))
         .groupBy(*_SPAN)
-        .agg(F.count_distinct("track_id").alias("distinct_tracks"))
+        .agg(F.sum("tracks").alias("distinct_tracks"))
     )
