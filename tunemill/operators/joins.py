@@ -17,6 +17,9 @@ MAX_HOT_KEYS = 256
 # Hot keys are cut into slices this much smaller than a partition, so that a few landing together do no harm.
 SLICES_PER_PARTITION = 32
 
+# Stored bytes for a task that holds each of its rows several times over in a hash table.
+SMALL_TASK_BYTES = 8 * 2**20
+
 
 class HotKeys:
     """The keys of ``rows`` that would overfill a shuffle partition.
@@ -59,10 +62,20 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def small_partitions(stored: DataFrame) -> int:
+    """Enough partitions for a step that multiplies what it derives from a ``stored`` table, however large that is."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, ceil(estimated_bytes(stored) / SMALL_TASK_BYTES))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def join_on(
@@ -104,8 +117,9 @@ def join_dimension(
     dimension rows are replicated. The salt hashes the fact and its input partition, so even identical
     facts spread out, and a retried task gives each the same salt whatever order it sees them in.
 
-    ``weight`` names an additive count column: facts that are equal apart from it are merged before
-    they are shuffled. ``hot`` says where to look for hot keys if ``facts`` is costly to compute.
+    ``weight`` names an additive count column: facts that are equal apart from it are merged first. That takes a
+    shuffle of its own, so it pays only if most facts merge, which plays that carry their listener do not.
+    ``hot`` says where to look for hot keys if ``facts`` is costly to compute.
     Spark takes a join to be as large as the product of its inputs, so for a dimension that is itself
     a join, ``sized_like`` can name a table with as many rows of about the same width.
     """

@@ -15,7 +15,7 @@ from tunemill.functions.measures import at_least_one, seconds_per_listener
 from tunemill.functions.times import month_start, utc_day, week_start
 from tunemill.operators import kpis
 from tunemill.operators.enrich import counted_plays, enrich, listener_weights, song_weights
-from tunemill.operators.joins import join_dimension, join_on
+from tunemill.operators.joins import HotKeys, join_dimension, join_on, small_partitions
 from tunemill.operators.kpis import LISTEN_DAY, LISTEN_HOUR, SIGNUP_DAY, Period
 from tunemill.operators.ranking import top_with_ties
 from tunemill.operators.versions import latest_deliveries
@@ -52,6 +52,7 @@ def daily_genre_kpis_deduplicated(spark: SparkSession, data_dir: str) -> DataFra
         plays.select(*schemas.PLAY).distinct(),
         latest_deliveries(listeners, "user_id", schemas.LISTENER).select(*schemas.LISTENER),
         latest_deliveries(songs, "track_id", schemas.SONG).select(*schemas.SONG),
+        hot=HotKeys(plays, ["user_id"], ["track_id"]),
     )
     return kpis.genre_kpis(kpis.tally_rows(rows, SIGNUP_DAY), SIGNUP_DAY)
 
@@ -80,8 +81,9 @@ def top_genres_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly, monthly and all-time measures, per genre and over all genres.
 
-    Unique listeners are exact, which sums of daily rows cannot give. The six grouping sets expand
-    per-listener totals rather than plays.
+    Unique listeners are exact, which sums of daily rows cannot give. Per-listener totals, of which even the busiest
+    account has only one per week, month and genre, are dealt by listener into partitions of bounded size. Each is
+    expanded to the six groupings and counted there, so only partial counts are shuffled.
     """
     plays, listeners, songs = read_listening_tables(spark, data_dir)
     day = utc_day("listen_time")
@@ -90,24 +92,20 @@ def genre_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     per_listener = _listener_totals(
         facts, listener_weights(listeners), song_weights(songs, "track_genre"), "week", "month", "track_genre"
     )
-    grouping_sets = [[*span, *genre] for span in (["week"], ["month"], []) for genre in (["track_genre"], [])]
-    period = F.when(F.grouping("week") == 0, "week").when(F.grouping("month") == 0, "month").otherwise("all")
-    rolled_up = per_listener.groupingSets(grouping_sets, "week", "month", "track_genre").agg(
-        period.alias("period"),
-        (F.grouping("track_genre") == 1).alias("all_genres"),
-        F.sum("listens").alias("listen_count"),
-        F.count_distinct("user_id").alias("unique_listeners"),
-        F.sum("listening_ms").alias("total_listening_time"),
-    )
-    return rolled_up.select(
-        "period",
-        F.coalesce("week", "month").alias("period_start"),
-        "all_genres",
-        "track_genre",
-        "listen_count",
-        "unique_listeners",
-        "total_listening_time",
-        seconds_per_listener(),
+    starts = {"week": "week", "month": "month", "all": "date(NULL)"}
+    periods = ", ".join(f"struct('{name}' AS period, {start} AS period_start)" for name, start in starts.items())
+    return (
+        per_listener.repartition(small_partitions(plays), "user_id")
+        .selectExpr("*", f"inline(array({periods}))")
+        .withColumn("all_genres", F.explode(F.lit([False, True])))
+        .withColumn("track_genre", F.when(~F.col("all_genres"), F.col("track_genre")))
+        .groupBy("period", "period_start", "all_genres", "track_genre")
+        .agg(
+            F.sum("listens").alias("listen_count"),
+            F.count_distinct("user_id").alias("unique_listeners"),
+            F.sum("listening_ms").alias("total_listening_time"),
+        )
+        .select("*", seconds_per_listener())
     )
 
 
@@ -149,7 +147,7 @@ def _tallies_per(period: Period, spark: SparkSession, data_dir: str) -> DataFram
 
 def _listener_totals(facts: DataFrame, profiles: DataFrame, entries: DataFrame, *grain: str) -> DataFrame:
     """``joined_rows``, ``listens`` and ``listening_ms`` of the production join per listener and ``grain``."""
-    with_songs = join_dimension(facts, entries, ["track_id"], null_safe=True, weight="plays")
+    with_songs = join_dimension(facts, entries, ["track_id"], null_safe=True)
     joined_rows = F.col("plays") * at_least_one("entries")
     measures = {
         "joined_rows": joined_rows,
