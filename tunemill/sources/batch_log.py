@@ -39,7 +39,7 @@ class BatchLog:
     def write(self, rows: DataFrame, batch_id: int, /, **aggregates: Column) -> dict:
         """Store ``rows`` as the content of one batch, and return whole-batch ``aggregates`` taken while writing."""
         rows, measured = measuring(rows.select(*self.columns), aggregates)
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}", compression="zstd")
         return measured()
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def arrival_waves(rows: DataFrame, waves: int) -> list[Column]:
 
 def append_to_inbox(table: str, rows: DataFrame, inbox: str) -> None:
     """Let ``rows`` arrive as new Parquet files."""
-    rows.write.mode("append").parquet(f"{inbox}/{table}")
+    rows.write.mode("append").parquet(f"{inbox}/{table}", compression="zstd")
 
 
 def replay(
