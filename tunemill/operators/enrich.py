@@ -22,13 +22,14 @@ PLAY_KEYS = {"user_id": "user_id_1", "track_id": "track_id_1"}
 HARMLESS_REPEATS = 8
 
 
-def enrich(plays: DataFrame, listeners: DataFrame, songs: DataFrame) -> DataFrame:
+def enrich(plays: DataFrame, listeners: DataFrame, songs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The production join: every play with its listener's and its song's columns.
 
     Null keys match each other and the play's keys are kept, so unknown listeners and tracks still
     count. An undeclared column that both sides of a join have gets ``_x`` on the left and ``_y`` on the right.
+    ``hot`` says where to look for hot listeners and tracks if ``plays`` is costly to compute.
     """
-    hot = HotKeys(plays, ["user_id"], ["track_id"])
+    hot = hot or HotKeys(plays, ["user_id"], ["track_id"])
     rows, declared = plays, set(schemas.PLAY)
     for dimension, key, own in ((listeners, "user_id", schemas.LISTENER), (songs, "track_id", schemas.SONG)):
         clashes = ({name.lower() for name in rows.columns} & {name.lower() for name in dimension.columns}) - {key}
