@@ -118,7 +118,7 @@ def track_genres(songs: DataFrame) -> DataFrame:
 def plays_by_genre(plays: DataFrame, songs: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each play once under every genre of its track, with an additive count ``plays``."""
     facts = counted_plays(plays, "track_id", *columns)
-    return join_dimension(facts, track_genres(songs), ["track_id"], "inner", weight="plays").drop("track_id")
+    return join_dimension(facts, track_genres(songs), ["track_id"], "inner").drop("track_id")
 
 
 def listener_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
