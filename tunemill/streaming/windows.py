@@ -12,6 +12,7 @@ from tunemill.functions.conditions import complete_rows
 from tunemill.functions.measures import at_least_one
 from tunemill.functions.times import DAY, HOUR, month_start, slot_number, slot_start, utc_day, utc_hour
 from tunemill.operators.enrich import song_weights
+from tunemill.operators.joins import small_partitions
 from tunemill.operators.ranking import first_per_group
 from tunemill.sources.batch_log import PartitionedLog, RunningTotals
 from tunemill.sources.keyed_table import KeyedTable
@@ -63,7 +64,8 @@ class TrendingTracks(StreamJob):
     """Publishes the top tracks of every 24-hour window, sliding by six hours.
 
     Counts are stored once per six-hour slide rather than once per window. A batch ranks again only the
-    windows that hold one of its slides, reading only the weeks around them.
+    windows that hold one of its slides, reading only the weeks around them. Those counts are dealt by track into
+    partitions of bounded size before they are repeated for each window, so only leaders are shuffled after that.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, output: str):
@@ -92,8 +94,9 @@ class TrendingTracks(StreamJob):
         reach = range(_SLIDES_PER_WINDOW)
         windows = {touched - back for touched in slides for back in reach}
         weeks = {(window + ahead) // _SLIDES_PER_WEEK for window in windows for ahead in reach}
+        stored = self._counts.read_part(weeks, range(batch_id + 1))
         totals = (
-            self._counts.read_part(weeks, range(batch_id + 1))
+            stored.repartition(small_partitions(stored), "track_id")
             .withColumn("first_slide", F.explode(F.sequence(slide - reach[-1], slide)))
             .where(first_slide.isin(windows))
             .groupBy(first_slide, "track_id")
