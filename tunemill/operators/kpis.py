@@ -37,6 +37,8 @@ TALLIED_COLUMNS = ("user_id", "track_id", "track_genre", "track_name", "duration
 # The plain join is the quicker plan, and is used unless often repeated keys inflate it by more than this factor.
 MAX_INFLATION = 2
 
+_LISTENER_SLICES = 64
+
 _TOTALS = ("listen_count", "unique_listeners", "total_listening_time")
 
 
@@ -129,21 +131,25 @@ def genre_kpis(
     neither list, and one with a null genre has no song list.
     """
     group = [period.name, "track_genre"]
-    # A song counts towards its group's totals and also stands alone. Both travel in one plan, which never branches.
-    is_song = F.col("is_song")
-    roles = F.when(present("listens"), F.lit([False, True])).otherwise(F.lit([False]))
+    # Songs, listeners and each group's totals travel in one plan, which never branches. Only leading songs are
+    # shuffled a second time. Listeners all tie, so the ranking keeps them, in slices that spread a large group.
+    is_song, is_listener = F.col("is_song"), F.grouping("user_id") == 0
     summed = (
-        compact_tallies(tallies, period)
-        .withColumn("is_song", F.explode(roles))
-        .groupBy(*group, is_song, F.when(is_song, F.col("track_name")).alias("track_name"))
-        .agg(*_totals(listeners=F.count("user_id")))
+        tallies.groupingSets([[*group, "track_name"], [*group, "user_id"], group], *group, "track_name", "user_id")
+        .agg(
+            (F.grouping("track_name") == 0).alias("is_song"),
+            F.when(~is_listener, F.sum("listens")).alias("listens"),
+            F.when(~is_listener & (F.grouping("track_name") == 1), F.sum("listening_ms")).alias("listening_ms"),
+        )
+        .where(present("listens") | present("user_id"))
+        .withColumn("slice", F.when(present("user_id"), F.pmod(F.xxhash64("user_id"), _LISTENER_SLICES)))
     )
     songs = join_names(ranked_names("track_name", TOP_SONGS), separator)
     groups = (
-        top_with_ties(summed, [*group, "is_song"], "listen_count", TOP_SONGS)
-        .repartition(period.name)
+        top_with_ties(summed, [*group, "is_song", "slice"], "listens", TOP_SONGS)
+        .withColumn("listens", F.when(~is_song, F.col("listens")))
         .groupBy(group)
-        .agg(*(F.max(F.when(~is_song, F.col(name))).alias(name) for name in _TOTALS), songs.alias(song_list))
+        .agg(*_totals(listeners=F.count("slice")), songs.alias(song_list))
         .withColumn(song_list, F.when(present(*group), F.col(song_list)))
         .select(*group, *_TOTALS, seconds_per_listener(guard_zero), song_list)
     )
