@@ -73,7 +73,7 @@ def approx_listening_time_quantiles(spark: SparkSession, data_dir: str) -> DataF
     durations = song_weights(songs.where(present("track_genre", "duration_ms")), "track_genre")
     facts = counted_plays(plays.where(present("user_id")), "user_id", "track_id")
     totals = (
-        join_dimension(facts, durations, ["track_id"], "inner", weight="plays")
+        join_dimension(facts, durations, ["track_id"], "inner")
         .groupBy("track_genre", "user_id")
         .agg(F.sum(F.col("plays") * F.col("duration_ms")).alias("total_ms"))
     )
