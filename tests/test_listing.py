@@ -11,6 +11,7 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 STREAMS = [
     "stream_landing_to_serving",
+    "stream_ingest_plays",
 ]
 
 
