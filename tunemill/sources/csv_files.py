@@ -3,11 +3,14 @@
 A single Spark scan maps every file's fields by position, and silently swaps reordered columns. So a
 first pass finds each file's header and whether its fields hold line breaks, and a second picks the fields by
 name. The files are scanned together whatever the number of layouts, and a large file is split between tasks.
+
+Spark's readers spend far longer on listing and opening a small file than on its records, and list it on the driver.
+Small files are therefore best read once into a table of lines, which both passes then scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -28,26 +31,39 @@ MAX_FILTERED_FILES = 1000
 # Records are joined to facts about their file in stretches of this size, so a huge file is no hot key.
 STRETCH_BYTES = 64 * 1024 * 1024
 
+# from_csv takes this character for the end of a line, which Spark's file reader does not.
+_FROM_CSV_LINE_END = "\uffff"
+
 
 @dataclass(frozen=True)
 class CsvSource:
-    """The CSV files at or below ``paths``, which must exist, except those whose ``file_uri`` is ``left_out``."""
+    """The CSV files at or below ``paths``, which must exist, and those ``packed`` by :func:`pack_lines`."""
 
     paths: Sequence[str]
-    left_out: Column | None = None
+    packed: DataFrame | None = None
+
+    def union(self, of_paths: Callable[[], DataFrame], of_packed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows made from the files at ``paths``, and those made from the ``packed`` lines."""
+        if self.packed is None:
+            return of_paths()
+        rows = of_packed(self.packed)
+        return of_paths().unionByName(rows) if self.paths else rows
+
+    def has_files(self, spark: SparkSession) -> bool:
+        """Whether there is any file, even an empty one."""
+        return (self.packed is not None and not self.packed.isEmpty()) or bool(self.lines(spark).inputFiles())
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """Every line as ``value``, with its ``file_uri``, its ``block`` and the ``file_size``."""
+        """Every line at ``paths`` as ``value``, with its ``file_uri``, its ``block`` and the ``file_size``."""
         return self.scan(spark, spark.read.format("text").option("lineSep", "\n"))
 
     def scan(self, spark: SparkSession, reader: DataFrameReader) -> DataFrame:
-        """What ``reader`` makes of the files, with the same three columns."""
+        """What ``reader`` makes of the files at ``paths``, with the same three columns."""
         with listing_in_few_tasks(spark):
             files = reader.load([literal_glob(path) for path in self.paths], **CSV_LOOKUP)
-        rows = files.selectExpr(
+        return files.selectExpr(
             "*", "_metadata.file_path AS file_uri", "_metadata.file_block_start AS block", "_metadata.file_size"
         )
-        return rows if self.left_out is None else rows.where(~self.left_out)
 
 
 @dataclass(frozen=True)
@@ -72,7 +88,7 @@ class CsvFiles:
 
     def exist(self) -> bool:
         """Whether there is any file, even an empty one."""
-        return bool(self.layouts or self.source.lines(self.spark).inputFiles())
+        return bool(self.layouts) or self.source.has_files(self.spark)
 
     def by_position(self, min_fields: int = 1) -> DataFrame:
         """Every record after a header, as ``file_uri``, ``block`` and an array of ``fields``; empty fields are null.
@@ -82,11 +98,22 @@ class CsvFiles:
         width = max([min_fields, *map(len, self.layouts)])
         columns = {f"field_{place}": "string" for place in range(width)}
         reader = self.spark.read.format("csv").schema(schemas.ddl(columns)).options(header=True, **csv_records.DIALECT)
-        rows = self.source.scan(self.spark, reader).drop("file_size")
+
+        def scanned() -> DataFrame:
+            rows = self.source.scan(self.spark, reader).drop("file_size")
+            return self._of_files(rows, folded=False) if self.folded_files else rows
+
+        def parsed(records: DataFrame, record: Column) -> DataFrame:
+            row = F.from_csv(record, schemas.ddl(columns), csv_records.DIALECT)
+            return records.where(~F.col("is_header")).withColumn("row", row).select("file_uri", "block", "row.*")
+
+        def unpacked(lines: DataFrame) -> DataFrame:
+            records = lines.where(~F.col("folded") & csv_records.has_content(F.col("line")))
+            return parsed(records, csv_records.without_line_end(F.col("line")))
+
+        rows = self.source.union(scanned, unpacked)
         if self.folded_files:
-            parsed = F.from_csv("record", schemas.ddl(columns), csv_records.DIALECT)
-            stitched = self.folded_records().where(~F.col("is_header")).withColumn("row", parsed)
-            rows = self._of_files(rows, folded=False).unionByName(stitched.select("file_uri", "block", "row.*"))
+            rows = rows.unionByName(parsed(self.folded_records(), F.col("record")))
         return rows.select("file_uri", "block", F.array(*columns).alias("fields"))
 
     def by_name(self, names: Mapping[str, str], null_tokens: Sequence[str] = ()) -> DataFrame:
@@ -110,8 +137,15 @@ class CsvFiles:
 
     def folded_records(self) -> DataFrame:
         """The unparsed records of the folded files; see :func:`csv_records.stitch_records`."""
-        lines = csv_records.numbered_lines(self._of_files(self.source.lines(self.spark), folded=True, join=False))
-        return csv_records.stitch_records(self._of_files(lines, folded=True))
+
+        def scanned() -> DataFrame:
+            text = self._of_files(self.source.lines(self.spark), folded=True, join=False)
+            return self._of_files(csv_records.numbered_lines(text), folded=True)
+
+        def unpacked(lines: DataFrame) -> DataFrame:
+            return lines.where("folded").select("file_uri", "block", "line_no", "line")
+
+        return csv_records.stitch_records(self.source.union(scanned, unpacked))
 
     def with_unclosed_quote(self) -> DataFrame:
         """The ``file_uri`` of each file that ends inside quotes."""
@@ -138,10 +172,37 @@ def join_files(records: DataFrame, headers: DataFrame, *facts: Column, how: str
     return placed.join(headers.select("file_uri", stretches, *facts), ["file_uri", "stretch"], how).drop("stretch")
 
 
+def pack_lines(files: DataFrame) -> DataFrame:
+    """Replace the binary ``content`` of CSV ``files``, which have a ``file_uri``, by a row for each ``line``.
+
+    A line has a ``block`` and ``line_no``, says whether it ``is_header``, and carries the ``file_size`` and whether the
+    file is ``folded``. A file that must be scanned instead, such as one without content, gets one null line.
+    """
+    content, text = F.col("content").cast("string"), F.col("text")
+    without_mark = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    texts = files.withColumn("text", F.when(~content.contains(_FROM_CSV_LINE_END), without_mark))
+    described = texts.withColumn("lines", F.split(text, "\n")).withColumns(
+        {
+            "file_size": F.octet_length("content").cast("bigint"),
+            "folded": F.exists("lines", _breaks_field),
+            "header_no": F.regexp_count(F.regexp_extract(text, r"\A[\x00-\x20]*+", 0), F.lit("\n")),
+        }
+    )
+    return described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).select(
+        *files.drop("content").columns,
+        "file_size",
+        "folded",
+        F.lit(0).cast("bigint").alias("block"),
+        F.col("line_no").cast("bigint").alias("line_no"),
+        "line",
+        (F.col("line_no") == F.col("header_no")).alias("is_header"),
+    )
+
+
 def inspect_csv(workspace: Workspace, groups: Mapping[str, CsvSource]) -> dict[str, CsvFiles]:
     """Find the headers of several groups of files in one job."""
     spark = workspace.spark
-    scans = (_first_lines(source.lines(spark)).withColumn("group", F.lit(name)) for name, source in groups.items())
+    scans = (_headers(source, spark).withColumn("group", F.lit(name)) for name, source in groups.items())
     headers, found = workspace.materialize_measured(reduce(DataFrame.union, scans), cut=F.count_if("header_is_cut"))
     files = _describe(headers, groups)
     if not found["cut"]:
@@ -170,21 +231,31 @@ def _describe(headers: DataFrame, groups: Mapping[str, CsvSource]) -> dict[str,
     }
 
 
+def _headers(source: CsvSource, spark: SparkSession) -> DataFrame:
+    def unpacked(lines: DataFrame) -> DataFrame:
+        return lines.where("is_header").select("file_uri", F.col("line").alias("first_line"), "folded", "file_size")
+
+    files, first = source.union(lambda: _first_lines(source.lines(spark)), unpacked), F.col("first_line")
+    return files.where(csv_records.has_content(first)).select(
+        "file_uri",
+        csv_records.header_names(first).alias("header"),
+        "folded",
+        "file_size",
+        csv_records.ends_inside_quotes(first).alias("header_is_cut"),
+    )
+
+
 def _first_lines(text: DataFrame) -> DataFrame:
-    line, first = F.col("line"), F.col("first_line")
+    line = F.col("line")
     place_in_file = F.when((F.col("block") == 0) & csv_records.has_content(line), F.col("line_no"))
-    breaks_field = csv_records.ends_inside_quotes(line) | csv_records.without_line_end(line).contains("\r")
     # collect_set makes Spark aggregate in a hash table; min_by on text alone would sort every line.
     lines = text.withColumns({"line": F.col("value"), "line_no": F.monotonically_increasing_id()})
-    files = lines.groupBy("file_uri").agg(
+    return lines.groupBy("file_uri").agg(
         F.min_by(line, place_in_file).alias("first_line"),
-        F.array_max(F.collect_set(breaks_field)).alias("folded"),
+        F.array_max(F.collect_set(_breaks_field(line))).alias("folded"),
         F.max("file_size").alias("file_size"),
     )
-    return files.where(first.isNotNull()).select(
-        "file_uri",
-        csv_records.header_names(first).alias("header"),
-        "folded",
-        "file_size",
-        csv_records.ends_inside_quotes(first).alias("header_is_cut"),
-    )
+
+
+def _breaks_field(line: Column) -> Column:
+    return csv_records.ends_inside_quotes(line) | csv_records.without_line_end(line).contains("\r")

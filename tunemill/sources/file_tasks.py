@@ -1,10 +1,11 @@
-"""Listing, writing and copying single files in tasks, under any name. Spark's own sources hide or refuse some."""
+"""Listing, reading, writing and copying files in tasks, under any name. Spark's own sources hide or refuse some."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import batched
+from math import ceil
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +19,8 @@ from tunemill.sources.workspace import Workspace
 LEVELS_PER_JOB = 3
 
 _ENTRIES_PER_BATCH = 10_000
+_FILES_PER_TASK = 2000
+_FILES_PER_BATCH = 32
 
 
 def list_files(workspace: Workspace, root: str, folders: Sequence[str]) -> DataFrame:
@@ -55,6 +58,29 @@ def list_files(workspace: Workspace, root: str, folders: Sequence[str]) -> DataF
         entries = entries.where(is_folder)
 
 
+def read_files(files: DataFrame, root: str, max_bytes: int) -> DataFrame:
+    """Add the binary ``content`` of each ``file_path`` below ``root``, or null if it is longer than ``max_bytes``."""
+    uri = arrow_uri(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes | None:
+            with store.open_input_file(f"{base}/{path}") as file:
+                return file.read() if file.size() <= max_bytes else None
+
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                some = batch.slice(start, _FILES_PER_BATCH)
+                contents = [content(path) for path in some["file_path"].to_pylist()]
+                yield pa.record_batch([*some.columns, pa.array(contents, pa.binary())], [*some.schema.names, "content"])
+
+    count = files.count()
+    tasks = max(1, min(count, files.sparkSession.sparkContext.defaultParallelism), ceil(count / _FILES_PER_TASK))
+    schema = files.withColumn("content", F.lit(None).cast("binary")).schema
+    return files.repartition(tasks, "file_path").mapInArrow(read, schema)
+
+
 def write_files(files: DataFrame, root: str, copy_from: str | None = None) -> None:
     """Write each ``file_path`` below ``root`` from its ``content``, or its ``source_path`` below ``copy_from``."""
     target_uri, source_uri = arrow_uri(root), copy_from and arrow_uri(copy_from)

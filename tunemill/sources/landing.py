@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.parsing import parse_columns
-from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, CsvSource, inspect_csv
-from tunemill.sources.file_tasks import list_files, write_files
+from tunemill.sources.csv_files import CSV_SUFFIX, CsvFiles, CsvSource, inspect_csv, pack_lines
+from tunemill.sources.file_tasks import list_files, read_files, write_files
 from tunemill.sources.filesystem import StoragePath
 from tunemill.sources.tables import read_table
 from tunemill.sources.workspace import Workspace
 
 INGESTION_FOLDER = "ingestion_folder"
 
+# Files up to this size are read whole, many to a task. Larger ones go to Spark's readers, which can split them.
+SMALL_FILE_BYTES = 2**20
+
 # Names that the jobs add to landed rows, and that an undeclared column therefore cannot keep.
 _RESERVED_NAMES = ("", "file_uri", "batch_file", "batch_id")
 
@@ -29,8 +32,8 @@ _AWKWARD = {"/_": "/%5F", "/.": "/%2E", "._COPYING_": "%2E_COPYING_", ":": "%3A"
 class LandingArea:
     """Files at any depth below ``<root>/ingestion_folder/<feed>/``. They are only ever read.
 
-    The :meth:`manifest` decides what is input. The few input files that Spark would skip or cannot open under their
-    own names are read from copies in the run's workspace.
+    The :meth:`manifest` decides what is input. Small files are read once, into a table of lines in the run's
+    workspace. Of the others, those that Spark would skip or cannot open under their own names are read from copies.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,14 +57,20 @@ class LandingArea:
     def inspect(self, workspace: Workspace, *feeds: str) -> dict[str, CsvFiles]:
         """All input files of ``feeds``, by default of all feeds."""
         feeds = feeds or tuple(schemas.FEEDS)
-        folders = {feed: self._feed_folder(self.root, feed) for feed in feeds}
-        return self._inspect(workspace, folders, self.manifest(workspace, *feeds).where("is_input"))
+        return self.inspect_listed(workspace, self.manifest(workspace, *feeds).where("is_input"), *feeds)
 
     def inspect_listed(self, workspace: Workspace, files: DataFrame, *feeds: str) -> dict[str, CsvFiles]:
-        """Just the input ``files`` of ``feeds``: a bounded number of manifest rows, whose paths are collected."""
-        plain = files.where(~_is_awkward(F.col("file_path"))).collect()
-        paths = {feed: [f"{self.root}/{file.file_path}" for file in plain if file.feed == feed] for feed in feeds}
-        return self._inspect(workspace, paths, files)
+        """Just the input ``files`` of ``feeds``, given as manifest rows. Only large files are named to the driver."""
+        contents = read_files(files.select("file_path", "feed"), self.root, SMALL_FILE_BYTES)
+        uri = F.replace(F.concat(F.lit(f"{self.root}/"), "file_path"), F.lit("%"), F.lit("%25"))
+        is_packed = F.col("line").isNotNull()
+        lines, found = workspace.materialize_measured(
+            pack_lines(contents.withColumn("file_uri", uri)), unread=F.count_if(~is_packed)
+        )
+        paths = self._readable_paths(workspace, lines.where(~is_packed), feeds) if found["unread"] else {}
+        packed = lines.where(is_packed)
+        sources = {feed: CsvSource(paths.get(feed, []), packed.where(F.col("feed") == feed)) for feed in feeds}
+        return inspect_csv(workspace, sources)
 
     def file_path(self) -> Column:
         """A file's path below the root, from the ``file_uri`` under which it or its copy was read."""
@@ -78,18 +87,20 @@ class LandingArea:
         spread = copies.repartition(self.spark.sparkContext.defaultParallelism, "source_path")
         write_files(spread, StoragePath(self.spark, destination).qualified(), copy_from=self.root)
 
-    def _inspect(self, workspace: Workspace, paths: Mapping[str, list[str]], inputs: DataFrame) -> dict[str, CsvFiles]:
-        awkward = inputs.where(_is_awkward(F.col("file_path")))
-        if not awkward.count():
-            return inspect_csv(workspace, {feed: CsvSource(own) for feed, own in paths.items()})
-
+    def _readable_paths(self, workspace: Workspace, files: DataFrame, feeds: Sequence[str]) -> dict[str, list[str]]:
+        """Where Spark's readers find ``files`` or copies of them, by feed."""
+        is_awkward = _is_awkward(F.col("file_path"))
+        listed = files.select("feed", "file_path", is_awkward.alias("is_awkward")).collect()
         copies, encoded = workspace.path(f"{uuid.uuid4().hex}/{self._copies}"), F.col("file_path")
-        for plain, escape in {"%": "%25", **_AWKWARD}.items():
-            encoded = F.replace(encoded, F.lit(plain), F.lit(escape))
-        self.copy_files(awkward, copies, encoded)
-        was_copied = self._path_of_copy().isNull() & _is_awkward(self._path_of_original())
-        sources = {feed: CsvSource(own + self._feed_folder(copies, feed), was_copied) for feed, own in paths.items()}
-        return inspect_csv(workspace, sources)
+        if any(file.is_awkward for file in listed):
+            for plain, escape in {"%": "%25", **_AWKWARD}.items():
+                encoded = F.replace(encoded, F.lit(plain), F.lit(escape))
+            self.copy_files(files.where(is_awkward), copies, encoded)
+        return {
+            feed: [f"{self.root}/{file.file_path}" for file in listed if file.feed == feed and not file.is_awkward]
+            + self._feed_folder(copies, feed)
+            for feed in feeds
+        }
 
     def _feed_folder(self, root: str, feed: str) -> list[str]:
         folder = f"{root}/{INGESTION_FOLDER}/{feed}"
