@@ -6,6 +6,7 @@ from tests.costs import stages_run
 from tests.support import rows_of, settings, write_files
 from tunemill.sources import landing
 from tunemill.sources.workspace import Workspace
+from tunemill.streaming.plays import PlayIngest
 
 A_TASK_PER_SCANNED_FILE = {"spark.sql.files.openCostInBytes": "128m"}
 
@@ -48,3 +49,15 @@ def test_small_files_share_tasks(spark, tmp_path):
         files = landing.LandingArea(spark, str(tmp_path)).inspect(Workspace(spark, "test"))["streams"]
         assert sorted(int(row.a) for row in files.by_name({"a": "a"}).collect()) == list(range(200))
     assert max(stage.numTasks() for stage in stages) < 200
+
+
+def test_ingesting_sends_the_driver_nothing_for_each_small_file(spark, tmp_path):
+    def sent_bytes(count):
+        files = {f"ingestion_folder/streams/{number}.csv": f"user_id\n{number}\n" for number in range(count)}
+        stream = PlayIngest(spark, write_files(tmp_path / f"landing{count}", files), f"{tmp_path}/output{count}")
+        with stages_run(spark) as stages:
+            stream.catch_up()
+        assert sorted(row.user_id for row in stream.read().collect()) == list(range(count))
+        return sum(stage.resultSize() for stage in stages)
+
+    assert (sent_bytes(1100) - sent_bytes(100)) / 1000 < 30
