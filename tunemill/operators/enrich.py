@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tunemill import schemas
 from tunemill.functions.conditions import complete_rows, present
 from tunemill.operators.joins import MAX_HOT_KEYS, HotKeys, factor_by_hash, join_dimension
+from tunemill.operators.packs import join_in_packs
 
 # What the play's keys are called when the dimensions' keys are kept as well.
 PLAY_KEYS = {"user_id": "user_id_1", "track_id": "track_id_1"}
@@ -117,8 +118,9 @@ def track_genres(songs: DataFrame) -> DataFrame:
 
 def plays_by_genre(plays: DataFrame, songs: DataFrame, *columns: Column | str) -> DataFrame:
     """``columns`` of each play once under every genre of its track, with an additive count ``plays``."""
-    facts = counted_plays(plays, "track_id", *columns)
-    return join_dimension(facts, track_genres(songs), ["track_id"], "inner").drop("track_id")
+    facts = plays.select("track_id", *columns)
+    by_genre = counted_plays(join_in_packs(facts, track_genres(songs), "track_id"), "*")
+    return by_genre.select(*facts.drop("track_id").columns, "plays", "track_genre")
 
 
 def listener_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
