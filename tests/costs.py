@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tests.support import settings
@@ -25,8 +26,13 @@ def stages_run(spark: SparkSession) -> Iterator[list]:
     earlier, tracker = jobs(), spark.sparkContext.statusTracker()
     with settings(spark, LARGE_TABLE_PLANS):
         yield stages
-    numbers = {number for job in jobs() - earlier for number in tracker.getJobInfo(job).stageIds}
-    stages.extend(map(context.statusStore().lastStageAttempt, numbers))
+    run, store = jobs() - earlier, context.statusStore()
+    for number in {number for job in run for number in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets skipped stages first. Every stage that did run must still be there.
+        with suppress(Py4JJavaError):
+            stages.append(store.lastStageAttempt(number))
+    completed = sum(stage.status().toString() == "COMPLETE" for stage in stages)
+    assert completed >= sum(store.job(job).numCompletedStages() for job in run)
 
 
 def shuffled_rows(stages: list) -> int:

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from tests.busy_tables import PLAYS, busy_tables
+from tests.busy_tables import LISTENERS, PLAYS, busy_tables
 from tests.costs import LARGE_TABLE_PLANS, shuffled_rows, stages_run
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, rows_of, settings
+from tunemill.models.genre_sets import frequent_genre_sets
 from tunemill.operators import packs
 from tunemill.plans.sketches import approx_unique_listeners
 
@@ -28,3 +29,10 @@ def test_listener_estimates_do_not_shuffle_a_row_per_play(spark, tmp_path):
     with stages_run(spark) as stages:
         assert sum(row.listen_count for row in approx_unique_listeners(spark, data).collect()) == 9900
     assert shuffled_rows(stages) < PLAYS / 5
+
+
+def test_genre_sets_do_not_shuffle_a_row_per_play(spark, tmp_path):
+    data = busy_tables(tmp_path)
+    with stages_run(spark) as stages:
+        assert rows_of(frequent_genre_sets(spark, data)) == [(["pop"], 1, LISTENERS, 1.0)]
+    assert shuffled_rows(stages) < PLAYS / 5
