@@ -2,13 +2,16 @@
 
 from random import Random
 
+import pytest
+
 from tests.costs import stages_run
 from tests.support import rows_of, settings, write_files
-from tunemill.sources import landing
+from tunemill.sources import csv_files, landing
 from tunemill.sources.workspace import Workspace
 from tunemill.streaming.plays import PlayIngest
 
 A_TASK_PER_SCANNED_FILE = {"spark.sql.files.openCostInBytes": "128m"}
+USUAL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "10m"}
 
 
 def test_small_files_read_as_they_would_if_they_were_large(spark, tmp_path, monkeypatch):
@@ -61,3 +64,32 @@ def test_ingesting_sends_the_driver_nothing_for_each_small_file(spark, tmp_path)
         return sum(stage.resultSize() for stage in stages)
 
     assert (sent_bytes(1100) - sent_bytes(100)) / 1000 < 30
+
+
+@pytest.mark.parametrize("track", ["plain", '"two\nlines"'], ids=["plain", "folded"])
+def test_ingesting_broadcasts_no_list_of_small_files(spark, tmp_path, track):
+    layouts = [f"user_id,track_id\n{{}},{track}\n", f"track_id,user_id\n{track},{{}}\n"]
+    files, chance = 200, Random(3)
+
+    def sent_bytes(name_bytes):
+        inbox = tmp_path / f"landing{name_bytes:03}"
+        stream = PlayIngest(spark, str(inbox), f"{tmp_path}/output{name_bytes:03}")
+        with stages_run(spark) as stages, settings(spark, USUAL_BROADCASTS):
+            for wave in (range(files // 2), range(files // 2, files)):
+                names = {number: f"{chance.randbytes(name_bytes).hex()}-{number}.csv" for number in wave}
+                texts = {name: layouts[number % 2].format(number) for number, name in names.items()}
+                write_files(inbox / "ingestion_folder/streams", texts)
+                stream.catch_up()
+        assert sorted(row.user_id for row in stream.read().collect()) == list(range(files))
+        return sum(stage.resultSize() for stage in stages)
+
+    assert (sent_bytes(120) - sent_bytes(1)) / files < 30
+
+
+def test_a_file_with_a_very_long_header_is_scanned_and_still_aligned(spark, tmp_path):
+    long_name = "x" * csv_files.MAX_PACKED_HEADER_CHARS
+    texts = {"1.csv": "a,b\n1,2\n", "2.csv": "b,a\n4,3\n", "long.csv": f"\ufeff\n{long_name},b,a\n0,6,5\n"}
+    write_files(tmp_path / "ingestion_folder/streams", texts)
+    files = landing.LandingArea(spark, str(tmp_path)).inspect(Workspace(spark, "test"))["streams"]
+    assert [path.rpartition("/")[2] for path in files.source.paths] == ["long.csv"]
+    assert rows_of(files.by_name({"a": "a", "b": "b"}).drop("file_uri")) == [("1", "2"), ("3", "4"), ("5", "6")]

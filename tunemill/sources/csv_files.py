@@ -31,6 +31,9 @@ MAX_FILTERED_FILES = 1000
 # Records are joined to facts about their file in stretches of this size, so a huge file is no hot key.
 STRETCH_BYTES = 64 * 1024 * 1024
 
+# Every packed line repeats its file's header. A file whose header is longer than this is scanned instead.
+MAX_PACKED_HEADER_CHARS = 4096
+
 # from_csv takes this character for the end of a line, which Spark's file reader does not.
 _FROM_CSV_LINE_END = "\uffff"
 
@@ -71,13 +74,14 @@ class CsvFiles:
     """The CSV files of a ``source``, as found by :func:`inspect_csv`.
 
     ``headers`` has a row for each file that is not empty: its ``file_uri``, ``file_size`` and ``header`` names,
-    and whether it is ``folded``, that is, holds a line break inside a field. ``layouts`` lists the distinct
-    headers, the most common first.
+    and whether it is ``folded``, that is, holds a line break inside a field. ``scanned_headers`` has the rows of
+    the files that are not packed. ``layouts`` lists the distinct headers, the most common first.
     """
 
     spark: SparkSession
     source: CsvSource
     headers: DataFrame
+    scanned_headers: DataFrame
     layouts: Sequence[list[str]]
     folded_files: int
 
@@ -95,41 +99,21 @@ class CsvFiles:
 
         The array is as long as the widest header, or ``min_fields``. Surplus fields are dropped.
         """
-        width = max([min_fields, *map(len, self.layouts)])
-        columns = {f"field_{place}": "string" for place in range(width)}
-        reader = self.spark.read.format("csv").schema(schemas.ddl(columns)).options(header=True, **csv_records.DIALECT)
-
-        def scanned() -> DataFrame:
-            rows = self.source.scan(self.spark, reader).drop("file_size")
-            return self._of_files(rows, folded=False) if self.folded_files else rows
-
-        def parsed(records: DataFrame, record: Column) -> DataFrame:
-            row = F.from_csv(record, schemas.ddl(columns), csv_records.DIALECT)
-            return records.where(~F.col("is_header")).withColumn("row", row).select("file_uri", "block", "row.*")
-
-        def unpacked(lines: DataFrame) -> DataFrame:
-            records = lines.where(~F.col("folded") & csv_records.has_content(F.col("line")))
-            return parsed(records, csv_records.without_line_end(F.col("line")))
-
-        rows = self.source.union(scanned, unpacked)
-        if self.folded_files:
-            rows = rows.unionByName(parsed(self.folded_records(), F.col("record")))
-        return rows.select("file_uri", "block", F.array(*columns).alias("fields"))
+        return self._records(min_fields)
 
     def by_name(self, names: Mapping[str, str], null_tokens: Sequence[str] = ()) -> DataFrame:
         """``file_uri`` and a text column for each header name in ``names``, which maps it to the column's name.
 
-        A column is null in files that lack it, and where it holds one of ``null_tokens``. Only the files that
-        depart from the usual layout are looked up, so the records are not shuffled unless those are very many.
+        A column is null in files that lack it, and where it holds one of ``null_tokens``.
         """
         usual = self.layouts[0] if self.layouts else []
         places = [F.lit(usual.index(name) if name in usual else -1) for name in names]
-        rows = self.by_position()
         if len(self.layouts) > 1:
             found = F.array(*((F.array_position("header", name) - 1).cast("int") for name in names))
-            unusual = self.headers.where(F.col("header") != F.lit(usual))
-            rows = join_files(rows, unusual, found.alias("places"))
+            rows = self._records(facts=[found.alias("places")])
             places = [F.coalesce(F.col("places")[index], place) for index, place in enumerate(places)]
+        else:
+            rows = self.by_position()
         fields = [F.get("fields", place) for place in places]
         if null_tokens:
             fields = [F.when(~field.isin(*null_tokens), field) for field in fields]
@@ -151,6 +135,38 @@ class CsvFiles:
         """The ``file_uri`` of each file that ends inside quotes."""
         return self.folded_records().where("unclosed").select("file_uri").distinct()
 
+    def _records(self, min_fields: int = 1, facts: Sequence[Column] = ()) -> DataFrame:
+        """:meth:`by_position` with ``facts`` about each record's ``header``. Under the usual one they may be null.
+
+        Nothing about packed files is broadcast, since that would gather a row for each of them on the driver: their
+        lines carry the header, and folded records, which move anyway, meet it in a shuffle. Of the scanned files only
+        those that depart from the usual layout are looked up, so their records stay put unless those are very many.
+        """
+        width = max([min_fields, *map(len, self.layouts)])
+        columns = {f"field_{place}": "string" for place in range(width)}
+        reader = self.spark.read.format("csv").schema(schemas.ddl(columns)).options(header=True, **csv_records.DIALECT)
+
+        def looked_up(rows: DataFrame, headers: DataFrame) -> DataFrame:
+            return join_files(rows, headers.where(F.col("header") != F.lit(self.layouts[0])), *facts) if facts else rows
+
+        def scanned() -> DataFrame:
+            rows = self.source.scan(self.spark, reader).drop("file_size")
+            return looked_up(self._of_files(rows, folded=False) if self.folded_files else rows, self.scanned_headers)
+
+        def parsed(records: DataFrame, record: Column, *kept: Column) -> DataFrame:
+            row = F.from_csv(record, schemas.ddl(columns), csv_records.DIALECT)
+            return records.where(~F.col("is_header")).withColumn("row", row).select("file_uri", "block", "row.*", *kept)
+
+        def unpacked(lines: DataFrame) -> DataFrame:
+            records = lines.where(~F.col("folded") & csv_records.has_content(F.col("line")))
+            return parsed(records, csv_records.without_line_end(F.col("line")), *facts)
+
+        rows = self.source.union(scanned, unpacked)
+        if self.folded_files:
+            folded = parsed(self.folded_records(), F.col("record"))
+            rows = rows.unionByName(looked_up(folded, self.headers.hint("merge")))
+        return rows.withColumn("fields", F.array(*columns)).drop(*columns)
+
     def _of_files(self, rows: DataFrame, folded: bool, join: bool = True) -> DataFrame:
         """The rows of the folded or of the other files. Without ``join``, only if a filter can tell them."""
         if self.folded_files <= MAX_FILTERED_FILES:
@@ -175,12 +191,14 @@ def join_files(records: DataFrame, headers: DataFrame, *facts: Column, how: str
 def pack_lines(files: DataFrame) -> DataFrame:
     """Replace the binary ``content`` of CSV ``files``, which have a ``file_uri``, by a row for each ``line``.
 
-    A line has a ``block`` and ``line_no``, says whether it ``is_header``, and carries the ``file_size`` and whether the
-    file is ``folded``. A file that must be scanned instead, such as one without content, gets one null line.
+    A line has a ``block`` and ``line_no``, says whether it ``is_header``, and carries the ``file_size``, the ``header``
+    names and whether the file is ``folded``. A file that must be scanned instead, such as one without content, gets
+    one null line.
     """
     content, text = F.col("content").cast("string"), F.col("text")
     without_mark = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
-    texts = files.withColumn("text", F.when(~content.contains(_FROM_CSV_LINE_END), without_mark))
+    has_long_header = content.rlike(rf"\A\ufeff?+(?:[\x00-\x20]*\n)?+[^\n]{{{MAX_PACKED_HEADER_CHARS + 1}}}")
+    texts = files.withColumn("text", F.when(~content.contains(_FROM_CSV_LINE_END) & ~has_long_header, without_mark))
     described = texts.withColumn("lines", F.split(text, "\n")).withColumns(
         {
             "file_size": F.octet_length("content").cast("bigint"),
@@ -188,9 +206,11 @@ def pack_lines(files: DataFrame) -> DataFrame:
             "header_no": F.regexp_count(F.regexp_extract(text, r"\A[\x00-\x20]*+", 0), F.lit("\n")),
         }
     )
-    return described.select("*", F.posexplode_outer("lines").alias("line_no", "line")).select(
+    headed = described.withColumn("header", csv_records.header_names(F.get("lines", "header_no")))
+    return headed.select("*", F.posexplode_outer("lines").alias("line_no", "line")).select(
         *files.drop("content").columns,
         "file_size",
+        "header",
         "folded",
         F.lit(0).cast("bigint").alias("block"),
         F.col("line_no").cast("bigint").alias("line_no"),
@@ -219,11 +239,13 @@ def _describe(headers: DataFrame, groups: Mapping[str, CsvSource]) -> dict[str,
     """Collects one row per distinct header, however many files share it: together they make up the schema."""
     counts = headers.groupBy("group", "header").agg(F.count("*").alias("files"), F.count_if("folded").alias("folded"))
     layouts = sorted(counts.collect(), key=lambda layout: (-layout.files, layout.header))
+    columns = ["file_uri", "file_size", "header", "folded"]
     return {
         name: CsvFiles(
             headers.sparkSession,
             source,
-            headers.where(F.col("group") == name).select("file_uri", "file_size", "header", "folded"),
+            headers.where(F.col("group") == name).select(columns),
+            headers.where((F.col("group") == name) & ~F.col("is_packed")).select(columns),
             [layout.header for layout in layouts if layout.group == name],
             sum(layout.folded for layout in layouts if layout.group == name),
         )
@@ -232,15 +254,20 @@ def _describe(headers: DataFrame, groups: Mapping[str, CsvSource]) -> dict[str,
 
 
 def _headers(source: CsvSource, spark: SparkSession) -> DataFrame:
+    def scanned() -> DataFrame:
+        return _first_lines(source.lines(spark)).withColumn("is_packed", F.lit(False))
+
     def unpacked(lines: DataFrame) -> DataFrame:
-        return lines.where("is_header").select("file_uri", F.col("line").alias("first_line"), "folded", "file_size")
+        firsts = lines.where("is_header").select("file_uri", F.col("line").alias("first_line"), "folded", "file_size")
+        return firsts.withColumn("is_packed", F.lit(True))
 
-    files, first = source.union(lambda: _first_lines(source.lines(spark)), unpacked), F.col("first_line")
+    files, first = source.union(scanned, unpacked), F.col("first_line")
     return files.where(csv_records.has_content(first)).select(
         "file_uri",
         csv_records.header_names(first).alias("header"),
         "folded",
         "file_size",
+        "is_packed",
         csv_records.ends_inside_quotes(first).alias("header_is_cut"),
     )
 

@@ -68,8 +68,9 @@ def stitch_records(lines: DataFrame) -> DataFrame:
     ends_record = ~F.when(F.col("starts_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed"))
     record_no = F.col("records_before") + F.count_if(ends_record).over(in_block) - ends_record.cast("int")
     record = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"], "\n")
+    # The lines are already sorted by block, so a broadcast would spare them nothing.
     return (
-        traced.join(_block_starts(traced), ["file_uri", "block"])
+        traced.join(_block_starts(traced).hint("merge"), ["file_uri", "block"])
         .withColumns({"record_no": record_no, "is_header": begins_file})
         .withColumn("unclosed", F.col("record_no") == F.col("whole_records"))
         .withColumn("lone_line", F.when(F.col("unclosed"), F.col("line_no")))

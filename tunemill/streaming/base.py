@@ -116,7 +116,9 @@ class LandingStream(StreamJob):
         with Workspace(self.spark, "landed-files") as scratch:
             inputs = self.landing.manifest(scratch, *self.feeds).where("is_input").select(*_LANDED_FILE)
             announced = read_parquet_if_present(self.spark, _LANDED_FILE, self._announced)
-            new, found = scratch.materialize_measured(inputs.join(announced, "file_path", "anti"), files=F.count("*"))
+            # A broadcast would bring the name of every file that ever landed to the driver, on each call.
+            unannounced = inputs.join(announced.hint("merge"), "file_path", "anti")
+            new, found = scratch.materialize_measured(unannounced, files=F.count("*"))
             if found["files"]:
                 batches = new.repartition(ceil(found["files"] / MAX_FILES_PER_BATCH))
                 batches.write.option("maxRecordsPerFile", MAX_FILES_PER_BATCH).mode("append").parquet(self._announced)
