@@ -7,6 +7,7 @@ from tests.costs import LARGE_TABLE_PLANS, shuffled_rows, stages_run
 from tests.support import assert_same_rows, rows_of, settings
 from tunemill.models.genre_sets import frequent_genre_sets
 from tunemill.operators import packs
+from tunemill.operators.enrich import listener_genre_plays
 from tunemill.plans.sketches import approx_unique_listeners
 
 
@@ -36,3 +37,31 @@ def test_genre_sets_do_not_shuffle_a_row_per_play(spark, tmp_path):
     with stages_run(spark) as stages:
         assert rows_of(frequent_genre_sets(spark, data)) == [(["pop"], 1, LISTENERS, 1.0)]
     assert shuffled_rows(stages) < PLAYS / 5
+
+
+def test_sums_in_packs_are_exact_despite_nulls_and_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(packs, "GATHERED_BYTES", 1000)
+    monkeypatch.setattr(packs, "MAX_PACK_ROWS", 7)
+    facts = spark.range(3000, numPartitions=3).selectExpr(
+        "string(nullif(id % 5, 0)) AS genre",
+        "if(id % 2 = 0, 1, nullif(id % 41, 3)) AS user",
+        "nullif(id % 41, 7) AS plays",
+    )
+    expected = facts.groupBy("genre", "user").agg(F.sum("plays").alias("plays"))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        assert_same_rows(packs.sum_in_packs(facts, "user", "plays", 3), expected)
+        assert packs.sum_in_packs(facts.where("plays < 0"), "user", "plays", 3).isEmpty()
+
+
+def test_plays_that_seldom_share_a_track_or_a_listener_still_shuffle_few_bytes(spark):
+    count, tracks = 200_000, 10_000
+    plays = spark.range(count, numPartitions=4).selectExpr(
+        "pmod(xxhash64(id), 5000) AS user_id", f"left(md5(string(pmod(hash(id), {tracks}))), 22) AS track_id"
+    )
+    songs = spark.range(tracks, numPartitions=1).selectExpr(
+        "left(md5(string(id)), 22) AS track_id", "concat('genre ', id % 20) AS track_genre"
+    )
+    with stages_run(spark) as stages:
+        found = rows_of(listener_genre_plays(plays, songs))
+    assert found == rows_of(plays.join(songs, "track_id").groupBy("user_id", "track_genre").count())
+    assert sum(stage.shuffleWriteBytes() for stage in stages) / count < 15

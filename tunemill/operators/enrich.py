@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 
 from tunemill import schemas
 from tunemill.functions.conditions import complete_rows, present
-from tunemill.operators.joins import MAX_HOT_KEYS, HotKeys, factor_by_hash, join_dimension
-from tunemill.operators.packs import join_in_packs
+from tunemill.operators.joins import (
+    MAX_HOT_KEYS,
+    HotKeys,
+    factor_by_hash,
+    fits_broadcast,
+    join_dimension,
+    small_partitions,
+)
+from tunemill.operators.packs import join_in_packs, sum_in_packs
 
 # What the play's keys are called when the dimensions' keys are kept as well.
 PLAY_KEYS = {"user_id": "user_id_1", "track_id": "track_id_1"}
@@ -124,9 +131,16 @@ def plays_by_genre(plays: DataFrame, songs: DataFrame, *columns: Column | str) -
 
 
 def listener_genre_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """The number of ``plays`` of each known ``user_id`` in each ``track_genre``."""
+    """The number of ``plays`` of each known ``user_id`` in each ``track_genre``.
+
+    While the songs are broadcast, a listener's sessions stay together and mostly merge before the shuffle. Plays that
+    were dealt out by track merge far less, so they travel on in packs.
+    """
     by_genre = plays_by_genre(plays.where(present("user_id")), songs, "user_id")
-    return by_genre.groupBy("user_id", "track_genre").agg(F.sum("plays").alias("plays"))
+    if fits_broadcast(track_genres(songs)):
+        return by_genre.groupBy("user_id", "track_genre").agg(F.sum("plays").alias("plays"))
+    buckets = small_partitions(plays.select("user_id", "track_id"))
+    return sum_in_packs(by_genre.select("user_id", "track_genre", "plays"), "user_id", "plays", buckets)
 
 
 def _suffixed(rows: DataFrame, clashes: set[str], declared: set[str], suffix: str, taken: set[str]) -> DataFrame:

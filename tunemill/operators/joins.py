@@ -127,11 +127,18 @@ def join_dimension(
     if fits_broadcast(dimension if sized_like is None else sized_like):
         return join_on(facts, F.broadcast(dimension), keys, how, **options)
 
-    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
-        raise TypeError(f"Both sides must give {keys} the same types, or equal keys would be salted differently")
     salts = (hot or HotKeys(facts, keys)).salts(keys)
     if weight:
         facts = facts.groupBy(facts.drop(weight).columns).agg(F.sum(weight).alias(weight))
+    return join_on(*salt_sides(facts, dimension, keys, salts), [*keys, "_salt"], how, **options).drop("_salt")
+
+
+def salt_sides(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Each fact with one ``_salt`` below the ``salts`` of its ``keys``, and each dimension row with every one."""
+    if facts.select(*keys).dtypes != dimension.select(*keys).dtypes:
+        raise TypeError(f"Both sides must give {keys} the same types, or equal keys would be salted differently")
     salted_facts = facts.withColumn("_salt", F.pmod(F.xxhash64("*", F.spark_partition_id()), salts).cast("int"))
     replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(salted_facts, replicated, [*keys, "_salt"], how, **options).drop("_salt")
+    return salted_facts, replicated

@@ -1,63 +1,124 @@
-"""A join for narrow facts with a long key, in which the key would be most of what is shuffled."""
+"""Joins and sums for narrow facts, in which keys and the frames of rows would be most of what is shuffled.
+
+Rows are hashed into buckets by a key. What a task has for one bucket travels as a pack: one value that holds the rows
+sorted and compressed by column. Spark then groups the packs by bucket. Columns must not be of nested types.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunemill.functions.conditions import present
-from tunemill.operators.joins import HotKeys, fits_broadcast, join_dimension
+from tunemill.operators.joins import HotKeys, fits_broadcast, join_dimension, salt_sides, small_partitions
+
+# Tasks carry this module's functions with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task gathers this many bytes of facts before it packs them.
+# A task gathers this many bytes of facts before it packs or sums them.
 GATHERED_BYTES = 128 * 2**20
 
-# A hot key makes many packs, which salting can spread.
-MAX_PACK_ROWS = 1024
+# It joins far fewer at a time, since a repeated dimension key multiplies them.
+JOINED_BYTES = 2 * 2**20
 
-_PACKS_PER_BATCH = 2048
+# A pack is opened whole, however well it was compressed.
+MAX_PACK_ROWS = 65_536
 
 
 def join_in_packs(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The rows of an inner :func:`join_dimension` on ``key``.
+    """The rows of an inner :func:`join_dimension` on ``key``, for two tables whose size Spark can estimate.
 
-    If the facts have to move, those that share a key and a task travel as one row of arrays, and are unpacked after the
-    join. Unlike a grouping, this takes no shuffle or spilling sort of its own, and its rows are of bounded size.
+    If the facts have to move, both sides do so in packs. The slices of a hot key go to successive buckets.
     """
-    values = facts.drop(key).columns
-    if not values or fits_broadcast(dimension):
+    if facts.columns == [key] or fits_broadcast(dimension):
         return join_dimension(facts, dimension, [key], "inner")
-    keyed = facts.where(present(key))
-    joined = join_dimension(_packed(keyed, key), dimension, [key], "inner", hot=HotKeys(keyed, [key]))
-    unpacked = joined.select(*dimension.columns, F.inline(F.arrays_zip(*values)))
-    return unpacked.select(*facts.columns, *dimension.drop(key).columns)
+    schema = facts.join(dimension, key).select(*facts.columns, *dimension.drop(key).columns).schema
+    keyed, buckets = facts.where(present(key)), max(small_partitions(facts), small_partitions(dimension))
+    # With more salts than buckets, two copies of a dimension row would meet.
+    salts = F.least(HotKeys(keyed, [key]).salts([key]), F.lit(buckets))
+    bucket = (F.pmod(F.xxhash64(key), buckets) + F.col("_salt")) % buckets
+    fact_packs, dimension_packs = (
+        _packed(side.select(bucket.alias("_bucket"), key, *side.drop(key, "_salt").columns))
+        for side in salt_sides(keyed, dimension.where(present(key)), [key], salts)
+    )
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs = pa.Table.from_batches(batches)
+        if entries := list(_unpacked(packs.filter(~pc.field("is_fact")))):
+            for rows in _gathered(_unpacked(packs.filter(pc.field("is_fact"))), JOINED_BYTES):
+                joined = rows.join(pa.Table.from_batches(entries), key, join_type="inner", use_threads=False)
+                yield from joined.select(schema.names).combine_chunks().to_batches(MAX_PACK_ROWS)
+
+    both = fact_packs.withColumn("is_fact", F.lit(True)).union(dimension_packs.withColumn("is_fact", F.lit(False)))
+    return both.groupBy("_bucket").applyInArrow(join, schema)
+
+
+def sum_in_packs(facts: DataFrame, key: str, weight: str, buckets: int) -> DataFrame:
+    """One row for all ``facts`` that are equal apart from the bigint ``weight``, which is summed.
+
+    Tasks sum what they gather before packing it, so a hot ``key`` takes no more room than its distinct facts.
+    """
+    columns = facts.columns
+
+    def summed(rows: pa.Table) -> pa.Table:
+        groups = rows.drop_columns(weight).column_names
+        sums = rows.group_by(groups, use_threads=False).aggregate([(weight, "sum")])
+        return sums.rename_columns([*groups, weight])
 
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = map(summed, _gathered((rows for packs in batches for rows in _unpacked(packs)), GATHERED_BYTES))
+        sums = reduce(lambda so_far, part: summed(pa.concat_tables([so_far, part])), parts)
+        yield from sums.select(columns).to_batches(MAX_PACK_ROWS)
 
-def _packed(facts: DataFrame, key: str) -> DataFrame:
-    """The non-null ``key``, and equally long arrays of the other columns. Every fact is in exactly one row."""
-    values = facts.drop(key).columns
+    bucket = F.pmod(F.xxhash64(key), buckets).alias("_bucket")
+    packed = _packed(facts.select(bucket, key, *facts.drop(key, weight).columns, weight), summed)
+    return packed.groupBy("_bucket").applyInArrow(total, facts.schema)
 
-    def packs(rows: pa.Table) -> list[pa.RecordBatch]:
-        keys = rows[key].combine_chunks().dictionary_encode()
-        order = np.argsort(keys.indices.to_numpy(), kind="stable")
-        codes = keys.indices.to_numpy()[order]
-        starts = np.union1d(np.flatnonzero(np.diff(codes)) + 1, np.arange(0, len(codes), MAX_PACK_ROWS))
-        offsets = pa.array(np.append(starts, len(codes)), pa.int32())
-        arrays = [pa.ListArray.from_arrays(offsets, rows[name].combine_chunks().take(order)) for name in values]
-        return pa.table([keys.dictionary.take(codes[starts]), *arrays], [key, *values]).to_batches(_PACKS_PER_BATCH)
+
+def _packed(placed: DataFrame, merged: Callable[[pa.Table], pa.Table] = lambda rows: rows) -> DataFrame:
+    """``_bucket`` and ``pack`` for rows whose first column is their ``_bucket``. They may be ``merged`` first."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = [], 0
-        for batch in filter(len, batches):
-            gathered.append(batch)
-            size += batch.nbytes
-            if size >= GATHERED_BYTES:
-                yield from packs(pa.Table.from_batches(gathered))
-                gathered, size = [], 0
-        if gathered:
-            yield from packs(pa.Table.from_batches(gathered))
-
-    return facts.mapInArrow(pack, facts.select(key, *(F.array(name).alias(name) for name in values)).schema)
+        for rows in map(merged, _gathered(batches, GATHERED_BYTES)):
+            order = np.argsort(rows["_bucket"].to_numpy(), kind="stable")
+            buckets, values = rows["_bucket"].to_numpy()[order], rows.drop_columns("_bucket").combine_chunks()
+            starts = np.union1d(np.flatnonzero(np.diff(buckets)) + 1, np.arange(0, len(rows), MAX_PACK_ROWS))
+            for start, end in pairwise([*starts, len(rows)]):
+                content = _compressed(values.take(order[start:end]))
+                yield pa.record_batch([buckets[start : start + 1], [content]], ["_bucket", "pack"])
+
+    return placed.mapInArrow(pack, "_bucket bigint, pack binary")
+
+
+def _compressed(rows: pa.Table) -> bytes:
+    ordered, pack = rows.sort_by([(name, "ascending") for name in rows.column_names]), pa.BufferOutputStream()
+    pq.write_table(ordered, pack, compression="zstd", use_dictionary=False, write_statistics=False)
+    return pack.getvalue().to_pybytes()
+
+
+def _unpacked(packs: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for pack in packs["pack"]:
+        yield from pq.ParquetFile(pack.as_buffer()).read(use_threads=False).to_batches()
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], enough_bytes: int) -> Iterator[pa.Table]:
+    """The rows of ``batches`` in tables of about ``enough_bytes``. None is empty."""
+    gathered, size = [], 0
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= enough_bytes:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
